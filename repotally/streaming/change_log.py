@@ -1,0 +1,113 @@
+"""Keyed rows that a stream changes batch by batch, kept as Parquet on durable storage.
+
+Parquet tables cannot be updated in place, and rewriting one per batch would cost as much as the
+table is large. Instead each batch writes only its changed rows to a folder of its own, and the
+newest change of a key counts. Nothing is overwritten: a batch that runs again adds the same
+changes again, which makes no difference.
+"""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from repotally.operators.frames import empty_frame
+from repotally.workspace import write_measured
+
+# Every FOLD folders are folded into one, every FOLD of those again, and so on. Readers thus open
+# a number of folders that grows only with the logarithm of the number of batches.
+FOLD = 16
+
+
+def covering_ranges(batches: int) -> list[str]:
+    """The folder names, like ``0-15`` and ``16-16``, that hold the first ``batches`` batches."""
+    ranges = []
+    while batches:
+        span = 1
+        while batches % (span * FOLD) == 0:
+            span *= FOLD
+        ranges.append(f"{batches - span}-{batches - 1}")
+        batches -= span
+    return ranges[::-1]
+
+
+@dataclass(frozen=True)
+class ChangeLog:
+    """Changes to rows of ``schema``, stored under ``folder`` with their ``batch_id``.
+
+    ``recency`` is the SQL expression by which the newest change of a key is found. ``merged``
+    gives SQL aggregates for columns that combine all changes instead of taking the newest.
+    """
+
+    folder: str
+    schema: StructType
+    keys: Sequence[str]
+    recency: str = "batch_id"
+    merged: Mapping[str, str] = field(default_factory=dict)
+
+    def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """All changes made before a batch, and none from an interrupted attempt at it."""
+        return self._read(spark, covering_ranges(batch_id))
+
+    def current(self, changes: DataFrame) -> DataFrame:
+        """One row per key of ``changes``. Narrow them to the keys of interest first."""
+        values = [F.expr(sql) for sql in self._value_sql()]
+        return changes.groupBy(*self.keys).agg(*values)
+
+    def append(self, rows: DataFrame, batch_id: int, **measures: Column) -> dict:
+        """Store a batch's changes, even if there are none; return their count and ``measures``."""
+        own_range = f"{batch_id}-{batch_id}"
+        changes = rows.selectExpr(*self.schema.fieldNames(), f"{batch_id}L AS batch_id")
+        measured = write_measured(changes, f"{self.folder}/{own_range}", **measures)
+
+        *untouched, newest_range = covering_ranges(batch_id + 1)
+        if newest_range != own_range:
+            parts = [*covering_ranges(batch_id)[len(untouched) :], own_range]
+            folded = self.current(self._read(rows.sparkSession, parts))
+            folded.write.mode("append").parquet(f"{self.folder}/{newest_range}")
+        return measured
+
+    def publish(
+        self,
+        spark: SparkSession,
+        name: str,
+        batch_id: int,
+        columns: Sequence[str] = (),
+        where: str = "true",
+    ) -> None:
+        """Point the catalog view ``name`` at the current rows up to and including a batch.
+
+        This is one catalog update, so readers see all of a batch's changes or none.
+        """
+        folders = f"{self.folder}/{{{','.join(covering_ranges(batch_id + 1))}}}"
+        keys = ", ".join(self.keys)
+        spark.sql(
+            f"""
+            CREATE OR REPLACE VIEW {name} AS
+            SELECT {", ".join(columns or self.schema.fieldNames())}
+            FROM (
+                SELECT {keys}, {", ".join(self._value_sql())}
+                FROM parquet.`{folders.replace("`", "``")}`
+                GROUP BY {keys}
+            )
+            WHERE {where}
+            """
+        )
+
+    def _value_sql(self) -> list[str]:
+        return [
+            f"{self.merged.get(name, f'max_by({name}, {self.recency})')} AS {name}"
+            for name in self._stored_schema().fieldNames()
+            if name not in self.keys
+        ]
+
+    def _stored_schema(self) -> StructType:
+        return StructType([*self.schema, StructField("batch_id", LongType())])
+
+    def _read(self, spark: SparkSession, ranges: Sequence[str]) -> DataFrame:
+        if not ranges:
+            return empty_frame(spark, self._stored_schema())
+        paths = [f"{self.folder}/{name}" for name in ranges]
+        return spark.read.schema(self._stored_schema()).parquet(*paths)
