@@ -107,6 +107,20 @@ def audit_table(repositories: DataFrame) -> DataFrame:
     return by_rule.select("rule", "failing_rows", "total_rows")
 
 
+def describe_columns(table: DataFrame) -> DataFrame:
+    """A table's schema as rows, with the number of nulls in each column."""
+    columns = [
+        F.struct(
+            F.lit(ordinal).alias("ordinal"),
+            F.lit(name).alias("column_name"),
+            F.lit(kind).alias("type"),
+            F.count_if(F.isnull(name)).alias("nulls"),
+        )
+        for ordinal, (name, kind) in enumerate(table.dtypes, start=1)
+    ]
+    return table.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+
 def list_coverage(lines: DataFrame, repositories: DataFrame) -> DataFrame:
     """Who is ``listed_only``, ``stored_only`` or ``both``, ignoring ASCII case."""
     listed = (
@@ -127,7 +141,7 @@ def list_coverage(lines: DataFrame, repositories: DataFrame) -> DataFrame:
 
 def stale_counts(repositories: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Per owner, how the stars frozen in the table compare with the newest known counts."""
-    current = latest_sightings(snapshots.dropna(subset="stargazers_count"), "stargazers_count")
+    current = latest_sightings(snapshots.where("stargazers_count IS NOT NULL"), "stargazers_count")
     stored_stars, current_stars = F.col("stargazersCount"), F.col("stargazers_count")
     comparable = stored_stars.isNotNull() & current_stars.isNotNull()
     return (

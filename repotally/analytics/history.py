@@ -46,7 +46,7 @@ def versions(snapshots: DataFrame) -> DataFrame:
 
 def moves_and_renames(snapshots: DataFrame) -> DataFrame:
     """Each time that a repository was seen under another organisation or name than before."""
-    steps = successive_sightings(snapshots.dropna(subset="name"), "org", "name")
+    steps = successive_sightings(snapshots.where("name IS NOT NULL"), "org", "name")
     moved, renamed = F.expr("previous.org <> org"), F.expr("previous.name <> name")
     kind = F.when(moved & renamed, "both").when(moved, "moved").otherwise("renamed")
     return (
@@ -77,7 +77,7 @@ def poll_changes(snapshots: DataFrame) -> DataFrame:
         before={"previous": order.previous_row()},
         after={"next": order.next_row()},
     )
-    sightings = snapshots.select("org", "seen_at", "id").dropna()
+    sightings = snapshots.where("id IS NOT NULL").select("org", "seen_at", "id")
     return (
         lookup(sightings, polls, ["org", "seen_at"])
         .selectExpr(
@@ -86,7 +86,7 @@ def poll_changes(snapshots: DataFrame) -> DataFrame:
             "stack(2, previous.seen_at, seen_at, true, seen_at, next.seen_at, false)"
             " AS (earlier, later, in_later)",
         )
-        .dropna()
+        .where("earlier IS NOT NULL AND later IS NOT NULL")
         .groupBy("org", "earlier", "later", "id")
         .agg(F.bool_and("in_later").alias("added"), (~F.bool_or("in_later")).alias("removed"))
         .where("added OR removed")
@@ -107,7 +107,7 @@ def month_end_totals(snapshots: DataFrame) -> DataFrame:
         "total_forks": "forks",
         "total_open_issues": "open_issues",
     }
-    sightings = snapshots.dropna(subset="id").select(
+    sightings = snapshots.where("id IS NOT NULL").select(
         "id", *RECENCY, "org", *measures.values(), utc_month("seen_at").alias("month")
     )
     # From here on an id has one row per month, and the months are bounded by the calendar.

@@ -20,7 +20,7 @@ from repotally.workspace import materialise_measured
 
 def top_repositories(repositories: DataFrame, places: int = 10) -> DataFrame:
     """The most starred repositories of each language; an id counts once, with its best row."""
-    rows = repositories.dropna(subset="stargazersCount").selectExpr(
+    rows = repositories.where("stargazersCount IS NOT NULL").selectExpr(
         "language", "id", "owner", "name", "stargazersCount AS stars", "-bigint(stars) AS shortfall"
     )
     best = first_per_key(rows, ["language", "id"], ["shortfall", "owner", "name"])
@@ -87,8 +87,18 @@ def push_lifetimes(repositories: DataFrame) -> DataFrame:
     """For each creation year, how many repositories were still pushed to at each age in years."""
     dated = repositories.select(
         "id", parse_instant("createdAt").alias("created"), parse_instant("pushedAt").alias("pushed")
-    ).dropna()
-    spans = dated.groupBy("id").agg(F.min("created").alias("created"), F.max("pushed").alias("pushed"))
+    )
+    # Tested inside the aggregates: as a filter it would be pushed down and parse the times again.
+    created, pushed = F.col("created"), F.col("pushed")
+    both_valid = created.isNotNull() & pushed.isNotNull()
+    spans = (
+        dated.groupBy("id")
+        .agg(
+            F.min(F.when(both_valid, created)).alias("created"),
+            F.max(F.when(both_valid, pushed)).alias("pushed"),
+        )
+        .where(both_valid)
+    )
     years_lived = whole_periods(micros_between("created", "pushed"), 365 * MICROS_PER_DAY)
     lifetimes = spans.groupBy(
         F.year(utc_date("created")).alias("cohort_year"),

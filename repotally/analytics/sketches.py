@@ -21,7 +21,7 @@ METRICS = {"stars": "stargazersCount", "forks": "forks", "open_issues": "openIss
 def daily_id_sketches(snapshots: DataFrame) -> DataFrame:
     """One mergeable ``sketch`` of the ids seen per UTC ``day`` and ``language``."""
     return (
-        fill_defaults(snapshots.dropna(subset="id"))
+        fill_defaults(snapshots.where("id IS NOT NULL"))
         .groupBy(utc_date("seen_at").alias("day"), "language")
         .agg(F.hll_sketch_agg("id", SKETCH_BITS).alias("sketch"))
     )
@@ -54,7 +54,7 @@ def metric_quantiles(repositories: DataFrame) -> DataFrame:
     metrics = [F.col(column).alias(metric) for metric, column in METRICS.items()]
     return (
         repositories.unpivot("language", metrics, "metric", "value")
-        .dropna(subset="value")
+        .where("value IS NOT NULL")
         .groupBy("language", "metric")
         .agg(
             F.count("*").alias("n"),

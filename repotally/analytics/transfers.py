@@ -19,7 +19,7 @@ def transfer_groups(snapshots: DataFrame) -> DataFrame:
 def lineages(snapshots: DataFrame) -> DataFrame:
     """Ids that held the same organisation and name, ignoring ASCII case, as one project each."""
     place = F.struct(ascii_lower("org").alias("org"), ascii_lower("name").alias("name"))
-    memberships = snapshots.dropna(subset="id").select(
+    memberships = snapshots.where("id IS NOT NULL").select(
         F.col("id").alias("member"), F.when(is_known("name"), place).alias("link")
     )
     return linked_groups(memberships).toDF("id", "lineage_id", "lineage_size", "places")

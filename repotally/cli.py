@@ -1,0 +1,267 @@
+"""The command line: one sub-command per job."""
+
+import argparse
+import inspect
+import logging
+from argparse import Namespace
+from collections.abc import Callable, Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+
+from repotally.jobs import loads, upkeep
+from repotally.jobs.end_to_end import DEFAULT_TABLE, SKIPPED_TABLE, run_all_stages
+from repotally.jobs.incremental_reports import IncrementalReports
+from repotally.jobs.publish import publish_payloads
+from repotally.jobs.reports import refresh_reports
+from repotally.plans.catalogue import all_queries
+from repotally.schemas import REPOSITORY_SCHEMA, RESPONSE_SCHEMA, SNAPSHOT_SCHEMA
+from repotally.session import build_session
+from repotally.sinks.console import show_report
+from repotally.sinks.exports import export_by_year
+from repotally.sinks.tables import TableMismatchError
+from repotally.sources.messages import KafkaTopic, LandingFolder, MessageChannel, read_payload_files
+from repotally.sources.org_list import read_org_lines
+from repotally.streaming.deliveries import DeliveryCheck, payload_events
+from repotally.streaming.ingest import IngestJob
+from repotally.streaming.live_report import LiveLanguageReport
+from repotally.streaming.monitors import FetchErrorRate, HourlyVolume
+from repotally.streaming.sessions import FetchSessions
+from repotally.streaming.sightings import BoundedDedup, LatestSightings, StarSurges
+
+logger = logging.getLogger(__name__)
+
+
+class UsageError(ValueError):
+    """The options do not say where an input is."""
+
+
+def _channel(args: Namespace) -> MessageChannel:
+    if args.folder and not args.kafka:
+        return LandingFolder(args.folder)
+    if args.kafka and args.topic and not args.folder:
+        return KafkaTopic(args.kafka, args.topic, args.max_batch_messages)
+    raise UsageError("give either --folder, or --kafka and --topic")
+
+
+def _table(args: Namespace) -> str:
+    return f"{args.database}.{args.table}"
+
+
+def _responses(spark: SparkSession, args: Namespace) -> DataFrame:
+    return spark.read.schema(RESPONSE_SCHEMA).parquet(args.responses)
+
+
+def _archive(spark: SparkSession, args: Namespace) -> DataFrame:
+    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(args.archive)
+
+
+def _message_stream(spark: SparkSession, args: Namespace) -> DataFrame:
+    return _channel(args).stream(spark)
+
+
+def _response_stream(spark: SparkSession, args: Namespace) -> DataFrame:
+    if not args.responses:
+        raise UsageError("this monitor needs --responses")
+    return spark.readStream.schema(RESPONSE_SCHEMA).parquet(args.responses)
+
+
+def _sighting_stream(spark: SparkSession, args: Namespace) -> DataFrame:
+    if not args.archive:
+        raise UsageError("this monitor needs --archive")
+    return spark.readStream.schema(SNAPSHOT_SCHEMA).parquet(args.archive)
+
+
+def _event_stream(spark: SparkSession, args: Namespace) -> DataFrame:
+    return payload_events(_response_stream(spark, args), _message_stream(spark, args))
+
+
+_MONITORS = {
+    "languages": (LiveLanguageReport, _message_stream),
+    "volume": (HourlyVolume, _message_stream),
+    "errors": (FetchErrorRate, _response_stream),
+    "sessions": (FetchSessions, _response_stream),
+    "deliveries": (DeliveryCheck, _event_stream),
+    "latest": (LatestSightings, _sighting_stream),
+    "dedup": (BoundedDedup, _sighting_stream),
+    "surges": (StarSurges, _sighting_stream),
+}
+
+
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Publish each listed organisation's newest payload as one message."""
+    skipped = f"{args.database}.{SKIPPED_TABLE}"
+    responses = _responses(spark, args)
+    publish_payloads(spark, args.list, responses, _channel(args), skipped, args.numbered)
+
+
+def ingest(spark: SparkSession, args: Namespace) -> None:
+    """Stream messages into the repository table."""
+    metrics = args.metrics_table and f"{args.database}.{args.metrics_table}"
+    job = IngestJob(spark, _table(args), args.checkpoint, not args.quiet, metrics)
+    job.start(_message_stream(spark, args), args.follow).awaitTermination()
+
+
+def reports(spark: SparkSession, args: Namespace) -> None:
+    """Replace the six report tables from the repository table."""
+    refresh_reports(spark, args.database, args.table, preview=not args.quiet)
+
+
+def run_all(spark: SparkSession, args: Namespace) -> None:
+    """Publish, ingest and report, one after the other."""
+    run_all_stages(
+        spark,
+        args.list,
+        _responses(spark, args),
+        _channel(args),
+        args.database,
+        args.table,
+        args.checkpoint,
+        args.numbered,
+        preview=not args.quiet,
+    )
+
+
+def backfill(spark: SparkSession, args: Namespace) -> None:
+    """Load a backlog of messages or raw payload files in one batch."""
+    if args.payload_files:
+        loads.backfill(read_payload_files(spark, args.payload_files), _table(args))
+    else:
+        loads.backfill(_channel(args).read(spark), _table(args))
+
+
+def rebuild(spark: SparkSession, args: Namespace) -> None:
+    """Replace the repository table by the archive's first sightings."""
+    loads.rebuild_from_archive(_archive(spark, args), _table(args))
+
+
+def top_up(spark: SparkSession, args: Namespace) -> None:
+    """Add the archive's ids and owners that the repository table lacks."""
+    loads.top_up_from_archive(_archive(spark, args), _table(args))
+
+
+def upsert(spark: SparkSession, args: Namespace) -> None:
+    """Merge the archive's newest sightings into the repository table."""
+    loads.upsert_latest(_archive(spark, args), _table(args))
+
+
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the repository table in large files, one row per id and owner."""
+    upkeep.compact(spark, _table(args))
+
+
+def purge(spark: SparkSession, args: Namespace) -> None:
+    """Delete the repositories of owners that are not on the list."""
+    upkeep.purge_unlisted(read_org_lines(spark, args.list, args.numbered), _table(args))
+
+
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Export the repository table with real timestamps, by creation year."""
+    export_by_year(spark.table(_table(args)), f"{args.database}.{args.into}")
+
+
+def merge_reports(spark: SparkSession, args: Namespace) -> None:
+    """Merge an increment into the reports; without one, set up their running totals."""
+    running = IncrementalReports(spark, args.database)
+    if args.increment:
+        running.merge(spark.read.schema(REPOSITORY_SCHEMA).parquet(args.increment), args.increment)
+    else:
+        running.rebuild(spark.table(_table(args)))
+
+
+def monitor(spark: SparkSession, args: Namespace) -> None:
+    """Keep a monitoring table current from a stream."""
+    job, open_stream = _MONITORS[args.kind]
+    stream = open_stream(spark, args)
+    table = f"{args.database}.{args.into}"
+    job(spark, table, args.checkpoint).start(stream, args.follow).awaitTermination()
+
+
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query on a dataset folder."""
+    result = all_queries()[args.name](spark, args.data)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        show_report(args.name, result)
+
+
+_OPTIONS = {
+    "kind": {"choices": _MONITORS},
+    "name": {"choices": all_queries(), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "--archive": {"help": "Parquet folder of repository sightings"},
+    "--checkpoint": {"help": "folder for progress and state; without it a run starts afresh"},
+    "--data": {"help": "dataset folder with the five Parquet tables"},
+    "--folder": {"help": "landing folder of messages"},
+    "--follow": {"action": "store_true", "help": "keep running after the backlog is consumed"},
+    "--increment": {"help": "Parquet folder of new repository rows; its path identifies it"},
+    "--into": {"help": "table to write"},
+    "--kafka": {"metavar": "SERVERS", "help": "Kafka bootstrap servers"},
+    "--list": {"help": "text file with one organisation per line"},
+    "--max-batch-messages": {"type": int, "help": "most Kafka messages per micro-batch"},
+    "--metrics-table": {"help": "table that gets one row of counts per batch"},
+    "--numbered": {"action": "store_true", "help": "list lines start with a number and a tab"},
+    "--output": {"help": "new Parquet folder for the result; without it a preview is printed"},
+    "--payload-files": {"metavar": "FOLDER", "help": "folder with one raw payload per file"},
+    "--quiet": {"action": "store_true", "help": "print no previews"},
+    "--responses": {"help": "Parquet folder of landed responses"},
+    "--table": {"default": DEFAULT_TABLE, "help": "repository table (default: %(default)s)"},
+    "--topic": {"help": "Kafka topic"},
+}
+_CHANNEL = "--folder --kafka --topic --max-batch-messages"
+
+# Each command with its required and its other options.
+_COMMANDS: dict[Callable[[SparkSession, Namespace], None], tuple[str, str]] = {
+    publish: ("--list --responses", f"{_CHANNEL} --numbered"),
+    ingest: ("", f"{_CHANNEL} --table --checkpoint --follow --metrics-table --quiet"),
+    reports: ("", "--table --quiet"),
+    run_all: ("--list --responses", f"{_CHANNEL} --numbered --table --checkpoint --quiet"),
+    backfill: ("", f"--payload-files {_CHANNEL} --table"),
+    rebuild: ("--archive", "--table"),
+    top_up: ("--archive", "--table"),
+    upsert: ("--archive", "--table"),
+    compact: ("", "--table"),
+    purge: ("--list", "--numbered --table"),
+    export: ("--into", "--table"),
+    merge_reports: ("", "--increment --table"),
+    monitor: ("--into --checkpoint", f"kind {_CHANNEL} --responses --archive --follow"),
+    query: ("--data", "name --output"),
+}
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser; the chosen command is the ``run`` attribute of its result."""
+    parser = argparse.ArgumentParser(prog="repotally", description=__doc__)
+    parser.add_argument("--master", help="Spark master, if spark-submit does not set one")
+    parser.add_argument("--metastore", metavar="URI", help="Hive metastore that keeps the tables")
+    parser.add_argument("--database", default="default", help="database of all tables")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for run, (required, others) in _COMMANDS.items():
+        summary = inspect.getdoc(run)
+        name = run.__name__.replace("_", "-")
+        command = commands.add_parser(name, help=summary, description=summary)
+        command.set_defaults(run=run)
+        for option in required.split():
+            command.add_argument(option, required=True, **_OPTIONS[option])
+        for option in others.split():
+            command.add_argument(option, **_OPTIONS[option])
+    return parser
+
+
+def run_command(spark: SparkSession, args: Namespace) -> int:
+    """Run a parsed command and return its exit status; bad inputs are reported in one line."""
+    try:
+        args.run(spark, args)
+    except (AnalysisException, TableMismatchError, UsageError) as error:
+        logger.error("%s", error)
+        return 1
+    return 0
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Parse ``argv``, run the command in a session of its own, and stop that session."""
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("repotally").setLevel(logging.INFO)
+    with build_session(f"repotally {args.run.__name__}", args.master, args.metastore) as spark:
+        return run_command(spark, args)

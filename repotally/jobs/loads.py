@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from repotally.functions.responses import HTTP_OK
 from repotally.operators.cleaning import clean, is_usable, to_table_rows
 from repotally.operators.dedup import first_per_key
-from repotally.operators.joins import lookup
+from repotally.operators.joins import flag_present, lookup
 from repotally.operators.records import parse_messages
 from repotally.operators.sightings import latest_sightings
 from repotally.schemas import RECORD_FIELDS, REPOSITORY_COLUMNS, REPOSITORY_KEY
@@ -71,7 +71,9 @@ def upsert_latest(snapshots: DataFrame, table: str) -> DataFrame:
     stored = snapshots.sparkSession.table(table).select(*REPOSITORY_COLUMNS)
     newest = latest_sightings(snapshots.where(is_usable()), *RECORD_FIELDS)
     incoming = materialise(to_table_rows(newest))
-    stored_ids = stored.select("id").distinct().withColumn("action", F.lit("updated"))
-    merged = incoming.join(stored_ids, "id", "left").fillna({"action": "inserted"})
+    merged = flag_present(incoming, stored, ["id"], "was_stored").select(
+        *REPOSITORY_COLUMNS,
+        F.when(F.col("was_stored"), "updated").otherwise("inserted").alias("action"),
+    )
     kept = lookup(stored, incoming.select("id"), ["id"], "left_anti")
     return rewrite_table(merged.unionByName(kept.withColumn("action", F.lit("kept"))), table)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from repotally.functions.text import ascii_lower
 from repotally.operators.dedup import first_per_key
-from repotally.operators.joins import lookup
+from repotally.operators.joins import flag_present
 from repotally.schemas import REPOSITORY_COLUMNS, REPOSITORY_KEY, UNKNOWN
 from repotally.sinks.tables import rewrite_table
 from repotally.sources.org_list import listed_orgs
@@ -44,12 +44,8 @@ def purge_unlisted(lines: DataFrame, table: str) -> int:
         logger.warning("the list names no organisation; %s is left as it is", table)
         return 0
     stored = lines.sparkSession.table(table)
-    marked = lookup(
-        stored.withColumn("folded_owner", ascii_lower("owner")),
-        listed.distinct().withColumn("is_listed", F.lit(True)),
-        ["folded_owner"],
-        "left",
-    )
+    folded = stored.withColumn("folded_owner", ascii_lower("owner"))
+    marked = flag_present(folded, listed, ["folded_owner"], "is_listed")
     remaining = marked.where(F.col("is_listed") | (F.col("owner") == UNKNOWN))
     rows_before = stored.count()
     deleted = rows_before - rewrite_table(remaining.select(*stored.columns), table).count()

@@ -30,7 +30,7 @@ def dormancy_probabilities(snapshots: DataFrame, cutoff: str) -> DataFrame:
     A logistic regression on how long it had been idle, whether it was pushed to while watched,
     and its popularity. ``dormant`` is what really happened, where the archive shows it.
     """
-    dated = snapshots.withColumn("pushed", parse_instant("pushed_at")).dropna(subset="pushed")
+    dated = snapshots.withColumn("pushed", parse_instant("pushed_at")).where("pushed IS NOT NULL")
     is_train = F.col("split") == "train"
     examples, counts = materialise_measured(
         around_cutoff(dated, cutoff, "pushed", "stargazers_count", "open_issues").select(

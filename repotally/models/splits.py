@@ -27,7 +27,7 @@ def around_cutoff(sightings: DataFrame, cutoff: str, *columns: str) -> DataFrame
     sighting = F.struct(*RECENCY, *columns)
     is_past = F.col("seen_at") < utc_midnight(cutoff)
     return (
-        sightings.dropna(subset="id")
+        sightings.where("id IS NOT NULL")
         .groupBy("id")
         .agg(
             F.min(F.when(is_past, sighting)).alias("earliest"),

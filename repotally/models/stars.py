@@ -103,12 +103,16 @@ def inflated_stars(snapshots: DataFrame) -> DataFrame:
     def gain(field: str) -> Column:
         return F.col(field).cast("bigint") - F.col(f"previous.{field}")
 
+    def before(field: str) -> Column:
+        return F.greatest(F.col(f"previous.{field}"), F.lit(0)) + 1.0
+
     def expected_gain(field: str) -> Column:
-        before = F.greatest(F.col(f"previous.{field}"), F.lit(0)) + 1.0
-        return gain("stargazers_count") * before / (stars_before + TYPICAL_STARS_PER[field])
+        return gain("stargazers_count") * before(field) / (stars_before + TYPICAL_STARS_PER[field])
 
     def vouches(field: str) -> Column:
-        return F.zeroifnull(gain(field)) >= VOUCHING_SHARE * expected_gain(field)
+        # A count wanders by about its square root without any cause.
+        drift = F.sqrt(before(field))
+        return F.zeroifnull(gain(field)) >= F.greatest(VOUCHING_SHARE * expected_gain(field), drift)
 
     is_jump = gain("stargazers_count") >= F.greatest(
         F.lit(MIN_JUMP_STARS), MIN_JUMP_SHARE * stars_before

@@ -68,7 +68,7 @@ def linked_groups(memberships: DataFrame) -> DataFrame:
     of a link are tied to its least member only, never to each other.
     """
     pairs = memberships.distinct()
-    hubs = pairs.dropna(subset="link").groupBy("link").agg(F.min("member").alias("hub"))
+    hubs = pairs.where("link IS NOT NULL").groupBy("link").agg(F.min("member").alias("hub"))
     is_edge = F.col("member") != F.col("hub")
     ties, counts = materialise_measured(
         lookup(pairs, hubs, ["link"], "left")

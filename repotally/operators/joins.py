@@ -21,27 +21,35 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def narrow_to(table: DataFrame, batch: DataFrame, keys: Sequence[str], batch_rows: int) -> DataFrame:
-    """The rows of ``table`` whose keys occur in ``batch``, and rarely a few more.
+def prefilter(table: DataFrame, batch: DataFrame, keys: Sequence[str], batch_rows: int) -> DataFrame:
+    """Drop rows of ``table`` whose keys are not in ``batch``, if that needs no shuffle.
 
     ``batch_rows`` is an upper bound on the batch's size. Up to :data:`MAX_BROADCAST_KEYS` the
-    hashes of its keys are broadcast, so the table is scanned but not shuffled.
+    hashes of its keys are broadcast into the table's scan; beyond that the table is left whole.
     """
+    if batch_rows > MAX_BROADCAST_KEYS:
+        return table
+    key_hash = F.xxhash64(*keys)
+    hashes = F.broadcast(batch.select(key_hash.alias("_key_hash")))
+    return table.join(hashes, key_hash == F.col("_key_hash"), "left_semi")
+
+
+def narrow_to(table: DataFrame, batch: DataFrame, keys: Sequence[str], batch_rows: int) -> DataFrame:
+    """The rows of ``table`` whose keys occur in a batch of any size, and rarely a few more."""
     if batch_rows > MAX_BROADCAST_KEYS:
         return lookup(table, batch.select(*keys).distinct(), keys, "left_semi")
-    hashes = F.broadcast(batch.select(F.xxhash64(*keys).alias("_key_hash")))
-    return table.join(hashes, F.xxhash64(*keys) == F.col("_key_hash"), "left_semi")
+    return prefilter(table, batch, keys, batch_rows)
 
 
-def absent_from(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_count: int | None = None
-) -> DataFrame:
+def absent_from(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows``, one per key, whose keys ``table`` does not hold.
 
-    With a known and small ``row_count`` the table is narrowed during its scan. Its keys are made
-    distinct before the join, so a key that it repeats many times is not shuffled as often.
+    The table's keys are made distinct first, so one that it repeats often is not shuffled as often.
     """
-    known = table.select(*keys)
-    if row_count is not None and row_count <= MAX_BROADCAST_KEYS:
-        known = narrow_to(known, rows, keys, row_count)
-    return rows.join(known.distinct(), list(keys), "left_anti").select(*rows.columns)
+    return rows.join(table.select(*keys).distinct(), list(keys), "left_anti").select(*rows.columns)
+
+
+def flag_present(rows: DataFrame, table: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+    """Add the column ``flag``: whether ``table`` holds the row's keys."""
+    present = table.select(*keys).distinct().withColumn(flag, F.lit(True))
+    return lookup(rows, present, keys, "left").withColumn(flag, F.isnotnull(flag))

@@ -67,7 +67,7 @@ class OverlapJoin:
         )
         # Hash bits below the frequency spread equally rare tokens over the slices of a huge set.
         rarity = F.shiftleft("sets", 20) + F.pmod(F.xxhash64("token"), F.lit(1 << 20))
-        return lookup(marked.dropna(subset="sets"), hopeful, ["item"]).select(
+        return lookup(marked.where("sets IS NOT NULL"), hopeful, ["item"]).select(
             "item", "size", "token", rarity.alias("rarity")
         )
 

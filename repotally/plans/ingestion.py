@@ -1,7 +1,5 @@
 """The stream job on the retained topic: first start, filled table, restarts and its metrics."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
@@ -100,7 +98,7 @@ def ingest_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     metrics = workspace.table("batch_metrics")
     by_day = Replay(datasets.messages(spark, data_dir), F.unix_date(utc_date("msg_time")))
     by_day.run(IngestJob(spark, table, metrics_table=metrics).start)
-    return spark.table(metrics).where("messages > 0").drop("batch_id")
+    return spark.table(metrics).where("messages > 0").drop("checkpoint", "batch_id")
 
 
 INGEST_BATCH_METRICS_SQL = f"""

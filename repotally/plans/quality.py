@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from repotally.analytics import data_quality, feed_quality
 from repotally.jobs.quarantine import quarantine, rejected_messages, rejected_records
 from repotally.plans import sql_parts as sql
-from repotally.schemas import NUMBER_FIELDS, RECORD_FIELDS
+from repotally.schemas import NUMBER_FIELDS, RECORD_FIELDS, REPOSITORY_COLUMNS
+from repotally.sinks.console import first_rows
 from repotally.sources import datasets
 from repotally.workspace import Workspace
 
@@ -129,6 +130,33 @@ FROM (UNPIVOT failing ON COLUMNS(*) INTO NAME rule VALUE failing_rows)
 """
 
 
+def table_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table's columns as the catalog has them, with the nulls in each."""
+    table = Workspace(spark, "schema").table("repositories")
+    datasets.register_stored_repos(spark, data_dir, table)
+    return data_quality.describe_columns(spark.table(table))
+
+
+TABLE_SCHEMA_SQL = " UNION ALL ".join(
+    f"""
+    SELECT {ordinal} AS ordinal, '{name}' AS column_name,
+        CASE typeof(any_value({name}))
+            WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' WHEN 'BIGINT' THEN 'bigint'
+        END AS type,
+        count(*) - count({name}) AS nulls
+    FROM stored_repos"""
+    for ordinal, name in enumerate(map(str.lower, REPOSITORY_COLUMNS), start=1)
+)
+
+
+def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty stored rows with the lowest ids, as a preview that does not vary between runs."""
+    return first_rows(datasets.stored_repos(spark, data_dir))
+
+
+TABLE_PREVIEW_SQL = f"WITH {sql.STORED} FROM stored ORDER BY ALL LIMIT 20"
+
+
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranges of offsets that are missing from the consumed topic."""
     return feed_quality.offset_gaps(datasets.messages(spark, data_dir))

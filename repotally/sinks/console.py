@@ -1,11 +1,17 @@
 """Previews for the person who runs a job."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 REPORT_PREVIEW_ROWS = 20
 BATCH_PREVIEW_ROWS = 5
 
 
+def first_rows(rows: DataFrame, count: int = REPORT_PREVIEW_ROWS) -> DataFrame:
+    """A preview that is the same on every run: the first rows by all columns, nulls last."""
+    return rows.orderBy(*map(F.asc_nulls_last, rows.columns)).limit(count)
+
+
 def show_report(title: str, report: DataFrame) -> None:
     """Print the first rows of a written report."""
     print(title)

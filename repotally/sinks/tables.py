@@ -1,4 +1,4 @@
-"""Catalog tables: replace, append by name, insert if absent, and rewrite in place.
+"""Catalog tables: read, replace, append by name, and rewrite in place.
 
 Tables are always reached through the session of the rows at hand. Inside ``foreachBatch`` that
 is the stream's own session, the only one whose file listing includes the earlier batches.
@@ -6,15 +6,13 @@ is the stream's own session, the only one whose file listing includes the earlie
 
 import logging
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from repotally.operators.frames import empty_frame
 from repotally.operators.joins import absent_from
-from repotally.workspace import cached
 
 logger = logging.getLogger(__name__)
 
@@ -64,36 +62,9 @@ def append_by_name(rows: DataFrame, table: str) -> None:
     rows.select(*schema.fieldNames()).write.insertInto(table)
 
 
-def missing_rows(
-    rows: DataFrame, table: str, keys: Sequence[str], row_count: int | None = None
-) -> DataFrame:
+def missing_rows(rows: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:
     """The ``rows``, one per key, whose keys are not in the table's current content."""
-    stored = read_table(rows.sparkSession, table, rows.schema)
-    return absent_from(rows, stored, keys, row_count)
-
-
-@contextmanager
-def pending_inserts(
-    rows: DataFrame, table: str, keys: Sequence[str], row_count: int
-) -> Iterator[tuple[DataFrame, int]]:
-    """Those of the ``row_count`` rows whose keys the table lacks, and their number."""
-    if not row_count or not rows.sparkSession.catalog.tableExists(table):
-        yield rows, row_count
-        return
-    with cached(missing_rows(rows, table, keys, row_count)) as missing:
-        yield missing, missing.count()
-
-
-def insert_absent(rows: DataFrame, table: str, keys: Sequence[str], row_count: int) -> int:
-    """Append those of the ``row_count`` rows whose keys the table lacks, and count them.
-
-    Nothing is written, and no table created, if there are none. Stored rows never change, so
-    repeating the call is harmless.
-    """
-    with pending_inserts(rows, table, keys, row_count) as (missing, inserted):
-        if inserted:
-            append_by_name(missing, table)
-    return inserted
+    return absent_from(rows, read_table(rows.sparkSession, table, rows.schema), keys)
 
 
 def table_location(spark: SparkSession, table: str) -> str:

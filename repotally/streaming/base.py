@@ -45,17 +45,22 @@ class StreamJob(ABC):
 class BatchwiseJob(StreamJob):
     """A stream job that handles each micro-batch with the batch API."""
 
+    _first_batch: int | None = None
+
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Handle one batch. After a failure the same batch comes again, and must do no harm."""
 
     def launch(self, writer: DataStreamWriter) -> StreamingQuery:
+        self._first_batch = None
+
         def handle(batch: DataFrame, batch_id: int) -> None:
-            # In the stream's own session only: lets a small cached batch become a few files
-            # instead of one per shuffle partition.
-            batch.sparkSession.conf.set(
-                "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"
-            )
+            if self._first_batch is None:
+                self._first_batch = batch_id
             self.process(batch, batch_id)
 
         return writer.foreachBatch(handle).start()
+
+    def may_be_repeated(self, batch_id: int) -> bool:
+        """Whether an earlier run may have begun this batch; only true of a run's first."""
+        return self._first_batch in (None, batch_id)

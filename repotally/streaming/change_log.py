@@ -9,7 +9,7 @@ changes again, which makes no difference.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -51,23 +51,27 @@ class ChangeLog:
         """All changes made before a batch, and none from an interrupted attempt at it."""
         return self._read(spark, covering_ranges(batch_id))
 
+    def made_by(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The changes of one batch; twice each if it ran twice."""
+        return self._read(spark, [f"{batch_id}-{batch_id}"])
+
     def current(self, changes: DataFrame) -> DataFrame:
         """One row per key of ``changes``. Narrow them to the keys of interest first."""
         values = [F.expr(sql) for sql in self._value_sql()]
         return changes.groupBy(*self.keys).agg(*values)
 
-    def append(self, rows: DataFrame, batch_id: int, **measures: Column) -> dict:
-        """Store a batch's changes, even if there are none; return their count and ``measures``."""
+    def append(self, rows: DataFrame, batch_id: int) -> int:
+        """Store a batch's changes, even if there are none; return their number."""
         own_range = f"{batch_id}-{batch_id}"
         changes = rows.selectExpr(*self.schema.fieldNames(), f"{batch_id}L AS batch_id")
-        measured = write_measured(changes, f"{self.folder}/{own_range}", **measures)
+        written = write_measured(changes, f"{self.folder}/{own_range}")["rows"]
 
         *untouched, newest_range = covering_ranges(batch_id + 1)
         if newest_range != own_range:
             parts = [*covering_ranges(batch_id)[len(untouched) :], own_range]
             folded = self.current(self._read(rows.sparkSession, parts))
             folded.write.mode("append").parquet(f"{self.folder}/{newest_range}")
-        return measured
+        return written
 
     def publish(
         self,

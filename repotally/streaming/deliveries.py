@@ -10,7 +10,7 @@ from repotally.operators.joins import lookup, narrow_to
 from repotally.operators.ordered import KeyOrder, running_min, running_sum
 from repotally.streaming.base import BatchwiseJob
 from repotally.streaming.change_log import ChangeLog
-from repotally.workspace import cached
+from repotally.workspace import staged
 
 # A message delivers a fetch if it has the same bytes and is sent within this time, inclusive.
 DELIVERY_MICROS = 10 * MICROS_PER_MINUTE
@@ -45,7 +45,7 @@ def payload_events(responses: DataFrame, messages: DataFrame) -> DataFrame:
         "org",
     )
     sent = messages.select(F.col("msg_value").alias("payload"), F.col("msg_time").alias("event_time"))
-    events = fetched.unionByName(sent.dropna(subset="payload"), allowMissingColumns=True)
+    events = fetched.unionByName(sent.where("payload IS NOT NULL"), allowMissingColumns=True)
     return events.withColumn("digest", F.unhex(F.sha2("payload", 256))).drop("payload")
 
 
@@ -61,7 +61,7 @@ def _in_slots(events: DataFrame) -> DataFrame:
     )
 
 
-def _count_deliveries(slotted: DataFrame) -> DataFrame:
+def _count_deliveries(slotted: DataFrame, row_count: int) -> DataFrame:
     """Deliveries per fetch, from running sums rather than from pairs of fetches and messages.
 
     A fetch is matched by the messages of its own slot from its phase on, and by those of the next
@@ -75,7 +75,7 @@ def _count_deliveries(slotted: DataFrame) -> DataFrame:
         F.sum(F.when(following, F.col("messages")).otherwise(0)).alias("next"),
         F.min(F.when(following, F.col("event_time"))).alias("next_at"),
     )
-    swept = KeyOrder.probe(slotted, _SLOT, ["phase"]).scan(
+    swept = KeyOrder.probe(slotted, _SLOT, ["phase"], row_count).scan(
         phases,
         before={"next_before": running_sum("next"), "next_before_at": running_min("next_at")},
         after={"own_after": running_sum("own"), "own_after_at": running_min("own_at")},
@@ -86,7 +86,7 @@ def _count_deliveries(slotted: DataFrame) -> DataFrame:
         "own + own_after + next_before + next AS deliveries",
         "least(own_at, own_after_at, next_before_at, next_at) AS first_delivery",
     )
-    return lookup(slotted.dropna(subset="fetch_id"), matches, [*_SLOT, "phase"])
+    return lookup(slotted.where("fetch_id IS NOT NULL"), matches, [*_SLOT, "phase"])
 
 
 class DeliveryCheck(BatchwiseJob):
@@ -115,13 +115,13 @@ class DeliveryCheck(BatchwiseJob):
         counted = batch.groupBy(*batch.columns).agg(
             F.count_if(F.isnull("fetch_id")).alias("messages")
         )
-        arrived = self._events.append(counted, batch_id)["rows"]
+        arrived = self._events.append(counted, batch_id)
 
         history = _in_slots(self._events.before(spark, batch_id + 1))
-        new_events = history.where(F.col("batch_id") == batch_id)
+        new_events = _in_slots(self._events.made_by(spark, batch_id))
         # An event is in at most two slots; `distinct` drops what an interrupted attempt wrote.
         touched = narrow_to(history, new_events, _SLOT, 2 * arrived).distinct()
-        with cached(touched):
-            self._deliveries.append(_count_deliveries(touched), batch_id)
+        with staged(touched) as (slotted, counts):
+            self._deliveries.append(_count_deliveries(slotted, counts["rows"]), batch_id)
         columns = [*_DELIVERY_SCHEMA.fieldNames(), _STATUS_SQL]
         self._deliveries.publish(spark, self.table, batch_id, columns)

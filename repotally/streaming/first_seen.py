@@ -5,39 +5,25 @@ to one task. Here each batch is reduced to its true first copies by an aggregati
 checked against the ids of all earlier batches, so batch boundaries never change the outcome.
 """
 
-import datetime
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from typing import NamedTuple
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructType
+from pyspark.sql.types import LongType, StructType
 
 from repotally.functions.times import utc_date
-from repotally.operators.cleaning import has_valid_size, is_identified
+from repotally.operators.cleaning import is_identified
 from repotally.operators.dedup import first_per_key
-from repotally.operators.joins import absent_from
+from repotally.operators.joins import prefilter
 from repotally.operators.records import parse_messages
 from repotally.schemas import RECORD_FIELDS
 from repotally.streaming.change_log import ChangeLog
-from repotally.workspace import cached
-
-_SEEN_SCHEMA = StructType().add("id", LongType()).add("admitted", BooleanType())
-
-
-class SiftedBatch(NamedTuple):
-    """A batch's new entries as raw records, and what the batch held in all."""
-
-    entries: DataFrame
-    new_entries: int
-    messages: int
-    records: int
-    first_day: datetime.date | None
+from repotally.workspace import staged
 
 
 def arriving_records(messages: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
-    """A stream's records as :meth:`SeenIds.sift` takes them.
+    """A stream's records as :func:`staged_first_copies` takes them.
 
     Records that cannot be identified and messages without records stay, with a null id, so that
     one pass over the batch both deduplicates and counts.
@@ -47,29 +33,40 @@ def arriving_records(messages: DataFrame, fields: Sequence[str] = RECORD_FIELDS)
     return records.withColumn("id", F.when(is_identified(), F.col("id")))
 
 
+def staged_first_copies(records: DataFrame) -> AbstractContextManager[tuple[DataFrame, dict]]:
+    """A batch's first record of each id, and its ``messages``, ``records`` and ``batch_day``."""
+    per_id = first_per_key(
+        records,
+        ["id"],
+        ["msg_seq", "position"],
+        messages=F.count_if(F.zeroifnull("position") == 0),
+        records=F.count("position"),
+        batch_day=F.min("day"),
+    )
+    return staged(
+        per_id,
+        messages=F.zeroifnull(F.sum("messages")),
+        records=F.zeroifnull(F.sum("records")),
+        batch_day=F.min("batch_day").cast("string"),
+    )
+
+
 class SeenIds:
     """The ids that a stream has met, including those whose first copy had a bad size."""
 
     def __init__(self, folder: str) -> None:
-        self._log = ChangeLog(folder, _SEEN_SCHEMA, keys=["id"])
+        self._log = ChangeLog(folder, StructType().add("id", LongType()), keys=["id"])
+
+    def unseen(self, first_copies: DataFrame, row_count: int, batch_id: int) -> DataFrame:
+        """Those of a batch's ``row_count`` first copies whose id no earlier batch had."""
+        earlier = self._log.before(first_copies.sparkSession, batch_id)
+        known = prefilter(earlier, first_copies, ["id"], row_count)
+        return first_copies.where("id IS NOT NULL").join(known, "id", "left_anti")
+
+    def remember(self, unseen: DataFrame, batch_id: int) -> None:
+        """Store a batch's new ids. Every batch must call this, even if it has none."""
+        self._log.append(unseen, batch_id)
 
-    @contextmanager
-    def sift(self, records: DataFrame, batch_id: int) -> Iterator[SiftedBatch]:
-        """Remember the batch's new ids and yield those of their first copies with a valid size."""
-        per_id = first_per_key(
-            records,
-            ["id"],
-            ["msg_seq", "position"],
-            messages=F.count_if(F.zeroifnull("position") == 0),
-            records=F.count("position"),
-            first_day=F.min("day"),
-        )
-        with cached(per_id):
-            ids, *totals = per_id.selectExpr(
-                "count(id)", "nvl(sum(messages), 0)", "nvl(sum(records), 0)", "min(first_day)"
-            ).first()
-            earlier = self._log.before(records.sparkSession, batch_id)
-            unseen = absent_from(per_id.dropna(subset="id"), earlier, ["id"], ids)
-            with cached(unseen.withColumn("admitted", has_valid_size())) as judged:
-                counts = self._log.append(judged, batch_id, admitted=F.count_if("admitted"))
-                yield SiftedBatch(judged.where("admitted"), counts["admitted"], *totals)
+    def first_met_in(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The ids that were remembered for one batch."""
+        return self._log.made_by(spark, batch_id)

@@ -5,28 +5,19 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructType
 
-from repotally.operators.cleaning import to_table_rows
-from repotally.operators.frames import single_row
+from repotally.operators.cleaning import has_valid_size, to_table_rows
+from repotally.operators.joins import flag_present, prefilter
 from repotally.schemas import REPOSITORY_KEY, REPOSITORY_SCHEMA
 from repotally.sinks.console import show_batch
-from repotally.sinks.tables import append_by_name, pending_inserts, read_table
+from repotally.sinks.tables import append_by_name, missing_rows, read_table, require_fit
 from repotally.streaming.base import BatchwiseJob
-from repotally.streaming.change_log import ChangeLog
-from repotally.streaming.first_seen import SeenIds, SiftedBatch, arriving_records
+from repotally.streaming.first_seen import SeenIds, arriving_records, staged_first_copies
+from repotally.workspace import staged
 
 logger = logging.getLogger(__name__)
 
-METRICS_SCHEMA = (
-    StructType()
-    .add("batch_day", DateType())
-    .add("messages", LongType())
-    .add("records", LongType())
-    .add("new_entries", LongType())
-    .add("inserted", LongType())
-    .add("table_rows", LongType())
-)
+_COUNTS = ("messages", "records", "new_entries", "inserted")
 
 
 class IngestJob(BatchwiseJob):
@@ -54,52 +45,50 @@ class IngestJob(BatchwiseJob):
         self._metrics_table = metrics_table
         self._stamp = {name: F.lit(value) for name, value in (stamp or {}).items()}
         self._seen = SeenIds(f"{self.checkpoint}/seen_ids")
-        # A batch that runs again after its append inserts nothing; its first attempt counts.
-        self._metrics = ChangeLog(
-            f"{self.checkpoint}/metrics",
-            METRICS_SCHEMA,
-            keys=["batch_id"],
-            merged={"inserted": "max(inserted)"},
-        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return arriving_records(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with self._seen.sift(batch, batch_id) as sifted:
-            rows = to_table_rows(sifted.entries).withColumns(self._stamp)
-            if self._preview and sifted.new_entries:
-                show_batch(f"batch {batch_id}: {sifted.new_entries} new entries", rows)
-            pending = pending_inserts(rows, self.table, REPOSITORY_KEY, sifted.new_entries)
-            with pending as (missing, inserted):
-                if self._metrics_table:
-                    self._record_metrics(batch.sparkSession, batch_id, sifted, inserted)
-                if inserted:
-                    append_by_name(missing, self.table)
-        if self._metrics_table:
-            columns = ["batch_id", *METRICS_SCHEMA.fieldNames()]
-            self._metrics.publish(batch.sparkSession, self._metrics_table, batch_id, columns)
-        logger.info(
-            "batch %d: %d messages, %d records, %d new entries, %d inserted into %s",
-            batch_id,
-            sifted.messages,
-            sifted.records,
-            sifted.new_entries,
-            inserted,
-            self.table,
-        )
+        is_entry = has_valid_size()
+        is_insert = is_entry & ~F.col("is_stored")
+        with (
+            staged_first_copies(batch) as (first_copies, arrived),
+            staged(
+                self._unseen_rows(first_copies, arrived["rows"], batch_id),
+                new_entries=F.count_if(is_entry),
+                inserted=F.count_if(is_insert),
+            ) as (unseen, judged),
+        ):
+            counts = {**arrived, **judged}
+            if self._preview and counts["new_entries"]:
+                show_batch(f"batch {batch_id}", unseen.where(is_entry).drop("is_stored"))
+            self._seen.remember(unseen, batch_id)
+            # Before the append: a batch that runs again after it would find nothing to insert.
+            if self._metrics_table:
+                self._record_metrics(batch.sparkSession, batch_id, counts)
+            if counts["inserted"]:
+                append_by_name(unseen.where(is_insert).drop("is_stored"), self.table)
+        summary = ", ".join(f"{name}={counts[name]}" for name in _COUNTS)
+        logger.info("batch %d into %s: %s", batch_id, self.table, summary)
 
-    def _record_metrics(
-        self, spark: SparkSession, batch_id: int, sifted: SiftedBatch, inserted: int
-    ) -> None:
-        rows_before = read_table(spark, self.table, REPOSITORY_SCHEMA).count()
-        row = single_row(
-            spark,
-            batch_day=F.lit(sifted.first_day),
-            messages=F.lit(sifted.messages),
-            records=F.lit(sifted.records),
-            new_entries=F.lit(sifted.new_entries),
-            inserted=F.lit(inserted),
-            table_rows=F.lit(rows_before + inserted),
+    def _unseen_rows(self, first_copies: DataFrame, row_count: int, batch_id: int) -> DataFrame:
+        """Table rows for the ids that are new to the stream, and whether each ``is_stored``."""
+        rows = to_table_rows(self._seen.unseen(first_copies, row_count, batch_id))
+        rows = rows.withColumns(self._stamp)
+        stored = read_table(rows.sparkSession, self.table, rows.schema)
+        require_fit(rows, self.table, stored.schema)
+        candidates = prefilter(stored, first_copies, ["id"], row_count)
+        return flag_present(rows, candidates, REPOSITORY_KEY, "is_stored")
+
+    def _record_metrics(self, spark: SparkSession, batch_id: int, counts: Mapping) -> None:
+        row = read_table(spark, self.table, REPOSITORY_SCHEMA).agg(
+            F.lit(self.checkpoint).alias("checkpoint"),
+            F.lit(batch_id).cast("bigint").alias("batch_id"),
+            F.lit(counts["batch_day"]).cast("date").alias("batch_day"),
+            *[F.lit(counts[name]).cast("bigint").alias(name) for name in _COUNTS],
+            (F.count("*") + counts["inserted"]).alias("table_rows"),
         )
-        self._metrics.append(row.to(METRICS_SCHEMA), batch_id)
+        if self.may_be_repeated(batch_id):
+            row = missing_rows(row, self._metrics_table, ["checkpoint", "batch_id"])
+        append_by_name(row, self._metrics_table)

@@ -9,7 +9,7 @@ from repotally.functions.times import MICROS_PER_MINUTE, micros_between, whole_p
 from repotally.operators.joins import narrow_to
 from repotally.streaming.base import BatchwiseJob
 from repotally.streaming.change_log import ChangeLog
-from repotally.workspace import cached
+from repotally.workspace import staged
 
 # A fetch that follows the one before by more than this starts a new session.
 SESSION_GAP_MICROS = 30 * MICROS_PER_MINUTE
@@ -89,8 +89,8 @@ class FetchSessions(BatchwiseJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark, log = batch.sparkSession, self._sessions
-        with cached(_spans(batch)) as arrived:
-            touched = narrow_to(log.before(spark, batch_id), arrived, ["org"], arrived.count())
+        with staged(_spans(batch)) as (arrived, counts):
+            touched = narrow_to(log.before(spark, batch_id), arrived, ["org"], counts["rows"])
             stored = log.current(touched).where("NOT absorbed")
             log.append(_session_changes(stored, arrived), batch_id)
         columns = [*_SPAN_COLUMNS, "failures < fetches AS succeeded"]

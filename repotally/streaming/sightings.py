@@ -8,16 +8,16 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StructType, TimestampType
 
 from repotally.operators.cleaning import fill_defaults, is_usable
-from repotally.operators.dedup import first_per_key
-from repotally.operators.joins import lookup, narrow_to
+from repotally.operators.dedup import first_per_key, last_per_key
+from repotally.operators.joins import lookup, prefilter
 from repotally.operators.kernels import newest_per_key
 from repotally.operators.ordered import KeyOrder, running_max
 from repotally.operators.sightings import RECENCY, latest_sightings
 from repotally.schemas import RECORD_FIELDS, SNAPSHOT_SCHEMA
-from repotally.sinks.tables import append_by_name, insert_absent
+from repotally.sinks.tables import append_by_name, missing_rows
 from repotally.streaming.base import BatchwiseJob, StreamJob
 from repotally.streaming.change_log import ChangeLog
-from repotally.workspace import cached
+from repotally.workspace import staged
 
 # How long, in event time, the bounded deduplication remembers an id.
 DEDUP_MEMORY = "7 days"
@@ -60,7 +60,7 @@ class BoundedDedup(StreamJob):
     """
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        sightings = stream.dropna(subset="id").select(
+        sightings = stream.where("id IS NOT NULL").select(
             "snapshot_id", "id", "org", "seen_at", "stargazers_count"
         )
         # Spark's streaming deduplication shuffles every row. Thinning each Arrow batch first keeps
@@ -90,9 +90,11 @@ class StarSurges(BatchwiseJob):
             .add("id", LongType())
             .add("seen_at", TimestampType())
             .add("stars", IntegerType())
-            .add("alerts", LongType())
         )
-        self._accepted = ChangeLog(f"{self.checkpoint}/accepted", schema, keys=["id"])
+        # The last accepted sighting is the newest, and of equally new ones the first to arrive.
+        self._accepted = ChangeLog(
+            f"{self.checkpoint}/accepted", schema, keys=["id"], recency="struct(seen_at, -batch_id)"
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         counted = stream.where(F.col("id").isNotNull() & (F.col("stargazers_count") >= 0))
@@ -101,21 +103,14 @@ class StarSurges(BatchwiseJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark, log = batch.sparkSession, self._accepted
         # Of sightings with equal times only the first to arrive can be accepted.
-        with cached(first_per_key(batch, ["id", "seen_at"], ["snapshot_id"])) as arrived:
-            count = arrived.count()
-            carried = log.current(narrow_to(log.before(spark, batch_id), arrived, ["id"], count))
-            with cached(_accept(arrived, count, carried)) as accepted:
-                is_surge = F.abs("star_change") >= SURGE_STARS
-                per_id = accepted.groupBy("id").agg(
-                    F.max("seen_at").alias("seen_at"),
-                    F.max_by("stars", "seen_at").alias("stars"),
-                    F.count_if(is_surge).alias("alerts"),
-                )
-                alerts = log.append(per_id, batch_id, alerts=F.sum("alerts"))["alerts"] or 0
-                if spark.catalog.tableExists(self.table):
-                    insert_absent(accepted.where(is_surge), self.table, ["snapshot_id"], alerts)
-                else:
-                    append_by_name(accepted.where(is_surge), self.table)
+        with staged(first_per_key(batch, ["id", "seen_at"], ["snapshot_id"])) as (arrived, counts):
+            earlier = prefilter(log.before(spark, batch_id), arrived, ["id"], counts["rows"])
+            accepted = _accept(arrived, counts["rows"], log.current(earlier))
+            alerts = accepted.where(F.abs("star_change") >= SURGE_STARS)
+            if self.may_be_repeated(batch_id):
+                alerts = missing_rows(alerts, self.table, ["snapshot_id"])
+            append_by_name(alerts, self.table)
+            log.append(last_per_key(arrived, ["id"], ["seen_at"]), batch_id)
 
 
 def _accept(arrived: DataFrame, row_count: int, carried: DataFrame) -> DataFrame:

@@ -33,11 +33,11 @@ class Workspace:
     def __init__(self, spark: SparkSession, purpose: str) -> None:
         self.spark = spark
         self._name = f"repotally_{purpose}_{uuid.uuid4().hex[:16]}"
-        self._root = folders.qualified(spark, f"{shared_folder(spark)}/{self._name}")
+        self.root = folders.qualified(spark, f"{shared_folder(spark)}/{self._name}")
 
     def path(self, name: str) -> str:
         """A path inside the run's folder."""
-        return f"{self._root}/{name}"
+        return f"{self.root}/{name}"
 
     @cached_property
     def database(self) -> str:
@@ -51,7 +51,11 @@ class Workspace:
 
 
 def write_measured(rows: DataFrame, folder: str, **measures: Column) -> dict:
-    """Append ``rows`` to a Parquet folder and return aggregates taken during that same pass."""
+    """Append ``rows`` to a Parquet folder; return their number (``"rows"``) and ``measures``.
+
+    The aggregates are taken by the tasks that write, so they need no pass of their own and count
+    every row once even if tasks are retried.
+    """
     observation = Observation()
     observed = rows.observe(
         observation,
@@ -62,31 +66,36 @@ def write_measured(rows: DataFrame, folder: str, **measures: Column) -> dict:
     return observation.get
 
 
-def materialise_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """Like :func:`materialise`, with the row count (``"rows"``) and the given aggregates."""
-    spark = rows.sparkSession
-    folder = Workspace(spark, "stage").path("rows")
-    measured = write_measured(rows, folder, **measures)
-    return spark.read.schema(rows.schema).parquet(folder), measured
-
-
 def materialise(rows: DataFrame) -> DataFrame:
     """Cut the lineage of ``rows`` by writing them to shared storage.
 
     Parquet is used instead of ``checkpoint()`` because later steps can then prune columns and
     choose joins by the true size.
     """
-    spark = rows.sparkSession
-    folder = Workspace(spark, "stage").path("rows")
+    folder = Workspace(rows.sparkSession, "stage").root
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _read_back(rows, folder)
+
+
+def materialise_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """Like :func:`materialise`, with the figures of :func:`write_measured`."""
+    folder = Workspace(rows.sparkSession, "stage").root
+    measured = write_measured(rows, folder, **measures)
+    return _read_back(rows, folder), measured
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached for a block. The lineage stays, so lost blocks are recomputed."""
-    rows.persist()
+def staged(rows: DataFrame, **measures: Column) -> Iterator[tuple[DataFrame, dict]]:
+    """Like :func:`materialise_measured`, for one block; the folder made here is then removed."""
+    spark = rows.sparkSession
+    folder = Workspace(spark, "stage").root
     try:
-        yield rows
+        measured = write_measured(rows, folder, **measures)
+        yield _read_back(rows, folder), measured
     finally:
-        rows.unpersist()
+        file_system, own_folder = folders.locate(spark, folder)
+        file_system.delete(own_folder, True)
+
+
+def _read_back(rows: DataFrame, folder: str) -> DataFrame:
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
