@@ -20,18 +20,21 @@ def _ipv6_pattern() -> str:
     return rf"(?:{'|'.join(forms)})(?:%[^%/?#@\[\]]+)?"
 
 
-_IGNORED = r"^[\x00-\x20]+|[\t\r\n]"
+_IGNORED_ANYWHERE = "\t\r\n"
+_IGNORED_IN_FRONT = r"[\x00-\x20]*+"
 _SCHEME = r"[A-Za-z][A-Za-z0-9+.\-]*:"
 _HOST_TEXT = r"[^/?#\[\]]*"
 _HOST = rf"(?:{_HOST_TEXT}+|(?:{_HOST_TEXT}@)?\[{_ipv6_pattern()}\](?::{_HOST_TEXT})?)(?![^/?#])"
 
 # Everything before the path. A host with stray brackets makes the whole pattern fail.
-_BEFORE_PATH = rf"^(?:{_SCHEME})?+(?://{_HOST}|(?!//))"
+_BEFORE_PATH = rf"^{_IGNORED_IN_FRONT}(?:{_SCHEME})?+(?://{_HOST}|(?!//))"
 
 
 def _from_path(address: Column, pattern: str) -> Column:
-    tidy = F.regexp_replace(address, _IGNORED, "")
-    return F.nullif(F.regexp_extract(tidy, _BEFORE_PATH + pattern, 1), F.lit(""))
+    # Plain replacements work on the bytes, and are several times cheaper than a second pattern.
+    for character in _IGNORED_ANYWHERE:
+        address = F.replace(address, F.lit(character))
+    return F.nullif(F.regexp_extract(address, _BEFORE_PATH + pattern, 1), F.lit(""))
 
 
 def strict_owner(address: Column) -> Column:

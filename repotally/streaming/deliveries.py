@@ -10,7 +10,7 @@ from repotally.operators.joins import lookup, narrow_to
 from repotally.operators.ordered import KeyOrder, running_min, running_sum
 from repotally.streaming.base import BatchwiseJob
 from repotally.streaming.change_log import ChangeLog
-from repotally.workspace import staged
+from repotally.workspace import cached
 
 # A message delivers a fetch if it has the same bytes and is sent within this time, inclusive.
 DELIVERY_MICROS = 10 * MICROS_PER_MINUTE
@@ -61,7 +61,7 @@ def _in_slots(events: DataFrame) -> DataFrame:
     )
 
 
-def _count_deliveries(slotted: DataFrame, row_count: int) -> DataFrame:
+def _count_deliveries(slotted: DataFrame) -> DataFrame:
     """Deliveries per fetch, from running sums rather than from pairs of fetches and messages.
 
     A fetch is matched by the messages of its own slot from its phase on, and by those of the next
@@ -75,7 +75,7 @@ def _count_deliveries(slotted: DataFrame, row_count: int) -> DataFrame:
         F.sum(F.when(following, F.col("messages")).otherwise(0)).alias("next"),
         F.min(F.when(following, F.col("event_time"))).alias("next_at"),
     )
-    swept = KeyOrder.probe(slotted, _SLOT, ["phase"], row_count).scan(
+    swept = KeyOrder.probe(slotted, _SLOT, ["phase"]).scan(
         phases,
         before={"next_before": running_sum("next"), "next_before_at": running_min("next_at")},
         after={"own_after": running_sum("own"), "own_after_at": running_min("own_at")},
@@ -121,7 +121,7 @@ class DeliveryCheck(BatchwiseJob):
         new_events = _in_slots(self._events.made_by(spark, batch_id))
         # An event is in at most two slots; `distinct` drops what an interrupted attempt wrote.
         touched = narrow_to(history, new_events, _SLOT, 2 * arrived).distinct()
-        with staged(touched) as (slotted, counts):
-            self._deliveries.append(_count_deliveries(slotted, counts["rows"]), batch_id)
+        with cached(touched) as slotted:
+            self._deliveries.append(_count_deliveries(slotted), batch_id)
         columns = [*_DELIVERY_SCHEMA.fieldNames(), _STATUS_SQL]
         self._deliveries.publish(spark, self.table, batch_id, columns)

@@ -6,9 +6,8 @@ checked against the ids of all earlier batches, so batch boundaries never change
 """
 
 from collections.abc import Sequence
-from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
@@ -19,11 +18,10 @@ from repotally.operators.joins import prefilter
 from repotally.operators.records import parse_messages
 from repotally.schemas import RECORD_FIELDS
 from repotally.streaming.change_log import ChangeLog
-from repotally.workspace import staged
 
 
 def arriving_records(messages: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
-    """A stream's records as :func:`staged_first_copies` takes them.
+    """A stream's records as :func:`batch_first_copies` takes them.
 
     Records that cannot be identified and messages without records stay, with a null id, so that
     one pass over the batch both deduplicates and counts.
@@ -33,22 +31,27 @@ def arriving_records(messages: DataFrame, fields: Sequence[str] = RECORD_FIELDS)
     return records.withColumn("id", F.when(is_identified(), F.col("id")))
 
 
-def staged_first_copies(records: DataFrame) -> AbstractContextManager[tuple[DataFrame, dict]]:
-    """A batch's first record of each id, and its ``messages``, ``records`` and ``batch_day``."""
-    per_id = first_per_key(
+def batch_first_copies(records: DataFrame) -> DataFrame:
+    """A batch's first record of each id, with the counts that :func:`arrivals` adds up."""
+    return first_per_key(
         records,
         ["id"],
         ["msg_seq", "position"],
-        messages=F.count_if(F.zeroifnull("position") == 0),
-        records=F.count("position"),
-        batch_day=F.min("day"),
+        messages=F.expr("count_if(position IS NULL OR position = 0)"),
+        records=F.expr("count(position)"),
+        batch_day=F.expr("min(day)"),
     )
-    return staged(
-        per_id,
-        messages=F.zeroifnull(F.sum("messages")),
-        records=F.zeroifnull(F.sum("records")),
-        batch_day=F.min("batch_day").cast("string"),
+
+
+def arrivals(first_copies: DataFrame) -> dict:
+    """A batch's distinct ``ids``, its ``messages`` and ``records``, and its first ``batch_day``."""
+    totals = first_copies.selectExpr(
+        "count(id) AS ids",
+        "zeroifnull(sum(messages)) AS messages",
+        "zeroifnull(sum(records)) AS records",
+        "min(batch_day) AS batch_day",
     )
+    return totals.first().asDict()
 
 
 class SeenIds:
@@ -66,7 +69,3 @@ class SeenIds:
     def remember(self, unseen: DataFrame, batch_id: int) -> None:
         """Store a batch's new ids. Every batch must call this, even if it has none."""
         self._log.append(unseen, batch_id)
-
-    def first_met_in(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """The ids that were remembered for one batch."""
-        return self._log.made_by(spark, batch_id)

@@ -3,17 +3,17 @@
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from repotally.operators.cleaning import has_valid_size, to_table_rows
 from repotally.operators.joins import flag_present, prefilter
-from repotally.schemas import REPOSITORY_KEY, REPOSITORY_SCHEMA
+from repotally.schemas import REPOSITORY_KEY
 from repotally.sinks.console import show_batch
 from repotally.sinks.tables import append_by_name, missing_rows, read_table, require_fit
 from repotally.streaming.base import BatchwiseJob
-from repotally.streaming.first_seen import SeenIds, arriving_records, staged_first_copies
-from repotally.workspace import staged
+from repotally.streaming.first_seen import SeenIds, arrivals, arriving_records, batch_first_copies
+from repotally.workspace import cached
 
 logger = logging.getLogger(__name__)
 
@@ -50,39 +50,39 @@ class IngestJob(BatchwiseJob):
         return arriving_records(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        is_entry = has_valid_size()
-        is_insert = is_entry & ~F.col("is_stored")
-        with (
-            staged_first_copies(batch) as (first_copies, arrived),
-            staged(
-                self._unseen_rows(first_copies, arrived["rows"], batch_id),
-                new_entries=F.count_if(is_entry),
-                inserted=F.count_if(is_insert),
-            ) as (unseen, judged),
-        ):
-            counts = {**arrived, **judged}
-            if self._preview and counts["new_entries"]:
-                show_batch(f"batch {batch_id}", unseen.where(is_entry).drop("is_stored"))
-            self._seen.remember(unseen, batch_id)
-            # Before the append: a batch that runs again after it would find nothing to insert.
-            if self._metrics_table:
-                self._record_metrics(batch.sparkSession, batch_id, counts)
-            if counts["inserted"]:
-                append_by_name(unseen.where(is_insert).drop("is_stored"), self.table)
+        with cached(batch_first_copies(batch)) as first_copies:
+            counts = arrivals(first_copies)
+            unseen = self._seen.unseen(first_copies, counts["ids"], batch_id)
+            rows = to_table_rows(unseen).withColumns(self._stamp)
+            stored = read_table(batch.sparkSession, self.table, rows.schema)
+            require_fit(rows, self.table, stored.schema)
+            candidates = prefilter(stored, first_copies, ["id"], counts["ids"])
+            with cached(flag_present(rows, candidates, REPOSITORY_KEY, "is_stored")) as judged:
+                counts |= self._remember(judged, batch_id)
+                entries = judged.where(has_valid_size())
+                if self._preview and counts["new_entries"]:
+                    show_batch(f"batch {batch_id}", entries.drop("is_stored"))
+                # Before the append: a batch that runs again after it finds nothing to insert.
+                if self._metrics_table:
+                    self._record_metrics(stored, batch_id, counts)
+                if counts["inserted"]:
+                    append_by_name(entries.where("NOT is_stored").drop("is_stored"), self.table)
         summary = ", ".join(f"{name}={counts[name]}" for name in _COUNTS)
         logger.info("batch %d into %s: %s", batch_id, self.table, summary)
 
-    def _unseen_rows(self, first_copies: DataFrame, row_count: int, batch_id: int) -> DataFrame:
-        """Table rows for the ids that are new to the stream, and whether each ``is_stored``."""
-        rows = to_table_rows(self._seen.unseen(first_copies, row_count, batch_id))
-        rows = rows.withColumns(self._stamp)
-        stored = read_table(rows.sparkSession, self.table, rows.schema)
-        require_fit(rows, self.table, stored.schema)
-        candidates = prefilter(stored, first_copies, ["id"], row_count)
-        return flag_present(rows, candidates, REPOSITORY_KEY, "is_stored")
+    def _remember(self, judged: DataFrame, batch_id: int) -> dict[str, int]:
+        """Store the batch's new ids, and count its ``new_entries`` and ``inserted`` on the way."""
+        counts, is_entry = Observation(), has_valid_size()
+        observed = judged.observe(
+            counts,
+            F.count_if(is_entry).alias("new_entries"),
+            F.count_if(is_entry & ~F.col("is_stored")).alias("inserted"),
+        )
+        self._seen.remember(observed, batch_id)
+        return counts.get
 
-    def _record_metrics(self, spark: SparkSession, batch_id: int, counts: Mapping) -> None:
-        row = read_table(spark, self.table, REPOSITORY_SCHEMA).agg(
+    def _record_metrics(self, stored: DataFrame, batch_id: int, counts: Mapping) -> None:
+        row = stored.agg(
             F.lit(self.checkpoint).alias("checkpoint"),
             F.lit(batch_id).cast("bigint").alias("batch_id"),
             F.lit(counts["batch_day"]).cast("date").alias("batch_day"),

@@ -7,7 +7,8 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructType
 from repotally.operators.cleaning import fill_defaults, has_valid_size
 from repotally.streaming.base import BatchwiseJob
 from repotally.streaming.change_log import ChangeLog
-from repotally.streaming.first_seen import SeenIds, arriving_records, staged_first_copies
+from repotally.streaming.first_seen import SeenIds, arriving_records, batch_first_copies
+from repotally.workspace import cached
 
 _REPORT_SCHEMA = (
     StructType().add("language", StringType()).add("count", LongType()).add("maxStars", IntegerType())
@@ -31,11 +32,12 @@ class LiveLanguageReport(BatchwiseJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         earlier = self._report.current(self._report.before(spark, batch_id)).drop("batch_id")
-        with staged_first_copies(batch) as (first_copies, arrived):
-            unseen = self._seen.unseen(first_copies, arrived["rows"], batch_id)
+        with (
+            cached(batch_first_copies(batch)) as first_copies,
+            cached(self._seen.unseen(first_copies, first_copies.count(), batch_id)) as unseen,
+        ):
             self._seen.remember(unseen, batch_id)
-            entries = first_copies.join(self._seen.first_met_in(spark, batch_id), "id", "left_semi")
-            added = fill_defaults(entries.where(has_valid_size())).selectExpr(
+            added = fill_defaults(unseen.where(has_valid_size())).selectExpr(
                 "language", "1L AS count", "stargazers_count AS maxStars"
             )
             totals = (

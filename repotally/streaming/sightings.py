@@ -17,7 +17,7 @@ from repotally.schemas import RECORD_FIELDS, SNAPSHOT_SCHEMA
 from repotally.sinks.tables import append_by_name, missing_rows
 from repotally.streaming.base import BatchwiseJob, StreamJob
 from repotally.streaming.change_log import ChangeLog
-from repotally.workspace import staged
+from repotally.workspace import cached
 
 # How long, in event time, the bounded deduplication remembers an id.
 DEDUP_MEMORY = "7 days"
@@ -103,9 +103,10 @@ class StarSurges(BatchwiseJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark, log = batch.sparkSession, self._accepted
         # Of sightings with equal times only the first to arrive can be accepted.
-        with staged(first_per_key(batch, ["id", "seen_at"], ["snapshot_id"])) as (arrived, counts):
-            earlier = prefilter(log.before(spark, batch_id), arrived, ["id"], counts["rows"])
-            accepted = _accept(arrived, counts["rows"], log.current(earlier))
+        with cached(first_per_key(batch, ["id", "seen_at"], ["snapshot_id"])) as arrived:
+            row_count = arrived.count()
+            earlier = prefilter(log.before(spark, batch_id), arrived, ["id"], row_count)
+            accepted = _accept(arrived, row_count, log.current(earlier))
             alerts = accepted.where(F.abs("star_change") >= SURGE_STARS)
             if self.may_be_repeated(batch_id):
                 alerts = missing_rows(alerts, self.table, ["snapshot_id"])

@@ -10,6 +10,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from repotally import folders
+from repotally.session import session_setting
+
+_ADAPTIVE_CACHE = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -85,16 +88,15 @@ def materialise_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
 
 
 @contextmanager
-def staged(rows: DataFrame, **measures: Column) -> Iterator[tuple[DataFrame, dict]]:
-    """Like :func:`materialise_measured`, for one block; the folder made here is then removed."""
-    spark = rows.sparkSession
-    folder = Workspace(spark, "stage").root
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for one block. Blocks that get lost are computed again."""
+    # Lets adaptive execution size the cached partitions, so that a small batch makes few files.
+    with session_setting(rows.sparkSession, _ADAPTIVE_CACHE, True):
+        rows.persist()
     try:
-        measured = write_measured(rows, folder, **measures)
-        yield _read_back(rows, folder), measured
+        yield rows
     finally:
-        file_system, own_folder = folders.locate(spark, folder)
-        file_system.delete(own_folder, True)
+        rows.unpersist()
 
 
 def _read_back(rows: DataFrame, folder: str) -> DataFrame:
