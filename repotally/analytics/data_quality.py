@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repotally.functions.text import ascii_lower
+from repotally.functions.text import ascii_lower, strip_white_space
 from repotally.functions.times import parse_instant
 from repotally.operators.cleaning import has_valid_size, is_identified
 from repotally.operators.frames import single_row
@@ -107,6 +107,28 @@ def audit_table(repositories: DataFrame) -> DataFrame:
     return by_rule.select("rule", "failing_rows", "total_rows")
 
 
+def spelling_variants(repositories: DataFrame) -> DataFrame:
+    """The owners and languages that reports split because they differ in ASCII case or padding.
+
+    Each ``spelling`` of such a ``field`` comes with its number of ``repos``, and with the
+    ``canonical`` one to merge it into: the commonest of its kind, and of those the least.
+    """
+    spellings = (
+        repositories.unpivot([], ["owner", "language"], "field", "spelling")
+        .groupBy("field", "spelling")
+        .agg(F.count("*").alias("repos"))
+        .withColumn("folded", ascii_lower(strip_white_space("spelling")))
+    )
+    kinds = spellings.groupBy("field", "folded").agg(
+        F.min_by("spelling", F.struct(-F.col("repos"), "spelling")).alias("canonical"),
+        F.sum("repos").alias("merged_repos"),
+        F.count("*").alias("spellings"),
+    )
+    return lookup(spellings, kinds.where("spellings > 1"), ["field", "folded"]).select(
+        "field", "spelling", "repos", "canonical", "merged_repos"
+    )
+
+
 def describe_columns(table: DataFrame) -> DataFrame:
     """A table's schema as rows, with the number of nulls in each column."""
     columns = [

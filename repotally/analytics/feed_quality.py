@@ -89,10 +89,10 @@ def lateness_profile(snapshots: DataFrame, delays: Sequence[int] = DELAYS_IN_SEC
         distinct_snapshots(snapshots, "org", "seen_at"), before={"newest": running_max("seen_at")}
     )
     lateness = micros_between("seen_at", "newest")
-    per_org = arrivals.groupBy("org").agg(
-        F.count("*").alias("records"),
-        *[F.count_if(lateness > delay * MICROS_PER_SECOND).alias(f"over_{delay}") for delay in delays],
-    )
+    too_late = [
+        F.count_if(lateness > delay * MICROS_PER_SECOND).alias(f"over_{delay}") for delay in delays
+    ]
+    per_org = arrivals.groupBy("org").agg(F.count("*").alias("records"), *too_late)
     per_delay = [
         F.struct(
             F.lit(delay).cast("bigint").alias("delay_seconds"),

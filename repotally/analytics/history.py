@@ -154,7 +154,8 @@ def dormancy(snapshots: DataFrame) -> DataFrame:
     """Per organisation, the repositories that were active, dormant or undated when last seen."""
     latest = latest_sightings(snapshots, "org", "pushed_at", "open_issues")
     idle = micros_between(parse_instant("pushed_at"), "seen_at")
-    is_dormant, issues = F.col("is_dormant"), F.col("open_issues")
+    is_dormant = F.col("is_dormant")
+    left_open = F.when(is_dormant, F.greatest("open_issues", F.lit(0))).otherwise(0)
     return (
         latest.withColumn("is_dormant", idle > DORMANT_AFTER_DAYS * MICROS_PER_DAY)
         .groupBy("org")
@@ -163,6 +164,6 @@ def dormancy(snapshots: DataFrame) -> DataFrame:
             F.count_if(~is_dormant).alias("active"),
             F.count_if(is_dormant).alias("dormant"),
             F.count_if(is_dormant.isNull()).alias("undated"),
-            F.sum(F.when(is_dormant & (issues > 0), issues).otherwise(0)).alias("dormant_open_issues"),
+            F.sum(left_open).alias("dormant_open_issues"),
         )
     )

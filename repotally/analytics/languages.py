@@ -12,10 +12,19 @@ from repotally.functions.times import (
     whole_periods,
     year_text,
 )
+from repotally.operators.cooccurrence import cooccurrences
 from repotally.operators.dedup import first_per_key, top_per_key
 from repotally.operators.frames import single_row
 from repotally.operators.joins import lookup
-from repotally.workspace import materialise_measured
+from repotally.workspace import materialise
+
+# The grouping columns of each level of subtotals, in the order of Spark's grouping ids.
+SUBTOTAL_LEVELS = {
+    "year_language": ("year", "language"),
+    "year": ("year",),
+    "language": ("language",),
+    "total": (),
+}
 
 
 def top_repositories(repositories: DataFrame, places: int = 10) -> DataFrame:
@@ -30,7 +39,7 @@ def top_repositories(repositories: DataFrame, places: int = 10) -> DataFrame:
 
 
 def share_by_year(repositories: DataFrame) -> DataFrame:
-    """Each language's share of the repositories created per year, beside that of the year before."""
+    """Each language's share of the repositories created per year, and of the year before."""
     year = year_text("createdAt")
     counts = (
         repositories.where(year.rlike("^[0-9]{4}"))
@@ -63,16 +72,11 @@ def subtotals(repositories: DataFrame) -> DataFrame:
         F.sum("stargazersCount").alias("total_stars"),
         F.sum("forks").alias("total_forks"),
     )
-    repos, stars, forks = (F.sum(name).alias(name) for name in ("repos", "total_stars", "total_forks"))
-    levels = F.lit(["year_language", "year", "language", "total"])
-    cube = (
-        per_owner.groupingSets(
-            [("owner", "year", "language"), ("owner", "year"), ("owner", "language"), ("owner",)],
-            "owner",
-            "year",
-            "language",
-        )
-        .agg(F.get(levels, F.grouping_id().cast("int")).alias("level"), repos, stars, forks)
+    repos, stars, forks = (F.sum(name).alias(name) for name in per_owner.columns[3:])
+    level = F.get(F.lit(list(SUBTOTAL_LEVELS)), F.grouping_id().cast("int"))
+    sets = [("owner", *keys) for keys in SUBTOTAL_LEVELS.values()]
+    cube = per_owner.groupingSets(sets, "owner", "year", "language").agg(
+        level.alias("level"), repos, stars, forks
     )
     # Gives an empty table its total.
     zero = single_row(repositories.sparkSession, level=F.lit("total"), repos=F.lit(0))
@@ -123,30 +127,23 @@ def push_lifetimes(repositories: DataFrame) -> DataFrame:
 
 
 def affinity(repositories: DataFrame) -> DataFrame:
-    """The lift of every two languages that share an owner.
+    """Every two languages that share an owner, and their ``lift``.
 
-    Owners with the same mix of languages are counted together first, so the work on combinations
-    depends on the distinct mixes and not on the number of owners or repositories.
+    That is how many times more owners use both than if the two were chosen independently.
     """
-    mixes, counts = materialise_measured(
+    uses = materialise(
         repositories.where(is_known("owner") & is_known("language"))
-        .groupBy("owner")
-        .agg(F.sort_array(F.collect_set("language")).alias("mix"))
-        .groupBy("mix")
-        .agg(F.count("*").alias("owners")),
-        all_owners=F.sum("owners"),
-    )
-    members = mixes.select("mix", "owners", F.posexplode("mix").alias("at", "language_a"))
-    users = members.groupBy("language_a").agg(F.sum("owners").alias("owners_a"))
-    together = (
-        members.withColumn("language_b", F.explode(F.expr("slice(mix, at + 2, size(mix))")))
-        .groupBy("language_a", "language_b")
-        .agg(F.sum("owners").alias("owners_both"))
+        .selectExpr("owner AS item", "language AS token")
+        .distinct()
     )
-    expected = F.col("owners_a").cast("double") * F.col("owners_b")
-    lift = F.col("owners_both") * float(counts["all_owners"] or 0) / expected
+    counts = materialise(cooccurrences(uses)).toDF("language_a", "language_b", "owners_both")
+    users = counts.where("language_a = language_b").drop("language_b")
+    all_owners = uses.agg(F.count_distinct("item")).scalar()
+    by_chance = F.col("owners_a") * (F.col("owners_b") / all_owners)
     return (
-        together.join(users, "language_a")
+        counts.where("language_a < language_b")
+        .join(users.toDF("language_a", "owners_a"), "language_a")
         .join(users.toDF("language_b", "owners_b"), "language_b")
-        .select("language_a", "language_b", "owners_a", "owners_b", "owners_both", lift.alias("lift"))
+        .select("language_a", "language_b", "owners_a", "owners_b", "owners_both")
+        .withColumn("lift", F.col("owners_both") / by_chance)
     )

@@ -29,8 +29,9 @@ def leaderboard(repositories: DataFrame) -> DataFrame:
     """
     owners, counts = materialise_measured(
         _stars_per_repository(repositories)
+        .withColumn("stars", F.greatest("stars", F.lit(0)))
         .groupBy("owner")
-        .agg(F.count("*").alias("repos"), F.sum(F.greatest("stars", F.lit(0))).alias("total_stars")),
+        .agg(F.count("*").alias("repos"), F.sum("stars").alias("total_stars")),
         all_stars=F.sum("total_stars"),
     )
     ties = owners.groupBy("total_stars").agg(
@@ -52,7 +53,8 @@ def star_distribution(repositories: DataFrame) -> DataFrame:
     All four come from a histogram with running counts, not from a list or from pairs.
     """
     starred = repositories.where(F.col("stargazersCount") >= 0)
-    order = KeyOrder.probe(starred.selectExpr("owner", "stargazersCount AS stars"), ["owner"], ["stars"])
+    counts = starred.selectExpr("owner", "stargazersCount AS stars")
+    order = KeyOrder.probe(counts, ["owner"], ["stars"])
     histogram = order.scan(
         _stars_per_repository(starred).groupBy("owner", "stars").agg(F.count("*").alias("equal")),
         before={"below": running_sum("equal")},

@@ -7,7 +7,7 @@ from repotally.functions.text import ascii_words
 from repotally.functions.times import utc_date
 from repotally.operators.cleaning import fill_defaults, is_identified, with_owner
 from repotally.operators.key_filter import screen
-from repotally.schemas import REPOSITORY_KEY, UNKNOWN
+from repotally.schemas import MEASURES, REPOSITORY_KEY, UNKNOWN
 
 # 2^13 HyperLogLog registers: about 4 kB per sketch and a standard error of 1.2%.
 SKETCH_BITS = 13
@@ -15,8 +15,6 @@ SKETCH_BITS = 13
 # A quantile's rank is off by at most the group's size divided by this.
 QUANTILE_ACCURACY = 2_000
 
-METRICS = {"stars": "stargazersCount", "forks": "forks", "open_issues": "openIssues", "size": "size"}
-
 
 def daily_id_sketches(snapshots: DataFrame) -> DataFrame:
     """One mergeable ``sketch`` of the ids seen per UTC ``day`` and ``language``."""
@@ -51,7 +49,7 @@ def rolling_distinct_repos(sketches: DataFrame, days: int = 28) -> DataFrame:
 
 def metric_quantiles(repositories: DataFrame) -> DataFrame:
     """The estimated median, 90th and 99th percentile of each metric per language."""
-    metrics = [F.col(column).alias(metric) for metric, column in METRICS.items()]
+    metrics = [F.col(column).alias(metric) for metric, column in MEASURES.items()]
     return (
         repositories.unpivot("language", metrics, "metric", "value")
         .where("value IS NOT NULL")

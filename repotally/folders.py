@@ -1,10 +1,14 @@
 """Folder operations on whichever Hadoop file system a path belongs to."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's ``FileSystem`` and ``Path`` objects for ``path``."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
@@ -12,30 +16,42 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of ``path``, with its scheme."""
-    file_system, hadoop_path = locate(spark, path)
+    file_system, hadoop_path = _locate(spark, path)
     return file_system.makeQualified(hadoop_path).toString()
 
 
 def create(spark: SparkSession, folder: str) -> None:
     """Make ``folder`` and its parents where they are missing."""
-    file_system, hadoop_path = locate(spark, folder)
+    file_system, hadoop_path = _locate(spark, folder)
     file_system.mkdirs(hadoop_path)
 
 
 def entries(spark: SparkSession, folder: str) -> list[str]:
     """Names of the files and folders directly inside ``folder``."""
-    file_system, hadoop_path = locate(spark, folder)
+    file_system, hadoop_path = _locate(spark, folder)
     return [status.getPath().getName() for status in file_system.listStatus(hadoop_path)]
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, hadoop_path = locate(spark, path)
+    file_system, hadoop_path = _locate(spark, path)
     return file_system.exists(hadoop_path)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename ``source`` to ``target`` on the same file system."""
-    file_system, source_path = locate(spark, source)
-    if not file_system.rename(source_path, locate(spark, target)[1]):
+    file_system, source_path = _locate(spark, source)
+    if not file_system.rename(source_path, _locate(spark, target)[1]):
         raise OSError(f"could not move {source} to {target}")
+
+
+@contextmanager
+def temporary(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Make a folder with a new name in ``parent``, and remove it and its content afterwards."""
+    folder = qualified(spark, f"{parent}/{prefix}{uuid.uuid4().hex}")
+    file_system, hadoop_path = _locate(spark, folder)
+    file_system.mkdirs(hadoop_path)
+    try:
+        yield folder
+    finally:
+        file_system.delete(hadoop_path, True)

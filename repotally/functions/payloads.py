@@ -12,7 +12,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 from repotally.schemas import NUMBER_FIELDS, RECORD_FIELDS, RECORD_SCHEMA
 
@@ -50,7 +49,13 @@ def _tag_strings(payload: Column) -> Column:
     return F.regexp_replace(payload, r':\s*"', "$0 ")
 
 
-def tagged_records(payload: Column, fields: Sequence[str]) -> Column:
+def _typed_records(payload: Column, fields: Sequence[str]) -> Column:
+    """One struct per element, or null if any value of ``fields`` is not of its declared type."""
+    members = ", ".join(RECORD_SCHEMA[name].simpleString() for name in fields)
+    return _elements(payload.cast("string"), f"struct<{members}>")
+
+
+def _tagged_records(payload: Column, fields: Sequence[str]) -> Column:
     """One struct per element of the payload, with the tagged values of ``fields``."""
     members = ", ".join(f"{name}: string" for name in fields)
     return _elements(_tag_strings(payload.cast("string")), f"struct<{members}>")
@@ -61,7 +66,7 @@ def tagged_objects(payload: Column) -> Column:
     return _elements(_tag_strings(payload.cast("string")), "map<string, string>")
 
 
-def is_json_string(tagged: Column) -> Column:
+def _is_json_string(tagged: Column) -> Column:
     """Whether a tagged value was sent as a JSON string."""
     return tagged.startswith(" ")
 
@@ -79,16 +84,11 @@ def json_type(tagged: Column) -> Column:
     )
 
 
-def lenient_integer(tagged: Column, kind: DataType) -> Column:
-    """An integer literal or quoted digits as ``kind``; null for the rest and out of range."""
-    return F.when(tagged.rlike(r"^ *[+-]?[0-9]+ *\z"), tagged.try_cast(kind))
-
-
 def _declared_value(tagged: Column, field: str) -> Column:
     if field in NUMBER_FIELDS:
-        return F.when(~is_json_string(tagged), tagged.try_cast(RECORD_SCHEMA[field].dataType))
+        return F.when(~_is_json_string(tagged), tagged.try_cast(RECORD_SCHEMA[field].dataType))
     json_text = F.replace(tagged, F.lit(':" '), F.lit(':"'))
-    return F.when(is_json_string(tagged), F.substr(tagged, F.lit(2))).otherwise(json_text)
+    return F.when(_is_json_string(tagged), F.substr(tagged, F.lit(2))).otherwise(json_text)
 
 
 def payload_records(payload: Column, fields: Sequence[str] = RECORD_FIELDS) -> Column:
@@ -98,18 +98,55 @@ def payload_records(payload: Column, fields: Sequence[str] = RECORD_FIELDS) -> C
     that holds another JSON value gets its JSON text. Of a repeated key the last value counts.
     Payloads that fit the declared types are parsed once; only the others take the tagged way.
     """
-    members = ", ".join(RECORD_SCHEMA[name].simpleString() for name in fields)
 
     def declared(record: Column) -> Column:
         return F.struct(*[_declared_value(record[name], name).alias(name) for name in fields])
 
     return F.coalesce(
-        _elements(payload.cast("string"), f"struct<{members}>"),
-        F.transform(tagged_records(payload, fields), declared),
+        _typed_records(payload, fields), F.transform(_tagged_records(payload, fields), declared)
     )
 
 
+def _lenient_integer(tagged: Column, field: str) -> Column:
+    is_integer = tagged.rlike(r"^ *[+-]?[0-9]+ *\z")
+    return F.when(is_integer, tagged.try_cast(RECORD_SCHEMA[field].dataType))
+
+
+def payload_numbers(payload: Column) -> Column:
+    """One struct per element with its ``numbers``, also where they were sent as quoted digits.
+
+    Any other value, and a number out of range, is null. ``rescued`` counts the fields that got
+    their value from a string.
+    """
+
+    def as_sent(record: Column) -> Column:
+        return F.struct(record.alias("numbers"), F.lit(0).alias("rescued"))
+
+    def rescued(record: Column) -> Column:
+        numbers = {name: _lenient_integer(record[name], name) for name in NUMBER_FIELDS}
+        from_strings = sum(
+            (_is_json_string(record[name]) & number.isNotNull()).cast("int")
+            for name, number in numbers.items()
+        )
+        named = [number.alias(name) for name, number in numbers.items()]
+        return F.struct(F.struct(*named).alias("numbers"), from_strings.alias("rescued"))
+
+    return F.coalesce(
+        F.transform(_typed_records(payload, NUMBER_FIELDS), as_sent),
+        F.transform(_tagged_records(payload, NUMBER_FIELDS), rescued),
+    )
+
+
+def _any_records(payload: Column) -> Column:
+    # A text field takes every JSON value, so only the payload's shape can make this null.
+    return _elements(payload.cast("string"), "struct<id: string>")
+
+
+def is_readable(payload: Column) -> Column:
+    """Whether a payload is well-formed, though it may list nothing; never null."""
+    return _any_records(payload).isNotNull()
+
+
 def record_count(payload: Column) -> Column:
     """The number of records in a payload, all-null ones included; 0 if it is unreadable."""
-    elements = _elements(payload.cast("string"), "struct<id: string>")
-    return F.coalesce(F.array_size(elements), F.lit(0))
+    return F.coalesce(F.array_size(_any_records(payload)), F.lit(0))

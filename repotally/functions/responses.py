@@ -8,6 +8,7 @@ PAGE_SIZE = 1000
 REQUEST_PATH = f"/orgs/%s/repos?per_page={PAGE_SIZE}&page=1"
 
 HTTP_OK = 200
+HTTP_NOT_FOUND = 404
 RATE_LIMIT_CODES = (403, 429)
 
 

@@ -1,6 +1,7 @@
 """Batch loads into the repository table."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,12 +50,15 @@ def rebuild_from_archive(snapshots: DataFrame, table: str) -> DataFrame:
     return replace_table(clean(snapshots, ["snapshot_id"]), table)
 
 
-def first_usable_pairs(snapshots: DataFrame) -> DataFrame:
+def first_usable_pairs(
+    snapshots: DataFrame, columns: Sequence[str] = REPOSITORY_COLUMNS
+) -> DataFrame:
     """The first usable sighting of each id and owner, with its ``snapshot_id`` and ``seen_at``.
 
     Unlike in the stream job, neither a bad first copy nor an earlier owner keeps a row out.
     """
-    usable = to_table_rows(snapshots.where(is_usable()), keep=["snapshot_id", "seen_at"])
+    origin = ["snapshot_id", "seen_at"]
+    usable = to_table_rows(snapshots.where(is_usable()), keep=origin).select(*columns, *origin)
     return first_per_key(usable, REPOSITORY_KEY, ["snapshot_id"])
 
 

@@ -33,13 +33,9 @@ def fetch_status(lines: DataFrame, responses: DataFrame) -> DataFrame:
     ``status`` is ``missing``, ``failed``, ``empty`` or ``ok``; an older response never stands in
     for a failed one. Bodies are judged during the scan, so only their previews are shuffled.
     """
+    preview = F.when(F.col("status") == "ok", F.substring("body", 1, PREVIEW_CHARACTERS))
     judged = responses.withColumn("status", response_status()).select(
-        "org",
-        "fetched_at",
-        "fetch_id",
-        "status_code",
-        "status",
-        F.when(F.col("status") == "ok", F.substring("body", 1, PREVIEW_CHARACTERS)).alias("preview"),
+        "org", "fetched_at", "fetch_id", "status_code", "status", preview.alias("preview")
     )
     newest = last_per_key(judged, ["org"], ["fetched_at", "fetch_id"])
     return lookup(listed_orgs(lines), newest, ["org"], "left").select(

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repotally.functions.payloads import payload_records
@@ -19,7 +19,7 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
     The reason is ``no_value``, ``empty_list``, ``malformed`` or ``no_id``.
     """
 
-    def reason(records):
+    def reason(records: Column) -> Column:
         return (
             F.when(F.col("value_bytes") == 0, "no_value")
             .when(records.isNull(), "malformed")
@@ -53,7 +53,7 @@ def rejected_records(snapshots: DataFrame) -> DataFrame:
         lookup(snapshots.distinct(), firsts, ["id"], "left")
         .withColumn("reason", reason)
         .where(F.col("reason").isNotNull())
-        .withColumn("first_snapshot_id", F.when(F.col("reason") == "repeat_id", F.col("first_copy")))
+        .withColumn("first_snapshot_id", F.expr("if(reason = 'repeat_id', first_copy, NULL)"))
         .drop("first_copy")
     )
 

@@ -18,6 +18,17 @@ from repotally.functions.times import year_text
 from repotally.sinks.console import show_report
 from repotally.sinks.tables import replace_table
 
+# The columns of the repository table that any report reads.
+REPORTED_COLUMNS = (
+    "owner",
+    "language",
+    "createdAt",
+    "stargazersCount",
+    "watchers",
+    "forks",
+    "openIssues",
+)
+
 
 def as_totals(repositories: DataFrame) -> DataFrame:
     """Each repository row as the totals of a group of one. Unused columns are never read."""

@@ -2,7 +2,7 @@
 
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MIN_ROWS = 30
@@ -35,7 +35,8 @@ def fit_per_language(repositories: DataFrame) -> DataFrame:
     One aggregation gives each language's covariances, and Cramer's rule solves the normal
     equations from them. The values are null where forks are constant or the fit is not unique.
     """
-    logs = repositories.where(" AND ".join(f"{column} >= 0" for column in _VARIABLES.values())).select(
+    valid = repositories.where(" AND ".join(f"{column} >= 0" for column in _VARIABLES.values()))
+    logs = valid.select(
         "language", *[F.log1p(column).alias(name) for name, column in _VARIABLES.items()]
     )
     all_vary = " AND ".join(f"min({name}) < max({name})" for name in _VARIABLES)
@@ -53,7 +54,7 @@ def fit_per_language(repositories: DataFrame) -> DataFrame:
     variances = F.expr(" * ".join(_covariance(name, name) for name in _INPUTS))
     is_unique = F.col("all_vary") & (determinant > COLLINEAR_BELOW * variances)
 
-    def slope(name: str):
+    def slope(name: str) -> Column:
         replaced = ["forks" if other == name else other for other in _INPUTS]
         return F.when(is_unique, F.expr(_determinant(replaced)) / determinant)
 

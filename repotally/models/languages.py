@@ -1,6 +1,6 @@
 """Suggesting a language from a repository's name and owner."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repotally.functions.text import ascii_words, is_known
@@ -13,6 +13,10 @@ from repotally.workspace import materialise, materialise_measured
 OWNER_SMOOTHING = 10.0
 WORD_SMOOTHING = 60.0
 
+# A language leads a clue if it has this share of the clue's rows; the rarer ones are pooled. A
+# clue therefore has at most twenty votes, however many languages there are.
+LEADING_SHARE = 0.05
+
 # Log weights are summed as integers of this scale, so the order of adding cannot flip a tie.
 _WEIGHT_SCALE = 1_000_000
 
@@ -23,22 +27,44 @@ def _clues(rows: DataFrame) -> DataFrame:
     return rows.withColumn("clue", F.explode(clues))
 
 
-def _evidence(train: DataFrame, priors: DataFrame) -> DataFrame:
-    """Per clue, the languages seen with it and how much likelier it makes each.
+def _evidence(train: DataFrame, languages: DataFrame, train_rows: int) -> DataFrame:
+    """Per clue, ``votes`` for its leading languages: how much more it favours each than the rest.
 
-    A clue's languages are smoothed towards the priors. Relative to a language never seen with it,
-    one seen ``n`` times is then ``1 + n / (smoothing * prior)`` times as likely, so only the
-    combinations that occur need a weight.
+    A language's support is its count with the clue, divided by its share of all rows. Only
+    differences between languages decide, so the pooled rest needs no vote of its own.
     """
-    smoothing = F.when(F.col("clue").startswith("@"), OWNER_SMOOTHING).otherwise(WORD_SMOOTHING)
-    weight = F.log1p(F.col("count") / (smoothing * F.col("prior")))
-    vote = F.struct(
-        "language",
-        (F.ln("prior") * _WEIGHT_SCALE).cast("bigint").alias("log_prior"),
-        (weight * _WEIGHT_SCALE).cast("bigint").alias("weight"),
-    )
     counts = _clues(train).groupBy("clue", "language").count()
-    return lookup(counts, priors, ["language"]).groupBy("clue").agg(F.collect_list(vote).alias("votes"))
+    totals = counts.groupBy("clue").agg(F.sum("count").alias("clue_rows"))
+    leading = lookup(counts, totals, ["clue"]).where(
+        F.col("count") >= LEADING_SHARE * F.col("clue_rows")
+    )
+
+    def support(count: Column, language_rows: Column) -> Column:
+        smoothing = F.when(F.col("clue").startswith("@"), OWNER_SMOOTHING).otherwise(WORD_SMOOTHING)
+        return smoothing + F.zeroifnull(F.try_divide(count, language_rows / train_rows))
+
+    def vote(leader: Column) -> Column:
+        odds = support(leader["count"], leader["language_rows"]) / F.col("rest_support")
+        return F.struct(
+            leader["language"].alias("language"),
+            _scaled_log(leader["language_rows"] / train_rows).alias("log_prior"),
+            _scaled_log(odds).alias("weight"),
+        )
+
+    rest_support = support(F.max("clue_rows") - F.sum("count"), train_rows - F.sum("language_rows"))
+    return (
+        lookup(leading, languages, ["language"])
+        .groupBy("clue")
+        .agg(
+            F.collect_list(F.struct("language", "count", "language_rows")).alias("leaders"),
+            rest_support.alias("rest_support"),
+        )
+        .select("clue", F.transform("leaders", vote).alias("votes"))
+    )
+
+
+def _scaled_log(ratio: Column) -> Column:
+    return (F.ln(ratio) * _WEIGHT_SCALE).cast("bigint")
 
 
 def suggest_languages(repositories: DataFrame) -> DataFrame:
@@ -58,14 +84,12 @@ def suggest_languages(repositories: DataFrame) -> DataFrame:
         return rows.withColumn("predicted", F.lit(None).cast("string"))
 
     train = rows.where(is_train)
-    priors = materialise(
-        train.groupBy("language").agg((F.count("*") / counts["train"]).alias("prior"))
-    )
-    commonest = priors.agg(F.max(F.struct("prior", "language"))["language"]).scalar()
+    languages = materialise(train.groupBy("language").agg(F.count("*").alias("language_rows")))
+    commonest = languages.agg(F.max(F.struct("language_rows", "language"))["language"]).scalar()
 
     cases = _clues(rows.select("owner", "name").distinct())
     predictions = (
-        lookup(cases, _evidence(train, priors), ["clue"])
+        lookup(cases, _evidence(train, languages, counts["train"]), ["clue"])
         # Votes are unpacked only after the shuffle, and both sums below reuse it.
         .repartition("owner", "name")
         .select("owner", "name", F.inline("votes"))

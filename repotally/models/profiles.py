@@ -5,15 +5,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from repotally.schemas import MEASURES
 from repotally.workspace import materialise_measured
 
-MEASURES = {"stars": "stargazersCount", "forks": "forks", "open_issues": "openIssues", "size": "size"}
-
 Point = list[float]
 
 
 def _nearest(centres: list[Point]) -> Column:
-    """A struct of the squared ``distance`` from ``point`` to its nearest centre, and ``cluster``."""
+    """The squared ``distance`` from ``point`` to its nearest centre, and that ``cluster``."""
 
     def distance(centre: Point) -> str:
         return " + ".join(f"pow(point[{axis}] - {at!r}D, 2)" for axis, at in enumerate(centre))

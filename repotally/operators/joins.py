@@ -21,7 +21,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def prefilter(table: DataFrame, batch: DataFrame, keys: Sequence[str], batch_rows: int) -> DataFrame:
+def prefilter(
+    table: DataFrame, batch: DataFrame, keys: Sequence[str], batch_rows: int
+) -> DataFrame:
     """Drop rows of ``table`` whose keys are not in ``batch``, if that needs no shuffle.
 
     ``batch_rows`` is an upper bound on the batch's size. Up to :data:`MAX_BROADCAST_KEYS` the
@@ -34,7 +36,9 @@ def prefilter(table: DataFrame, batch: DataFrame, keys: Sequence[str], batch_row
     return table.join(hashes, key_hash == F.col("_key_hash"), "left_semi")
 
 
-def narrow_to(table: DataFrame, batch: DataFrame, keys: Sequence[str], batch_rows: int) -> DataFrame:
+def narrow_to(
+    table: DataFrame, batch: DataFrame, keys: Sequence[str], batch_rows: int
+) -> DataFrame:
     """The rows of ``table`` whose keys occur in a batch of any size, and rarely a few more."""
     if batch_rows > MAX_BROADCAST_KEYS:
         return lookup(table, batch.select(*keys).distinct(), keys, "left_semi")

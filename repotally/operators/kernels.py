@@ -51,7 +51,8 @@ def local_leaders(batches: Batches) -> Iterator[pa.RecordBatch]:
 
     leaders = by_priority[root]
     yield pa.record_batch(
-        {"node": nodes.take(by_priority), "priority": priority[leaders], "leader": nodes.take(leaders)}
+        [nodes.take(by_priority), priority[leaders], nodes.take(leaders)],
+        names=["node", "priority", "leader"],
     )
 
 

@@ -55,6 +55,5 @@ def pagerank(
             parts = materialise(parts)
 
     base = parts.where(F.isnull("node")).select("part").scalar()
-    return (
-        nodes.join(parts, "node", "left").withColumn("score", F.zeroifnull("part") + base).drop("part")
-    )
+    received = nodes.join(parts, "node", "left")
+    return received.withColumn("score", F.zeroifnull("part") + base).drop("part")

@@ -7,13 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repotally.functions.addresses import lenient_owner
-from repotally.functions.payloads import (
-    is_json_string,
-    lenient_integer,
-    payload_records,
-    tagged_records,
-)
-from repotally.schemas import NUMBER_FIELDS, RECORD_FIELDS, RECORD_SCHEMA
+from repotally.functions.payloads import payload_numbers, payload_records
+from repotally.schemas import RECORD_FIELDS
 
 # How exports and labels spell a missing value where they need text.
 MISSING_TEXT = "None"
@@ -62,15 +57,9 @@ def normalise_numbers(messages: DataFrame) -> DataFrame:
 
     ``rescued`` counts the fields of the record that got their value from a string.
     """
-    flat = F.posexplode(tagged_records(F.col("msg_value"), NUMBER_FIELDS))
-    sent = F.col("sent")
-    typed = messages.select("msg_seq", flat.alias("position", "sent")).withColumns(
-        {name: lenient_integer(sent[name], RECORD_SCHEMA[name].dataType) for name in NUMBER_FIELDS}
-    )
-    rescued = sum(
-        (F.col(name).isNotNull() & is_json_string(sent[name])).cast("int") for name in NUMBER_FIELDS
-    )
-    return typed.select("msg_seq", "position", *NUMBER_FIELDS, rescued.alias("rescued"))
+    records = F.posexplode(payload_numbers(F.col("msg_value"))).alias("position", "record")
+    flat = messages.select("msg_seq", records)
+    return flat.select("msg_seq", "position", "record.numbers.*", "record.rescued")
 
 
 def export_form(records: DataFrame) -> DataFrame:

@@ -41,7 +41,8 @@ WITH sightings AS (
     SELECT *, date_trunc('month', {sql.utc("seen_at")})::DATE AS month
     FROM repo_snapshots WHERE id IS NOT NULL),
 states AS (
-    FROM (SELECT DISTINCT month AS month_start FROM sightings) JOIN sightings ON month <= month_start
+    FROM (SELECT DISTINCT month AS month_start FROM sightings)
+    JOIN sightings ON month <= month_start
     QUALIFY row_number() OVER (PARTITION BY month_start, id {sql.NEWEST_FIRST}) = 1)
 SELECT month_start, org, count(*) AS repos, sum(stargazers_count)::BIGINT AS total_stars,
     sum(forks)::BIGINT AS total_forks, sum(open_issues)::BIGINT AS total_open_issues
@@ -160,7 +161,8 @@ def repo_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _PLACES = f"""
     SELECT DISTINCT id AS member,
-        CASE WHEN name NOT IN ('', 'unknown') THEN [{sql.fold("org")}, {sql.fold("name")}] END AS link
+        CASE WHEN name NOT IN ('', 'unknown')
+            THEN [{sql.fold("org")}, {sql.fold("name")}] END AS link
     FROM repo_snapshots WHERE id IS NOT NULL"""
 REPO_LINEAGE_SQL = f"""
 SELECT member AS id, least_member AS lineage_id, members AS lineage_size, links AS places

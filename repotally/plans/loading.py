@@ -7,6 +7,7 @@ from repotally.plans import sql_parts as sql
 from repotally.sinks.exports import export_by_year
 from repotally.sources import datasets
 from repotally.sources.messages import LandingFolder
+from repotally.sources.splits import spread
 from repotally.workspace import Workspace
 
 
@@ -18,7 +19,7 @@ def _stored_copy(spark: SparkSession, data_dir: str) -> str:
 def backfill_landed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed response bodies into a copy of the stored table; returns the new rows."""
     backlog = LandingFolder(Workspace(spark, "backfill").path("backlog"))
-    loads.land_responses(datasets.responses(spark, data_dir), backlog)
+    loads.land_responses(spread(datasets.responses(spark, data_dir)), backlog)
     appended = loads.backfill(backlog.read(spark), _stored_copy(spark, data_dir))
     return appended.withColumnRenamed("msg_seq", "fetch_id")
 

@@ -148,7 +148,8 @@ accepted AS (
     SELECT snapshot_id, id, org, seen_at, stargazers_count AS stars
     FROM snapshots WHERE id IS NOT NULL AND stargazers_count >= 0
     QUALIFY coalesce(seen_at > max(seen_at) OVER (
-        PARTITION BY id ORDER BY snapshot_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true))
+        PARTITION BY id ORDER BY snapshot_id
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true))
 SELECT *, lag(seen_at) OVER by_arrival AS previous_seen_at,
     lag(stars) OVER by_arrival AS previous_stars, stars::BIGINT - previous_stars AS star_change
 FROM accepted WINDOW by_arrival AS (PARTITION BY id ORDER BY snapshot_id)

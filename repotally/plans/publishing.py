@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from repotally.jobs.end_to_end import SKIPPED_TABLE, run_all_stages
 from repotally.jobs.publish import fetch_status, publish_payloads
+from repotally.jobs.refetch import pending_fetches
 from repotally.jobs.reports import REPO_YEARLY_SUMMARY
 from repotally.plans import sql_parts as sql
 from repotally.sources import datasets
 from repotally.sources.messages import LandingFolder
 from repotally.sources.org_list import listed_orgs, read_org_lines, write_numbered_list
+from repotally.sources.splits import spread
 from repotally.workspace import Workspace
 
 
@@ -68,6 +70,41 @@ SELECT line_no, org, body AS payload FROM answered WHERE {sql.PUBLISHABLE}
 """
 
 
+def refetch_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed organisations that lack a sound payload, and when to ask for each again."""
+    responses = spread(datasets.responses(spark, data_dir))
+    return pending_fetches(datasets.org_lines(spark, data_dir), responses)
+
+
+_BODIES = sql.parsed(
+    "SELECT *, fetch_id AS msg_seq, fetched_at AS msg_time, body AS payload FROM api_responses"
+)
+REFETCH_QUEUE_SQL = f"""
+WITH {sql.LISTED}, {_BODIES},
+judged AS (
+    SELECT org, fetched_at,
+        row_number() OVER (PARTITION BY org ORDER BY fetched_at DESC, fetch_id DESC) AS age,
+        CASE WHEN status_code IN (403, 429) THEN 'rate_limited'
+            WHEN status_code = 404 THEN 'not_found'
+            WHEN status_code IS DISTINCT FROM 200 THEN 'failed'
+            WHEN coalesce(body, '') = '' THEN 'empty'
+            WHEN readable THEN 'sound'
+            ELSE 'malformed' END AS verdict
+    FROM messages),
+streaks AS (
+    SELECT org, coalesce(arg_min(verdict, age), 'missing') AS problem,
+        coalesce(min(age) FILTER (verdict = 'sound') - 1, count(age)) AS attempts,
+        max(fetched_at) FILTER (verdict = 'sound') AS last_sound_at, max(fetched_at) AS last_at
+    FROM (SELECT DISTINCT org FROM listed) LEFT JOIN judged USING (org)
+    GROUP BY org)
+SELECT org, '/orgs/' || org || '/repos?per_page=1000&page=1' AS request_path, problem, attempts,
+    last_sound_at,
+    last_at + to_minutes(least(10080, pow(2, attempts - 1) * CASE problem
+        WHEN 'rate_limited' THEN 60 WHEN 'not_found' THEN 1440 ELSE 1 END)::BIGINT) AS retry_at
+FROM streaks WHERE problem <> 'sound'
+"""
+
+
 def list_to_reports_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish, ingest and report in one go; returns the report by year and owner."""
     workspace = Workspace(spark, "all_stages")

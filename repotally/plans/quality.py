@@ -8,13 +8,14 @@ from repotally.plans import sql_parts as sql
 from repotally.schemas import NUMBER_FIELDS, RECORD_FIELDS, REPOSITORY_COLUMNS
 from repotally.sinks.console import first_rows
 from repotally.sources import datasets
+from repotally.sources.splits import spread
 from repotally.workspace import Workspace
 
 
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the messages that identify no repository; returns them with the reason."""
     table = Workspace(spark, "quarantine").table("rejected_messages")
-    quarantine(rejected_messages(datasets.messages(spark, data_dir)), table)
+    quarantine(rejected_messages(spread(datasets.messages(spark, data_dir))), table)
     return spark.table(table).select(
         "msg_seq", "msg_partition", "msg_offset", "msg_time", "reason", "value_bytes"
     )
@@ -75,7 +76,7 @@ GROUP BY id HAVING coalesce(first_size, -1) < 0 AND valid_copies > 0
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and JSON types that the feed really sends, and when it sent them."""
-    return feed_quality.schema_drift(datasets.messages(spark, data_dir))
+    return feed_quality.schema_drift(spread(datasets.messages(spark, data_dir)))
 
 
 PAYLOAD_SCHEMA_DRIFT_SQL = f"""
@@ -130,6 +131,24 @@ FROM (UNPIVOT failing ON COLUMNS(*) INTO NAME rule VALUE failing_rows)
 """
 
 
+def split_report_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Owners and languages that the reports count under several spellings, and the usual one."""
+    return data_quality.spelling_variants(datasets.stored_repos(spark, data_dir))
+
+
+SPLIT_REPORT_GROUPS_SQL = f"""
+WITH spellings AS (
+    SELECT 'owner' AS field, owner AS spelling, count(*) AS repos FROM stored_repos GROUP BY ALL
+    UNION ALL
+    SELECT 'language', language, count(*) FROM stored_repos GROUP BY ALL)
+SELECT *, first(spelling) OVER (kind ORDER BY repos DESC, spelling) AS canonical,
+    (sum(repos) OVER kind)::BIGINT AS merged_repos
+FROM spellings
+WINDOW kind AS (PARTITION BY field, {sql.fold(sql.strip("spelling"))})
+QUALIFY repos < merged_repos
+"""
+
+
 def table_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table's columns as the catalog has them, with the nulls in each."""
     table = Workspace(spark, "schema").table("repositories")
@@ -196,7 +215,7 @@ GROUP BY 1
 
 def page_limit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which organisations fill the one page that is fetched, and so are probably cut short."""
-    return feed_quality.page_limits(datasets.responses(spark, data_dir))
+    return feed_quality.page_limits(spread(datasets.responses(spark, data_dir)))
 
 
 _PAGES = sql.parsed(

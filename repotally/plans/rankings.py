@@ -35,7 +35,8 @@ OWNER_LEADERBOARD_SQL = """
 WITH repositories AS (
     SELECT id, owner, greatest(max(stargazerscount), 0) AS stars FROM stored_repos GROUP BY ALL),
 owners AS (
-    SELECT owner, count(*) AS repos, sum(stars)::BIGINT AS total_stars FROM repositories GROUP BY ALL)
+    SELECT owner, count(*) AS repos, sum(stars)::BIGINT AS total_stars
+    FROM repositories GROUP BY ALL)
 SELECT *, rank() OVER by_stars AS place,
     sum(total_stars) OVER by_stars / nullif(sum(total_stars) OVER (), 0) AS cumulative_share
 FROM owners WINDOW by_stars AS (ORDER BY total_stars DESC)

@@ -11,6 +11,7 @@ from repotally.plans import sql_parts as sql
 from repotally.schemas import NUMBER_FIELDS, RECORD_FIELDS, TABLE_SPELLING
 from repotally.sinks.exports import export_records
 from repotally.sources import datasets
+from repotally.sources.splits import spread
 from repotally.workspace import Workspace
 
 _FIELDS = ", ".join(RECORD_FIELDS)
@@ -18,7 +19,7 @@ _FIELDS = ", ".join(RECORD_FIELDS)
 
 def payload_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per record of every message, neither cleaned nor deduplicated."""
-    return parse_messages(datasets.messages(spark, data_dir).select("msg_seq", "msg_value"))
+    return parse_messages(spread(datasets.messages(spark, data_dir)).select("msg_seq", "msg_value"))
 
 
 PAYLOAD_PARSE_SQL = f"WITH {sql.TOPIC} SELECT msg_seq, position, {_FIELDS} FROM records"
@@ -26,7 +27,7 @@ PAYLOAD_PARSE_SQL = f"WITH {sql.TOPIC} SELECT msg_seq, position, {_FIELDS} FROM
 
 def type_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six number fields of every record, with numbers that were sent as text rescued."""
-    return normalise_numbers(datasets.messages(spark, data_dir))
+    return normalise_numbers(spread(datasets.messages(spark, data_dir)))
 
 
 _NUMBERS = ", ".join(
@@ -52,7 +53,8 @@ def owner_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 OWNER_EXTRACT_SQL = f"""
-SELECT DISTINCT snapshot_id, html_url, strict_owner AS owner FROM {sql.with_owners("repo_snapshots")}
+SELECT DISTINCT snapshot_id, html_url, strict_owner AS owner
+FROM {sql.with_owners("repo_snapshots")}
 """
 
 

@@ -10,8 +10,9 @@ from repotally.jobs.loads import first_usable_pairs
 from repotally.operators.joins import absent_from
 from repotally.plans import sql_parts as sql
 from repotally.schemas import REPOSITORY_KEY
+from repotally.sinks.tables import replace_table
 from repotally.sources import datasets
-from repotally.workspace import Workspace, materialise_measured
+from repotally.workspace import Workspace
 
 _SOURCE_TABLE = "repositories"
 _STACKED_COLUMNS = (
@@ -119,16 +120,19 @@ SELECT {", ".join(_STACKED_COLUMNS)} FROM (
 def incremental_report_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the archive's new repositories into the reports by month; returns the owner means."""
     stored = datasets.stored_repos(spark, data_dir)
-    running = IncrementalReports(spark, Workspace(spark, "reports").database)
+    workspace = Workspace(spark, "reports")
+    running = IncrementalReports(spark, workspace.database)
     running.rebuild(stored)
 
-    candidates = first_usable_pairs(datasets.snapshots(spark, data_dir))
-    new_rows, measured = materialise_measured(
+    snapshots = datasets.snapshots(spark, data_dir)
+    candidates = first_usable_pairs(snapshots, ["id", *reports.REPORTED_COLUMNS])
+    increments = replace_table(
         absent_from(candidates, stored, REPOSITORY_KEY).withColumn("month", utc_month("seen_at")),
-        months=F.collect_set(F.col("month").cast("string")),
+        workspace.table("increments"),
+        partition_by=["month"],
     )
-    for month in sorted(measured["months"]):
-        running.merge(new_rows.where(F.col("month") == month), name=month)
+    for month in sorted(increments.agg(F.collect_set("month")).first()[0]):
+        running.merge(increments.where(F.col("month") == month), name=month.isoformat())
     return running.owner_averages()
 
 

@@ -9,6 +9,12 @@ def fold(text: str) -> str:
     return f"translate({text}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
 
+def strip(text: str) -> str:
+    """``text`` without leading and trailing Unicode white space."""
+    spaces = " || ".join(f"chr({ord(space)})" for space in WHITE_SPACE)
+    return f"trim({text}, {spaces})"
+
+
 def instant(text: str) -> str:
     """The instant that ``text`` names in the feed's exact form, else null."""
     parsed = f"try_strptime({text}, '%Y-%m-%dT%H:%M:%SZ')"
@@ -28,7 +34,8 @@ def with_owners(rows: str) -> str:
     return rf"""(
         SELECT *,
             regexp_replace(html_url, '^[\x00-\x20]+|[\t\r\n]', '', 'g') AS tidy,
-            regexp_replace(regexp_extract(tidy, '^[^?#]*'), '^[A-Za-z][A-Za-z0-9+.-]*:', '') AS rest,
+            regexp_extract(tidy, '^[^?#]*') AS bare,
+            regexp_replace(bare, '^[A-Za-z][A-Za-z0-9+.-]*:', '') AS rest,
             regexp_extract(rest, '^//[^/]*') AS host,
             CASE WHEN NOT regexp_matches(host, '[\[\]]')
                 OR regexp_full_match(host, '//([^\[\]]*@)?\[[0-9A-Fa-f.]*:[0-9A-Fa-f:.]+\](:\d*)?')
@@ -108,9 +115,7 @@ STORED = "stored AS (SELECT {} FROM stored_repos)".format(
 
 SNAPSHOTS = "snapshots AS (SELECT DISTINCT * FROM repo_snapshots)"
 
-LISTED = f"""listed AS (
-    SELECT line_no, trim(line, {" || ".join(f"chr({ord(space)})" for space in WHITE_SPACE)}) AS org
-    FROM org_lines WHERE org <> '')"""
+LISTED = f"listed AS (SELECT line_no, {strip('line')} AS org FROM org_lines WHERE org <> '')"
 
 PUBLISHABLE = "coalesce(status_code = 200 AND body <> '', false)"
 

@@ -53,6 +53,14 @@ REPOSITORY_SCHEMA = _schema(
 )
 REPOSITORY_COLUMNS = tuple(REPOSITORY_SCHEMA.fieldNames())
 
+# The measures that analyses compare repositories by, each with its column in the table.
+MEASURES = {
+    "stars": "stargazersCount",
+    "forks": "forks",
+    "open_issues": "openIssues",
+    "size": "size",
+}
+
 # A load adds a repository only if the table has no row with this pair.
 REPOSITORY_KEY = ("id", "owner")
 

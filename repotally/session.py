@@ -21,17 +21,27 @@ SESSION_DEFAULTS = {
 def build_session(
     app_name: str = "repotally",
     master: str | None = None,
-    metastore_uri: str | None = None,
+    *,
     settings: Mapping[str, str] | None = None,
+    lasting_catalog: bool = False,
+    metastore_uri: str | None = None,
 ) -> SparkSession:
-    """Start a session; with ``metastore_uri`` its tables live in that Hive metastore."""
+    """Start a session in which ``settings`` override :data:`SESSION_DEFAULTS`.
+
+    With a ``lasting_catalog`` later sessions see its tables. They are then kept in the Hive
+    metastore at ``metastore_uri``, or else in the one that Spark is set up with.
+    """
     builder = SparkSession.builder.appName(app_name).config(
         map={**SESSION_DEFAULTS, **(settings or {})}
     )
     if master:
         builder = builder.master(master)
-    if metastore_uri:
-        builder = builder.config("hive.metastore.uris", metastore_uri).enableHiveSupport()
+    if lasting_catalog:
+        builder = builder.enableHiveSupport()
+        if metastore_uri:
+            builder = builder.config("hive.metastore.uris", metastore_uri)
+    else:
+        builder = builder.config("spark.sql.catalogImplementation", "in-memory")
     return builder.getOrCreate()
 
 

@@ -1,6 +1,6 @@
 """Exports for consumers outside the reporting jobs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repotally.functions.times import parse_instant, utc_date
@@ -24,7 +24,7 @@ def with_real_times(repositories: DataFrame) -> DataFrame:
     ``bad_times`` counts the texts that are present but name no valid instant.
     """
 
-    def present():
+    def present() -> Column:
         return sum(F.col(name).isNotNull().cast("int") for name in TIME_COLUMNS)
 
     return (

@@ -19,10 +19,18 @@ logger = logging.getLogger(__name__)
 _VERSION_MARK = ".version-"
 
 
-class TableMismatchError(ValueError):
+class TableError(Exception):
+    """A write was refused, and the table is as it was."""
+
+
+class TableMismatchError(TableError):
     """A table's columns or layout do not allow the requested write."""
 
 
+class TableChangedError(TableError):
+    """Another job wrote to a table while it was being rewritten."""
+
+
 def read_table(spark: SparkSession, table: str, schema_if_absent: StructType) -> DataFrame:
     """The table's current content, or no rows if nothing has created it yet."""
     if not spark.catalog.tableExists(table):
@@ -81,21 +89,25 @@ def rewrite_table(rows: DataFrame, table: str) -> DataFrame:
     """Make ``rows``, which may be computed from ``table``, its new content, in large files.
 
     The rows go to a new folder beside the table's, and one catalog update then points the table
-    there. A failure before that leaves the table as it was. The earlier folder is left in place
-    for running readers and for going back. Columns that the table lacks are kept in the files as
-    an audit trail; the table does not show them, but the returned DataFrame does.
+    there. A failure before that leaves the table as it was, and so does finding that another job
+    has written to it meanwhile. The earlier folder is left in place for running readers and for
+    going back. Columns that the table lacks are kept in the files as an audit trail; the table
+    does not show them, but the returned DataFrame does.
     """
     spark = rows.sparkSession
     details = _details(spark, table)
     has_layout = "# Partition Information" in details or "Num Buckets" in details
     if has_layout or details.get("Provider", "").lower() != "parquet":
         raise TableMismatchError(f"{table} is not a Parquet table without partitions and buckets")
-    schema = spark.table(table).schema
-    require_fit(rows.select(*schema.fieldNames()), table, schema)
+    content = spark.table(table)
+    require_fit(rows.select(*content.columns), table, content.schema)
+    files_read = set(content.inputFiles())
 
     earlier = details["Location"]
     folder = f"{earlier.rsplit(_VERSION_MARK, 1)[0]}{_VERSION_MARK}{uuid.uuid4().hex[:16]}"
     rows.hint("rebalance").write.parquet(folder)
+    if set(read_table(spark, table, content.schema).inputFiles()) != files_read:
+        raise TableChangedError(f"{table} changed while it was rewritten; {folder} is not used")
     spark.sql(f"ALTER TABLE {table} SET LOCATION {{folder}}", folder=folder)
     spark.catalog.refreshTable(table)
     logger.info("%s now lies in %s; %s is no longer used", table, folder, earlier)

@@ -46,12 +46,13 @@ class KafkaTopic:
     topic: str
     max_messages_per_batch: int | None = None
 
-    def source_options(self) -> dict[str, str]:
-        """Options that make a new stream start at the earliest retained message."""
+    def source_options(self, spark: SparkSession) -> dict[str, str]:
+        """Options to start at the earliest retained message, with a task for every core."""
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.topic,
             "startingOffsets": "earliest",
+            "minPartitions": str(spark.sparkContext.defaultParallelism),
         }
         if self.max_messages_per_batch:
             options["maxOffsetsPerTrigger"] = str(self.max_messages_per_batch)
@@ -59,11 +60,12 @@ class KafkaTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The topic's messages as a stream."""
-        return from_kafka_columns(spark.readStream.load(format="kafka", **self.source_options()))
+        options = self.source_options(spark)
+        return from_kafka_columns(spark.readStream.load(format="kafka", **options))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages that the topic retains now."""
-        return from_kafka_columns(spark.read.load(format="kafka", **self.source_options()))
+        return from_kafka_columns(spark.read.load(format="kafka", **self.source_options(spark)))
 
     def send(self, payloads: DataFrame, order: str) -> None:
         """Send one message per row; each task sends its share by ascending ``order``."""

@@ -21,7 +21,8 @@ def read_org_lines(spark: SparkSession, path: str, numbered: bool = False) -> Da
     parts = F.split("value", "\t", 2)
     unnumbered = F.raise_error(F.concat(F.lit("list line without a number: "), "value"))
     line_no = F.coalesce(parts[0].try_cast("bigint"), unnumbered)
-    return text.select(line_no.alias("line_no"), F.coalesce(F.get(parts, 1), unnumbered).alias("line"))
+    line = F.coalesce(F.get(parts, 1), unnumbered)
+    return text.select(line_no.alias("line_no"), line.alias("line"))
 
 
 def _number_by_place(text: DataFrame) -> DataFrame:
@@ -34,11 +35,13 @@ def _number_by_place(text: DataFrame) -> DataFrame:
             F.monotonically_increasing_id().alias("serial"),
         )
     )
+    # This window is over one row per split, not over the lines.
     earlier = Window.orderBy(*split).rowsBetween(Window.unboundedPreceding, -1)
+    lines_before = F.zeroifnull(F.sum("lines").over(earlier))
     shifts = (
         lines.groupBy(*split)
         .agg(F.count("*").alias("lines"), F.min("serial").alias("first"))
-        .select(*split, (F.zeroifnull(F.sum("lines").over(earlier)) - F.col("first")).alias("shift"))
+        .select(*split, (lines_before - F.col("first")).alias("shift"))
     )
     return lookup(lines, shifts, split).select(
         (F.col("serial") + F.col("shift") + 1).alias("line_no"), "line"

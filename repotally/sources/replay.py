@@ -7,16 +7,21 @@ the stream watches. Each instalment becomes one micro-batch of any number of fil
 
 from collections.abc import Callable, Iterator
 from itertools import zip_longest
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from repotally import folders
+from repotally.sources.splits import spread
 from repotally.workspace import Workspace
 
 DEFAULT_INSTALMENTS = 2
 
+# A table stored in arrival order gives each instalment only a share of its splits.
+SPLITS_PER_CORE = 4
+
 # Starts a job on a stream: ``start(stream, follow=...)``.
 StartJob = Callable[..., StreamingQuery]
 
@@ -32,7 +37,7 @@ class Replay:
         self._delivered = workspace.path("delivered")
         folders.create(self._spark, self._delivered)
 
-        numbered = rows.withColumn("instalment", instalment.cast("bigint"))
+        numbered = spread(rows, SPLITS_PER_CORE).withColumn("instalment", instalment.cast("bigint"))
         numbered.write.partitionBy("instalment").parquet(self._waiting)
         self._pending = sorted(
             int(name.removeprefix("instalment="))
@@ -45,7 +50,7 @@ class Replay:
             self._pending = [0]
 
     @classmethod
-    def in_order(cls, rows: DataFrame, order: str, instalments: int = DEFAULT_INSTALMENTS):
+    def in_order(cls, rows: DataFrame, order: str, instalments: int = DEFAULT_INSTALMENTS) -> Self:
         """Cut ``rows`` into consecutive ranges of the ``order`` column, about equal in size."""
         shares = [step / instalments for step in range(1, instalments)]
         cuts = rows.agg(F.percentile_approx(order, shares, 100)).first()[0] if shares else None

@@ -57,8 +57,8 @@ class ChangeLog:
 
     def current(self, changes: DataFrame) -> DataFrame:
         """One row per key of ``changes``. Narrow them to the keys of interest first."""
-        values = [F.expr(sql) for sql in self._value_sql()]
-        return changes.groupBy(*self.keys).agg(*values)
+        per_key = changes.groupBy(*self.keys).agg(*map(F.expr, self._aggregates()))
+        return per_key.select(*self.keys, "newest.*", *self.merged)
 
     def append(self, rows: DataFrame, batch_id: int) -> int:
         """Store a batch's changes, even if there are none; return their number."""
@@ -90,22 +90,23 @@ class ChangeLog:
         spark.sql(
             f"""
             CREATE OR REPLACE VIEW {name} AS
-            SELECT {", ".join(columns or self.schema.fieldNames())}
-            FROM (
-                SELECT {keys}, {", ".join(self._value_sql())}
+            WITH per_key AS (
+                SELECT {keys}, {", ".join(self._aggregates())}
                 FROM parquet.`{folders.replace("`", "``")}`
                 GROUP BY {keys}
             )
+            SELECT {", ".join(columns or self.schema.fieldNames())}
+            FROM (SELECT *, newest.* FROM per_key)
             WHERE {where}
             """
         )
 
-    def _value_sql(self) -> list[str]:
-        return [
-            f"{self.merged.get(name, f'max_by({name}, {self.recency})')} AS {name}"
-            for name in self._stored_schema().fieldNames()
-            if name not in self.keys
-        ]
+    def _aggregates(self) -> list[str]:
+        """SQL for a key's ``newest`` change, as a struct, and for its merged columns."""
+        stored = self._stored_schema().fieldNames()
+        values = ", ".join(name for name in stored if name not in (*self.keys, *self.merged))
+        merged = [f"{sql} AS {name}" for name, sql in self.merged.items()]
+        return [f"max_by(struct({values}), {self.recency}) AS newest", *merged]
 
     def _stored_schema(self) -> StructType:
         return StructType([*self.schema, StructField("batch_id", LongType())])

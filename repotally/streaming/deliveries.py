@@ -31,7 +31,7 @@ _DELIVERY_SCHEMA = (
     .add("first_delivery", TimestampType())
 )
 _STATUS_SQL = (
-    "CASE deliveries WHEN 0 THEN 'undelivered' WHEN 1 THEN 'delivered' ELSE 'repeated' END AS status"
+    "CASE deliveries WHEN 0 THEN 'undelivered' WHEN 1 THEN 'delivered' ELSE 'repeated' END"
 )
 _SLOT = ("digest", "slot")
 
@@ -44,7 +44,7 @@ def payload_events(responses: DataFrame, messages: DataFrame) -> DataFrame:
         "fetch_id",
         "org",
     )
-    sent = messages.select(F.col("msg_value").alias("payload"), F.col("msg_time").alias("event_time"))
+    sent = messages.selectExpr("msg_value AS payload", "msg_time AS event_time")
     events = fetched.unionByName(sent.where("payload IS NOT NULL"), allowMissingColumns=True)
     return events.withColumn("digest", F.unhex(F.sha2("payload", 256))).drop("payload")
 
@@ -123,5 +123,5 @@ class DeliveryCheck(BatchwiseJob):
         touched = narrow_to(history, new_events, _SLOT, 2 * arrived).distinct()
         with cached(touched) as slotted:
             self._deliveries.append(_count_deliveries(slotted), batch_id)
-        columns = [*_DELIVERY_SCHEMA.fieldNames(), _STATUS_SQL]
+        columns = [*_DELIVERY_SCHEMA.fieldNames(), f"{_STATUS_SQL} AS status"]
         self._deliveries.publish(spark, self.table, batch_id, columns)

@@ -6,6 +6,8 @@ checked against the ids of all earlier batches, so batch boundaries never change
 """
 
 from collections.abc import Sequence
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,15 +45,24 @@ def batch_first_copies(records: DataFrame) -> DataFrame:
     )
 
 
-def arrivals(first_copies: DataFrame) -> dict:
-    """A batch's distinct ``ids``, its ``messages`` and ``records``, and its first ``batch_day``."""
+class Arrivals(NamedTuple):
+    """What a batch brought; ``batch_day`` is the UTC day on which its oldest message was sent."""
+
+    ids: int
+    messages: int
+    records: int
+    batch_day: date | None
+
+
+def arrivals(first_copies: DataFrame) -> Arrivals:
+    """Add up the counts that :func:`batch_first_copies` left."""
     totals = first_copies.selectExpr(
         "count(id) AS ids",
         "zeroifnull(sum(messages)) AS messages",
         "zeroifnull(sum(records)) AS records",
         "min(batch_day) AS batch_day",
     )
-    return totals.first().asDict()
+    return Arrivals(**totals.first().asDict())
 
 
 class SeenIds:

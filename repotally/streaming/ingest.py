@@ -2,6 +2,8 @@
 
 import logging
 from collections.abc import Mapping
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +14,25 @@ from repotally.schemas import REPOSITORY_KEY
 from repotally.sinks.console import show_batch
 from repotally.sinks.tables import append_by_name, missing_rows, read_table, require_fit
 from repotally.streaming.base import BatchwiseJob
-from repotally.streaming.first_seen import SeenIds, arrivals, arriving_records, batch_first_copies
+from repotally.streaming.first_seen import (
+    Arrivals,
+    SeenIds,
+    arrivals,
+    arriving_records,
+    batch_first_copies,
+)
 from repotally.workspace import cached
 
 logger = logging.getLogger(__name__)
 
-_COUNTS = ("messages", "records", "new_entries", "inserted")
+
+class BatchCounts(NamedTuple):
+    """What became of a batch. A new entry is the first copy of an id, if its size is valid."""
+
+    messages: int
+    records: int
+    new_entries: int
+    inserted: int
 
 
 class IngestJob(BatchwiseJob):
@@ -36,6 +51,7 @@ class IngestJob(BatchwiseJob):
         spark: SparkSession,
         table: str,
         checkpoint: str | None = None,
+        *,
         preview: bool = False,
         metrics_table: str | None = None,
         stamp: Mapping[str, int | str] | None = None,
@@ -51,43 +67,48 @@ class IngestJob(BatchwiseJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch_first_copies(batch)) as first_copies:
-            counts = arrivals(first_copies)
-            unseen = self._seen.unseen(first_copies, counts["ids"], batch_id)
+            arrived = arrivals(first_copies)
+            unseen = self._seen.unseen(first_copies, arrived.ids, batch_id)
             rows = to_table_rows(unseen).withColumns(self._stamp)
+
             stored = read_table(batch.sparkSession, self.table, rows.schema)
             require_fit(rows, self.table, stored.schema)
-            candidates = prefilter(stored, first_copies, ["id"], counts["ids"])
-            with cached(flag_present(rows, candidates, REPOSITORY_KEY, "is_stored")) as judged:
-                counts |= self._remember(judged, batch_id)
-                entries = judged.where(has_valid_size())
-                if self._preview and counts["new_entries"]:
-                    show_batch(f"batch {batch_id}", entries.drop("is_stored"))
+            same_ids = prefilter(stored, first_copies, ["id"], arrived.ids)
+
+            with cached(flag_present(rows, same_ids, REPOSITORY_KEY, "is_stored")) as judged:
+                counts = self._remember(judged, arrived, batch_id)
                 # Before the append: a batch that runs again after it finds nothing to insert.
                 if self._metrics_table:
-                    self._record_metrics(stored, batch_id, counts)
-                if counts["inserted"]:
-                    append_by_name(entries.where("NOT is_stored").drop("is_stored"), self.table)
-        summary = ", ".join(f"{name}={counts[name]}" for name in _COUNTS)
-        logger.info("batch %d into %s: %s", batch_id, self.table, summary)
-
-    def _remember(self, judged: DataFrame, batch_id: int) -> dict[str, int]:
-        """Store the batch's new ids, and count its ``new_entries`` and ``inserted`` on the way."""
-        counts, is_entry = Observation(), has_valid_size()
+                    self._record_metrics(stored, batch_id, arrived.batch_day, counts)
+                self._store(judged.where(has_valid_size()), batch_id, counts)
+        logger.info("batch %d into %s: %s", batch_id, self.table, counts)
+
+    def _remember(self, judged: DataFrame, arrived: Arrivals, batch_id: int) -> BatchCounts:
+        """Save the batch's new ids, and count its entries on the way."""
+        observation, is_entry = Observation(), has_valid_size()
         observed = judged.observe(
-            counts,
+            observation,
             F.count_if(is_entry).alias("new_entries"),
             F.count_if(is_entry & ~F.col("is_stored")).alias("inserted"),
         )
         self._seen.remember(observed, batch_id)
-        return counts.get
+        return BatchCounts(arrived.messages, arrived.records, **observation.get)
+
+    def _store(self, entries: DataFrame, batch_id: int, counts: BatchCounts) -> None:
+        if self._preview and counts.new_entries:
+            show_batch(f"batch {batch_id}", entries.drop("is_stored"))
+        if counts.inserted:
+            append_by_name(entries.where("NOT is_stored").drop("is_stored"), self.table)
 
-    def _record_metrics(self, stored: DataFrame, batch_id: int, counts: Mapping) -> None:
+    def _record_metrics(
+        self, stored: DataFrame, batch_id: int, batch_day: date | None, counts: BatchCounts
+    ) -> None:
         row = stored.agg(
             F.lit(self.checkpoint).alias("checkpoint"),
             F.lit(batch_id).cast("bigint").alias("batch_id"),
-            F.lit(counts["batch_day"]).cast("date").alias("batch_day"),
-            *[F.lit(counts[name]).cast("bigint").alias(name) for name in _COUNTS],
-            (F.count("*") + counts["inserted"]).alias("table_rows"),
+            F.lit(batch_day).cast("date").alias("batch_day"),
+            *[F.lit(count).cast("bigint").alias(name) for name, count in counts._asdict().items()],
+            (F.count("*") + counts.inserted).alias("table_rows"),
         )
         if self.may_be_repeated(batch_id):
             row = missing_rows(row, self._metrics_table, ["checkpoint", "batch_id"])

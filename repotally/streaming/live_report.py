@@ -11,7 +11,10 @@ from repotally.streaming.first_seen import SeenIds, arriving_records, batch_firs
 from repotally.workspace import cached
 
 _REPORT_SCHEMA = (
-    StructType().add("language", StringType()).add("count", LongType()).add("maxStars", IntegerType())
+    StructType()
+    .add("language", StringType())
+    .add("count", LongType())
+    .add("maxStars", IntegerType())
 )
 
 

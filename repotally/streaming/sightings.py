@@ -98,7 +98,9 @@ class StarSurges(BatchwiseJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         counted = stream.where(F.col("id").isNotNull() & (F.col("stargazers_count") >= 0))
-        return counted.selectExpr("snapshot_id", "id", "org", "seen_at", "stargazers_count AS stars")
+        return counted.selectExpr(
+            "snapshot_id", "id", "org", "seen_at", "stargazers_count AS stars"
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark, log = batch.sparkSession, self._accepted

@@ -14,6 +14,9 @@ from repotally.session import session_setting
 
 _ADAPTIVE_CACHE = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
+# A session setting, so that the threads and streams of a run all see it.
+_RUN_FOLDER = "spark.repotally.runFolder"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -30,13 +33,27 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put the workspaces of a block into one new folder, which is removed when the block ends.
+
+    Outside such a block they stay, because DataFrames that a job returned may still read them.
+    """
+    with (
+        folders.temporary(spark, shared_folder(spark), "repotally_run_") as folder,
+        session_setting(spark, _RUN_FOLDER, folder),
+    ):
+        yield
+
+
 class Workspace:
     """A new folder for one run and, on first use, a catalog database that is stored in it."""
 
     def __init__(self, spark: SparkSession, purpose: str) -> None:
         self.spark = spark
         self._name = f"repotally_{purpose}_{uuid.uuid4().hex[:16]}"
-        self.root = folders.qualified(spark, f"{shared_folder(spark)}/{self._name}")
+        parent = spark.conf.get(_RUN_FOLDER, None) or shared_folder(spark)
+        self.root = folders.qualified(spark, f"{parent}/{self._name}")
 
     def path(self, name: str) -> str:
         """A path inside the run's folder."""

@@ -11,7 +11,10 @@ from repotally.schemas import NUMBER_FIELDS, TABLE_SPELLING
 
 INT_MAX = 2**31 - 1
 
-ORGS = ["acme", "Acme", "ACME ", "bolt", "Éclair", "éclair", "unknown", "", "# x", "ｚ", "🧩", "a'b%s"]
+ORGS = [
+    *("acme", "Acme", "ACME ", "bolt", "Éclair", "éclair"),
+    *("unknown", "", "# x", "ｚ", "🧩", "a'b%s"),
+]
 IDS = [*range(1, 40), 0, -5, 2**40, 2**63 - 1, -(2**63)]
 NAMES = ["docs", "Docs", "site", "api-ks", "İnvor", "x\ny", 'q"\\', "", "unknown", "UNKNOWN", None]
 LANGUAGES = ["Gorm", "Gorm", "gorm", "Gorm ", "Zel++", "Énvar", "", "unknown", None]
@@ -49,7 +52,10 @@ ADDRESSES = [
     "",
     None,
 ]
-ODD_NUMBERS = ["7", " +8 ", "-0", "1.2k", "", " ", "1e3", "٣", "3000000000", 1.5, 2.0, 2**31, True, [1]]
+ODD_NUMBERS = [
+    *("7", " +8 ", "-0", "1.2k", "", " ", "1e3", "٣", "3000000000"),
+    *(1.5, 2.0, 2**31, True, [1]),
+]
 ODD_TEXTS = [5, -2.5, False, {"primary": "gm", "id": 3}, ["a", {"b": ":"}]]
 BARREN_PAYLOADS = [
     *["[]"] * 4,
@@ -101,7 +107,8 @@ def _payload(rng):
         return rng.choice(BARREN_PAYLOADS)
     if shape < 0.4:
         return " " + _object_text(rng)
-    elements = [_object_text(rng) if rng.random() < 0.9 else "null" for _ in range(rng.randint(1, 6))]
+    length = rng.randint(1, 6)
+    elements = [_object_text(rng) if rng.random() < 0.9 else "null" for _ in range(length)]
     text = "[" + ",\n".join(elements) + "]"
     return text[: rng.randrange(len(text))] if shape < 0.5 else text
 
@@ -132,9 +139,10 @@ def awkward_tables(seed):
     rng = random.Random(seed)
     padding = ["", "", " ", "\t", "\xa0", "\N{IDEOGRAPHIC SPACE}", "\r"]
     names = [*ORGS, *(f"org-{number}" for number in range(12))]
+    numbered = zip(rng.sample(range(1, 500), 40), rng.choices([*names, "never"], k=40))
     lines = [
         {"line_no": line_no, "line": rng.choice(padding) + name + rng.choice(padding)}
-        for line_no, name in zip(rng.sample(range(1, 500), 40), rng.choices([*names, "never"], k=40))
+        for line_no, name in numbered
     ]
     responses = [
         {

@@ -15,6 +15,9 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # The tests run thousands of tiny jobs, on which the optimising compiler is wasted.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.memory": "4g",
         # Half an hour off the grid and with daylight saving: no result may depend on it.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

@@ -4,9 +4,11 @@ import json
 
 import pytest
 
+from repotally import folders
 from repotally.cli import build_parser, run_command
 from repotally.schemas import REPOSITORY_SCHEMA, RESPONSE_SCHEMA, SNAPSHOT_SCHEMA
-from tests.support import at, land, record, response, rows_of, snapshot, stored
+from repotally.workspace import shared_folder
+from tests.support import at, land, message, record, response, rows_of, snapshot, stored
 
 
 @pytest.fixture
@@ -38,6 +40,16 @@ def inputs(tmp_path):
     return f"--list {tmp_path}/orgs.txt --responses {tmp_path}/responses --folder {tmp_path}/topic"
 
 
+@pytest.fixture
+def home(tmp_path):
+    """A folder with one small ``topic``, ``responses`` and ``archive``."""
+    land(tmp_path / "topic", [message(1, [])])
+    land(tmp_path / "responses", [response(1)], RESPONSE_SCHEMA)
+    sightings = [snapshot(1, 1), snapshot(2, 1, at(days=1), stargazers_count=500)]
+    land(tmp_path / "archive", sightings, SNAPSHOT_SCHEMA)
+    return tmp_path
+
+
 def test_running_all_stages_twice_changes_nothing(run, content, inputs):
     for _ in range(2):
         assert run(f"run-all {inputs} --quiet") == 0
@@ -53,7 +65,7 @@ def test_the_stages_also_run_one_by_one(run, content, inputs, tmp_path):
     assert run(f"ingest {topic} --checkpoint {tmp_path}/progress --metrics-table metrics") == 0
     assert run(f"backfill {topic} --table backfilled") == 0
     assert run("reports") == 0
-    assert run(f"monitor languages {topic} --into live --checkpoint {tmp_path}/live") == 0
+    assert run(f"watch-languages {topic} --into live --checkpoint {tmp_path}/live") == 0
 
     assert content("skipped_orgs", "org") == [("nobody",)]
     assert content("metrics", "messages", "inserted") == [(3, 2)]
@@ -61,6 +73,11 @@ def test_the_stages_also_run_one_by_one(run, content, inputs, tmp_path):
     assert content("lang_repo_count") == content("live", "language", "count") == [("Gorm", 2)]
 
 
+def test_the_refetch_queue_is_written_as_a_table(run, content, inputs):
+    assert run(f"refetch {inputs.partition('--folder')[0]} --into queue") == 0
+    assert content("queue", "org", "problem") == [("nobody", "missing")]
+
+
 def test_loads_and_upkeep(run, content, tmp_path):
     sightings = [snapshot(1, 1), snapshot(2, 1, at(days=1), "bolt"), snapshot(3, 2)]
     land(tmp_path / "archive", sightings, SNAPSHOT_SCHEMA)
@@ -93,9 +110,57 @@ def test_a_query_is_written_to_a_folder(spark, run, sample_dir, tmp_path):
     [
         ("ingest --kafka broker.example:9092", "--topic"),
         ("reports --table absent", "cannot be found"),
-        ("monitor surges --into alerts --checkpoint unused", "--archive"),
+        ("watch-volume --into hours --checkpoint unused", "--folder"),
     ],
 )
 def test_bad_inputs_end_with_a_message_and_a_failing_status(run, caplog, line, complaint):
     assert run(line) == 1
     assert complaint in caplog.text
+
+
+@pytest.mark.parametrize(
+    ("line", "complaint"),
+    [
+        ("watch-surges --into alerts --checkpoint unused", "--archive"),
+        ("--conf spark.ui.enabled reports", "KEY=VALUE"),
+    ],
+)
+def test_bad_options_are_refused_before_spark_starts(capsys, line, complaint):
+    with pytest.raises(SystemExit):
+        build_parser().parse_args(line.split())
+    assert complaint in capsys.readouterr().err.splitlines()[-1]
+
+
+@pytest.mark.parametrize(
+    ("line", "rows"),
+    [
+        ("watch-volume --folder {home}/topic", 1),
+        ("watch-errors --responses {home}/responses", 4),
+        ("watch-sessions --responses {home}/responses", 1),
+        ("watch-deliveries --responses {home}/responses --folder {home}/topic", 1),
+        ("watch-latest --archive {home}/archive", 1),
+        ("watch-weekly --archive {home}/archive", 1),
+        ("watch-surges --archive {home}/archive", 1),
+    ],
+)
+def test_monitors_fill_their_tables(run, content, home, line, rows):
+    assert run(f"{line.format(home=home)} --into result --checkpoint {home}/progress") == 0
+    assert len(content("result")) == rows
+
+
+def test_quarantines_and_the_json_export(spark, run, content, home):
+    assert run(f"quarantine-messages --folder {home}/topic --into messages") == 0
+    assert run(f"quarantine-records --archive {home}/archive --into records") == 0
+    assert run(f"export-json --archive {home}/archive --output {home}/json") == 0
+
+    assert content("messages", "msg_seq", "reason") == [(1, "empty_list")]
+    assert content("records", "snapshot_id", "reason") == [(2, "repeat_id")]
+    assert rows_of(spark.read.json(f"{home}/json"), "id") == [("1",), ("1",)]
+
+
+def test_a_command_leaves_no_scratch_and_removes_nothing_else(spark, run, content, home):
+    assert run(f"rebuild --archive {home}/archive") == 0
+    before = sorted(folders.entries(spark, shared_folder(spark)))
+    assert run(f"upsert --archive {home}/archive") == 0
+    assert sorted(folders.entries(spark, shared_folder(spark))) == before
+    assert content("repositories", "stargazersCount") == [(500,)]

@@ -2,7 +2,7 @@
 
 import pytest
 
-from repotally.operators import components, joins, ordered, set_overlap
+from repotally.operators import components, cooccurrence, joins, ordered, set_overlap
 from repotally.plans.catalogue import all_queries, statement_for
 from tests.support import assert_matches_sql
 
@@ -18,6 +18,7 @@ SIZE_DEPENDENT = [
     "owner_transfer_groups",
     "owner_leaderboard",
     "owner_star_distribution",
+    "language_affinity",
     "mirror_owners",
     "stream_ingest_existing_table",
     "stream_fetch_sessions",
@@ -52,4 +53,5 @@ def test_with_the_plans_for_large_inputs(spark, awkward_dir, monkeypatch, name):
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
     monkeypatch.setattr(components, "EDGES_PER_TASK", 20)
     monkeypatch.setattr(set_overlap, "SETS_PER_TILE", 2)
+    monkeypatch.setattr(cooccurrence, "TOKENS_PER_TILE", 2)
     check(spark, name, awkward_dir)

@@ -102,7 +102,8 @@ def test_overlap_join_finds_exactly_the_similar_sets(spark, monkeypatch, min_sha
     expected = [
         (a, b, len(sets[a]), len(sets[b]), shared, shared / len(sets[a] | sets[b]))
         for a, b in combinations(sets, 2)
-        if (shared := len(sets[a] & sets[b])) >= max(min_shared, min_overlap * len(sets[a] | sets[b]))
+        if (shared := len(sets[a] & sets[b])) >= min_shared
+        and shared >= min_overlap * len(sets[a] | sets[b])
     ]
     memberships = [(item, token) for item, tokens in sets.items() for token in tokens]
     join = set_overlap.OverlapJoin(min_shared, min_overlap)

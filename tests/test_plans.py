@@ -16,7 +16,8 @@ from repotally.operators.records import parse_messages
 from repotally.plans import changes, rankings, records
 from repotally.session import session_setting
 from repotally.sources import datasets
-from repotally.workspace import materialise, shared_folder, staged
+from repotally.sources.splits import spread
+from repotally.workspace import cached, materialise, materialise_measured, shared_folder
 
 
 @pytest.fixture
@@ -87,9 +88,21 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_staged_rows_are_measured_and_then_removed(spark):
-    with staged(spark.range(4), total=F.sum("id")) as (rows, measured):
-        assert measured == {"rows": 4, "total": 6}
-        files = rows.inputFiles()
-        assert folders.exists(spark, files[0])
-    assert not folders.exists(spark, files[0])
+def test_rows_are_measured_while_they_are_written(spark):
+    rows, measured = materialise_measured(spark.range(4), total=F.sum("id"))
+    assert measured == {"rows": 4, "total": 6}
+    assert folders.exists(spark, rows.inputFiles()[0])
+
+
+def test_cached_rows_are_released_even_after_a_failure(spark):
+    with pytest.raises(ZeroDivisionError), cached(spark.range(4)) as rows:
+        assert rows.storageLevel.useDisk
+        raise ZeroDivisionError
+    assert not rows.storageLevel.useDisk
+
+
+def test_only_inputs_with_few_splits_are_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(100, numPartitions=cores)
+    assert spread(wide) is wide
+    assert spread(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == cores

@@ -6,7 +6,8 @@ from pyspark.errors import AnalysisException, PySparkException
 
 from repotally import folders
 from repotally.jobs.publish import PublishSummary, publish_payloads
-from repotally.schemas import RESPONSE_SCHEMA
+from repotally.jobs.refetch import pending_fetches
+from repotally.schemas import ORG_LINE_SCHEMA, RESPONSE_SCHEMA
 from repotally.session import session_setting
 from repotally.sources.messages import KafkaTopic, LandingFolder, to_kafka_columns
 from repotally.sources.org_list import listed_orgs, read_org_lines
@@ -86,16 +87,36 @@ def test_a_damaged_numbered_list_publishes_nothing(spark, workspace, tmp_path):
     assert not folders.exists(spark, workspace.path("messages"))
 
 
+def test_retries_back_off_with_the_attempts_since_the_last_sound_payload(spark):
+    lines = frame(spark, list(enumerate(["acme", "bolt", "bolt ", "gone", "new"])), ORG_LINE_SCHEMA)
+    responses = [
+        response(1, "acme", at(hours=0), status_code=500),
+        response(2, "acme", at(hours=1)),
+        response(3, "bolt", at(hours=0), status_code=None),
+        response(4, "bolt", at(hours=1)),
+        response(5, "bolt", at(hours=2), status_code=429),
+        response(6, "bolt", at(hours=3), body="["),
+        *(response(fetch_id, "gone", status_code=404) for fetch_id in range(10, 2010)),
+    ]
+    queue = pending_fetches(lines, frame(spark, responses, RESPONSE_SCHEMA))
+    assert rows_of(queue.drop("request_path")) == [
+        ("bolt", "malformed", 2, at(hours=1), at(hours=3, minutes=2)),
+        ("gone", "not_found", 2000, None, at(days=7)),
+        ("new", "missing", 0, None, None),
+    ]
+
+
 def test_kafka_records_have_no_key_and_tell_their_line_in_headers(spark):
     payloads = frame(spark, [(7, "acme", "[é]")], "line_no long, org string, payload string")
     headers = [{"key": "line_no", "value": b"7"}, {"key": "org", "value": b"acme"}]
     assert rows_of(to_kafka_columns(payloads)) == [(None, "[é]".encode(), headers)]
 
 
-def test_kafka_streams_start_at_the_earliest_message():
-    assert KafkaTopic("broker.example:9092", "repos", 500).source_options() == {
+def test_kafka_streams_start_at_the_earliest_message(spark):
+    assert KafkaTopic("broker.example:9092", "repos", 500).source_options(spark) == {
         "kafka.bootstrap.servers": "broker.example:9092",
         "subscribe": "repos",
         "startingOffsets": "earliest",
+        "minPartitions": str(spark.sparkContext.defaultParallelism),
         "maxOffsetsPerTrigger": "500",
     }

@@ -13,9 +13,20 @@ from repotally.jobs.incremental_reports import IncrementalReports
 from repotally.jobs.quarantine import quarantine, rejected_records
 from repotally.jobs.reports import REPORTS, refresh_reports
 from repotally.operators.cleaning import clean
-from repotally.schemas import ORG_LINE_SCHEMA, REPOSITORY_COLUMNS, REPOSITORY_SCHEMA, SNAPSHOT_SCHEMA
+from repotally.schemas import (
+    ORG_LINE_SCHEMA,
+    REPOSITORY_COLUMNS,
+    REPOSITORY_SCHEMA,
+    SNAPSHOT_SCHEMA,
+)
 from repotally.sinks.exports import export_by_year
-from repotally.sinks.tables import TableMismatchError, append_by_name, rewrite_table, table_location
+from repotally.sinks.tables import (
+    TableChangedError,
+    TableMismatchError,
+    append_by_name,
+    rewrite_table,
+    table_location,
+)
 from repotally.sources import datasets
 from repotally.sources.messages import read_payload_files
 from tests.support import at, frame, record, rows_of, snapshot, stored
@@ -59,7 +70,8 @@ def test_upsert_replaces_all_rows_of_an_id_and_can_be_repeated(spark, table):
     for _ in range(2):
         loads.upsert_latest(frame(spark, sightings, SNAPSHOT_SCHEMA), table)
         assert tuple(spark.table(table).columns) == REPOSITORY_COLUMNS
-        assert rows_of(spark.table(table), "id", "owner") == [(1, "moved"), (2, "Bolt"), (3, "acme")]
+        pairs = rows_of(spark.table(table), "id", "owner")
+        assert pairs == [(1, "moved"), (2, "Bolt"), (3, "acme")]
 
 
 def test_compaction_leaves_one_file_that_can_be_appended_to(spark, table):
@@ -81,6 +93,14 @@ def test_a_failed_rewrite_leaves_the_table_readable(spark, table):
     assert rows_of(spark.table(table)) == before
 
 
+def test_a_rewrite_gives_way_to_rows_that_another_job_appended(spark, table):
+    planned = spark.table(table).distinct()
+    append_by_name(repositories(spark.newSession(), stored(3)), table)
+    with pytest.raises(TableChangedError):
+        rewrite_table(planned, table)
+    assert rows_of(spark.table(table), "id") == [(1,), (1,), (2,), (3,)]
+
+
 def test_a_partitioned_table_is_not_rewritten(spark, workspace):
     table = workspace.table("partitioned")
     repositories(spark, stored(1)).write.partitionBy("owner").saveAsTable(table)
