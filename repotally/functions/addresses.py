@@ -29,12 +29,16 @@ _HOST = rf"(?:{_HOST_TEXT}+|(?:{_HOST_TEXT}@)?\[{_ipv6_pattern()}\](?::{_HOST_TE
 # Everything before the path. A host with stray brackets makes the whole pattern fail.
 _BEFORE_PATH = rf"^{_IGNORED_IN_FRONT}(?:{_SCHEME})?+(?://{_HOST}|(?!//))"
 
+# The form of nearly all addresses. It is tried first, as it is much cheaper than the full rules.
+_PLAIN_ADDRESS = r"^https?://[\w.-]++/([\w.-]++)/"
+
+
+def _match(text: Column, pattern: str) -> Column:
+    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
+
 
 def _from_path(address: Column, pattern: str) -> Column:
-    # Plain replacements work on the bytes, and are several times cheaper than a second pattern.
-    for character in _IGNORED_ANYWHERE:
-        address = F.replace(address, F.lit(character))
-    return F.nullif(F.regexp_extract(address, _BEFORE_PATH + pattern, 1), F.lit(""))
+    return _match(F.translate(address, _IGNORED_ANYWHERE, ""), _BEFORE_PATH + pattern)
 
 
 def strict_owner(address: Column) -> Column:
@@ -42,7 +46,7 @@ def strict_owner(address: Column) -> Column:
 
     This is the owner that the repository table stores.
     """
-    return _from_path(address, r"/([^/?#]+)/")
+    return F.coalesce(_match(address, _PLAIN_ADDRESS), _from_path(address, r"/([^/?#]+)/"))
 
 
 def lenient_owner(address: Column) -> Column:
@@ -52,4 +56,4 @@ def lenient_owner(address: Column) -> Column:
     this owner; it agrees with :func:`strict_owner` wherever that finds one.
     """
     with_slash = _from_path(address, r"[^/?#]*+(/(?:[^/?#]*+(?=/)|[^/?#;]*))")
-    return F.substr(with_slash, F.lit(2))
+    return F.coalesce(_match(address, _PLAIN_ADDRESS), F.substr(with_slash, F.lit(2)))

@@ -22,7 +22,10 @@ def strip_white_space(text: Column | str) -> Column:
 
 def ascii_lower(text: Column | str) -> Column:
     """The text with A-Z lower-cased and every other character left as it is."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    # Most text is all ASCII, and for that the much faster `lower` does the same.
+    is_ascii = F.length(text) == F.octet_length(text)
+    by_character = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(is_ascii, F.lower(text)).otherwise(by_character)
 
 
 def ascii_words(text: Column | str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from repotally.jobs.reports import ORG_AVG_STATS, Report, as_totals, write_reports
 from repotally.operators.frames import single_row
-from repotally.sinks.tables import replace_table, rewrite_table
+from repotally.sinks.tables import rewrite_table
 
 logger = logging.getLogger(__name__)
 
@@ -56,7 +56,7 @@ class IncrementalReports:
 
     def rebuild(self, repositories: DataFrame) -> None:
         """Start afresh from the whole repository table."""
-        replace_table(_combine(_at_both_grains(repositories)), self._table)
+        rewrite_table(_combine(_at_both_grains(repositories)), self._table)
         self._publish()
 
     def merge(self, increment: DataFrame, name: str) -> bool:

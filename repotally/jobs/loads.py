@@ -1,7 +1,6 @@
 """Batch loads into the repository table."""
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from repotally.operators.joins import flag_present, lookup
 from repotally.operators.records import parse_messages
 from repotally.operators.sightings import latest_sightings
 from repotally.schemas import RECORD_FIELDS, REPOSITORY_COLUMNS, REPOSITORY_KEY
-from repotally.sinks.tables import append_by_name, missing_rows, replace_table, rewrite_table
+from repotally.sinks.tables import append_by_name, missing_rows, rewrite_table
 from repotally.sources.messages import LandingFolder
 from repotally.workspace import materialise, materialise_measured
 
@@ -47,18 +46,15 @@ def backfill(messages: DataFrame, table: str) -> DataFrame:
 
 def rebuild_from_archive(snapshots: DataFrame, table: str) -> DataFrame:
     """Replace ``table`` by the cleaned first sighting of each id, and return it."""
-    return replace_table(clean(snapshots, ["snapshot_id"]), table)
+    return rewrite_table(clean(snapshots, ["snapshot_id"]), table)
 
 
-def first_usable_pairs(
-    snapshots: DataFrame, columns: Sequence[str] = REPOSITORY_COLUMNS
-) -> DataFrame:
+def first_usable_pairs(snapshots: DataFrame) -> DataFrame:
     """The first usable sighting of each id and owner, with its ``snapshot_id`` and ``seen_at``.
 
     Unlike in the stream job, neither a bad first copy nor an earlier owner keeps a row out.
     """
-    origin = ["snapshot_id", "seen_at"]
-    usable = to_table_rows(snapshots.where(is_usable()), keep=origin).select(*columns, *origin)
+    usable = to_table_rows(snapshots.where(is_usable()), keep=["snapshot_id", "seen_at"])
     return first_per_key(usable, REPOSITORY_KEY, ["snapshot_id"])
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from repotally.functions.payloads import payload_records
 from repotally.operators.cleaning import is_identified
 from repotally.operators.joins import lookup
+from repotally.operators.sightings import distinct_snapshots
 from repotally.sinks.tables import replace_table
 
 logger = logging.getLogger(__name__)
@@ -39,6 +40,7 @@ def rejected_records(snapshots: DataFrame) -> DataFrame:
 
     For a ``repeat_id``, ``first_snapshot_id`` names the copy that came first.
     """
+    records = distinct_snapshots(snapshots, *snapshots.drop("snapshot_id").columns)
     firsts = (
         snapshots.where(is_identified()).groupBy("id").agg(F.min("snapshot_id").alias("first_copy"))
     )
@@ -50,7 +52,7 @@ def rejected_records(snapshots: DataFrame) -> DataFrame:
         .when(F.col("size") < 0, "negative_size")
     )
     return (
-        lookup(snapshots.distinct(), firsts, ["id"], "left")
+        lookup(records, firsts, ["id"], "left")
         .withColumn("reason", reason)
         .where(F.col("reason").isNotNull())
         .withColumn("first_snapshot_id", F.expr("if(reason = 'repeat_id', first_copy, NULL)"))

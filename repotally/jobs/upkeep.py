@@ -30,7 +30,7 @@ def compact(spark: SparkSession, table: str) -> DataFrame:
     )
     nulls_last = [column for name, flag in null_flags.items() for column in (flag, name)]
     kept = first_per_key(flagged, REPOSITORY_KEY, nulls_last, copies=F.count("*"))
-    return rewrite_table(kept.select(*REPOSITORY_COLUMNS, "copies"), table)
+    return rewrite_table(kept.select(*REPOSITORY_COLUMNS, "copies").hint("rebalance"), table)
 
 
 def purge_unlisted(lines: DataFrame, table: str) -> int:

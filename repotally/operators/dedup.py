@@ -1,7 +1,8 @@
-"""Choosing one row per key.
+"""Choosing one row, or a few, per key.
 
-These are aggregations rather than windows: every task reduces its own rows first, so a key that
-holds much of the data sends one row per task through the shuffle.
+Every task reduces its own rows before the shuffle, so a key that holds much of the data sends only
+its best rows from each task. Spark does that for aggregations and for a limit on a window's rank
+(the partial ``WindowGroupLimit`` in the plan). The latter is the cheaper for whole rows.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,42 +11,47 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _pick(
+def top_per_key(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[str],
-    extreme: Callable[[Column], Column],
-    totals: dict[str, Column],
+    order: Sequence[Column | str],
+    places: int,
+    place: str = "place",
 ) -> DataFrame:
-    others = [name for name in rows.columns if name not in (*keys, *order)]
-    picked = rows.groupBy(*keys).agg(
-        extreme(F.struct(*order, *others)).alias("_row"),
-        *[total.alias(name) for name, total in totals.items()],
-    )
-    in_place = [f"`{name}`" if name in keys else f"_row.`{name}`" for name in rows.columns]
-    return picked.selectExpr(*in_place, *totals)
+    """The first ``places`` rows of each key, numbered from 1 in the column ``place``."""
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(place, rank).where(F.col(place) <= places)
 
 
 def first_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column
 ) -> DataFrame:
     """The whole row with the least ``order`` per key, plus any aggregates over the key's rows."""
-    return _pick(rows, keys, order, F.min, totals)
+    if totals:
+        return _with_totals(rows, keys, order, F.min, totals)
+    return top_per_key(rows, keys, order, 1, "_place").drop("_place")
 
 
 def last_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column
 ) -> DataFrame:
     """The whole row with the greatest ``order`` per key, plus any aggregates over its rows."""
-    return _pick(rows, keys, order, F.max, totals)
+    if totals:
+        return _with_totals(rows, keys, order, F.max, totals)
+    return top_per_key(rows, keys, [F.desc(name) for name in order], 1, "_place").drop("_place")
 
 
-def top_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], places: int
+def _with_totals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    extreme: Callable[[Column], Column],
+    totals: dict[str, Column],
 ) -> DataFrame:
-    """The first ``places`` rows of each key, with their ``place`` from 1.
-
-    Spark applies such a rank limit in every task before the shuffle, so large groups are safe.
-    """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= places)
+    others = [name for name in rows.columns if name not in (*keys, *order)]
+    picked = rows.groupBy(*keys).agg(
+        extreme(F.struct(*order, *others)).alias("_row"),
+        *[total.alias(name) for name, total in totals.items()],
+    )
+    in_place = [f"`{name}`" if name in keys else f"_row.`{name}`" for name in rows.columns]
+    return picked.selectExpr(*in_place, *totals)

@@ -27,12 +27,16 @@ HOT_KEY_CUTS = 3
 
 
 class Running(NamedTuple):
-    """An aggregate whose results over two ranges of rows can be combined."""
+    """An aggregate whose results over two ranges of rows can be combined.
+
+    If it ``is_neighbour``, the adjacent row always decides it and no running frame is needed.
+    """
 
     value: Column | str
     aggregate: Callable[[Column | str], Column]
     combine: Callable[[Column, Column], Column]
     if_no_rows: int | None = None
+    is_neighbour: bool = False
 
     def or_default(self, result: Column) -> Column:
         """``result``, or the value over no rows where it is null."""
@@ -99,18 +103,18 @@ class KeyOrder:
         if wanted < HOT_KEY_CUTS:
             return cls(tuple(keys), tuple(order))
         points = rows.select(_key_hash(keys), _position(rows, order[0]))
-        drawn = {tuple(point) for point in points.sample(wanted / row_count, seed=0).collect()}
+        drawn = [tuple(point) for point in points.sample(wanted / row_count, seed=0).collect()]
         per_key = Counter(key_hash for key_hash, _ in drawn)
-        cuts = sorted(point for point in drawn if per_key[point[0]] >= HOT_KEY_CUTS)
+        cuts = sorted({point for point in drawn if per_key[point[0]] >= HOT_KEY_CUTS})
         return cls(tuple(keys), tuple(order), tuple(cuts))
 
     def previous_row(self, *columns: str) -> Running:
         """For ``before``: a struct of the order columns and ``columns`` of the row before."""
-        return running_max(F.struct(*self.order, *columns))
+        return running_max(F.struct(*self.order, *columns))._replace(is_neighbour=True)
 
     def next_row(self, *columns: str) -> Running:
         """For ``after``: a struct of the order columns and ``columns`` of the row after."""
-        return running_min(F.struct(*self.order, *columns))
+        return running_min(F.struct(*self.order, *columns))._replace(is_neighbour=True)
 
     def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add ``previous``, the key's row before this one, or null."""
@@ -128,7 +132,7 @@ class KeyOrder:
 
         def within(partition: Sequence[str]) -> dict[str, Column]:
             return {
-                name: running.over(_passed(partition, self.order, direction), running.value)
+                name: self._within(partition, running, direction)
                 for name, running, direction in wanted
             }
 
@@ -159,6 +163,13 @@ class KeyOrder:
         }
         return joined.withColumns(combined).drop("_slice", "_carry_to", "_carry")
 
+    def _within(self, partition: Sequence[str], running: Running, direction: Callable) -> Column:
+        if running.is_neighbour:
+            neighbour = F.lag if direction is F.asc else F.lead
+            window = Window.partitionBy(*partition).orderBy(*self.order)
+            return neighbour(running.value).over(window)
+        return running.over(_passed(partition, self.order, direction), running.value)
+
     def _is_hot(self) -> Column:
         return _key_hash(self.keys).isin(sorted({key_hash for key_hash, _ in self.cuts}))
 

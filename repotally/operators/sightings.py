@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repotally.operators.dedup import last_per_key
+from repotally.operators.dedup import first_per_key, last_per_key
 from repotally.operators.ordered import KeyOrder
 
 # Of two sightings the later poll is the newer one, and within a poll the later arrival.
@@ -11,8 +11,9 @@ RECENCY = ("seen_at", "snapshot_id")
 
 
 def distinct_snapshots(snapshots: DataFrame, *columns: str) -> DataFrame:
-    """``snapshot_id`` and ``columns``, once per snapshot."""
-    return snapshots.select("snapshot_id", *columns).distinct()
+    """``snapshot_id`` and ``columns``, once per snapshot. Copies are equal, so any one will do."""
+    copies = snapshots.select("snapshot_id", *columns)
+    return first_per_key(copies, ["snapshot_id"], ["snapshot_id"])
 
 
 def latest_sightings(snapshots: DataFrame, *columns: str, **totals: Column) -> DataFrame:
@@ -26,6 +27,9 @@ def timelines(snapshots: DataFrame, *columns: str) -> tuple[DataFrame, KeyOrder]
     """One sighting per id and poll time, the last to arrive, and their order within each id."""
     sightings = snapshots.where(F.col("id").isNotNull()).select("id", *RECENCY, *columns)
     order = KeyOrder.probe(sightings, ["id"], ["seen_at"])
+    if not order.cuts:
+        # No id is hot, so one shuffle by id serves both the choice below and the scans after it.
+        sightings = sightings.repartition("id")
     return last_per_key(sightings, ["id", "seen_at"], ["snapshot_id"]).drop("snapshot_id"), order
 
 

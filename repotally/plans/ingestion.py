@@ -10,6 +10,7 @@ from repotally.schemas import REPOSITORY_SCHEMA
 from repotally.sinks.tables import read_table
 from repotally.sources import datasets
 from repotally.sources.replay import Replay
+from repotally.sources.splits import spread
 from repotally.streaming.ingest import IngestJob
 from repotally.workspace import Workspace
 
@@ -96,7 +97,9 @@ def ingest_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, "ingest")
     table = datasets.copy_stored_repos(spark, data_dir, workspace.table("repositories"))
     metrics = workspace.table("batch_metrics")
-    by_day = Replay(datasets.messages(spark, data_dir), F.unix_date(utc_date("msg_time")))
+    # The topic is stored in about the order of time, so a day gets only a share of its splits.
+    messages = spread(datasets.messages(spark, data_dir), splits_per_core=4)
+    by_day = Replay(messages, F.unix_date(utc_date("msg_time")))
     by_day.run(IngestJob(spark, table, metrics_table=metrics).start)
     return spark.table(metrics).where("messages > 0").drop("checkpoint", "batch_id")
 

@@ -124,10 +124,10 @@ def incremental_report_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     running = IncrementalReports(spark, workspace.database)
     running.rebuild(stored)
 
-    snapshots = datasets.snapshots(spark, data_dir)
-    candidates = first_usable_pairs(snapshots, ["id", *reports.REPORTED_COLUMNS])
+    candidates = first_usable_pairs(datasets.snapshots(spark, data_dir))
+    new_rows = absent_from(candidates, stored, REPOSITORY_KEY)
     increments = replace_table(
-        absent_from(candidates, stored, REPOSITORY_KEY).withColumn("month", utc_month("seen_at")),
+        new_rows.select(*reports.REPORTED_COLUMNS, utc_month("seen_at").alias("month")),
         workspace.table("increments"),
         partition_by=["month"],
     )

@@ -40,7 +40,10 @@ def read_table(spark: SparkSession, table: str, schema_if_absent: StructType) ->
 
 
 def replace_table(rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace ``table`` whole by rows that do not depend on it, and return it as read back."""
+    """Replace ``table`` whole by rows that do not depend on it, and return it as read back.
+
+    Spark drops the earlier content first, so this is for tables that can always be derived again.
+    """
     rows.write.saveAsTable(table, "parquet", "overwrite", list(partition_by) or None)
     return rows.sparkSession.table(table)
 
@@ -86,7 +89,7 @@ def _details(spark: SparkSession, table: str) -> dict[str, str]:
 
 
 def rewrite_table(rows: DataFrame, table: str) -> DataFrame:
-    """Make ``rows``, which may be computed from ``table``, its new content, in large files.
+    """Make ``rows``, which may be computed from ``table``, its content; create it if absent.
 
     The rows go to a new folder beside the table's, and one catalog update then points the table
     there. A failure before that leaves the table as it was, and so does finding that another job
@@ -95,6 +98,8 @@ def rewrite_table(rows: DataFrame, table: str) -> DataFrame:
     does not show them, but the returned DataFrame does.
     """
     spark = rows.sparkSession
+    if not spark.catalog.tableExists(table):
+        return replace_table(rows, table)
     details = _details(spark, table)
     has_layout = "# Partition Information" in details or "Num Buckets" in details
     if has_layout or details.get("Provider", "").lower() != "parquet":
@@ -105,7 +110,7 @@ def rewrite_table(rows: DataFrame, table: str) -> DataFrame:
 
     earlier = details["Location"]
     folder = f"{earlier.rsplit(_VERSION_MARK, 1)[0]}{_VERSION_MARK}{uuid.uuid4().hex[:16]}"
-    rows.hint("rebalance").write.parquet(folder)
+    rows.write.parquet(folder)
     if set(read_table(spark, table, content.schema).inputFiles()) != files_read:
         raise TableChangedError(f"{table} changed while it was rewritten; {folder} is not used")
     spark.sql(f"ALTER TABLE {table} SET LOCATION {{folder}}", folder=folder)

@@ -16,6 +16,8 @@ from repotally import schemas
 
 START = datetime(2024, 7, 1, tzinfo=UTC)
 
+FILES_PER_TABLE = 3
+
 TABLE_SCHEMAS = {
     "org_lines": schemas.ORG_LINE_SCHEMA,
     "api_responses": schemas.RESPONSE_SCHEMA,
@@ -105,11 +107,14 @@ def land(folder, rows, schema=schemas.MESSAGE_SCHEMA):
 
 
 def write_dataset(folder, **tables):
-    """Write a dataset folder; tables that are not given are empty."""
+    """Write a dataset folder with several files per table; tables that are not given are empty."""
     for name, schema in TABLE_SCHEMAS.items():
-        table = _arrow(tables.get(name, []), schema)
-        lower_case = table.rename_columns([column.lower() for column in table.column_names])
-        pq.write_table(lower_case, f"{folder}/{name}.parquet")
+        home = Path(folder, f"{name}.parquet")
+        home.mkdir()
+        for part in range(FILES_PER_TABLE):
+            table = _arrow(tables.get(name, [])[part::FILES_PER_TABLE], schema)
+            lower_case = table.rename_columns([column.lower() for column in table.column_names])
+            pq.write_table(lower_case, home / f"{part}.parquet")
     return str(folder)
 
 
@@ -128,7 +133,9 @@ def run_sql(data_dir, statement):
     with duckdb.connect() as connection:
         connection.execute("SET timezone = 'UTC'")
         for name in TABLE_SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+            path = Path(data_dir, f"{name}.parquet")
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(name)
         return connection.sql(statement).to_arrow_table()
 
 

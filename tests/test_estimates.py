@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from repotally.analytics.sketches import daily_id_sketches, distinct_repos_between
 from repotally.models.dormancy import dormancy_probabilities
 from repotally.models.forks import fit_per_language
 from repotally.models.languages import suggest_languages
@@ -51,6 +52,13 @@ def test_rolling_distinct_counts_are_close(spark, data_dir):
     assert [row[2] for row in estimated] == pytest.approx([row[2] for row in exact], 0.05, abs=2)
 
 
+def test_daily_sketches_answer_for_any_range_of_days(spark):
+    seen = [(0, 1), (1, 2), (1, 3), (2, 3), (2, None), (3, 4), (4, 5)]
+    sightings = [snapshot(n, repo_id, at(days=day)) for n, (day, repo_id) in enumerate(seen)]
+    sketches = daily_id_sketches(frame(spark, sightings, SNAPSHOT_SCHEMA))
+    assert rows_of(distinct_repos_between(sketches, "2024-07-02", "2024-07-04")) == [("Gorm", 3)]
+
+
 def test_quantiles_are_values_of_about_the_right_rank(spark, data_dir):
     groups = sql_rows(
         data_dir,

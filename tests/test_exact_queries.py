@@ -1,5 +1,7 @@
 """Every query with an exact result equals its DuckDB statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from repotally.operators import components, cooccurrence, joins, ordered, set_overlap
@@ -8,6 +10,8 @@ from tests.support import assert_matches_sql
 
 EXACT = {name: query for name, query in all_queries().items() if statement_for(query)}
 
+QUERIES_AT_ONCE = 6
+
 # The queries that choose another plan once a key is hot or an input is large.
 SIZE_DEPENDENT = [
     "topic_offset_gaps",
@@ -32,19 +36,28 @@ def check(spark, name, data_dir):
     assert_matches_sql(query(spark, data_dir), data_dir, statement_for(query))
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_sample_data(spark, sample_dir, name):
-    check(spark, name, sample_dir)
-
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def checks(request, spark, empty_dir):
+    """The selected queries' checks on one dataset, running a few at a time in separate sessions.
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_awkward_data(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
+    On so little data a query mostly waits for its planning, which uses a single core.
+    """
+    data_dir = request.getfixturevalue(request.param)
+    selected = dict.fromkeys(
+        test.callspec.params["name"]
+        for test in request.session.items
+        if "checks" in test.fixturenames
+    )
+    # PySpark sets up foreachBatch on first use, and that is not safe from several threads.
+    EXACT["stream_hourly_volume"](spark, empty_dir)
+    with ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
+        yield {name: pool.submit(check, spark.newSession(), name, data_dir) for name in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+def test_query_equals_its_statement(checks, name):
+    checks[name].result()
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)

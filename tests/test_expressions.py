@@ -63,7 +63,7 @@ def test_strict_owner_agrees_with_url_splitting(spark):
         return pieces[1] if len(pieces) > 2 and not pieces[0] and pieces[1] else None
 
     rng = random.Random(0)
-    parts = ["http:", "x+1:", "//", *"///aÉ1:;?# \t["]
+    parts = ["https://h", "http:", "x+1:", "//", *"///aÉ1:;?# \t["]
     addresses = {"".join(rng.choices(parts, k=rng.randint(1, 9))) for _ in range(20_000)}
     expected = {address: (first_segment(address),) for address in addresses}
     assert evaluate(spark, addresses, strict_owner) == expected

@@ -13,7 +13,8 @@ from repotally.jobs.reports import MAX_STARS_PER_LANG
 from repotally.operators import joins
 from repotally.operators.cleaning import clean
 from repotally.operators.records import parse_messages
-from repotally.plans import changes, rankings, records
+from repotally.operators.sightings import successive_sightings
+from repotally.plans import changes, publishing, rankings, records
 from repotally.session import session_setting
 from repotally.sources import datasets
 from repotally.sources.splits import spread
@@ -47,9 +48,37 @@ def test_cleaning_parses_in_one_place_shuffles_once_and_needs_no_python(spark, s
     assert "Python" not in plan
 
 
-@pytest.mark.parametrize("query", [rankings.top_repos_per_language, changes.weekly_trending_repos])
-def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir, plan_of, query):
-    assert re.search(r"row_number\(\), \d+, Partial", plan_of(query(spark, sample_dir)))
+@pytest.mark.parametrize(
+    "query",
+    [
+        rankings.top_repos_per_language,
+        changes.weekly_trending_repos,
+        changes.owner_dormancy,
+        publishing.org_fetch_status,
+        records.dedup_by_id,
+        records.row_label,
+    ],
+)
+def test_every_ranking_is_cut_before_the_shuffle(spark, sample_dir, plan_of, query):
+    plan = plan_of(query(spark, sample_dir))
+    cut_early = re.findall(r"row_number\(\), \d+, Partial", plan)
+    assert len(cut_early) == plan.count("row_number() windowspecdefinition") > 0
+
+
+def test_cleaning_cuts_before_the_shuffle_despite_its_later_filter(spark, sample_dir, plan_of):
+    plan = plan_of(clean(datasets.snapshots(spark, sample_dir), ["snapshot_id"]))
+    assert "row_number(), 1, Partial" in plan
+
+
+def test_timelines_shuffle_once_unless_an_id_or_a_copy_is_hot(spark, plan_of):
+    def plan(number):
+        sightings = spark.range(150_000).selectExpr(
+            f"{number} AS snapshot_id", f"{number} % 5000 AS id", f"timestamp({number}) AS seen_at"
+        )
+        return plan_of(successive_sightings(sightings))
+
+    assert len(re.findall(r"\(\d+\) Exchange", plan("id"))) == 1
+    assert "row_number(), 1, Partial" in plan("if(id % 3 = 0, 0, id)")
 
 
 def test_a_lookup_in_an_aggregate_splits_the_hot_key(spark, plan_of):

@@ -85,6 +85,12 @@ def test_compaction_leaves_one_file_that_can_be_appended_to(spark, table):
     assert rows_of(upkeep.compact(spark, table), "copies") == [(1,)] * 3
 
 
+def test_a_compacted_table_can_be_rebuilt(spark, table):
+    upkeep.compact(spark, table)
+    loads.rebuild_from_archive(frame(spark, [snapshot(1, 9)], SNAPSHOT_SCHEMA), table)
+    assert rows_of(spark.table(table), "id") == [(9,)]
+
+
 def test_a_failed_rewrite_leaves_the_table_readable(spark, table):
     before = rows_of(spark.table(table))
     failing = F.when(F.col("id") == 2, F.raise_error("out of luck")).otherwise(F.col("name"))
@@ -178,3 +184,11 @@ def test_merged_reports_equal_a_recomputation_even_if_increments_repeat(
     assert not IncrementalReports(spark, workspace.database).merge(rows.where("id = 7"), "first")
     for report in REPORTS:
         assert rows_of(spark.table(workspace.table(report.table))) == rows_of(report.over(rows))
+
+
+def test_running_totals_can_be_started_afresh(spark, workspace):
+    running = IncrementalReports(spark, workspace.database)
+    for _ in range(2):
+        running.rebuild(repositories(spark, stored(1)))
+        assert running.merge(repositories(spark, stored(2)), "only")
+        assert rows_of(spark.table(workspace.table("lang_repo_count"))) == [("Gorm", 2)]
