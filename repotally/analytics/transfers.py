@@ -18,7 +18,8 @@ def transfer_groups(snapshots: DataFrame) -> DataFrame:
 
 def lineages(snapshots: DataFrame) -> DataFrame:
     """Ids that held the same organisation and name, ignoring ASCII case, as one project each."""
-    place = F.struct(ascii_lower("org").alias("org"), ascii_lower("name").alias("name"))
+    # One text sorts and joins faster than a struct. The length tells where the name ends.
+    place = F.concat_ws("/", ascii_lower("name"), ascii_lower("org"), F.length("name"))
     memberships = snapshots.where("id IS NOT NULL").select(
         F.col("id").alias("member"), F.when(is_known("name"), place).alias("link")
     )

@@ -270,7 +270,7 @@ def watch_surges(spark: SparkSession, args: Namespace) -> None:
 
 
 @command(
-    option("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s"),
+    options.query_name,
     option("--data", required=True, help="dataset folder with the five Parquet tables"),
     option("--output", help="new Parquet folder for the result; without it a preview is printed"),
     keeps_tables=False,

@@ -1,10 +1,11 @@
 """Groups of options that commands share, and what those options point to."""
 
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable
 from typing import Any
 
 from repotally.jobs.end_to_end import DEFAULT_TABLE
+from repotally.plans.catalogue import all_queries, summary_of
 from repotally.sources.messages import KafkaTopic, LandingFolder, MessageChannel
 
 Options = Callable[[ArgumentParser], object]
@@ -78,6 +79,16 @@ def channel(parser: ArgumentParser) -> None:
     )
 
 
+def query_name(parser: ArgumentParser) -> None:
+    """One of the ready-made queries, which the help text lists with their summaries."""
+    queries = all_queries()
+    parser.add_argument("name", choices=queries, metavar="NAME", help="one of the queries below")
+    parser.formatter_class = RawDescriptionHelpFormatter
+    parser.epilog = "queries:\n" + "\n".join(
+        f"  {name}\n      {summary_of(query)}" for name, query in queries.items()
+    )
+
+
 def chosen_channel(args: Namespace) -> MessageChannel:
     """The folder or topic that the options name."""
     if args.folder and not args.kafka:

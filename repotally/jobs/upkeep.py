@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from repotally.functions.text import ascii_lower
 from repotally.operators.dedup import first_per_key
-from repotally.operators.joins import flag_present
+from repotally.operators.joins import lookup
 from repotally.schemas import REPOSITORY_COLUMNS, REPOSITORY_KEY, UNKNOWN
 from repotally.sinks.tables import rewrite_table
 from repotally.sources.org_list import listed_orgs
+from repotally.workspace import materialise_measured
 
 logger = logging.getLogger(__name__)
 
@@ -19,7 +20,8 @@ def compact(spark: SparkSession, table: str) -> DataFrame:
     """Rewrite the table in large files with one row per id and owner; return it with ``copies``.
 
     The row with the earliest ``updatedAt`` stays. The other columns break ties in table order,
-    nulls last, so the choice never depends on the order of files.
+    nulls last, so the choice never depends on the order of files. Adaptive execution merges the
+    shuffle's small partitions, and each partition becomes one file.
     """
     values = [name for name in REPOSITORY_COLUMNS if name not in (*REPOSITORY_KEY, "updatedAt")]
     null_flags = {name: f"{name}_is_null" for name in ["updatedAt", *values]}
@@ -30,7 +32,7 @@ def compact(spark: SparkSession, table: str) -> DataFrame:
     )
     nulls_last = [column for name, flag in null_flags.items() for column in (flag, name)]
     kept = first_per_key(flagged, REPOSITORY_KEY, nulls_last, copies=F.count("*"))
-    return rewrite_table(kept.select(*REPOSITORY_COLUMNS, "copies").hint("rebalance"), table)
+    return rewrite_table(kept.select(*REPOSITORY_COLUMNS, "copies"), table)
 
 
 def purge_unlisted(lines: DataFrame, table: str) -> int:
@@ -39,15 +41,20 @@ def purge_unlisted(lines: DataFrame, table: str) -> int:
     Rows with the placeholder owner cannot be attributed and stay. A list without any name is
     taken for an accident and deletes nothing.
     """
-    listed = listed_orgs(lines).select(ascii_lower("org").alias("folded_owner"))
+    listed = listed_orgs(lines).select(ascii_lower("org").alias("folded_org"))
     if listed.isEmpty():
         logger.warning("the list names no organisation; %s is left as it is", table)
         return 0
     stored = lines.sparkSession.table(table)
-    folded = stored.withColumn("folded_owner", ascii_lower("owner"))
-    marked = flag_present(folded, listed, ["folded_owner"], "is_listed")
-    remaining = marked.where(F.col("is_listed") | (F.col("owner") == UNKNOWN))
-    rows_before = stored.count()
-    deleted = rows_before - rewrite_table(remaining.select(*stored.columns), table).count()
-    logger.info("deleted %d rows of unlisted owners from %s", deleted, table)
-    return deleted
+    # Decided per owner first, so the rows themselves are only filtered by the few that must go.
+    unlisted, counts = materialise_measured(
+        stored.where(F.col("owner") != UNKNOWN)
+        .groupBy("owner")
+        .count()
+        .join(listed.distinct(), ascii_lower("owner") == F.col("folded_org"), "left_anti"),
+        deleted=F.zeroifnull(F.sum("count")),
+    )
+    if counts["deleted"]:
+        rewrite_table(lookup(stored, unlisted, ["owner"], "left_anti"), table)
+    logger.info("deleted %d rows of %d owners from %s", counts["deleted"], counts["rows"], table)
+    return counts["deleted"]

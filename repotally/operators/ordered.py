@@ -140,7 +140,7 @@ class KeyOrder:
             return rows.withColumns(within(self.keys))
 
         slice_keys = [*self.keys, "_slice"]
-        sliced = rows.withColumn("_slice", self._slice(rows))
+        sliced = self._with_slice(rows)
         summaries = (
             sliced.where(self._is_hot())
             .groupBy(*slice_keys)
@@ -173,14 +173,19 @@ class KeyOrder:
     def _is_hot(self) -> Column:
         return _key_hash(self.keys).isin(sorted({key_hash for key_hash, _ in self.cuts}))
 
-    def _slice(self, rows: DataFrame) -> Column:
-        """For a hot key the number of cuts up to the row, found by binary search; else 0."""
-        cuts = F.from_json(F.lit(json.dumps(self.cuts)), "array<array<bigint>>")
+    def _with_slice(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice``: for a hot key the number of cuts up to the row, else 0."""
         point = F.array(_key_hash(self.keys), _position(rows, self.order[0]))
-        strides = [1 << bit for bit in reversed(range(len(self.cuts).bit_length()))]
-
-        def advance(passed: Column, stride: Column) -> Column:
-            further = passed + stride
-            return F.when(F.get(cuts, further - 1) <= point, further).otherwise(passed)
-
-        return F.when(self._is_hot(), F.aggregate(F.lit(strides), F.lit(0), advance)).otherwise(0)
+        rows = rows.withColumns(
+            {
+                "_cuts": F.from_json(F.lit(json.dumps(self.cuts)), "array<array<bigint>>"),
+                "_point": F.when(self._is_hot(), point),
+                "_slice": F.lit(0),
+            }
+        )
+        # A binary search with one projection per step: Spark compiles those, but not a lambda.
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            further = f"_slice + {1 << bit}"
+            step = f"if(_point >= get(_cuts, {further} - 1), {further}, _slice)"
+            rows = rows.withColumn("_slice", F.expr(step))
+        return rows.drop("_cuts", "_point")

@@ -4,7 +4,8 @@ It uses prefix, size and position filters (Xiao, Wang, Lin and Yu, "Efficient si
 for near duplicate detection", WWW 2008). With every set ordered from its rarest token to its
 commonest, two similar sets must share a token near the front of both, so very common tokens
 yield no candidates. Small sets may have only common tokens; they are matched on combinations of
-several tokens instead. No filter ever loses a true pair.
+several tokens instead. Most chance meetings are then ruled out by comparing two short bitmaps
+(Sandes, Teodoro and Melo, "Bitmap filter", 2020). No filter ever loses a true pair.
 """
 
 from dataclasses import dataclass
@@ -23,6 +24,24 @@ SMALL_SET = 8
 # The sets under one signature are split into tiles of about this size, which join in parallel.
 SETS_PER_TILE = 500
 
+# The length of a set's bitmap, in 64-bit words.
+BITMAP_WORDS = 2
+
+
+def _bitmap() -> Column:
+    """An aggregate over a set's tokens, each of which flips one bit."""
+    bit = f"pmod(hash(token), {64 * BITMAP_WORDS})"
+    words = [
+        f"bit_xor(if({bit} div 64 = {word}, shiftleft(1L, {bit} % 64), 0L))"
+        for word in range(BITMAP_WORDS)
+    ]
+    return F.array(*map(F.expr, words))
+
+
+def _fewest_unshared(bitmap: Column, other: Column) -> Column:
+    """Shared tokens flip the same bits, so each differing bit is a token of only one set."""
+    return sum(F.bit_count(bitmap[word].bitwiseXOR(other[word])) for word in range(BITMAP_WORDS))
+
 
 @dataclass(frozen=True)
 class OverlapJoin:
@@ -62,19 +81,23 @@ class OverlapJoin:
         marked = lookup(memberships, frequencies, ["token"], "left")
         hopeful = (
             marked.groupBy("item")
-            .agg(F.count("*").alias("size"), F.count("sets").alias("shareable"))
+            .agg(
+                F.count("*").alias("size"),
+                F.count("sets").alias("shareable"),
+                _bitmap().alias("bitmap"),
+            )
             .where(F.col("shareable") >= self._needed_with_any())
         )
         # Hash bits below the frequency spread equally rare tokens over the slices of a huge set.
         rarity = F.shiftleft("sets", 20) + F.pmod(F.xxhash64("token"), F.lit(1 << 20))
         return lookup(marked.where("sets IS NOT NULL"), hopeful, ["item"]).select(
-            "item", "size", "token", rarity.alias("rarity")
+            "item", "size", "bitmap", "token", rarity.alias("rarity")
         )
 
     def _single_tokens(self, ranked: DataFrame) -> DataFrame:
         """Signatures of large sets; ``reach`` is the most they can share if this comes first."""
         signatures = ranked.where(F.col("size") > SMALL_SET).selectExpr(
-            "item", "size", "xxhash64(token) AS signature", "behind + 1 AS reach"
+            "item", "size", "bitmap", "xxhash64(token) AS signature", "behind + 1 AS reach"
         )
         return signatures.where(F.col("reach") >= self._needed_with_any())
 
@@ -84,7 +107,7 @@ class OverlapJoin:
             ranked.where(F.col("size") <= int(SMALL_SET / self.min_overlap))
             .withColumn("reach", F.col("behind") + self.min_shared)
             .where(F.col("reach") >= self._needed_with_any())
-            .groupBy("item", "size")
+            .groupBy("item", "size", "bitmap")
             .agg(F.sort_array(F.collect_list(F.struct("reach", "token")), asc=False).alias("rest"))
         )
         chosen = prefixes.withColumn("signature", F.lit(0))
@@ -92,6 +115,7 @@ class OverlapJoin:
             chosen = chosen.select("*", F.posexplode("rest").alias("at", "next")).selectExpr(
                 "item",
                 "size",
+                "bitmap",
                 "xxhash64(signature, next.token) AS signature",
                 "next.reach",
                 "slice(rest, at + 2, size(rest)) AS rest",
@@ -114,12 +138,14 @@ class OverlapJoin:
         smaller = tiled.where(as_smaller).withColumn("tile", F.expr("pmod(xxhash64(item), tiles)"))
         larger = tiled.withColumn("tile", F.explode(F.expr("sequence(0L, tiles - 1)")))
         needed = self._needed(F.col("s.size"), F.col("l.size"))
+        most_unshared = F.col("s.size") + F.col("l.size") - 2 * needed
         ends = [F.struct(f"{side}.item", f"{side}.size") for side in "sl"]
         return (
             smaller.alias("s")
             .join(larger.alias("l"), ["signature", "tile"])
             .where("(s.size, s.item) < (l.size, l.item)")
             .where(F.least("s.reach", "l.reach") >= needed)
+            .where(_fewest_unshared(F.col("s.bitmap"), F.col("l.bitmap")) <= most_unshared)
             .select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
             .distinct()
         )

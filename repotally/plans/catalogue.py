@@ -46,6 +46,11 @@ def all_queries() -> dict[str, Query]:
     }
 
 
+def summary_of(query: Query) -> str:
+    """The first line of the query's description."""
+    return inspect.getdoc(query).partition("\n")[0]
+
+
 def statement_for(query: Query) -> str | None:
     """The DuckDB statement of what ``query`` returns, if it has one."""
     return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)

@@ -10,7 +10,10 @@ from repotally.workspace import Workspace
 
 
 def repo_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a history table of each repository's states and their periods, and return it."""
+    """Write a history table of each repository's states and their periods, and return it.
+
+    The periods of an id follow each other without gaps; ``valid_to`` is null for the present one.
+    """
     table = Workspace(spark, "history").table("repository_versions")
     return replace_table(history.versions(datasets.snapshots(spark, data_dir)), table)
 
@@ -32,7 +35,10 @@ FROM numbered GROUP BY id, version, {_STATE}
 
 
 def month_end_org_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each organisation's repositories, stars, forks and open issues at every month's end."""
+    """Each organisation's repositories, stars, forks and open issues at every month's end.
+
+    A repository that was not polled in a month counts with its last known state and organisation.
+    """
     return history.month_end_totals(datasets.snapshots(spark, data_dir))
 
 
@@ -51,7 +57,10 @@ FROM states GROUP BY ALL
 
 
 def org_poll_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The repositories that appeared or disappeared between two polls of an organisation."""
+    """The repositories that appeared or disappeared between two polls of an organisation.
+
+    Polls are compared in the order of their time. Falling off the fetched page counts as removal.
+    """
     return history.poll_changes(datasets.snapshots(spark, data_dir))
 
 
@@ -71,7 +80,10 @@ SELECT org, seen_at, id, 'removed', previous_seen_at FROM (FROM earlier EXCEPT F
 
 
 def repo_moves_and_renames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When repositories moved to another organisation or changed their name."""
+    """When repositories moved to another organisation or changed their name.
+
+    The repository table cannot show these: it keeps the first name, and doubles a moved id.
+    """
     return history.moves_and_renames(datasets.snapshots(spark, data_dir))
 
 
@@ -88,7 +100,10 @@ QUALIFY old_org <> org OR old_name <> name
 
 
 def owner_dormancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each organisation's abandoned repositories and the open issues left in them."""
+    """Each organisation's abandoned repositories and the open issues left in them.
+
+    A repository is dormant if, when last seen, it had had no push for more than 365 days.
+    """
     return history.dormancy(datasets.snapshots(spark, data_dir))
 
 
@@ -106,7 +121,10 @@ FROM newest GROUP BY org
 
 
 def weekly_trending_repos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each week's twenty repositories that gained stars fastest."""
+    """Each week's twenty repositories that gained stars fastest.
+
+    Polls are irregular, so a gain is divided by the weeks since the repository was seen before.
+    """
     return history.weekly_trending(datasets.snapshots(spark, data_dir))
 
 
@@ -144,7 +162,11 @@ def _grouped_sql(memberships: str) -> str:
 
 
 def owner_transfer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Families of organisations that are linked by moved repositories."""
+    """Families of organisations that are linked by moved repositories.
+
+    Every organisation gets a row; ``group_org``, the least name of its family, is the key to roll
+    up by.
+    """
     return transfers.transfer_groups(datasets.snapshots(spark, data_dir))
 
 
@@ -155,7 +177,10 @@ FROM {_grouped_sql("SELECT DISTINCT org AS member, id AS link FROM repo_snapshot
 
 
 def repo_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each id's project, traced through renames, moves and re-creations."""
+    """Each id's project, traced through renames, moves and re-creations.
+
+    Every id gets a row; ``lineage_id`` is the least id of its project.
+    """
     return transfers.lineages(datasets.snapshots(spark, data_dir))
 
 
@@ -171,7 +196,10 @@ FROM {_grouped_sql(_PLACES)}
 
 
 def owner_transfer_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Organisations scored by how strongly repositories flow towards them."""
+    """Organisations scored by how strongly repositories flow towards them.
+
+    The scores are those of twenty PageRank steps on the moves, and add up to 1.
+    """
     return transfers.transfer_rank(datasets.snapshots(spark, data_dir))
 
 

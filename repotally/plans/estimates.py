@@ -20,59 +20,93 @@ HORIZON_END = "2024-07-01"
 
 
 def approx_rolling_distinct_repos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct repositories per language over the last 28 days, from stored daily sketches."""
+    """Distinct repositories per language over the last 28 days, from stored daily sketches.
+
+    The sketches can be merged over any range of days, with an error of about one percent.
+    """
     daily = sketches.daily_id_sketches(datasets.snapshots(spark, data_dir))
     stored = replace_table(daily, Workspace(spark, "sketches").table("daily_id_sketches"))
     return sketches.rolling_distinct_repos(stored)
 
 
 def approx_metric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Median and upper percentiles of stars, forks, open issues and size per language."""
+    """Median and upper percentiles of stars, forks, open issues and size per language.
+
+    Each estimate is a value that occurs, and ``n`` is exact.
+    """
     return sketches.metric_quantiles(datasets.stored_repos(spark, data_dir))
 
 
 def approx_frequent_name_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most common words in repository names, found in bounded memory."""
+    """The most common words in repository names, found in bounded memory.
+
+    All words with half a percent of all occurrences or more are reported, with exact counts.
+    """
     return sketches.frequent_name_words(datasets.stored_repos(spark, data_dir))
 
 
 def approx_stored_key_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive's ids and owners, screened by a stored Bloom filter of the table's keys."""
+    """The archive's ids and owners, screened by a stored Bloom filter of the table's keys.
+
+    Where ``maybe_stored`` is false, the pair is certainly new and the table need not be read.
+    """
     table = Workspace(spark, "sketches").table("stored_key_filter")
     key_filter = store_key_filter(datasets.stored_repos(spark, data_dir), REPOSITORY_KEY, table)
     return sketches.screen_sightings(datasets.snapshots(spark, data_dir), key_filter)
 
 
 def approx_similar_owners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each owner, five peers with a similar mix of languages."""
+    """For each owner, five peers with a similar mix of languages.
+
+    Owners with fewer than ten repositories are left out. ``similarity`` is the exact cosine.
+    """
     return owners.language_peers(datasets.stored_repos(spark, data_dir))
 
 
 def predict_missing_language(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A language for every stored repository, learned from names and owners."""
+    """A language for every stored repository, learned from names and owners.
+
+    Rows of the ``fill`` split lack a language; those of ``test`` show how far to trust the model.
+    """
     return suggest_languages(datasets.stored_repos(spark, data_dir))
 
 
 def fit_fork_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per language, how forks depend on stars, open issues and size."""
+    """Per language, how forks depend on stars, open issues and size.
+
+    All counts are taken as logarithms, so a coefficient is an elasticity.
+    """
     return fit_per_language(datasets.stored_repos(spark, data_dir))
 
 
 def predict_dormancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each repository's probability of getting no further push."""
+    """Each repository's probability of getting no further push.
+
+    The crawler can poll the likely ones less often. The ``test`` split is held out from learning.
+    """
     return dormancy_probabilities(datasets.snapshots(spark, data_dir), CUTOFF)
 
 
 def forecast_star_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many stars each repository is expected to gain."""
+    """How many stars each repository is expected to gain.
+
+    The ``test`` split is held out from learning; ``score`` rows have no known gain to compare with.
+    """
     return forecast_gains(datasets.snapshots(spark, data_dir), CUTOFF, HORIZON_END)
 
 
 def cluster_repo_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored repositories in five segments by stars, forks, open issues and size."""
+    """The stored repositories in five segments by stars, forks, open issues and size.
+
+    Repositories with a missing or negative count are left out. Cluster numbers have no order.
+    """
     return cluster_repositories(datasets.stored_repos(spark, data_dir))
 
 
 def detect_inflated_stars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repositories whose jumps in stars do not fit their forks, issues and pushes."""
+    """Repositories whose jumps in stars do not fit their forks, issues and pushes.
+
+    Such stars may be bought, and would distort the reports. The highest ``score`` is the most
+    suspect.
+    """
     return inflated_stars(datasets.snapshots(spark, data_dir))

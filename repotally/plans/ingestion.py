@@ -24,7 +24,10 @@ _ARRIVAL = "msg_seq, position"
 
 
 def stream_ingest_new_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic into a table that does not exist yet; returns that table."""
+    """Stream the topic into a table that does not exist yet; returns that table.
+
+    It gets one row per id: the first copy on the topic, if that has a valid size.
+    """
     table = Workspace(spark, "ingest").table("repositories")
     job = IngestJob(spark, table, preview=True)
     Replay.in_order(datasets.messages(spark, data_dir), "msg_seq").run(job.start)
@@ -35,7 +38,10 @@ STREAM_INGEST_NEW_TABLE_SQL = f"WITH {sql.TOPIC} FROM {sql.cleaned('records', _A
 
 
 def stream_ingest_existing_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic into a copy of the stored table; returns the old rows and the new."""
+    """Stream the topic into a copy of the stored table; returns the old rows and the new.
+
+    A stored id is added again only under another owner. Newer counts for stored rows are ignored.
+    """
     table = Workspace(spark, "ingest").table("repositories")
     job = IngestJob(spark, datasets.copy_stored_repos(spark, data_dir, table))
     Replay.in_order(datasets.messages(spark, data_dir), "msg_seq").run(job.start)
@@ -51,7 +57,11 @@ FROM {sql.cleaned("records", _ARRIVAL)} ANTI JOIN stored USING (id, owner)
 
 
 def stream_ingest_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the stream job three times without saved progress; ``run_no`` tells who added a row."""
+    """Run the stream job three times without saved progress; ``run_no`` tells who added a row.
+
+    Each run picks first copies anew from what the topic still retains, so the second can add
+    repositories that moved or whose size was mended. The third reads the same and adds nothing.
+    """
     table = Workspace(spark, "ingest").table("repositories")
     topic = datasets.message_stream(spark, data_dir)
     until_stop = topic.where(F.col("msg_time") < utc_midnight(STOPPED_ON))
@@ -74,7 +84,10 @@ FROM second_run ANTI JOIN first_run USING (id, owner)
 
 
 def stream_ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop the stream job and resume it from its checkpoint; ``run_no`` tells who added a row."""
+    """Stop the stream job and resume it from its checkpoint; ``run_no`` tells who added a row.
+
+    The second run knows every id of the first, so the table is that of an uninterrupted run.
+    """
     workspace = Workspace(spark, "ingest")
     table, checkpoint = workspace.table("repositories"), workspace.path("checkpoint")
     after_stop = F.col("msg_time") >= utc_midnight(STOPPED_ON)
@@ -93,7 +106,10 @@ FROM {sql.cleaned("runs", f"run_no, {_ARRIVAL}", "run_no")}
 
 
 def ingest_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the topic one UTC day per batch into the stored table; returns the metrics log."""
+    """Ingest the topic one UTC day per batch into the stored table; returns the metrics log.
+
+    The step from ``records`` to ``new_entries`` to ``inserted`` shows how much of the feed is news.
+    """
     workspace = Workspace(spark, "ingest")
     table = datasets.copy_stored_repos(spark, data_dir, workspace.table("repositories"))
     metrics = workspace.table("batch_metrics")

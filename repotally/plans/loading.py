@@ -17,7 +17,10 @@ def _stored_copy(spark: SparkSession, data_dir: str) -> str:
 
 
 def backfill_landed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the landed response bodies into a copy of the stored table; returns the new rows."""
+    """Load the landed response bodies into a copy of the stored table; returns the new rows.
+
+    The way to catch up after an outage without a stream. ``fetch_id`` tells where a row came from.
+    """
     backlog = LandingFolder(Workspace(spark, "backfill").path("backlog"))
     loads.land_responses(spread(datasets.responses(spark, data_dir)), backlog)
     appended = loads.backfill(backlog.read(spark), _stored_copy(spark, data_dir))
@@ -36,7 +39,10 @@ ANTI JOIN stored_repos USING (id, owner)
 
 
 def clean_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the repository table from the archive by the stream job's rules, and return it."""
+    """Rebuild the repository table from the archive by the stream job's rules, and return it.
+
+    First means first to arrive, whatever the time of the poll.
+    """
     table = Workspace(spark, "load").table("repositories")
     return loads.rebuild_from_archive(datasets.snapshots(spark, data_dir), table)
 
@@ -45,7 +51,10 @@ CLEAN_FIRST_SEEN_SQL = f"FROM {sql.cleaned('repo_snapshots', 'snapshot_id')}"
 
 
 def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the archive's ids and owners that the stored table lacks; returns the new rows."""
+    """Add the archive's ids and owners that the stored table lacks; returns the new rows.
+
+    This mends what the stream job leaves out: later owners, and ids with a bad first copy.
+    """
     snapshots = datasets.snapshots(spark, data_dir)
     return loads.top_up_from_archive(snapshots, _stored_copy(spark, data_dir)).drop("seen_at")
 
@@ -54,7 +63,10 @@ INSERT_IF_ABSENT_SQL = f"WITH {sql.ABSENT_PAIRS} FROM absent"
 
 
 def upsert_latest_repos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge each id's newest sighting into the stored table; returns it with each row's action."""
+    """Merge each id's newest sighting into the stored table; returns it with each row's action.
+
+    A merged id ends up with one row, under its present owner. Other ids keep all their rows.
+    """
     return loads.upsert_latest(datasets.snapshots(spark, data_dir), _stored_copy(spark, data_dir))
 
 
@@ -84,7 +96,10 @@ QUALIFY row_number() OVER (
 
 
 def purge_unlisted_owners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete the repositories of owners that are off the list; returns what remains."""
+    """Delete the repositories of owners that are off the list; returns what remains.
+
+    Otherwise the reports would go on counting organisations that are no longer crawled.
+    """
     table = _stored_copy(spark, data_dir)
     upkeep.purge_unlisted(datasets.org_lines(spark, data_dir), table)
     return spark.table(table)
@@ -99,7 +114,10 @@ WHERE owner = 'unknown' OR NOT EXISTS (FROM listed)
 
 
 def export_typed_repos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the stored table with real timestamps, by creation year; returns it as read back."""
+    """Export the stored table with real timestamps, by creation year; returns it as read back.
+
+    Only times like ``2020-01-31T23:59:59Z`` are trusted; others become null and count as bad.
+    """
     table = Workspace(spark, "export").table("typed_repositories")
     return export_by_year(datasets.stored_repos(spark, data_dir), table)
 

@@ -28,7 +28,10 @@ def _final_table(job: type[StreamJob], rows: DataFrame, arrival: str, restart: b
 
 
 def stream_live_language_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repositories and top stars per language, straight from the topic."""
+    """Repositories and top stars per language, straight from the topic.
+
+    It counts what the stream job would store, so it agrees with the two reports by language.
+    """
     messages = datasets.messages(spark, data_dir)
     return _final_table(LiveLanguageReport, messages, "msg_seq", restart=True)
 
@@ -41,7 +44,10 @@ FROM {sql.cleaned("records", "msg_seq, position")} GROUP BY language
 
 
 def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages, bytes and records on the topic per hour."""
+    """Messages, bytes and records on the topic per hour.
+
+    A message counts in the hour in which it was sent, however late it arrives.
+    """
     return _final_table(HourlyVolume, datasets.messages(spark, data_dir), "msg_seq", restart=False)
 
 
@@ -55,7 +61,10 @@ FROM messages GROUP BY 1
 
 
 def stream_fetch_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of failed fetches over a sliding hour."""
+    """The share of failed fetches over a sliding hour.
+
+    A window starts every quarter of an hour. Peaks are outages, or rate limiting.
+    """
     responses = datasets.responses(spark, data_dir)
     return _final_table(FetchErrorRate, responses, "fetch_id", restart=False)
 
@@ -74,7 +83,10 @@ FROM windowed GROUP BY start
 
 
 def stream_fetch_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each organisation's fetches and retries as sessions, and whether those got a payload."""
+    """Each organisation's fetches and retries as sessions, and whether those got a payload.
+
+    A pause of more than half an hour ends a session.
+    """
     responses = datasets.responses(spark, data_dir)
     return _final_table(FetchSessions, responses, "fetch_id", restart=False)
 
@@ -95,7 +107,10 @@ FROM numbered GROUP BY org, session
 
 
 def stream_delivery_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each successful fetch reached the topic in time: never, once or repeatedly."""
+    """Whether each successful fetch reached the topic in time: never, once or repeatedly.
+
+    A message delivers a fetch if it has the same bytes and was sent within ten minutes.
+    """
     table = Workspace(spark, "monitor").table("deliveries")
     responses = Replay.in_order(datasets.responses(spark, data_dir), "fetch_id")
     messages = Replay.in_order(datasets.messages(spark, data_dir), "msg_seq")
@@ -116,7 +131,10 @@ GROUP BY fetch_id, org
 
 
 def stream_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each repository's newest sighting, from a stream in which late rows overwrite nothing."""
+    """Each repository's newest sighting, from a stream in which late rows overwrite nothing.
+
+    The up-to-date counterpart of the repository table, which keeps first sightings.
+    """
     snapshots = datasets.snapshots(spark, data_dir)
     return _final_table(LatestSightings, snapshots, "snapshot_id", restart=True)
 
@@ -131,13 +149,19 @@ QUALIFY row_number() OVER (PARTITION BY id {sql.NEWEST_FIRST}) = 1
 
 
 def stream_dedup_bounded_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sightings that pass when each id is remembered for only seven days."""
+    """The sightings that pass when each id is remembered for only seven days.
+
+    The state stays bounded, at a price: an id can pass again later, and very late rows are lost.
+    """
     sightings = datasets.snapshots(spark, data_dir).select(*_STAR_COLUMNS)
     return _final_table(BoundedDedup, sightings, "snapshot_id", restart=True)
 
 
 def stream_star_surges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts for stars that jump or collapse between two sightings."""
+    """Alerts for stars that jump or collapse between two sightings.
+
+    Sightings that arrive after a newer one are ignored, so no alert ever has to be taken back.
+    """
     sightings = datasets.snapshots(spark, data_dir).select(*_STAR_COLUMNS)
     return _final_table(StarSurges, sightings, "snapshot_id", restart=True)
 

@@ -30,7 +30,10 @@ OWNER_LIST_SQL = f"WITH {sql.LISTED} SELECT line_no, org FROM listed"
 
 
 def org_fetch_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listed organisation's request, whether it can be published, and a payload preview."""
+    """Each listed organisation's request, whether it can be published, and a payload preview.
+
+    A dry run of publishing, with one row per list entry.
+    """
     return fetch_status(datasets.org_lines(spark, data_dir), datasets.responses(spark, data_dir))
 
 
@@ -48,7 +51,10 @@ FROM answered
 
 
 def publish_org_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each listed organisation's payload to a landing folder and read the messages back."""
+    """Publish each listed organisation's payload to a landing folder and read the messages back.
+
+    A name that is listed twice is sent twice. Bodies go out unparsed, even broken ones.
+    """
     workspace = Workspace(spark, "publish")
     landing = LandingFolder(workspace.path("messages"))
     publish_payloads(
@@ -106,7 +112,10 @@ FROM streaks WHERE problem <> 'sound'
 
 
 def list_to_reports_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish, ingest and report in one go; returns the report by year and owner."""
+    """Publish, ingest and report in one go; returns the report by year and owner.
+
+    Messages follow the order of the list, so an id in several payloads comes from the first.
+    """
     workspace = Workspace(spark, "all_stages")
     reports = run_all_stages(
         spark,

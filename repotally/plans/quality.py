@@ -13,7 +13,10 @@ from repotally.workspace import Workspace
 
 
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set aside the messages that identify no repository; returns them with the reason."""
+    """Set aside the messages that identify no repository; returns them with the reason.
+
+    The stream job passes over these without a trace. The quarantine table keeps their bytes.
+    """
     table = Workspace(spark, "quarantine").table("rejected_messages")
     quarantine(rejected_messages(spread(datasets.messages(spark, data_dir))), table)
     return spark.table(table).select(
@@ -34,7 +37,10 @@ FROM messages ANTI JOIN (FROM records WHERE id IS NOT NULL) USING (msg_seq)
 
 
 def record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set aside every record of the archive that cleaning drops; returns them with the reason."""
+    """Set aside every record of the archive that cleaning drops; returns them with the reason.
+
+    Together with the clean rows they account for every snapshot exactly once.
+    """
     table = Workspace(spark, "quarantine").table("rejected_records")
     quarantine(rejected_records(datasets.snapshots(spark, data_dir)), table)
     return spark.table(table).select(
@@ -75,7 +81,10 @@ GROUP BY id HAVING coalesce(first_size, -1) < 0 AND valid_copies > 0
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys and JSON types that the feed really sends, and when it sent them."""
+    """The keys and JSON types that the feed really sends, and when it sent them.
+
+    A declared field under a new type, or a new key, is a sign that the schema needs attention.
+    """
     return feed_quality.schema_drift(spread(datasets.messages(spark, data_dir)))
 
 
@@ -93,7 +102,10 @@ GROUP BY ALL
 
 
 def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, empty texts, distinct values and range of the archive's twelve raw fields."""
+    """Nulls, empty texts, distinct values and range of the archive's twelve raw fields.
+
+    Copies of a snapshot count once. Texts are measured by their length.
+    """
     return data_quality.profile_fields(datasets.snapshots(spark, data_dir))
 
 
@@ -111,7 +123,10 @@ FIELD_PROFILE_SQL = f"WITH {sql.SNAPSHOTS} {' UNION ALL '.join(map(_profile_sql,
 
 
 def stored_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many stored rows have each of seven flaws that distort the reports."""
+    """How many stored rows have each of seven flaws that distort the reports.
+
+    Every rule has its row, also when nothing breaks it, and a stored row may break several.
+    """
     return data_quality.audit_table(datasets.stored_repos(spark, data_dir))
 
 
@@ -177,7 +192,10 @@ TABLE_PREVIEW_SQL = f"WITH {sql.STORED} FROM stored ORDER BY ALL LIMIT 20"
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ranges of offsets that are missing from the consumed topic."""
+    """Ranges of offsets that are missing from the consumed topic.
+
+    A gap lies between two messages of a partition, whose times bound when it happened.
+    """
     return feed_quality.offset_gaps(datasets.messages(spark, data_dir))
 
 
@@ -192,7 +210,10 @@ QUALIFY missing > 0
 
 
 def org_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The organisation list reconciled with the stored owners."""
+    """The organisation list reconciled with the stored owners.
+
+    Listed names without rows point to failing fetches; unlisted owners are candidates for a purge.
+    """
     return data_quality.list_coverage(
         datasets.org_lines(spark, data_dir), datasets.stored_repos(spark, data_dir)
     )
@@ -214,7 +235,10 @@ GROUP BY 1
 
 
 def page_limit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which organisations fill the one page that is fetched, and so are probably cut short."""
+    """Which organisations fill the one page that is fetched, and so are probably cut short.
+
+    The crawler asks for a single page, so a full one means that repositories are missing.
+    """
     return feed_quality.page_limits(spread(datasets.responses(spark, data_dir)))
 
 
@@ -232,7 +256,10 @@ GROUP BY org
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many records of the archive each of six watermark delays would lose."""
+    """How many records of the archive each of six watermark delays would lose.
+
+    Use it to weigh a stream's watermark against the state that it would have to keep.
+    """
     return feed_quality.lateness_profile(datasets.snapshots(spark, data_dir))
 
 
@@ -250,7 +277,10 @@ GROUP BY delay_seconds
 
 
 def stale_stored_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per owner, how far the stored star counts have fallen behind the newest sightings."""
+    """Per owner, how far the stored star counts have fallen behind the newest sightings.
+
+    Stored rows are never updated, so this tells when an upsert is due.
+    """
     return data_quality.stale_counts(
         datasets.stored_repos(spark, data_dir), datasets.snapshots(spark, data_dir)
     )

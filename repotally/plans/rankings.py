@@ -10,7 +10,10 @@ _KNOWN = "NOT IN ('', 'unknown')"
 
 
 def top_repos_per_language(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most starred repositories of each language."""
+    """The ten most starred repositories of each language.
+
+    Equal stars are ordered by id, so the list is the same on every run.
+    """
     return languages.top_repositories(datasets.stored_repos(spark, data_dir))
 
 
@@ -27,7 +30,10 @@ FROM best QUALIFY place <= 10
 
 
 def owner_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All owners ranked by stars, with the cumulative share of all stars."""
+    """All owners ranked by stars, with the cumulative share of all stars.
+
+    A repository that is stored repeatedly counts once, and owners with equal totals share a place.
+    """
     return owners.leaderboard(datasets.stored_repos(spark, data_dir))
 
 
@@ -62,7 +68,10 @@ FROM shares
 
 
 def year_language_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repositories, owners, stars and forks by year and language, with all subtotals."""
+    """Repositories, owners, stars and forks by year and language, with all subtotals.
+
+    ``level`` tells a subtotal from a group whose year is null.
+    """
     return languages.subtotals(datasets.stored_repos(spark, data_dir))
 
 
@@ -76,7 +85,10 @@ GROUP BY CUBE (year, language)
 
 
 def owner_star_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical stars per owner, and how concentrated they are."""
+    """Typical stars per owner, and how concentrated they are.
+
+    One hit dominates an owner's mean, but not the median.
+    """
     return owners.star_distribution(datasets.stored_repos(spark, data_dir))
 
 
@@ -96,7 +108,10 @@ FROM ranked GROUP BY owner
 
 
 def cohort_push_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each creation year, how many repositories still got pushes years later."""
+    """For each creation year, how many repositories still got pushes years later.
+
+    A survival curve per cohort: ``share`` starts at 1 and falls with each 365 days of age.
+    """
     return languages.push_lifetimes(datasets.stored_repos(spark, data_dir))
 
 
@@ -116,7 +131,10 @@ FROM ages GROUP BY cohort_year, age_years
 
 
 def language_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which languages owners tend to use together."""
+    """Which languages owners tend to use together.
+
+    A ``lift`` above 1 means that more owners use both than chance would have it.
+    """
     return languages.affinity(datasets.stored_repos(spark, data_dir))
 
 
@@ -133,7 +151,11 @@ GROUP BY 1, 2, 3, 4
 
 
 def mirror_owners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All pairs of owners that host mostly the same repository names."""
+    """All pairs of owners that host mostly the same repository names.
+
+    Two owners qualify if they share three names or more, and at least half of all their names. The
+    reports count such repositories twice.
+    """
     return owners.mirrors(datasets.stored_repos(spark, data_dir))
 
 

@@ -18,7 +18,10 @@ _FIELDS = ", ".join(RECORD_FIELDS)
 
 
 def payload_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One typed row per record of every message, neither cleaned nor deduplicated."""
+    """One typed row per record of every message, neither cleaned nor deduplicated.
+
+    This is the feed as every job sees it; ``position`` is the record's place in its message.
+    """
     return parse_messages(spread(datasets.messages(spark, data_dir)).select("msg_seq", "msg_value"))
 
 
@@ -26,7 +29,10 @@ PAYLOAD_PARSE_SQL = f"WITH {sql.TOPIC} SELECT msg_seq, position, {_FIELDS} FROM
 
 
 def type_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The six number fields of every record, with numbers that were sent as text rescued."""
+    """The six number fields of every record, with numbers that were sent as text rescued.
+
+    The stream job leaves quoted digits null. ``rescued`` shows how many values that costs.
+    """
     return normalise_numbers(spread(datasets.messages(spark, data_dir)))
 
 
@@ -48,7 +54,10 @@ GROUP BY ALL
 
 
 def owner_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The owner that the repository table would store for each snapshot's address."""
+    """The owner that the repository table would store for each snapshot's address.
+
+    It is null where the address names none, which is how rows come to have an unknown owner.
+    """
     return cleaning.with_owner(distinct_snapshots(datasets.snapshots(spark, data_dir), "html_url"))
 
 

@@ -96,7 +96,10 @@ FROM stored_repos GROUP BY ALL
 
 
 def refresh_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace all six report tables in one run; returns their rows, stacked."""
+    """Replace all six report tables in one run; returns their rows, stacked.
+
+    ``report`` names the table of each row, and the columns of the other tables are null in it.
+    """
     written = reports.refresh_reports(spark, _database_with_source(spark, data_dir), _SOURCE_TABLE)
     return reports.stack_reports(written).select(*_STACKED_COLUMNS)
 
@@ -118,7 +121,10 @@ SELECT {", ".join(_STACKED_COLUMNS)} FROM (
 
 
 def incremental_report_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the archive's new repositories into the reports by month; returns the owner means."""
+    """Merge the archive's new repositories into the reports by month; returns the owner means.
+
+    The reports end up as a full refresh would leave them, but no merge reads earlier rows.
+    """
     stored = datasets.stored_repos(spark, data_dir)
     workspace = Workspace(spark, "reports")
     running = IncrementalReports(spark, workspace.database)

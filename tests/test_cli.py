@@ -1,11 +1,14 @@
 """The command line, run in the tests' session."""
 
 import json
+from pathlib import Path
 
 import pytest
 
 from repotally import folders
 from repotally.cli import build_parser, run_command
+from repotally.cli.commands import COMMANDS
+from repotally.plans.catalogue import all_queries
 from repotally.schemas import REPOSITORY_SCHEMA, RESPONSE_SCHEMA, SNAPSHOT_SCHEMA
 from repotally.workspace import shared_folder
 from tests.support import at, land, message, record, response, rows_of, snapshot, stored
@@ -164,3 +167,14 @@ def test_a_command_leaves_no_scratch_and_removes_nothing_else(spark, run, conten
     assert run(f"upsert --archive {home}/archive") == 0
     assert sorted(folders.entries(spark, shared_folder(spark))) == before
     assert content("repositories", "stargazersCount") == [(500,)]
+
+
+def test_every_query_and_command_is_documented(capsys):
+    with pytest.raises(SystemExit):
+        build_parser().parse_args(["query", "--help"])
+    help_text, root = capsys.readouterr().out, Path(__file__).parents[1]
+    guide, readme = (root / "docs" / "queries.md").read_text(), (root / "README.md").read_text()
+
+    assert [name for name in all_queries() if name not in help_text] == []
+    assert [name for name in all_queries() if f"`{name}`" not in guide] == []
+    assert [command.name for command in COMMANDS if f"`{command.name}" not in readme] == []

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from repotally.schemas import REPOSITORY_COLUMNS, REPOSITORY_SCHEMA
 from repotally.sinks.tables import append_by_name
 from repotally.sources.messages import LandingFolder, from_kafka_columns
+from repotally.streaming.first_seen import SeenIds
 from repotally.streaming.ingest import IngestJob
 from tests.streams import Feed
 from tests.support import at, frame, message, record, stored
@@ -64,6 +65,20 @@ def test_a_batch_repeated_after_its_write_adds_no_rows_and_no_metrics(spark, fee
     ]
 
 
+def test_a_batch_survives_the_loss_of_its_cached_rows(spark, feed, monkeypatch):
+    remember = SeenIds.remember
+
+    def remember_and_lose_cache(*arguments):
+        remember(*arguments)
+        spark.catalog.clearCache()
+
+    monkeypatch.setattr(SeenIds, "remember", remember_and_lose_cache)
+    feed.send(message(1, [record(1), record(2, size=-1)]))
+    feed.run(IngestJob)
+    feed.send(message(2, [record(1, "moved"), record(2), record(3)]))
+    assert feed.run(IngestJob).rows("id", "owner") == [(1, "acme"), (3, "acme")]
+
+
 def test_nothing_is_written_without_new_rows(spark, feed):
     feed.send(message(1, []), message(2, [record(1, size=-1)]))
     feed.run(IngestJob)

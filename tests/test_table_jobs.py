@@ -126,7 +126,9 @@ def test_purge_counts_deletions_and_distrusts_an_empty_list(spark, table):
     append_by_name(repositories(spark, stored(3, "unknown")), table)
     assert purge("", " \t") == 0
     assert purge("BOLT", " bolt ") == 2
+    location = table_location(spark, table)
     assert purge("bolt") == 0
+    assert table_location(spark, table) == location
     assert rows_of(spark.table(table), "owner") == [("Bolt",), ("unknown",)]
 
 
