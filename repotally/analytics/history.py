@@ -77,7 +77,7 @@ def poll_changes(snapshots: DataFrame) -> DataFrame:
         before={"previous": order.previous_row()},
         after={"next": order.next_row()},
     )
-    sightings = snapshots.where("id IS NOT NULL").select("org", "seen_at", "id")
+    sightings = snapshots.where("id IS NOT NULL").select("org", "seen_at", "id").distinct()
     return (
         lookup(sightings, polls, ["org", "seen_at"])
         .selectExpr(

@@ -7,23 +7,27 @@ row per slice. Where the cuts fall never changes the result, and without hot key
 that of a plain window.
 """
 
-import json
+import math
 import operator
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-# The probe draws one cut per this many rows, and about MAX_CUTS from a larger input.
-ROWS_PER_CUT = 5_000
+# The probe draws one cut per this many rows, and about MAX_CUTS from a larger input. Slices vary in
+# size and are hashed to tasks, so it takes many small ones to load the tasks evenly.
+ROWS_PER_CUT = 500
 MAX_CUTS = 10_000
 
-# A key that draws fewer cuts than this is left whole.
+# A key is left whole if it draws fewer cuts than this, or if they stand for fewer rows than this.
 HOT_KEY_CUTS = 3
+HOT_KEY_ROWS = 15_000
 
 
 class Running(NamedTuple):
@@ -77,6 +81,14 @@ def _passed(partition: Sequence[str], order: Sequence[str], direction: Callable)
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _with_rank(rows: DataFrame, name: str, value: Column, bounds: Sequence[float]) -> DataFrame:
+    """Set the column ``name`` to the number of ascending ``bounds`` that ``value`` reaches."""
+    splits = [-math.inf, *bounds, math.inf]
+    bucketizer = Bucketizer(splits=splits, inputCol="_value", outputCol="_bucket")
+    bucketed = bucketizer.transform(rows.withColumn("_value", value))
+    return bucketed.withColumn(name, F.col("_bucket").cast("int")).drop("_value", "_bucket")
+
+
 @dataclass(frozen=True)
 class KeyOrder:
     """An order of rows within keys, with the ``(key hash, position)`` points that cut hot keys.
@@ -100,12 +112,14 @@ class KeyOrder:
         """Draw cuts at random from ``rows``, which may be a cheaper, unaggregated input."""
         row_count = rows.count() if row_count is None else row_count
         wanted = min(row_count // ROWS_PER_CUT, MAX_CUTS)
-        if wanted < HOT_KEY_CUTS:
+        if wanted < HOT_KEY_CUTS or row_count < HOT_KEY_ROWS:
             return cls(tuple(keys), tuple(order))
+        share = wanted / row_count
         points = rows.select(_key_hash(keys), _position(rows, order[0]))
-        drawn = [tuple(point) for point in points.sample(wanted / row_count, seed=0).collect()]
+        drawn = [tuple(point) for point in points.sample(share, seed=0).collect()]
         per_key = Counter(key_hash for key_hash, _ in drawn)
-        cuts = sorted({point for point in drawn if per_key[point[0]] >= HOT_KEY_CUTS})
+        hot_from = max(HOT_KEY_CUTS, HOT_KEY_ROWS * share)
+        cuts = sorted({point for point in drawn if per_key[point[0]] >= hot_from})
         return cls(tuple(keys), tuple(order), tuple(cuts))
 
     def previous_row(self, *columns: str) -> Running:
@@ -170,22 +184,26 @@ class KeyOrder:
             return neighbour(running.value).over(window)
         return running.over(_passed(partition, self.order, direction), running.value)
 
+    def _hot_keys(self) -> list[int]:
+        return sorted({key_hash for key_hash, _ in self.cuts})
+
     def _is_hot(self) -> Column:
-        return _key_hash(self.keys).isin(sorted({key_hash for key_hash, _ in self.cuts}))
+        return _key_hash(self.keys).isin(self._hot_keys())
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """Add ``_slice``: for a hot key the number of cuts up to the row, else 0."""
-        point = F.array(_key_hash(self.keys), _position(rows, self.order[0]))
-        rows = rows.withColumns(
-            {
-                "_cuts": F.from_json(F.lit(json.dumps(self.cuts)), "array<array<bigint>>"),
-                "_point": F.when(self._is_hot(), point),
-                "_slice": F.lit(0),
-            }
-        )
-        # A binary search with one projection per step: Spark compiles those, but not a lambda.
-        for bit in reversed(range(len(self.cuts).bit_length())):
-            further = f"_slice + {1 << bit}"
-            step = f"if(_point >= get(_cuts, {further} - 1), {further}, _slice)"
-            rows = rows.withColumn("_slice", F.expr(step))
-        return rows.drop("_cuts", "_point")
+        """Add ``_slice``: for a hot key the number of cuts up to the row, else 0.
+
+        Key and position are each replaced by their rank among the cuts. The two ranks fit into
+        one number, which orders rows and cuts alike.
+        """
+        hot_keys = self._hot_keys()
+        positions = sorted({float(position) for _, position in self.cuts})
+        span = len(positions) + 1
+        cuts = {
+            bisect_right(hot_keys, key_hash) * span + bisect_right(positions, float(position))
+            for key_hash, position in self.cuts
+        }
+        ranked = _with_rank(rows, "_rank", _position(rows, self.order[0]), positions)
+        key_rank = F.array_position(F.lit(hot_keys), _key_hash(self.keys))
+        point = F.when(self._is_hot(), key_rank * span + F.col("_rank")).otherwise(0)
+        return _with_rank(ranked, "_slice", point, sorted(cuts)).drop("_rank")

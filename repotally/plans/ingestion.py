@@ -30,7 +30,7 @@ def stream_ingest_new_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     table = Workspace(spark, "ingest").table("repositories")
     job = IngestJob(spark, table, preview=True)
-    Replay.in_order(datasets.messages(spark, data_dir), "msg_seq").run(job.start)
+    datasets.replay_messages(spark, data_dir).run(job.start)
     return read_table(spark, table, REPOSITORY_SCHEMA)
 
 
@@ -44,7 +44,7 @@ def stream_ingest_existing_table(spark: SparkSession, data_dir: str) -> DataFram
     """
     table = Workspace(spark, "ingest").table("repositories")
     job = IngestJob(spark, datasets.copy_stored_repos(spark, data_dir, table))
-    Replay.in_order(datasets.messages(spark, data_dir), "msg_seq").run(job.start)
+    datasets.replay_messages(spark, data_dir).run(job.start)
     return read_table(spark, table, REPOSITORY_SCHEMA)
 
 
@@ -90,8 +90,11 @@ def stream_ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     workspace = Workspace(spark, "ingest")
     table, checkpoint = workspace.table("repositories"), workspace.path("checkpoint")
-    after_stop = F.col("msg_time") >= utc_midnight(STOPPED_ON)
-    replay = Replay(datasets.messages(spark, data_dir), F.when(after_stop, 2).otherwise(1))
+    replay = Replay.holding_back(
+        datasets.messages(spark, data_dir),
+        datasets.message_stream(spark, data_dir),
+        is_later=F.col("msg_time") >= utc_midnight(STOPPED_ON),
+    )
     for run_no in replay.deliveries():
         job = IngestJob(spark, table, checkpoint, stamp={"run_no": run_no})
         job.start(replay.stream()).awaitTermination()

@@ -13,14 +13,11 @@ from repotally.streaming.sessions import FetchSessions
 from repotally.streaming.sightings import BoundedDedup, LatestSightings, StarSurges
 from repotally.workspace import Workspace
 
-_STAR_COLUMNS = ("snapshot_id", "id", "org", "seen_at", "stargazers_count")
 
-
-def _final_table(job: type[StreamJob], rows: DataFrame, arrival: str, restart: bool) -> DataFrame:
-    """Replay ``rows`` to a job in the order of ``arrival``, with or without a stop on the way."""
-    spark = rows.sparkSession
+def _final_table(job: type[StreamJob], replay: Replay, restart: bool) -> DataFrame:
+    """A job's table at the end of a replay, with or without a stop on the way."""
+    spark = replay.spark
     table = Workspace(spark, "monitor").table("result")
-    replay = Replay.in_order(rows, arrival)
     run = replay.run_with_restarts if restart else replay.run
     run(job(spark, table).start)
     spark.catalog.refreshTable(table)
@@ -32,8 +29,7 @@ def stream_live_language_report(spark: SparkSession, data_dir: str) -> DataFrame
 
     It counts what the stream job would store, so it agrees with the two reports by language.
     """
-    messages = datasets.messages(spark, data_dir)
-    return _final_table(LiveLanguageReport, messages, "msg_seq", restart=True)
+    return _final_table(LiveLanguageReport, datasets.replay_messages(spark, data_dir), restart=True)
 
 
 STREAM_LIVE_LANGUAGE_REPORT_SQL = f"""
@@ -48,7 +44,7 @@ def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A message counts in the hour in which it was sent, however late it arrives.
     """
-    return _final_table(HourlyVolume, datasets.messages(spark, data_dir), "msg_seq", restart=False)
+    return _final_table(HourlyVolume, datasets.replay_messages(spark, data_dir), restart=False)
 
 
 STREAM_HOURLY_VOLUME_SQL = f"""
@@ -65,8 +61,7 @@ def stream_fetch_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A window starts every quarter of an hour. Peaks are outages, or rate limiting.
     """
-    responses = datasets.responses(spark, data_dir)
-    return _final_table(FetchErrorRate, responses, "fetch_id", restart=False)
+    return _final_table(FetchErrorRate, datasets.replay_responses(spark, data_dir), restart=False)
 
 
 STREAM_FETCH_ERROR_RATE_SQL = f"""
@@ -87,8 +82,7 @@ def stream_fetch_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A pause of more than half an hour ends a session.
     """
-    responses = datasets.responses(spark, data_dir)
-    return _final_table(FetchSessions, responses, "fetch_id", restart=False)
+    return _final_table(FetchSessions, datasets.replay_responses(spark, data_dir), restart=False)
 
 
 STREAM_FETCH_SESSIONS_SQL = f"""
@@ -112,8 +106,8 @@ def stream_delivery_check(spark: SparkSession, data_dir: str) -> DataFrame:
     A message delivers a fetch if it has the same bytes and was sent within ten minutes.
     """
     table = Workspace(spark, "monitor").table("deliveries")
-    responses = Replay.in_order(datasets.responses(spark, data_dir), "fetch_id")
-    messages = Replay.in_order(datasets.messages(spark, data_dir), "msg_seq")
+    responses = datasets.replay_responses(spark, data_dir)
+    messages = datasets.replay_messages(spark, data_dir)
     events = payload_events(responses.stream(), messages.stream())
     feed(DeliveryCheck(spark, table).start(events, follow=True), responses, messages)
     return spark.table(table)
@@ -135,8 +129,7 @@ def stream_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The up-to-date counterpart of the repository table, which keeps first sightings.
     """
-    snapshots = datasets.snapshots(spark, data_dir)
-    return _final_table(LatestSightings, snapshots, "snapshot_id", restart=True)
+    return _final_table(LatestSightings, datasets.replay_snapshots(spark, data_dir), restart=True)
 
 
 STREAM_UPSERT_LATEST_SQL = f"""
@@ -153,8 +146,7 @@ def stream_dedup_bounded_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The state stays bounded, at a price: an id can pass again later, and very late rows are lost.
     """
-    sightings = datasets.snapshots(spark, data_dir).select(*_STAR_COLUMNS)
-    return _final_table(BoundedDedup, sightings, "snapshot_id", restart=True)
+    return _final_table(BoundedDedup, datasets.replay_snapshots(spark, data_dir), restart=True)
 
 
 def stream_star_surges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,8 +154,7 @@ def stream_star_surges(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Sightings that arrive after a newer one are ignored, so no alert ever has to be taken back.
     """
-    sightings = datasets.snapshots(spark, data_dir).select(*_STAR_COLUMNS)
-    return _final_table(StarSurges, sightings, "snapshot_id", restart=True)
+    return _final_table(StarSurges, datasets.replay_snapshots(spark, data_dir), restart=True)
 
 
 STREAM_STAR_SURGES_SQL = f"""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from repotally import folders, schemas
+from repotally.sources.replay import Replay
 
 # A Hive catalog keeps column names in lower case, and so does an export of the stored table.
 _STORED_SCHEMA = StructType(
@@ -15,6 +16,11 @@ def _path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
+def _in_place(spark: SparkSession, data_dir: str, table: str, schema: StructType) -> DataFrame:
+    # A file stream refuses the plain path of a single file, but takes a pattern that matches it.
+    return spark.readStream.schema(schema).parquet(_path(data_dir, f"{{{table}}}"))
+
+
 def org_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The organisation list, one row per line."""
     return spark.read.schema(schemas.ORG_LINE_SCHEMA).parquet(_path(data_dir, "org_lines"))
@@ -32,9 +38,7 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retained topic as a stream that is read in place; its first batch has all of it."""
-    # A file stream refuses the plain path of a single file, but takes a pattern that matches it.
-    pattern = _path(data_dir, "{topic_messages}")
-    return spark.readStream.schema(schemas.MESSAGE_SCHEMA).parquet(pattern)
+    return _in_place(spark, data_dir, "topic_messages", schemas.MESSAGE_SCHEMA)
 
 
 def snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +46,23 @@ def snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.SNAPSHOT_SCHEMA).parquet(_path(data_dir, "repo_snapshots"))
 
 
+def replay_responses(spark: SparkSession, data_dir: str) -> Replay:
+    """The landed answers for a stream job, in the order of their landing."""
+    in_place = _in_place(spark, data_dir, "api_responses", schemas.RESPONSE_SCHEMA)
+    return Replay.in_order(responses(spark, data_dir), in_place, "fetch_id")
+
+
+def replay_messages(spark: SparkSession, data_dir: str) -> Replay:
+    """The retained topic for a stream job, in the order in which a consumer gets it."""
+    return Replay.in_order(messages(spark, data_dir), message_stream(spark, data_dir), "msg_seq")
+
+
+def replay_snapshots(spark: SparkSession, data_dir: str) -> Replay:
+    """The archive for a stream job, in the order of arrival."""
+    in_place = _in_place(spark, data_dir, "repo_snapshots", schemas.SNAPSHOT_SCHEMA)
+    return Replay.in_order(snapshots(spark, data_dir), in_place, "snapshot_id")
+
+
 def stored_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repository table as earlier runs left it, under the camel-case column names."""
     stored = spark.read.schema(_STORED_SCHEMA).parquet(_path(data_dir, "stored_repos"))

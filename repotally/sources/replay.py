@@ -1,12 +1,12 @@
 """Feeding a stored table to a stream job in arrival order.
 
-A file stream reads files in no particular order of their rows. A replay therefore writes the
-table once, cut into instalments, and then moves one instalment at a time into the folder that
+A file stream takes all new files at once, in no particular order of their rows. A replay therefore
+holds later rows back, cut into instalments, and moves one instalment at a time into a folder that
 the stream watches. Each instalment becomes one micro-batch of any number of files.
 """
 
 from collections.abc import Callable, Iterator
-from itertools import zip_longest
+from itertools import count, zip_longest
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -16,62 +16,75 @@ from pyspark.sql.streaming import StreamingQuery
 from repotally import folders
 from repotally.workspace import Workspace
 
-DEFAULT_INSTALMENTS = 2
+# The share of a table that is already waiting when a job starts; the rest arrives afterwards.
+BACKLOG_SHARE = 0.8
 
 # Starts a job on a stream: ``start(stream, follow=...)``.
 StartJob = Callable[..., StreamingQuery]
 
 
 class Replay:
-    """Rows cut into instalments by an integer expression, delivered in its ascending order."""
+    """Rows cut into instalments by an integer expression, delivered in its ascending order.
 
-    def __init__(self, rows: DataFrame, instalment: Column) -> None:
-        self._spark = rows.sparkSession
+    A ``backlog`` is a stream of earlier rows. It makes the first batch and is not copied.
+    """
+
+    def __init__(
+        self, rows: DataFrame, instalment: Column, backlog: DataFrame | None = None
+    ) -> None:
+        self.spark = rows.sparkSession
         self._schema = rows.schema
-        workspace = Workspace(self._spark, "replay")
+        self._backlog = backlog
+        workspace = Workspace(self.spark, "replay")
         self._waiting = workspace.path("waiting")
         self._delivered = workspace.path("delivered")
-        folders.create(self._spark, self._delivered)
+        folders.create(self.spark, self._delivered)
 
         numbered = rows.withColumn("instalment", instalment.cast("bigint"))
         numbered.write.partitionBy("instalment").parquet(self._waiting)
-        self._pending = sorted(
+        self._instalments = sorted(
             int(name.removeprefix("instalment="))
-            for name in folders.entries(self._spark, self._waiting)
+            for name in folders.entries(self.spark, self._waiting)
             if name.startswith("instalment=")
         )
-        if not self._pending:
+        if not self._instalments:
             # One empty batch still lets the job set up its output.
             rows.limit(0).write.parquet(f"{self._waiting}/instalment=0")
-            self._pending = [0]
+            self._instalments = [0]
+
+    @classmethod
+    def holding_back(cls, rows: DataFrame, in_place: DataFrame, is_later: Column) -> Self:
+        """Two batches from a table's ``rows``, given a stream that reads it ``in_place``."""
+        return cls(rows.where(is_later), F.lit(0), backlog=in_place.where(~is_later))
 
     @classmethod
-    def in_order(cls, rows: DataFrame, order: str, instalments: int = DEFAULT_INSTALMENTS) -> Self:
-        """Cut ``rows`` into consecutive ranges of the ``order`` column, about equal in size."""
-        shares = [step / instalments for step in range(1, instalments)]
-        cuts = rows.agg(F.percentile_approx(order, shares, 100)).first()[0] if shares else None
-        passed = [(F.col(order) > cut).cast("int") for cut in cuts or []]
-        return cls(rows, sum(passed, F.lit(0)))
+    def in_order(cls, rows: DataFrame, in_place: DataFrame, order: str) -> Self:
+        """Hold back the rows that come after the :data:`BACKLOG_SHARE` by ``order``."""
+        cut = rows.agg(F.percentile_approx(order, BACKLOG_SHARE, 100)).first()[0]
+        return cls.holding_back(rows, in_place, F.col(order) > (cut or 0))
 
     def stream(self) -> DataFrame:
-        """The delivered rows as a stream."""
-        reader = self._spark.readStream.schema(self._schema)
-        return reader.parquet(self._delivered, recursiveFileLookup=True)
+        """The backlog and the delivered rows as one stream."""
+        reader = self.spark.readStream.schema(self._schema)
+        delivered = reader.parquet(self._delivered, recursiveFileLookup=True)
+        return delivered if self._backlog is None else self._backlog.unionByName(delivered)
 
     def deliveries(self) -> Iterator[int]:
-        """Deliver one more instalment at each step, and yield its number."""
-        while self._pending:
-            number = self._pending.pop(0)
+        """Make one more batch available at each step, and yield the step's number from 1."""
+        steps = count(1)
+        if self._backlog is not None:
+            yield next(steps)
+        for number in self._instalments:
             waiting = f"{self._waiting}/instalment={number}"
-            folders.move(self._spark, waiting, f"{self._delivered}/{number}")
-            yield number
+            folders.move(self.spark, waiting, f"{self._delivered}/{number}")
+            yield next(steps)
 
     def run(self, start: StartJob) -> None:
-        """Run a job once, without interruption, over all remaining instalments."""
+        """Run a job once, without interruption, over all batches."""
         feed(start(self.stream(), follow=True), self)
 
     def run_with_restarts(self, start: StartJob) -> None:
-        """Stop a job after each instalment and resume it from its saved progress for the next."""
+        """Stop a job after each batch and resume it from its saved progress for the next."""
         for _ in self.deliveries():
             start(self.stream(), follow=False).awaitTermination()
 

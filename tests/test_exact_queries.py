@@ -63,6 +63,7 @@ def test_query_equals_its_statement(checks, name):
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_with_the_plans_for_large_inputs(spark, awkward_dir, monkeypatch, name):
     monkeypatch.setattr(ordered, "ROWS_PER_CUT", 3)
+    monkeypatch.setattr(ordered, "HOT_KEY_ROWS", 0)
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
     monkeypatch.setattr(components, "EDGES_PER_TASK", 20)
     monkeypatch.setattr(set_overlap, "SETS_PER_TILE", 2)

@@ -1,9 +1,9 @@
 """The general operators against brute force, with their plans for large inputs switched on."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, pairwise, product
 
 import numpy as np
 import pytest
@@ -14,6 +14,7 @@ from repotally.operators import components, neighbours, ordered, set_overlap
 from repotally.operators.key_filter import screen, store_key_filter
 from repotally.operators.ordered import KeyOrder, running_max, running_min, running_sum
 from repotally.operators.pagerank import pagerank
+from repotally.session import session_setting
 from tests.support import frame, rows_of
 
 
@@ -46,6 +47,23 @@ def test_a_hot_key_is_spread_over_all_tasks_with_the_results_of_a_plain_window(s
     assert len({key_hash for key_hash, _ in order.cuts}) == 1
     assert len(order.cuts) >= ordered.HOT_KEY_CUTS
 
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
+        placed = scanned.withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in placed).values()) < 150_000 / 4
+
+
+def test_several_hot_keys_with_extreme_positions_keep_their_order(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "ROWS_PER_CUT", 10)
+    monkeypatch.setattr(ordered, "HOT_KEY_ROWS", 0)
+    places = [*range(-(2**63), -(2**63) + 100), *range(-50, 50), *range(2**63 - 100, 2**63)]
+    rows = frame(spark, list(product("abc", places)), "key string, place long")
+    order = KeyOrder.probe(rows, ["key"], ["place"])
+
+    assert len({key_hash for key_hash, _ in order.cuts}) == 3
+    assert rows_of(order.with_previous(rows), "key", "place", "previous.place") == [
+        (key, place, before) for key in "abc" for before, place in pairwise([None, *places])
+    ]
+
 
 def test_keys_that_are_not_hot_get_no_cuts(spark):
     rows = spark.range(150_000).selectExpr("id % 5000 AS key", "id AS place")
@@ -91,6 +109,7 @@ def test_pagerank_equals_the_dense_iteration(spark):
 def test_overlap_join_finds_exactly_the_similar_sets(spark, monkeypatch, min_shared, min_overlap):
     monkeypatch.setattr(set_overlap, "SETS_PER_TILE", 5)
     monkeypatch.setattr(ordered, "ROWS_PER_CUT", 20)
+    monkeypatch.setattr(ordered, "HOT_KEY_ROWS", 0)
     rng = random.Random(0)
     sets = {}
     for size in [*range(1, 24), 60, 200] * 3:

@@ -5,6 +5,8 @@ from datetime import timedelta
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from repotally.plans import ingestion, monitoring
@@ -184,7 +186,8 @@ def test_batch_boundaries_and_folding_change_nothing(
 ):
     monkeypatch.setattr(change_log, "FOLD", 2)
     rows, table = source(spark, awkward_dir), workspace.table("result")
-    Replay.in_order(rows, rows.columns[0], instalments=5).run(job(spark, table).start)
+    fifths = F.ntile(5).over(Window.orderBy(rows.columns[0]))
+    Replay(rows, fifths).run(job(spark, table).start)
     assert_matches_sql(spark.table(table), awkward_dir, statement)
 
 
