@@ -30,7 +30,7 @@ def _leaders(edges: DataFrame, tasks: int, level: int) -> DataFrame:
     )
 
 
-def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
+def renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
     """Replace ``column`` by its new name where ``names`` (node, component) has one."""
     joined = lookup(rows, names.toDF(column, "_new_name"), [column], "left")
     return joined.withColumn(column, F.coalesce("_new_name", column)).drop("_new_name")
@@ -39,15 +39,18 @@ def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame, edge_count: int) -> DataFrame:
     """``(node, component)`` for the nodes of ``edge_count`` distinct edges ``(a, b)``.
 
-    A component is named after an arbitrary one of its nodes.
+    A component is named after an arbitrary one of its nodes. Graphs of every size take the same
+    steps: the first level uses all cores, each later one half as many unless its edges need more,
+    and the levels end when no edge is left.
     """
+    if not edge_count:
+        return edges.selectExpr("a AS node", "a AS component").limit(0)
+    cores = edges.sparkSession.sparkContext.defaultParallelism
     levels = []
-    while True:
-        tasks = max(1, math.ceil(edge_count / EDGES_PER_TASK))
+    while edge_count:
+        tasks = max(cores >> len(levels), math.ceil(edge_count / EDGES_PER_TASK))
         levels.append(materialise(_leaders(edges, tasks, len(levels))))
-        if tasks == 1:
-            break
-        contracted = _renamed(_renamed(edges, "a", levels[-1]), "b", levels[-1]).where("a <> b")
+        contracted = renamed(renamed(edges, "a", levels[-1]), "b", levels[-1]).where("a <> b")
         edges, counts = materialise_measured(
             contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
         )
@@ -56,8 +59,8 @@ def connected_components(edges: DataFrame, edge_count: int) -> DataFrame:
     # Composed from the smallest level up, so only the last join is as large as the graph.
     components = levels.pop()
     while levels:
-        components = materialise(_renamed(levels.pop(), "component", components))
-    return components
+        components = renamed(levels.pop(), "component", components)
+    return materialise(components)
 
 
 def linked_groups(memberships: DataFrame) -> DataFrame:
@@ -78,7 +81,7 @@ def linked_groups(memberships: DataFrame) -> DataFrame:
     )
     edges = ties.where(is_edge).selectExpr("member AS a", "hub AS b")
     members = ties.groupBy("member").agg(F.sum("links").alias("links"))
-    placed = _renamed(
+    placed = renamed(
         members.withColumn("component", F.col("member")),
         "component",
         connected_components(edges, counts["edges"]),
