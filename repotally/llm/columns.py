@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+_ROW_KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
+ROW_KEY_DDL = f"row_key {_ROW_KEY_TYPE}"
+
 _UTF32_BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
 
 
@@ -20,6 +23,12 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
 
 
+def row_key() -> Column:
+    """The column ``row_key``, which tells apart the texts of rows whose id is null or repeated."""
+    doc_id, text_hash = F.col("doc_id").cast("bigint"), F.xxhash64(text_or_empty())
+    return F.struct(doc_id, text_hash).cast(_ROW_KEY_TYPE).alias("row_key")
+
+
 def words_of(text: Column) -> Column:
     """The matches of :data:`WORD`, found several times faster than with the pattern."""
     for space in "\t\n\v\f\r":

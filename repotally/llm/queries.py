@@ -1,12 +1,23 @@
 """Ready-made corpus queries: each applies one operator to a whole table of a dataset folder."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repotally.llm import datasets
+from repotally.llm import datasets, warc
+from repotally.llm.decontamination import flag_leaks
+from repotally.llm.lm_scoring import score_documents
+from repotally.llm.near_dedup import near_duplicate_groups
+from repotally.llm.packing import CAPACITY, pack_pieces
 from repotally.llm.quality_rules import review_documents
 from repotally.llm.secrets import STRONG_KINDS, find_secrets
+from repotally.llm.substring_dedup import remove_repeated_passages
+from repotally.llm.tokenizing import cut_into_pieces
 from repotally.llm.url_filters import ALLOW, BLOCK, judge_urls, rule_table
+from repotally.workspace import Workspace
+
+TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 1
 
 # The standing allow and block list, as host and path.
 URL_RULES = (
@@ -18,6 +29,51 @@ URL_RULES = (
 )
 
 
+def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pieces of token ids, each with the ``ids_crc32`` by which a loader can check it.
+
+    The tokenizer's folder defaults to the one that ``TOKENIZER_DIR`` names.
+    """
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    pieces = cut_into_pieces(docs, tokenizer_file, END_ID, CAPACITY)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document an earlier one already has, and a digest of the rest."""
+    return remove_repeated_passages(datasets.documents(spark, data_dir)).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document contains an item of the benchmark, and how much of it."""
+    return flag_leaks(datasets.documents(spark, data_dir), datasets.benchmark(spark, data_dir))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a trigram model that learned from nine in ten of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    return score_documents(datasets.documents(spark, data_dir), held_out)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, and whether it is the one that stays."""
+    return near_duplicate_groups(datasets.documents(spark, data_dir))
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, storing equal payloads once, and list what reading the files gives."""
+    folder = Workspace(spark, "archives").root
+    warc.write_archives(warc.chunk_pages(datasets.pages(spark, data_dir)), folder)
+    return warc.list_records(warc.read_archives(spark, folder)).drop("url", "archive")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 4,096 tokens."""
+    return pack_pieces(training_pieces(datasets.documents(spark, data_dir)).drop("ids"))
+
+
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds credentials, with counts and a digest of the certain ones."""
 

@@ -11,16 +11,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from repotally.llm.columns import bind, excerpts, gaps_between, text_or_empty
-from repotally.llm.staging import staged_job
+from repotally.llm.columns import bind, excerpts, gaps_between, row_key, text_or_empty
+from repotally.llm.staging import staged_job, with_findings
 from repotally.workspace import materialise
 
 # Parts of one credential are at most this many characters apart.
 REACH = 200
 
-# Up to this many spans are broadcast to the texts; beyond it the texts are shuffled to them.
-MAX_BROADCAST_SPANS = 200_000
-
 
 class Kind(NamedTuple):
     """A pattern whose one group ends the match and is the span.
@@ -78,11 +75,6 @@ KINDS = STRONG_KINDS + WEAK_KINDS
 _SCOPE_END = Kind("scope", r"(\n(?:[ \t\r]*+(?=\n)|\[[\w .-]++\]))")
 
 
-def _row_key() -> Column:
-    """Tells apart the texts of rows whose id is null or repeated."""
-    return F.struct(F.col("doc_id"), F.xxhash64(text_or_empty()).alias("text_hash"))
-
-
 def _matches(text: Column, kind: Kind) -> Column:
     """Each match's number, its span's length, and how far its end is from the end before it."""
 
@@ -113,7 +105,7 @@ def _parts(docs: DataFrame) -> DataFrame:
         F.concat(*[_matches(text, kind) for kind in KINDS]),
         lambda parts: F.when(F.size(parts) > 0, F.concat(parts, _matches(text, _SCOPE_END))),
     )
-    matches = docs.select(_row_key().alias("row_key"), text_or_empty().alias("text")).select(
+    matches = docs.select(row_key(), text_or_empty().alias("text")).select(
         "row_key", F.inline(found)
     )
     of_kind = Window.partitionBy("row_key", "kind").orderBy("number")
@@ -154,8 +146,8 @@ def _completed(parts: DataFrame, reach: int) -> DataFrame:
     return linked.drop("cell")
 
 
-def _with_spans(docs: DataFrame, carried: Column, reach: int) -> DataFrame:
-    """The column ``carried`` and the ordered ``spans`` of every row."""
+def _with_spans(docs: DataFrame, carried: str, reach: int) -> DataFrame:
+    """The ``carried`` columns of every row as ``row``, and its ordered ``spans``."""
     names = F.lit([kind.name for kind in KINDS])
     with staged_job(docs.sparkSession) as finish:
         parts = materialise(_parts(docs))
@@ -167,14 +159,8 @@ def _with_spans(docs: DataFrame, carried: Column, reach: int) -> DataFrame:
         )
         reported = strong.unionByName(_completed(parts, reach))
         found = finish(reported.groupBy("row_key").agg(spans.alias("spans")))
-        if parts.count() <= MAX_BROADCAST_SPANS:
-            found = F.broadcast(found)
-    return (
-        docs.select(carried, _row_key().alias("row_key"))
-        .join(found, "row_key", "left")
-        .withColumn("spans", F.coalesce("spans", F.array()))
-        .drop("row_key")
-    )
+    rows = with_findings(docs, found, [carried], size=F.size("spans"))
+    return rows.withColumn("spans", F.coalesce("spans", F.array()))
 
 
 def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
@@ -184,7 +170,7 @@ def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
     They are ordered by start, and ties as in :data:`KINDS`. Each row is scanned alone, also if it
     is repeated or has no id. A null or empty text has no spans. Other columns are ignored.
     """
-    return _with_spans(docs, F.col("doc_id"), reach)
+    return _with_spans(docs, "doc_id", reach).select("row.doc_id", "spans")
 
 
 def redact_secrets(docs: DataFrame, mask: str = "[REDACTED]", reach: int = REACH) -> DataFrame:
@@ -196,7 +182,7 @@ def redact_secrets(docs: DataFrame, mask: str = "[REDACTED]", reach: int = REACH
     masked = F.array_join(excerpts(text, gaps_between(spans, F.length(text))), mask)
     redacted = F.when(F.size(spans) > 0, masked).otherwise(text)
     return (
-        _with_spans(docs, F.struct("*").alias("row"), reach)
+        _with_spans(docs, "*", reach)
         .select(F.col("row").withField("text", redacted).alias("row"))
         .select("row.*")
     )

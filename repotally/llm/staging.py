@@ -1,15 +1,20 @@
 """Running an operator's steps so that they survive lost executors and leave nothing behind."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repotally.llm.columns import row_key
 from repotally.operators.joins import MAX_BROADCAST_KEYS
 from repotally.session import session_setting
 from repotally.workspace import Workspace, temporary_scratch
 
+# Up to this many small findings are broadcast to the texts; beyond it the texts are shuffled.
+MAX_BROADCAST_FINDINGS = 200_000
+
 JOB_SETTINGS = {
     # Texts vary too much in length for a count of rows to bound a worker's memory.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
@@ -25,25 +30,43 @@ JOB_SETTINGS = {
 
 
 @contextmanager
-def staged_job(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def staged_job(
+    spark: SparkSession, settings: Mapping[str, object] | None = None
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Run a block under :data:`JOB_SETTINGS` and remove its intermediate tables afterwards.
 
-    Gives a function that writes the job's result to shared storage and returns it read back.
-    Only that table outlives the block.
+    Gives a function that writes a result to shared storage and returns it read back. Only such
+    tables outlive the block.
     """
-    folder = Workspace(spark, "result").root
+    results, numbers = Workspace(spark, "result"), count()
 
     def finish(result: DataFrame) -> DataFrame:
+        folder = results.path(str(next(numbers)))
         result.write.parquet(folder)
         return spark.read.schema(result.schema).parquet(folder)
 
     with ExitStack() as stack:
-        for key, value in JOB_SETTINGS.items():
+        for key, value in {**JOB_SETTINGS, **(settings or {})}.items():
             stack.enter_context(session_setting(spark, key, value))
         stack.enter_context(temporary_scratch(spark))
         yield finish
 
 
+def with_findings(
+    docs: DataFrame, findings: DataFrame, carried: Sequence[str] = ("*",), size: Column | int = 1
+) -> DataFrame:
+    """Each row's ``carried`` columns as the struct ``row``, and the findings for its ``row_key``.
+
+    ``size`` says for how many small values a row of ``findings`` stands. They are broadcast only
+    if the sum is within :data:`MAX_BROADCAST_FINDINGS`.
+    """
+    (total,) = findings.agg(F.sum(F.greatest(F.lit(size), F.lit(1)))).first()
+    if (total or 0) <= MAX_BROADCAST_FINDINGS:
+        findings = F.broadcast(findings)
+    rows = docs.select(F.struct(*carried).alias("row"), row_key())
+    return rows.join(findings, "row_key", "left").drop("row_key")
+
+
 def join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """Semi- or anti-join ``docs`` to the ``doc_id`` column of ``ids``, which is cheap to count.
 
