@@ -83,7 +83,8 @@ class BackoffAutomaton:
             if order == 1:
                 own_at[0] = own_at[-1]
                 self.unigram_at = own_at[1:]
-                probability, target, has_arc = unigram, state, np.ones(len(count), bool)
+                probability, has_arc = unigram, np.ones(len(count), bool)
+                target = state if order < self._order else np.full(len(count), ROOT)
             else:
                 uses = counts[order - 2][context]
                 prior = smoothing.prior(uses)

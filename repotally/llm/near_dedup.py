@@ -123,7 +123,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         bridges = _confirmed(possible, texts, similarity)
         merged = _components(renamed(renamed(bridges, "a", components), "b", components))
 
-        linked = renamed(components, "component", merged).withColumnRenamed("node", "doc_id")
+        linked = renamed(components, "component", merged).unionByName(merged).distinct()
+        linked = linked.withColumnRenamed("node", "doc_id")
         least = linked.groupBy("component").agg(F.min("doc_id").alias("least"))
         component_id = F.coalesce("least", "doc_id")
         return finish(
