@@ -42,7 +42,7 @@ def _pack_group(pieces: pa.Table, capacity: int) -> pa.Table:
 
 
 def _repacked(pieces: DataFrame, groups: int, capacity: int) -> DataFrame:
-    """Deal whole sequences to ``groups`` and pack each. A sequence is named after its first piece."""
+    """Deal whole sequences, each named after its first piece, to ``groups`` and pack those."""
     tasks = min(groups, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return (
         pieces.select("piece_key", "length", "sequence_id")
@@ -79,7 +79,8 @@ def pack_pieces(
             _repacked(alone, groups, capacity), left=F.count_if(~is_full)
         )
         groups = max(1, math.ceil(measured["left"] / group_pieces))
-        places = finish(first.where(is_full).union(_repacked(first.where(~is_full), groups, capacity)))
+        second = _repacked(first.where(~is_full), groups, capacity)
+        places = finish(first.where(is_full).union(second))
 
     placed = F.col("row")
     for column in ("sequence_id", "offset"):

@@ -139,7 +139,8 @@ def _measures(text: Column, rules: QualityRules) -> Column:
             F.concat_ws("\n", _sound_lines(lines, rules)).alias("clean_text"),
         )
 
-    return bind(words_of(text), lambda words: bind(F.split(text, "\n"), lambda x: measured(words, x)))
+    split = F.split(text, "\n")
+    return bind(words_of(text), lambda words: bind(split, lambda lines: measured(words, lines)))
 
 
 def _verdicts(measures: Column, rules: QualityRules) -> dict[str, Column]:

@@ -33,7 +33,7 @@ class Similarity:
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
-    """The sorted, distinct 64-bit shingle fingerprints of each text; a short text is one shingle."""
+    """The sorted, distinct 64-bit shingle hashes of each text; a short text is one shingle."""
     words = Words(pc.ascii_lower(texts))
     widths = np.minimum(words.counts, width)
     counts = np.where(words.counts > 0, words.counts - widths + 1, 0)

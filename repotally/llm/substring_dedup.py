@@ -185,7 +185,9 @@ def _reference_blocks(texts: DataFrame, index: DataFrame, width: int) -> DataFra
         return F.struct(block.alias("block"), F.concat_ws(" ", held).cast("binary").alias("words"))
 
     named = index.groupBy(F.col("source").alias("doc_id")).agg(F.collect_set("block").alias("all"))
-    blocks = bind(words_of(F.col("text")), lambda words: F.transform("all", lambda x: cut(words, x)))
+    blocks = bind(
+        words_of(F.col("text")), lambda words: F.transform("all", lambda block: cut(words, block))
+    )
     return _with_texts(named, texts).select(F.col("doc_id").alias("source"), F.inline(blocks))
 
 

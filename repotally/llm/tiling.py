@@ -59,5 +59,6 @@ def greedy_tiles(item: np.ndarray, text: np.ndarray, shortest: int) -> list[Tile
             edges = np.flatnonzero(np.diff(unmarked, prepend=False, append=False)).tolist()
             for first, end in zip(edges[::2], edges[1::2]):
                 if end - first >= size:
-                    heapq.heappush(queue, (first - end, Tile(at + first, start + first, end - first)))
+                    rest = Tile(at + first, start + first, end - first)
+                    heapq.heappush(queue, (-rest.length, rest))
     return tiles

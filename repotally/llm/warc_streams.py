@@ -70,8 +70,10 @@ def _header(first_line: str, fields: dict) -> bytes:
     return "\r\n".join([first_line, *lines, "", ""]).encode()
 
 
-def write_record(stream: BinaryIO, head: dict, chunks: Iterable[dict], date: str, level: int) -> None:
-    """Write one record as its own gzip member. A ``head`` that ``refers_to`` another is a revisit."""
+def write_record(
+    stream: BinaryIO, head: dict, chunks: Iterable[dict], date: str, level: int
+) -> None:
+    """Write a record as one gzip member. A ``head`` that ``refers_to`` another is a revisit."""
     is_revisit = head["refers_to"] is not None
     stored = 0 if is_revisit else head["payload_bytes"]
     http = _header(

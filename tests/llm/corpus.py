@@ -42,7 +42,8 @@ def prose(count, seed):
     """Made-up sentences of ten words, three to a line."""
     ends = {9: ". ", 19: ". ", 29: ".\n"}
     words = made_up_words(count, seed)
-    return "".join(word + ends.get(n % 30, " ") for n, word in enumerate(words)).rstrip(". \n") + "."
+    text = "".join(word + ends.get(n % 30, " ") for n, word in enumerate(words))
+    return text.rstrip(". \n") + "."
 
 
 def odd_rows(first_id=9000):

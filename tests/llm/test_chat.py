@@ -8,7 +8,7 @@ from repotally.llm import chat, datasets
 from tests.llm.corpus import bag, runs_python, sample_rows, with_clashing_columns
 from tests.support import frame
 
-EVENTS = "conv_id bigint, turn bigint, message_id int, seq bigint, kind string, role string, text string"
+EVENTS = "conv_id int, turn int, message_id int, seq int, kind string, role string, text string"
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 
 

@@ -105,6 +105,7 @@ def test_the_query_flags_the_sample_documents_that_quote_an_item(spark, sample_d
     items = [plain(text) for (text,) in sample_rows(sample_dir, "benchmark", "text")]
     texts = {n: plain(text) for n, text in sample_rows(sample_dir, "documents", "doc_id", "text")}
     quoting = {n for n, text in texts.items() if any(item in text for item in items)}
-    touched = {n for n, text in texts.items() if any(x[:30] in text or x[-30:] in text for x in items)}
+    ends = [end for item in items for end in (item[:30], item[-30:])]
+    touched = {n for n, text in texts.items() if any(end in text for end in ends)}
     flagged = queries.benchmark_leaks(spark, sample_dir).where("contaminated").collect()
     assert quoting and quoting <= {row.doc_id for row in flagged} <= touched

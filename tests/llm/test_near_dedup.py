@@ -16,7 +16,8 @@ def brute_force(rows):
     sets = [(doc_id, shingles(lower_words_in(text))) for doc_id, text in rows]
     group = {doc_id: {doc_id} for doc_id, _ in rows}
     for (a, first), (b, second) in combinations([x for x in sets if x[0] is not None and x[1]], 2):
-        if b not in group[a] and 4 * min(len(first), len(second)) >= 3 * max(len(first), len(second)):
+        smaller, larger = sorted([len(first), len(second)])
+        if b not in group[a] and 100 * smaller >= 75 * larger:
             shared = len(first & second)
             if 100 * shared >= 75 * (len(first) + len(second) - shared):
                 group.update(dict.fromkeys(group[a] | group[b], group[a] | group[b]))
@@ -44,7 +45,7 @@ def test_thresholds_chains_crowds_and_odd_rows(spark):
     found = bag(near_duplicate_groups(documents(spark, rows)))
     assert found == brute_force(rows)
     component = {row[0]: row[2] for row in found}
-    assert [component[doc_id] for doc_id in (0, 1, 2, 3, 4, 5, 6, 7, 37)] == [0, 0, 2, 3, 4, 4, 6, 7, 8]
+    assert [component[doc_id] for doc_id in (*range(8), 37)] == [0, 0, 2, 3, 4, 4, 6, 7, 8]
 
 
 def test_one_whole_row_of_each_group_stays(spark):

@@ -37,7 +37,8 @@ def expected_pieces(rows, file, capacity):
 
 def sequence_fills(placed, capacity):
     fills = Counter()
-    for sequence_id, offset, length in sorted(bag(placed, "sequence_id", "offset", "length").elements()):
+    places = bag(placed, "sequence_id", "offset", "length")
+    for sequence_id, offset, length in sorted(places.elements()):
         assert offset == fills[sequence_id]
         fills[sequence_id] += length
     assert max(fills.values()) <= capacity
@@ -75,7 +76,8 @@ def test_pieces_have_the_ids_of_the_plain_tokenizer(spark, name):
 
 
 def test_sequences_hold_the_ids_of_their_pieces_at_their_offsets(spark):
-    placed = pack_pieces(cut_into_pieces(documents(spark, odd_rows()), tokenizer_file(), 1, 500), 500)
+    pieces = cut_into_pieces(documents(spark, odd_rows()), tokenizer_file(), 1, 500)
+    placed = pack_pieces(pieces, 500)
     sequences = {row.sequence_id: row.ids for row in assemble_sequences(placed).collect()}
     assert {key: len(ids) // 4 for key, ids in sequences.items()} == sequence_fills(placed, 500)
     for piece in placed.collect():

@@ -8,7 +8,7 @@ from repotally.llm import queries
 from repotally.llm.quality_rules import keep_clean, review_documents
 from tests.llm.corpus import bag, documents, odd_rows, prose, runs_python, sample_rows, words_in
 
-BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+BASE = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
 
 
 def base_measures(doc_id, text):
@@ -48,7 +48,8 @@ def test_each_rule_removes_its_line_and_nothing_else(spark):
         body.partition("\n")[0],
     ]
     rows = [(len(line) + 1, f"{body}\n{line}") for line in junk] + [(0, body)]
-    found = bag(review_documents(documents(spark, rows)), "doc_id", "lost_chars", "clean_text", "kept")
+    reviewed = review_documents(documents(spark, rows))
+    found = bag(reviewed, "doc_id", "lost_chars", "clean_text", "kept")
     assert found == Counter((lost, lost, body, True) for lost, _ in rows)
 
 

@@ -14,7 +14,7 @@ HEX = "0123456789abcdef" * 2
 RANDOM = "madeUp0/madeUp1+madeUp2madeUp3"
 
 BASE_RULES = (
-    ("assign", r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 6),
+    ("assign", r"""(?ai)(?:passw(?:or)?d|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 6),
     ("access", r"(AKIA[A-Z0-9]+)", 20),
     ("hex", r"([0-9a-f]+)", 24),
 )
@@ -55,7 +55,7 @@ def test_weak_parts_are_reported_only_beside_a_part_that_completes_them(spark):
         "user: ann\n[second]\npwd=x1!y": [],
         f"{ACCESS}{' ' * 200}{RANDOM}": [("access", ACCESS), ("random", RANDOM)],
         f"{ACCESS}{' ' * 201}{RANDOM}": [("access", ACCESS)],
-        "😀 host=db.example:5432 token=abcdef": [("endpoint", "db.example:5432"), ("assign", "abcdef")],
+        "😀 host=db:5432 token=abcdef": [("endpoint", "db:5432"), ("assign", "abcdef")],
         "sql://ann:x1!y@db.example/a": [
             ("account", "ann"),
             ("passphrase", "x1!y"),

@@ -50,7 +50,8 @@ def test_the_longest_fitting_rule_decides_on_odd_addresses(spark):
     rows = [(n, url, None) for n, url in enumerate(addresses)]
     rows += [rows[0], (None, addresses[2], "")]
     rules = [*queries.URL_RULES, ("block", "tie.example/"), ("allow", "tie.example/")]
-    unusable = frame(spark, [(None, "com", "/e"), ("block", None, "/")], "v string, h string, p string")
+    incomplete = [(None, "com", "/e"), ("block", None, "/")]
+    unusable = frame(spark, incomplete, "verdict string, host string, path string")
     pages = with_clashing_columns(frame(spark, rows, PAGES))
     judged = judge_urls(pages, rule_table(spark, rules).union(unusable))
     assert bag(judged, *JUDGED) == Counter(by_rules(n, url, rules) for n, url, _ in rows)
@@ -82,7 +83,7 @@ def test_a_block_spreads_to_all_aliases_but_not_over_an_explicit_allow(spark):
 
 def test_relative_targets_resolve_as_in_a_browser(spark):
     bases = ["https://a.example", "https://a.example/x/y/z?q=1"]
-    targets = ["p", "/p?u=/./", "./p", "../p", "../../../p", "?r=2", "//b.example/p", "http://b.example"]
+    targets = "p /p?u=/./ ./p ../p ../../../p ?r=2 //b.example/p http://b.example".split()
     pairs = frame(spark, [(b, t) for b in bases for t in targets], "base string, target string")
     found = pairs.withColumn("url", urls.resolved(F.col("base"), F.col("target"))).collect()
     assert [row.url for row in found] == [urljoin(row.base, row.target) for row in found]
@@ -96,4 +97,5 @@ def test_no_pages_and_no_rules(spark):
 
 def test_the_query_on_the_sample(spark, sample_dir):
     rows = sample_rows(sample_dir, "pages", "page_id", "url")
-    assert bag(queries.url_verdicts(spark, sample_dir), *JUDGED) == Counter(by_rules(*x) for x in rows)
+    judged = queries.url_verdicts(spark, sample_dir)
+    assert bag(judged, *JUDGED) == Counter(by_rules(*row) for row in rows)

@@ -97,7 +97,8 @@ def test_an_oversized_record_is_never_in_memory(tmp_path):
 
 
 def test_a_plain_archive_of_another_writer_is_read_and_a_cut_one_refused(tmp_path):
-    record = b"WARC/1.0\r\nwarc-type: resource\r\nX: a\r\n b\r\ncontent-length: 5\r\n\r\nhello\r\n\r\n"
+    record = b"WARC/1.0\r\nwarc-type: resource\r\nX: a\r\n b\r\n"
+    record += b"content-length: 5\r\n\r\nhello\r\n\r\n"
     (tmp_path / "whole.warc").write_bytes(record * 2)
     chunks = warc_streams.read_archive(f"file:{tmp_path}/whole.warc", 9)
     assert [(x["record_type"], x["data"]) for x in chunks] == [("resource", b"hello")] * 2
@@ -126,4 +127,5 @@ def test_no_pages_give_no_archives_and_no_records(spark, tmp_path):
 
 def test_the_query_on_the_sample(spark, sample_dir):
     pages = sample_rows(sample_dir, "pages", "page_id", "url", "html")
-    assert bag(queries.archive_pages(spark, sample_dir), *LISTED) == Counter(expected_records(pages))
+    records = queries.archive_pages(spark, sample_dir)
+    assert bag(records, *LISTED) == Counter(expected_records(pages))
