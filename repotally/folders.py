@@ -1,5 +1,6 @@
 """Folder operations on whichever Hadoop file system a path belongs to."""
 
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -44,6 +45,13 @@ def size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(hadoop_path).getLength()
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Date a file now, and later than the one touched before. Object stores ignore this."""
+    file_system, hadoop_path = _locate(spark, path)
+    time.sleep(0.001)
+    file_system.setTimes(hadoop_path, time.time_ns() // 1_000_000, -1)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename ``source`` to ``target`` on the same file system."""
     file_system, source_path = _locate(spark, source)
@@ -61,3 +69,17 @@ def temporary(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
         yield folder
     finally:
         file_system.delete(hadoop_path, True)
+
+
+@contextmanager
+def removed_on_failure(spark: SparkSession, folder: str) -> Iterator[None]:
+    """Make a folder that does not exist yet, and take it away again if the block fails."""
+    file_system, hadoop_path = _locate(spark, folder)
+    if file_system.exists(hadoop_path):
+        raise FileExistsError(folder)
+    file_system.mkdirs(hadoop_path)
+    try:
+        yield
+    except BaseException:
+        file_system.delete(hadoop_path, True)
+        raise

@@ -45,6 +45,14 @@ def narrow_to(
     return prefilter(table, batch, keys, batch_rows)
 
 
+def split_by_match(
+    table: DataFrame, batch: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``table`` whose keys ``batch`` has, and the others."""
+    batch_keys = batch.select(*keys)
+    return lookup(table, batch_keys, keys, "semi"), lookup(table, batch_keys, keys, "anti")
+
+
 def absent_from(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows``, one per key, whose keys ``table`` does not hold.
 

@@ -1,7 +1,9 @@
 """Declared schemas. Nothing is inferred, so a drifting feed cannot change a table's shape."""
 
 from pyspark.sql.types import (
+    ArrayType,
     BinaryType,
+    BooleanType,
     DataType,
     IntegerType,
     LongType,
@@ -53,6 +55,14 @@ REPOSITORY_SCHEMA = _schema(
 )
 REPOSITORY_COLUMNS = tuple(REPOSITORY_SCHEMA.fieldNames())
 
+# Columns that a migration can add from fields which the feed sends beyond the declared ones.
+DETAIL_SCHEMA = _schema(
+    description=StringType(),
+    isFork=BooleanType(),
+    licenseName=StringType(),
+    topics=ArrayType(StringType()),
+)
+
 # The measures that analyses compare repositories by, each with its column in the table.
 MEASURES = {
     "stars": "stargazersCount",

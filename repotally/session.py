@@ -45,6 +45,14 @@ def build_session(
     return builder.getOrCreate()
 
 
+def sibling_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, which has cached nothing about any table."""
+    sibling = spark.newSession()
+    for key, value in spark.conf.getAll.items() - sibling.conf.getAll.items():
+        sibling.conf.set(key, value)
+    return sibling
+
+
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: str | int | bool) -> Iterator[None]:
     """Change a setting for a block. A stream that is started inside it keeps the value."""

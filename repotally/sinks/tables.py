@@ -6,11 +6,12 @@ is the stream's own session, the only one whose file listing includes the earlie
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from repotally import folders
 from repotally.operators.frames import empty_frame
 from repotally.operators.joins import absent_from
 
@@ -43,9 +44,27 @@ def replace_table(rows: DataFrame, table: str, partition_by: Sequence[str] = ())
     """Replace ``table`` whole by rows that do not depend on it, and return it as read back.
 
     Spark drops the earlier content first, so this is for tables that can always be derived again.
+    An external table that the rows fit keeps its place.
     """
-    rows.write.saveAsTable(table, "parquet", "overwrite", list(partition_by) or None)
-    return rows.sparkSession.table(table)
+    spark, kind = rows.sparkSession, _kind(rows.sparkSession, table)
+    if kind == "VIEW":
+        spark.sql(f"DROP VIEW {table}")
+    if kind == "EXTERNAL" and not partition_by and spark.table(table).dtypes == rows.dtypes:
+        rows.write.insertInto(table, overwrite=True)
+    else:
+        rows.write.saveAsTable(table, "parquet", "overwrite", list(partition_by) or None)
+    return spark.table(table)
+
+
+def replace_by_view(spark: SparkSession, name: str, statement: str) -> None:
+    """Make ``name`` a view, in place of any derived table or view that it was."""
+    if _kind(spark, name) not in (None, "VIEW"):
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {statement}")
+
+
+def _kind(spark: SparkSession, table: str) -> str | None:
+    return spark.catalog.getTable(table).tableType if spark.catalog.tableExists(table) else None
 
 
 def _column_types(schema: StructType) -> dict[str, str]:
@@ -88,14 +107,15 @@ def _details(spark: SparkSession, table: str) -> dict[str, str]:
     return {row.col_name: row.data_type for row in described}
 
 
-def rewrite_table(rows: DataFrame, table: str) -> DataFrame:
+def rewrite_table(rows: DataFrame, table: str, add_columns: bool = False) -> DataFrame:
     """Make ``rows``, which may be computed from ``table``, its content; create it if absent.
 
-    The rows go to a new folder beside the table's, and one catalog update then points the table
-    there. A failure before that leaves the table as it was, and so does finding that another job
-    has written to it meanwhile. The earlier folder is left in place for running readers and for
-    going back. Columns that the table lacks are kept in the files as an audit trail; the table
-    does not show them, but the returned DataFrame does.
+    The rows are written beside the table and take its place only when they are complete. A failure
+    before that leaves the table as it was and nothing else behind, and so does finding that another
+    job has written to it meanwhile. A managed table is then replaced in the catalog, which deletes
+    its earlier files. An external table is pointed at the new folder; its earlier one belongs to
+    whoever made it, and stays. Columns that the table lacks are kept in the files as an audit
+    trail; the returned DataFrame shows them, and with ``add_columns`` so does the table.
     """
     spark = rows.sparkSession
     if not spark.catalog.tableExists(table):
@@ -108,12 +128,36 @@ def rewrite_table(rows: DataFrame, table: str) -> DataFrame:
     require_fit(rows.select(*content.columns), table, content.schema)
     files_read = set(content.inputFiles())
 
-    earlier = details["Location"]
-    folder = f"{earlier.rsplit(_VERSION_MARK, 1)[0]}{_VERSION_MARK}{uuid.uuid4().hex[:16]}"
-    rows.write.parquet(folder)
-    if set(read_table(spark, table, content.schema).inputFiles()) != files_read:
-        raise TableChangedError(f"{table} changed while it was rewritten; {folder} is not used")
-    spark.sql(f"ALTER TABLE {table} SET LOCATION {{folder}}", folder=folder)
+    def write(folder: str) -> None:
+        rows.write.mode("append").parquet(folder)
+        if set(read_table(spark, table, content.schema).inputFiles()) != files_read:
+            raise TableChangedError(f"{table} changed while it was rewritten")
+
+    version = uuid.uuid4().hex[:16]
+    if details["Type"] == "MANAGED":
+        _replace_managed(spark, table, f"{table}_{version}", write)
+    else:
+        folder = f"{details['Location'].rsplit(_VERSION_MARK, 1)[0]}{_VERSION_MARK}{version}"
+        with folders.removed_on_failure(spark, folder):
+            write(folder)
+        spark.sql(f"ALTER TABLE {table} SET LOCATION {{folder}}", folder=folder)
+        logger.warning("%s is external; its earlier files stay in %s", table, details["Location"])
+    added = rows.drop(*content.columns).schema
+    if add_columns and added:
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({added.toNullable().toDDL()})")
     spark.catalog.refreshTable(table)
-    logger.info("%s now lies in %s; %s is no longer used", table, folder, earlier)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(table_location(spark, table))
+
+
+def _replace_managed(
+    spark: SparkSession, table: str, successor: str, write: Callable[[str], None]
+) -> None:
+    spark.sql(f"CREATE TABLE {successor} LIKE {table}")
+    try:
+        write(table_location(spark, successor))
+    except BaseException:
+        spark.sql(f"DROP TABLE {successor}")
+        raise
+    logger.info("%s is complete and takes the place of %s", successor, table)
+    spark.sql(f"DROP TABLE {table}")
+    spark.sql(f"ALTER TABLE {successor} RENAME TO {table}")

@@ -51,9 +51,9 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, purpose: str) -> None:
         self.spark = spark
-        self._name = f"repotally_{purpose}_{uuid.uuid4().hex[:16]}"
+        self.name = f"repotally_{purpose}_{uuid.uuid4().hex[:16]}"
         parent = spark.conf.get(_RUN_FOLDER, None) or shared_folder(spark)
-        self.root = folders.qualified(spark, f"{parent}/{self._name}")
+        self.root = folders.qualified(spark, f"{parent}/{self.name}")
 
     def path(self, name: str) -> str:
         """A path inside the run's folder."""
@@ -62,8 +62,8 @@ class Workspace:
     @cached_property
     def database(self) -> str:
         """The name of the run's database."""
-        self.spark.sql(f"CREATE DATABASE {self._name} LOCATION {{at}}", at=self.path("tables"))
-        return self._name
+        self.spark.sql(f"CREATE DATABASE {self.name} LOCATION {{at}}", at=self.path("tables"))
+        return self.name
 
     def table(self, name: str) -> str:
         """The qualified name for a table in the run's database."""
