@@ -8,13 +8,16 @@ are read in *tagged* form: a JSON string becomes its content behind one leading
 other value becomes its JSON text, which never starts with a space.
 """
 
-from collections.abc import Sequence
+import secrets
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from repotally.schemas import NUMBER_FIELDS, RECORD_FIELDS, RECORD_SCHEMA
 
+JSON_STRING = r'"(?:[^"\\]++|\\(?s:.))*+"'
+
 _JSON_WHITE_SPACE = " \t\r\n"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -22,48 +25,91 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "flaw",
 }
 
+# A number that no sender can know, so no payload can imitate the text that is put around it.
+_SEAL = str(2**30 + secrets.randbelow(2**30))
+_NUMBER_MARK = f"{_SEAL}#"
+
+# The reader gives up on a very long key or number, and rewrites fractions. Each pattern passes
+# over what is harmless, as its first group, and ends with the next token that is not.
+_UP_TO_LONG_KEY = (
+    rf'\G((?:[^"]++|"(?:[^"\\]|\\.){{0,9000}}+"|{JSON_STRING}(?!\s*+:))*+)'
+    r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+)
+_UP_TO_ODD_NUMBER = (
+    rf'\G((?:[^"\d-]++|{JSON_STRING}|-?\d{{1,30}}+(?![\d.eE]))*+)'
+    r"(-?(?>0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)"
+)
+_MAY_BE_REWRITTEN = r'\n(?:[\[{]|-?\d++\.\d|"-?Infinity")'
+
 
-def _elements(payload: Column, element_type: str) -> Column:
-    """The payload's elements, or null unless all of the text is JSON that fits the type."""
-    # from_json stops after the first value. Inside an envelope, trailing text is an error.
+def _elements(payload: Column, element_type: str, key: str) -> Column:
+    """The payload's elements, or null unless all of the text is one JSON value that fits the type.
+
+    ``key`` is one that the type can hold a number under.
+    """
+    # from_json stops after the first value. In a list that must end in a sealed element, trailing
+    # text is an error, and so is text that closes the list early.
     is_object = F.ltrim(payload, F.lit(_JSON_WHITE_SPACE)).startswith("{")
-    opening = F.when(is_object, '{"objects":[').otherwise('{"arrays":[')
+    objects, arrays, sealed = f"objects_{_SEAL}", f"arrays_{_SEAL}", f'{{"{key}":{_SEAL}}}'
     envelope = F.from_json(
-        F.concat(opening, payload, F.lit('],"closed":true}')),
-        f"objects array<{element_type}>, arrays array<array<{element_type}>>, "
-        "closed boolean, flaw string",
+        F.concat(
+            F.when(is_object, f'{{"{objects}":[').otherwise(f'{{"{arrays}":['),
+            payload,
+            F.when(is_object, f",{sealed}]}}").otherwise(f",[{sealed}]]}}"),
+        ),
+        f"{objects} array<{element_type}>, {arrays} array<array<{element_type}>>, flaw string",
         _STRICT_JSON,
     )
 
     def content(parsed: Column) -> Column:
-        objects, arrays = parsed["objects"], parsed["arrays"]
-        only_value = F.when(F.size(objects) == 1, objects).when(F.size(arrays) == 1, arrays[0])
-        return F.when(parsed["closed"] & parsed["flaw"].isNull(), only_value)
+        values = F.coalesce(parsed[arrays], F.transform(parsed[objects], lambda one: F.array(one)))
+        is_sealed = F.get(F.get(values, 1), 0)[key].cast("string") == _SEAL
+        return F.when(is_sealed & parsed["flaw"].isNull(), F.get(values, 0))
 
-    # As a lambda's argument the envelope is parsed once, however often `content` mentions it.
-    return F.transform(F.array(envelope), content)[0]
+    return _with(envelope, content)
 
 
-def _tag_strings(payload: Column) -> Column:
+def _with(value: Column, body: Callable[[Column], Column]) -> Column:
+    """As a lambda's argument ``value`` is computed once, however often ``body`` mentions it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _tagged(payload: Column) -> Column:
+    """The payload's text with its strings tagged, and nothing left that the reader balks at."""
     # After a colon, a quote either opens a value or closes a string; there a space is harmless.
-    return F.regexp_replace(payload, r':\s*"', "$0 ")
+    text = F.regexp_replace(payload.cast("string"), r':\s*"', "$0 ")
+    text = F.regexp_replace(text, _UP_TO_LONG_KEY, '$1"(overlong key)"')
+    return F.regexp_replace(text, _UP_TO_ODD_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+
+
+def _json_text(tagged: Column) -> Column:
+    """The JSON text of a tagged value that was not sent as a string."""
+    untagged = F.replace(tagged, F.lit(':" '), F.lit(':"'))
+    return F.regexp_replace(untagged, f'"?{_NUMBER_MARK}([^"]*+)"?', "$1")
 
 
 def _typed_records(payload: Column, fields: Sequence[str]) -> Column:
-    """One struct per element, or null if any value of ``fields`` is not of its declared type."""
+    """One struct per element, or null if a value of ``fields`` may not have its declared type."""
     members = ", ".join(RECORD_SCHEMA[name].simpleString() for name in fields)
-    return _elements(payload.cast("string"), f"struct<{members}>")
+    records = _elements(payload.cast("string"), f"struct<{members}>", fields[0])
+    texts = [name for name in fields if name not in NUMBER_FIELDS]
+
+    def if_verbatim(parsed: Column) -> Column:
+        lines = F.concat_ws("\n", F.lit(""), *[parsed[name] for name in texts])
+        return F.when(~lines.rlike(_MAY_BE_REWRITTEN), parsed)
+
+    return _with(records, if_verbatim)
 
 
 def _tagged_records(payload: Column, fields: Sequence[str]) -> Column:
     """One struct per element of the payload, with the tagged values of ``fields``."""
     members = ", ".join(f"{name}: string" for name in fields)
-    return _elements(_tag_strings(payload.cast("string")), f"struct<{members}>")
+    return _elements(_tagged(payload), f"struct<{members}>", fields[0])
 
 
 def tagged_objects(payload: Column) -> Column:
     """One map per element, from every top-level key to its tagged value; repeated keys stay."""
-    return _elements(_tag_strings(payload.cast("string")), "map<string, string>")
+    return _elements(_tagged(payload), "map<string, string>", "id")
 
 
 def _is_json_string(tagged: Column) -> Column:
@@ -84,11 +130,14 @@ def json_type(tagged: Column) -> Column:
     )
 
 
+def _string_value(tagged: Column) -> Column:
+    return F.when(_is_json_string(tagged), F.substr(tagged, F.lit(2)))
+
+
 def _declared_value(tagged: Column, field: str) -> Column:
     if field in NUMBER_FIELDS:
         return F.when(~_is_json_string(tagged), tagged.try_cast(RECORD_SCHEMA[field].dataType))
-    json_text = F.replace(tagged, F.lit(':" '), F.lit(':"'))
-    return F.when(_is_json_string(tagged), F.substr(tagged, F.lit(2))).otherwise(json_text)
+    return _string_value(tagged).otherwise(_json_text(tagged))
 
 
 def payload_records(payload: Column, fields: Sequence[str] = RECORD_FIELDS) -> Column:
@@ -107,6 +156,30 @@ def payload_records(payload: Column, fields: Sequence[str] = RECORD_FIELDS) -> C
     )
 
 
+def payload_details(payload: Column) -> Column:
+    """One struct per element: its ``id``, and what it says for the table's detail columns.
+
+    A value of another JSON type is null, and an entry of ``topics`` that is no string is left out.
+    """
+
+    def details(record: Column) -> Column:
+        fork, licence, topics = record["fork"], record["license"], record["topics"]
+        licence = F.from_json(F.when(licence.startswith("{"), licence), "name string")["name"]
+        # Strings in an array follow no colon, so they are tagged only now.
+        entries = F.regexp_replace(_json_text(topics), f'"({JSON_STRING[1:]})', '" $1')
+        entries = F.from_json(F.when(topics.startswith("["), entries), "array<string>")
+        return F.struct(
+            _declared_value(record["id"], "id").alias("id"),
+            _string_value(record["description"]).alias("description"),
+            F.when(json_type(fork) == "boolean", fork == "true").alias("isFork"),
+            _string_value(licence).alias("licenseName"),
+            F.array_compact(F.transform(entries, _string_value)).alias("topics"),
+        )
+
+    fields = ["id", "description", "fork", "license", "topics"]
+    return F.transform(_tagged_records(payload, fields), details)
+
+
 def _lenient_integer(tagged: Column, field: str) -> Column:
     is_integer = tagged.rlike(r"^ *[+-]?[0-9]+ *\z")
     return F.when(is_integer, tagged.try_cast(RECORD_SCHEMA[field].dataType))
@@ -139,7 +212,8 @@ def payload_numbers(payload: Column) -> Column:
 
 def _any_records(payload: Column) -> Column:
     # A text field takes every JSON value, so only the payload's shape can make this null.
-    return _elements(payload.cast("string"), "struct<id: string>")
+    as_sent = _elements(payload.cast("string"), "struct<id: string>", "id")
+    return F.coalesce(as_sent, _tagged_records(payload, ["id"]))
 
 
 def is_readable(payload: Column) -> Column:

@@ -34,6 +34,20 @@ CASES = {
     '[{"name":{"x":" y","z":[":"]},"size":""}]': [(None, '{"x":" y","z":[":"]}', None)],
     r'[{"name":"a:\" b:","size":false}]': [(None, 'a:" b:', None)],
     r'[{"name":"\t\\\n🧩"}]': [(None, "\t\\\n🧩", None)],
+    '[{"name":1.50},{"name":1e999}]': [(None, "1.50", None), (None, "1e999", None)],
+    '{"name":12345678901234567890.5}': [(None, "12345678901234567890.5", None)],
+    '{"name":{"x":[-1.50,"2.50"]}}': [(None, '{"x":[-1.50,"2.50"]}', None)],
+    '{"id":1,"name":"1.50"}': [(1, "1.50", None)],
+    f'[{{"id":1,"{"k" * 60_000}":2,"name":"{"n" * 60_000}"}}]': [(1, "n" * 60_000, None)],
+    f'[{{"id":1,"size":{"9" * 1100}}},{{"id":2}}]': [(1, None, None), (2, None, None)],
+    f'[{{"id":1,"{"k" * 60_000}\n":2}}]': [],
+    '[{"id":1}]],"x":[': [],
+    '[{"id":1}]],"x":[0': [],
+    '[{"id":1}]],"closed":true} junk': [],
+    '[{"id":1}],[{"id":1}]]} junk': [],
+    '[{1.5:1}]': [],
+    '[{"id":1},1.5]': [],
+    '[{"id":1,"size":01.5}]': [],
     "[]": [],
     "": [],
     None: [],
@@ -74,7 +88,7 @@ def parsed(spark):
     }
 
 
-@pytest.mark.parametrize("payload", CASES)
+@pytest.mark.parametrize("payload", CASES, ids=lambda payload: str(payload)[:60])
 def test_records_of_a_payload(parsed, payload):
     expected = [(position, *values) for position, values in enumerate(CASES[payload])]
     assert parsed[payload] == (expected, len(expected))
