@@ -31,7 +31,7 @@ def run_all_stages(
     skipped_table = f"{database}.{SKIPPED_TABLE}"
     publish_payloads(spark, list_file, responses, channel, skipped_table, numbered_list)
     ingest = IngestJob(spark, target, checkpoint, preview=preview)
-    ingest.start(channel.stream(spark)).awaitTermination()
+    ingest.start(channel.stream(spark, "line_no")).awaitTermination()
     if not spark.catalog.tableExists(target):
         # The stream creates the table with its first rows; without any, the reports are empty.
         spark.catalog.createTable(target, source="parquet", schema=REPOSITORY_SCHEMA)

@@ -1,21 +1,25 @@
 """The few steps that run as NumPy inside Spark tasks, each on a share of bounded size.
 
-The module is sent to the workers by value, so executors need NumPy and PyArrow but not this
-package.
+The module is sent to the workers by value, so executors need NumPy, pandas and PyArrow but not
+this package.
 """
 
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
+from pyspark.sql.streaming.state import GroupState
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterable[pa.RecordBatch]
 
+_SIGHTING_ORDER = ("id", "snapshot_id", "seen_at")
+
 
 def newest_per_key(batches: Batches, key: str, time: str) -> Iterator[pa.RecordBatch]:
     """Thin each batch to the newest row of every integer key in it."""
@@ -25,6 +29,41 @@ def newest_per_key(batches: Batches, key: str, time: str) -> Iterator[pa.RecordB
         yield newest_first.take(first_rows)
 
 
+def _not_overtaken(ids: np.ndarray, arrivals: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """The rows, by id and arrival, that are newer than all earlier arrivals of their id."""
+    order = np.lexsort((arrivals, ids))
+    # Ranks rise with the id and then the time; of equal times the first to arrive ranks highest.
+    rank = np.argsort(np.lexsort((-np.arange(len(order)), times[order], ids[order])))
+    return order[rank == np.maximum.accumulate(rank)]
+
+
+def drop_overtaken(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Thin each batch of sightings to those that no earlier arrival in it is as new as."""
+    for batch in batches:
+        yield batch.take(_not_overtaken(*(batch[name].to_numpy() for name in _SIGHTING_ORDER)))
+
+
+def surge_finder(least_change: int) -> Callable:
+    """A state function that gives an id's sightings whose stars moved by ``least_change``."""
+
+    def surges(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator:
+        sightings = kept = None
+        for frame in frames:
+            sightings = frame if kept is None else pd.concat([sightings.iloc[kept], frame])
+            kept = _not_overtaken(*(sightings[name].to_numpy() for name in _SIGHTING_ORDER))
+        times, stars = (sightings[name].to_numpy(np.int64) for name in ("seen_at", "stars"))
+        last_time, last_stars = state.getOption or (times[kept[0]], stars[kept[0]])
+        kept = kept[times[kept] > last_time]
+        times, stars = np.append(last_time, times[kept]), np.append(last_stars, stars[kept])
+        state.update((int(times[-1]), int(stars[-1])))
+        moved = np.flatnonzero(np.abs(np.diff(stars)) >= least_change)
+        if len(moved):
+            alerts = sightings.iloc[kept[moved]]
+            yield alerts.assign(previous_seen_at=times[moved], previous_stars=stars[moved])
+
+    return surges
+
+
 def local_leaders(batches: Batches) -> Iterator[pa.RecordBatch]:
     """For each node of a task's edges, the node of least priority that those edges connect it to.
 

@@ -81,7 +81,7 @@ def _passed(partition: Sequence[str], order: Sequence[str], direction: Callable)
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _with_rank(rows: DataFrame, name: str, value: Column, bounds: Sequence[float]) -> DataFrame:
+def with_rank(rows: DataFrame, name: str, value: Column, bounds: Sequence[float]) -> DataFrame:
     """Set the column ``name`` to the number of ascending ``bounds`` that ``value`` reaches."""
     splits = [-math.inf, *bounds, math.inf]
     bucketizer = Bucketizer(splits=splits, inputCol="_value", outputCol="_bucket")
@@ -203,7 +203,7 @@ class KeyOrder:
             bisect_right(hot_keys, key_hash) * span + bisect_right(positions, float(position))
             for key_hash, position in self.cuts
         }
-        ranked = _with_rank(rows, "_rank", _position(rows, self.order[0]), positions)
+        ranked = with_rank(rows, "_rank", _position(rows, self.order[0]), positions)
         key_rank = F.array_position(F.lit(hot_keys), _key_hash(self.keys))
         point = F.when(self._is_hot(), key_rank * span + F.col("_rank")).otherwise(0)
-        return _with_rank(ranked, "_slice", point, sorted(cuts)).drop("_rank")
+        return with_rank(ranked, "_slice", point, sorted(cuts)).drop("_rank")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from repotally.plans import sql_parts as sql
+from repotally.schemas import RECORD_FIELDS
 from repotally.sources import datasets
 from repotally.sources.replay import Replay, feed
 from repotally.streaming.base import StreamJob
@@ -18,7 +19,7 @@ def _final_table(job: type[StreamJob], replay: Replay, restart: bool) -> DataFra
     """A job's table at the end of a replay, with or without a stop on the way."""
     spark = replay.spark
     table = Workspace(spark, "monitor").table("result")
-    run = replay.run_with_restarts if restart else replay.run
+    run = replay.run_with_restart if restart else replay.run
     run(job(spark, table).start)
     spark.catalog.refreshTable(table)
     return spark.table(table)
@@ -82,7 +83,8 @@ def stream_fetch_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A pause of more than half an hour ends a session.
     """
-    return _final_table(FetchSessions, datasets.replay_responses(spark, data_dir), restart=False)
+    replay = datasets.replay_responses(spark, data_dir)
+    return _final_table(FetchSessions, replay, restart=False).drop("day")
 
 
 STREAM_FETCH_SESSIONS_SQL = f"""
@@ -110,7 +112,7 @@ def stream_delivery_check(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = datasets.replay_messages(spark, data_dir)
     events = payload_events(responses.stream(), messages.stream())
     feed(DeliveryCheck(spark, table).start(events, follow=True), responses, messages)
-    return spark.table(table)
+    return spark.table(table).drop("day")
 
 
 STREAM_DELIVERY_CHECK_SQL = f"""
@@ -129,7 +131,8 @@ def stream_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The up-to-date counterpart of the repository table, which keeps first sightings.
     """
-    return _final_table(LatestSightings, datasets.replay_snapshots(spark, data_dir), restart=True)
+    table = _final_table(LatestSightings, datasets.replay_snapshots(spark, data_dir), restart=True)
+    return table.select(*RECORD_FIELDS, "org", "seen_at", "first_seen_at")
 
 
 STREAM_UPSERT_LATEST_SQL = f"""
@@ -146,7 +149,9 @@ def stream_dedup_bounded_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The state stays bounded, at a price: an id can pass again later, and very late rows are lost.
     """
-    return _final_table(BoundedDedup, datasets.replay_snapshots(spark, data_dir), restart=True)
+    # Ids are forgotten only between batches, so a backlog has to come in several.
+    replay = datasets.replay_snapshots(spark, data_dir, batches=6)
+    return _final_table(BoundedDedup, replay, restart=True)
 
 
 def stream_star_surges(spark: SparkSession, data_dir: str) -> DataFrame:

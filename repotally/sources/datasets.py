@@ -57,10 +57,10 @@ def replay_messages(spark: SparkSession, data_dir: str) -> Replay:
     return Replay.in_order(messages(spark, data_dir), message_stream(spark, data_dir), "msg_seq")
 
 
-def replay_snapshots(spark: SparkSession, data_dir: str) -> Replay:
-    """The archive for a stream job, in the order of arrival."""
+def replay_snapshots(spark: SparkSession, data_dir: str, batches: int = 2) -> Replay:
+    """The archive for a stream job, in the order of arrival and in ``batches`` or more."""
     in_place = _in_place(spark, data_dir, "repo_snapshots", schemas.SNAPSHOT_SCHEMA)
-    return Replay.in_order(snapshots(spark, data_dir), in_place, "snapshot_id")
+    return Replay.in_order(snapshots(spark, data_dir), in_place, "snapshot_id", batches)
 
 
 def stored_repos(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,17 +5,34 @@ Both give the same columns. ``msg_seq`` is only ever compared, so its type may d
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repotally import folders
 from repotally.schemas import MESSAGE_SCHEMA
 
+# The header that tells one send from the next.
+_SENT_AT = "sent_at"
 
-def from_kafka_columns(records: DataFrame) -> DataFrame:
-    """Kafka's columns as message columns, ordered by send time, partition and offset."""
+# The digits to which the numbers in file names are padded, so that they sort by value.
+_NUMBER_WIDTH = 20
+
+
+def _header_number(name: str) -> Column:
+    header = F.get(F.filter("headers", lambda header: header["key"] == name), 0)
+    return header["value"].cast("string").try_cast("bigint").alias(name)
+
+
+def from_kafka_columns(records: DataFrame, order: str | None = None) -> DataFrame:
+    """Kafka's columns as message columns, ordered by offset and never by time.
+
+    Kafka promises no order between partitions. Of two messages in different ones, the one in the
+    earlier batch comes first, and within a batch the lower offset, then the lower partition. With
+    an ``order``, messages go first by their send and then by the number in that header.
+    """
+    as_sent = [_header_number(_SENT_AT), _header_number(order)] if order else []
     return records.select(
-        F.struct("timestamp", "partition", "offset").alias("msg_seq"),
+        F.struct(*as_sent, "offset", "partition").alias("msg_seq"),
         F.col("partition").alias("msg_partition"),
         F.col("offset").alias("msg_offset"),
         F.col("timestamp").alias("msg_time"),
@@ -58,10 +75,17 @@ class KafkaTopic:
             options["maxOffsetsPerTrigger"] = str(self.max_messages_per_batch)
         return options
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """The topic's messages as a stream."""
+    def stream(self, spark: SparkSession, order: str | None = None) -> DataFrame:
+        """The topic's messages as a stream, by offset or in the ``order`` they were sent with.
+
+        Several tasks send at once, so that order can only be restored within one batch. It then
+        takes the whole backlog.
+        """
         options = self.source_options(spark)
-        return from_kafka_columns(spark.readStream.load(format="kafka", **options))
+        if order:
+            options.pop("maxOffsetsPerTrigger", None)
+            options["includeHeaders"] = "true"
+        return from_kafka_columns(spark.readStream.load(format="kafka", **options), order)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages that the topic retains now."""
@@ -69,20 +93,32 @@ class KafkaTopic:
 
     def send(self, payloads: DataFrame, order: str) -> None:
         """Send one message per row; each task sends its share by ascending ``order``."""
-        records = to_kafka_columns(payloads.sortWithinPartitions(order))
+        stamped = payloads.withColumn(_SENT_AT, F.unix_micros(F.current_timestamp()))
+        records = to_kafka_columns(stamped.sortWithinPartitions(order))
         writer = records.write.format("kafka").option("kafka.bootstrap.servers", self.servers)
         writer.option("topic", self.topic).save()
 
 
+def file_limit(max_files_per_batch: int | None) -> dict[str, int]:
+    """The options that bound the batches of a file stream, if there is a bound."""
+    return {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}
+
+
 @dataclass(frozen=True)
 class LandingFolder:
-    """A folder of Parquet files with one row per message, so line breaks cannot split one."""
+    """A folder of Parquet files with one row per message, so line breaks cannot split one.
+
+    With ``max_files_per_batch`` a stream takes a backlog in bounded batches, the oldest files
+    first. Give the sender the same option: it then sorts a send and dates its files in that order.
+    """
 
     path: str
+    max_files_per_batch: int | None = None
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """The folder's messages as a stream; each batch takes all files that are new."""
-        return spark.readStream.schema(MESSAGE_SCHEMA).parquet(self.path)
+    def stream(self, spark: SparkSession, order: str | None = None) -> DataFrame:
+        """The folder's messages as a stream. Their numbers already follow the ``order`` sent."""
+        reader = spark.readStream.schema(MESSAGE_SCHEMA)
+        return reader.load(self.path, "parquet", **file_limit(self.max_files_per_batch))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages that have landed so far."""
@@ -105,17 +141,34 @@ class LandingFolder:
                 "msg_value": F.col("payload").cast("binary"),
             }
         )
-        messages.drop("payload").write.mode("append").parquet(self.path)
+        if self.max_files_per_batch:
+            self._land_in_order(messages.drop("payload"))
+        else:
+            messages.drop("payload").write.mode("append").parquet(self.path)
+
+    def _land_in_order(self, messages: DataFrame) -> None:
+        spark = messages.sparkSession
+        with folders.temporary(spark, self.path, "_sending_") as unseen:
+            messages.sort("msg_seq").write.mode("append").parquet(unseen)
+            names = [name for name in folders.entries(spark, unseen) if name.startswith("part-")]
+            for name in sorted(names):
+                folders.touch(spark, f"{unseen}/{name}")
+                folders.move(spark, f"{unseen}/{name}", f"{self.path}/{name}")
 
 
 MessageChannel = KafkaTopic | LandingFolder
 
 
 def read_payload_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Files that each hold one raw payload, as messages in the order of their paths."""
+    """Files that each hold one raw payload, as messages in the order of their paths.
+
+    Numbers in a path count by their value, so ``2.json`` comes before ``10.json``.
+    """
+    padded = F.regexp_replace("path", r"\d+", "0" * _NUMBER_WIDTH + "$0")
+    by_value = F.regexp_replace(padded, rf"(?<!\d)0+(?=\d{{{_NUMBER_WIDTH}}})", "")
     files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
     return files.select(
-        F.col("path").alias("msg_seq"),
+        F.struct(by_value.alias("by_value"), "path").alias("msg_seq"),
         F.col("modificationTime").alias("msg_time"),
         F.col("content").alias("msg_value"),
     )

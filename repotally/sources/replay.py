@@ -5,8 +5,9 @@ holds later rows back, cut into instalments, and moves one instalment at a time
 the stream watches. Each instalment becomes one micro-batch of any number of files.
 """
 
+import math
 from collections.abc import Callable, Iterator
-from itertools import count, zip_longest
+from itertools import count, islice, zip_longest
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -14,10 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from repotally import folders
+from repotally.operators.ordered import with_rank
 from repotally.workspace import Workspace
 
-# The share of a table that is already waiting when a job starts; the rest arrives afterwards.
-BACKLOG_SHARE = 0.8
+# A table that is replayed in order is cut into batches of about this many rows at most.
+ROWS_PER_BATCH = 20_000_000
 
 # Starts a job on a stream: ``start(stream, follow=...)``.
 StartJob = Callable[..., StreamingQuery]
@@ -33,7 +35,7 @@ class Replay:
         self, rows: DataFrame, instalment: Column, backlog: DataFrame | None = None
     ) -> None:
         self.spark = rows.sparkSession
-        self._schema = rows.schema
+        self._schema = rows.drop("instalment").schema
         self._backlog = backlog
         workspace = Workspace(self.spark, "replay")
         self._waiting = workspace.path("waiting")
@@ -49,7 +51,7 @@ class Replay:
         )
         if not self._instalments:
             # One empty batch still lets the job set up its output.
-            rows.limit(0).write.parquet(f"{self._waiting}/instalment=0")
+            rows.drop("instalment").limit(0).write.parquet(f"{self._waiting}/instalment=0")
             self._instalments = [0]
 
     @classmethod
@@ -58,10 +60,18 @@ class Replay:
         return cls(rows.where(is_later), F.lit(0), backlog=in_place.where(~is_later))
 
     @classmethod
-    def in_order(cls, rows: DataFrame, in_place: DataFrame, order: str) -> Self:
-        """Hold back the rows that come after the :data:`BACKLOG_SHARE` by ``order``."""
-        cut = rows.agg(F.percentile_approx(order, BACKLOG_SHARE, 100)).first()[0]
-        return cls.holding_back(rows, in_place, F.col(order) > (cut or 0))
+    def in_order(cls, rows: DataFrame, in_place: DataFrame, order: str, batches: int = 2) -> Self:
+        """Equal batches by ``order``: at least ``batches``, and as many as bound their size."""
+        shares = [number / batches for number in range(1, batches)]
+        quantiles = F.percentile_approx(order, shares, 50 * batches)
+        total, cuts = rows.agg(F.count("*"), quantiles).first()
+        if total > batches * ROWS_PER_BATCH:
+            return cls.in_order(rows, in_place, order, math.ceil(total / ROWS_PER_BATCH))
+        cuts = cuts or [0]
+        is_later = F.col(order) > cuts[0]
+        bounds = sorted({math.nextafter(cut, math.inf) for cut in cuts})
+        later = with_rank(rows.where(is_later), "instalment", F.col(order), bounds)
+        return cls(later, F.col("instalment"), backlog=in_place.where(~is_later))
 
     def stream(self) -> DataFrame:
         """The backlog and the delivered rows as one stream."""
@@ -83,16 +93,21 @@ class Replay:
         """Run a job once, without interruption, over all batches."""
         feed(start(self.stream(), follow=True), self)
 
-    def run_with_restarts(self, start: StartJob) -> None:
-        """Stop a job after each batch and resume it from its saved progress for the next."""
-        for _ in self.deliveries():
-            start(self.stream(), follow=False).awaitTermination()
+    def run_with_restart(self, start: StartJob) -> None:
+        """Stop a job after the first batch, and resume it from its saved progress for the rest."""
+        deliveries = self.deliveries()
+        for steps in (islice(deliveries, 1), deliveries):
+            _step_through(start(self.stream(), follow=True), steps)
 
 
 def feed(query: StreamingQuery, *replays: Replay) -> None:
     """Deliver the replays side by side to a running query, one batch per step; then stop it."""
+    _step_through(query, zip_longest(*(replay.deliveries() for replay in replays)))
+
+
+def _step_through(query: StreamingQuery, steps: Iterator) -> None:
     try:
-        for _ in zip_longest(*(replay.deliveries() for replay in replays)):
+        for _ in steps:
             query.processAllAvailable()
     finally:
         query.stop()

@@ -1,13 +1,31 @@
 """What all stream jobs that keep a table current have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from repotally import folders
+from repotally.session import session_setting
+from repotally.sinks.tables import append_by_name, missing_rows
 from repotally.workspace import Workspace
 
+# State lies off the heap and is looked up by key, and a batch uploads only what it changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+}
+
+
+def step_name(batch: DataFrame, batch_id: int) -> str:
+    """Names a batch alike in every run from one checkpoint, and unlike those of any other."""
+    query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"batch {batch_id} of {query_id}"
+
 
 class StreamJob(ABC):
     """A stream job that writes to ``table`` and keeps its progress and state in ``checkpoint``.
@@ -33,13 +51,22 @@ class StreamJob(ABC):
         """Attach the sink and start the query."""
 
     def start(self, stream: DataFrame, follow: bool = False) -> StreamingQuery:
-        """Start or resume the job. It stops once the backlog is consumed, unless it ``follow``s."""
+        """Start or resume the job. It stops once the backlog is consumed, unless it ``follow``s.
+
+        Unless the session says otherwise, state is kept by :data:`STATE_SETTINGS` in one partition
+        per core. A checkpoint keeps the store and the number of partitions that it began with.
+        """
+        spark = stream.sparkSession
+        partitions = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
         writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.checkpoint}/progress")
         )
-        return self.launch(writer if follow else writer.trigger(availableNow=True))
+        with ExitStack() as stack:
+            for key, value in (STATE_SETTINGS | partitions).items():
+                stack.enter_context(session_setting(spark, key, spark.conf.get(key, None) or value))
+            return self.launch(writer if follow else writer.trigger(availableNow=True))
 
 
 class BatchwiseJob(StreamJob):
@@ -61,6 +88,11 @@ class BatchwiseJob(StreamJob):
 
         return writer.foreachBatch(handle).start()
 
-    def may_be_repeated(self, batch_id: int) -> bool:
-        """Whether an earlier run may have begun this batch; only true of a run's first."""
-        return self._first_batch in (None, batch_id)
+    def append_once(self, rows: DataFrame, table: str, keys: Sequence[str], batch_id: int) -> None:
+        """Append a batch's rows, without those that an earlier attempt at it has written.
+
+        Only a run's first batch can have been begun before, so only that one reads the table.
+        """
+        if self._first_batch in (None, batch_id):
+            rows = missing_rows(rows, table, keys)
+        append_by_name(rows, table)

@@ -1,35 +1,21 @@
 """Checking that every fetched payload reached the topic once, and soon."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StringType, StructType, TimestampType
 
 from repotally.functions.responses import is_publishable
-from repotally.functions.times import MICROS_PER_MINUTE, whole_periods
-from repotally.operators.joins import lookup, narrow_to
+from repotally.functions.times import MICROS_PER_MINUTE, utc_date, whole_periods
+from repotally.operators.joins import absent_from, lookup, narrow_to
 from repotally.operators.ordered import KeyOrder, running_min, running_sum
-from repotally.streaming.base import BatchwiseJob
-from repotally.streaming.change_log import ChangeLog
+from repotally.sinks.merges import MergedTable, among
+from repotally.streaming.base import BatchwiseJob, step_name
 from repotally.workspace import cached
 
 # A message delivers a fetch if it has the same bytes and is sent within this time, inclusive.
 DELIVERY_MICROS = 10 * MICROS_PER_MINUTE
 
-_EVENT_SCHEMA = (
-    StructType()
-    .add("digest", BinaryType())
-    .add("event_time", TimestampType())
-    .add("fetch_id", LongType())
-    .add("org", StringType())
-    .add("messages", LongType())
-)
-_DELIVERY_SCHEMA = (
-    StructType()
-    .add("fetch_id", LongType())
-    .add("org", StringType())
-    .add("deliveries", LongType())
-    .add("first_delivery", TimestampType())
-)
 _STATUS_SQL = (
     "CASE deliveries WHEN 0 THEN 'undelivered' WHEN 1 THEN 'delivered' ELSE 'repeated' END"
 )
@@ -44,7 +30,9 @@ def payload_events(responses: DataFrame, messages: DataFrame) -> DataFrame:
         "fetch_id",
         "org",
     )
-    sent = messages.selectExpr("msg_value AS payload", "msg_time AS event_time")
+    sent = messages.selectExpr(
+        "msg_value AS payload", "msg_time AS event_time", "string(msg_seq) AS message"
+    )
     events = fetched.unionByName(sent.where("payload IS NOT NULL"), allowMissingColumns=True)
     return events.withColumn("digest", F.unhex(F.sha2("payload", 256))).drop("payload")
 
@@ -70,9 +58,9 @@ def _count_deliveries(slotted: DataFrame) -> DataFrame:
     own = F.col("fetch_id").isNull() & (F.col("slots_back") == 0)
     following = F.col("slots_back") == 1
     phases = slotted.groupBy(*_SLOT, "phase").agg(
-        F.sum(F.when(own, F.col("messages")).otherwise(0)).alias("own"),
+        F.count_if(own).alias("own"),
         F.min(F.when(own, F.col("event_time"))).alias("own_at"),
-        F.sum(F.when(following, F.col("messages")).otherwise(0)).alias("next"),
+        F.count_if(following).alias("next"),
         F.min(F.when(following, F.col("event_time"))).alias("next_at"),
     )
     swept = KeyOrder.probe(slotted, _SLOT, ["phase"]).scan(
@@ -86,42 +74,39 @@ def _count_deliveries(slotted: DataFrame) -> DataFrame:
         "own + own_after + next_before + next AS deliveries",
         "least(own_at, own_after_at, next_before_at, next_at) AS first_delivery",
     )
-    return lookup(slotted.where("fetch_id IS NOT NULL"), matches, [*_SLOT, "phase"])
+    return lookup(slotted.where("fetch_id IS NOT NULL"), matches, [*_SLOT, "phase"]).selectExpr(
+        "fetch_id", "org", "deliveries", "first_delivery", f"{_STATUS_SQL} AS status", "day"
+    )
 
 
 class DeliveryCheck(BatchwiseJob):
     """Keep a table of deliveries per successful fetch, from a stream of :func:`payload_events`.
 
-    Either side may come arbitrarily late. All events are kept in a narrow log, and each batch
-    recounts only the slots that it touches.
+    Either side may come arbitrarily late, so the events are kept in ``<table>_events``. Both tables
+    are partitioned by ``day``. A batch reads only the days that it touches, and recounts only its
+    slots. An event that is stored twice counts once.
     """
 
-    def __init__(self, spark: SparkSession, table: str, checkpoint: str | None = None) -> None:
-        super().__init__(spark, table, checkpoint)
-        self._events = ChangeLog(
-            f"{self.checkpoint}/events",
-            _EVENT_SCHEMA,
-            keys=["digest", "event_time", "fetch_id", "batch_id"],
-        )
-        self._deliveries = ChangeLog(
-            f"{self.checkpoint}/deliveries", _DELIVERY_SCHEMA, keys=["fetch_id"]
-        )
-
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("digest", "event_time", "fetch_id", "org")
+        return stream.withColumn("day", utc_date("event_time"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        counted = batch.groupBy(*batch.columns).agg(
-            F.count_if(F.isnull("fetch_id")).alias("messages")
-        )
-        arrived = self._events.append(counted, batch_id)
-
-        history = _in_slots(self._events.before(spark, batch_id + 1))
-        new_events = _in_slots(self._events.made_by(spark, batch_id))
-        # An event is in at most two slots; `distinct` drops what an interrupted attempt wrote.
-        touched = narrow_to(history, new_events, _SLOT, 2 * arrived).distinct()
-        with cached(touched) as slotted:
-            self._deliveries.append(_count_deliveries(slotted), batch_id)
-        columns = [*_DELIVERY_SCHEMA.fieldNames(), f"{_STATUS_SQL} AS status"]
-        self._deliveries.publish(spark, self.table, batch_id, columns)
+        spark, events_table = batch.sparkSession, f"{self.table}_events"
+        with cached(batch.hint("rebalance", "day")) as events:
+            events.write.saveAsTable(events_table, "parquet", "append", "day")
+            arrived = _in_slots(events)
+            slot_day = utc_date(F.timestamp_micros(F.col("slot") * DELIVERY_MICROS))
+            visits, days = arrived.agg(F.count("*"), F.collect_set(slot_day)).first()
+
+            # The last slot of a day is also visited by the first messages of the next.
+            days_read = among("day", {*days, *(day + timedelta(days=1) for day in days)})
+            history = _in_slots(spark.table(events_table).where(days_read))
+            with (
+                cached(narrow_to(history, arrived, _SLOT, visits).distinct()) as slotted,
+                cached(_count_deliveries(slotted)) as counted,
+            ):
+                MergedTable(spark, self.table, counted.schema, "day").merge(
+                    step_name(batch, batch_id),
+                    lambda stored: absent_from(stored, counted, ["fetch_id"]).union(counted),
+                    among("day", days),
+                )

@@ -1,8 +1,8 @@
 """Letting only the first copy of each repository id through a stream.
 
 ``dropDuplicates`` would keep an arbitrary copy within a micro-batch and send all copies of an id
-to one task. Here each batch is reduced to its true first copies by an aggregation, and those are
-checked against the ids of all earlier batches, so batch boundaries never change the outcome.
+to one task. A streaming aggregation picks the true first copy, reduces a hot id before the shuffle,
+and looks up just the batch's ids in Spark's state store.
 """
 
 from collections.abc import Sequence
@@ -11,72 +11,76 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
 
+from repotally.functions.payloads import payload_records
 from repotally.functions.times import utc_date
-from repotally.operators.cleaning import is_identified
-from repotally.operators.dedup import first_per_key
-from repotally.operators.joins import prefilter
-from repotally.operators.records import parse_messages
+from repotally.operators.cleaning import has_valid_size, is_identified
 from repotally.schemas import RECORD_FIELDS
-from repotally.streaming.change_log import ChangeLog
 
 
-def arriving_records(messages: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
-    """A stream's records as :func:`batch_first_copies` takes them.
+def first_sightings(
+    messages: DataFrame, fields: Sequence[str] = RECORD_FIELDS, carried: Sequence[str] = ()
+) -> DataFrame:
+    """A stream, for update mode, of each id's first record; see :func:`news`.
 
-    Records that cannot be identified and messages without records stay, with a null id, so that
-    one pass over the batch both deduplicates and counts.
+    A record comes with its ``position`` and the ``carried`` columns of its message. One more row
+    per batch, without an id, holds the counts that :func:`arrivals` reads.
     """
-    dated = messages.select("msg_seq", utc_date("msg_time").alias("day"), "msg_value")
-    records = parse_messages(dated, fields, keep_barren=True)
-    return records.withColumn("id", F.when(is_identified(), F.col("id")))
+    parsed = F.coalesce(payload_records(F.col("msg_value"), fields), F.array())
+    # Every message leads with an empty record at position -1, by which it is counted.
+    is_count = F.col("position") < 0
+    rows = (
+        messages.select("*", F.explode(F.array(parsed)).alias("parsed"))
+        .select(
+            "msg_seq",
+            *carried,
+            # In a stream this is the batch's time, which stays the same if the batch runs again.
+            F.current_timestamp().alias("batch"),
+            utc_date("msg_time").alias("day"),
+            F.size("parsed").alias("records"),
+            F.posexplode(F.array_prepend("parsed", None)).alias("place", "record"),
+        )
+        .select("*", (F.col("place") - 1).alias("position"), "record.*")
+        .where(is_count | is_identified())
+    )
+    first = F.struct("msg_seq", "position", *carried, *[name for name in fields if name != "id"])
+    return rows.groupBy("id", F.when(is_count, F.col("batch")).alias("counted_batch")).agg(
+        F.min(first).alias("first"),
+        (F.min("batch") == F.max("batch")).alias("is_new"),
+        F.count_if(is_count).alias("messages"),
+        F.sum(F.when(is_count, F.col("records"))).alias("records"),
+        F.min("day").alias("batch_day"),
+    )
 
 
-def batch_first_copies(records: DataFrame) -> DataFrame:
-    """A batch's first record of each id, with the counts that :func:`arrivals` adds up."""
-    return first_per_key(
-        records,
-        ["id"],
-        ["msg_seq", "position"],
-        messages=F.expr("count_if(position IS NULL OR position = 0)"),
-        records=F.expr("count(position)"),
-        batch_day=F.expr("min(day)"),
-    )
+def news(batch: DataFrame) -> DataFrame:
+    """Of a batch of :func:`first_sightings`, the counts and the ids that no earlier batch had."""
+    return batch.where("is_new").select("id", "first.*", "messages", "records", "batch_day")
 
 
 class Arrivals(NamedTuple):
-    """What a batch brought; ``batch_day`` is the UTC day on which its oldest message was sent."""
+    """What a batch brought. A new entry is the first copy of an id, if its size is valid.
+
+    ``batch_day`` is the UTC day on which the oldest message was sent.
+    """
 
-    ids: int
     messages: int
     records: int
     batch_day: date | None
-
-
-def arrivals(first_copies: DataFrame) -> Arrivals:
-    """Add up the counts that :func:`batch_first_copies` left."""
-    totals = first_copies.selectExpr(
-        "count(id) AS ids",
-        "zeroifnull(sum(messages)) AS messages",
-        "zeroifnull(sum(records)) AS records",
-        "min(batch_day) AS batch_day",
+    new_entries: int
+    least_id: int | None
+    greatest_id: int | None
+
+
+def arrivals(new_rows: DataFrame) -> Arrivals:
+    """Sum up the result of :func:`news`."""
+    entry_id = F.when(has_valid_size(), F.col("id"))
+    totals = new_rows.agg(
+        F.zeroifnull(F.sum("messages")),
+        F.zeroifnull(F.sum("records")),
+        F.min("batch_day"),
+        F.count(entry_id),
+        F.min(entry_id),
+        F.max(entry_id),
     )
-    return Arrivals(**totals.first().asDict())
-
-
-class SeenIds:
-    """The ids that a stream has met, including those whose first copy had a bad size."""
-
-    def __init__(self, folder: str) -> None:
-        self._log = ChangeLog(folder, StructType().add("id", LongType()), keys=["id"])
-
-    def unseen(self, first_copies: DataFrame, row_count: int, batch_id: int) -> DataFrame:
-        """Those of a batch's ``row_count`` first copies whose id no earlier batch had."""
-        earlier = self._log.before(first_copies.sparkSession, batch_id)
-        known = prefilter(earlier, first_copies, ["id"], row_count)
-        return first_copies.where("id IS NOT NULL").join(known, "id", "left_anti")
-
-    def remember(self, unseen: DataFrame, batch_id: int) -> None:
-        """Store a batch's new ids. Every batch must call this, even if it has none."""
-        self._log.append(unseen, batch_id)
+    return Arrivals(*totals.first())

@@ -2,50 +2,57 @@
 
 import logging
 from collections.abc import Mapping
-from datetime import date
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repotally.operators.cleaning import has_valid_size, to_table_rows
+from repotally.operators.frames import empty_frame
 from repotally.operators.joins import flag_present, prefilter
-from repotally.schemas import REPOSITORY_KEY
+from repotally.schemas import REPOSITORY_COLUMNS, REPOSITORY_KEY, REPOSITORY_SCHEMA
 from repotally.sinks.console import show_batch
-from repotally.sinks.tables import append_by_name, missing_rows, read_table, require_fit
+from repotally.sinks.tables import append_by_name, read_table, require_fit
 from repotally.streaming.base import BatchwiseJob
-from repotally.streaming.first_seen import (
-    Arrivals,
-    SeenIds,
-    arrivals,
-    arriving_records,
-    batch_first_copies,
-)
+from repotally.streaming.first_seen import Arrivals, arrivals, first_sightings, news
 from repotally.workspace import cached
 
 logger = logging.getLogger(__name__)
 
 
-class BatchCounts(NamedTuple):
-    """What became of a batch. A new entry is the first copy of an id, if its size is valid."""
+def stored_keys(stored: DataFrame, entries: DataFrame, arrived: Arrivals) -> DataFrame:
+    """The table's keys that a batch's entries may match.
+
+    Their range of ids is pushed into the scan. The job writes its files in the order of ids, so
+    Parquet skips the row groups and pages outside that range.
+    """
+    in_range = stored.where(F.col("id").between(arrived.least_id, arrived.greatest_id))
+    return prefilter(in_range.select(*REPOSITORY_KEY), entries, ["id"], arrived.new_entries)
 
-    messages: int
-    records: int
-    new_entries: int
-    inserted: int
+
+def _counts(arrived: Arrivals, inserted: int) -> dict[str, int]:
+    return {
+        "messages": arrived.messages,
+        "records": arrived.records,
+        "new_entries": arrived.new_entries,
+        "inserted": inserted,
+    }
 
 
 class IngestJob(BatchwiseJob):
     """Append each repository at its first sight, unless the table has it under the same owner.
 
-    Two guards keep repeats out. The checkpoint remembers every id the job has met, and each batch
-    is checked against the table's current content, which also covers a restart without saved
-    progress. Stored rows are never changed. The table is created with the first rows.
+    Two guards keep repeats out. The stream's state remembers every id the job has met, and new
+    entries are checked against the table's current content, which also covers a restart without
+    saved progress. A batch without new entries does not touch the table. Stored rows are never
+    changed. The table is created with the first rows.
 
-    ``preview`` prints each batch's schema and first rows. ``metrics_table`` gets one row per
-    batch. ``stamp`` adds constant columns to every inserted row, such as the number of the run.
+    ``preview`` prints each batch's schema and first rows. ``metrics_table`` gets one row per batch,
+    for which the table's rows are counted. ``ledger_table`` gets one row per id, with the message
+    that decided its fate. ``stamp`` adds constant columns to every inserted row.
     """
 
+    output_mode = "update"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -54,62 +61,68 @@ class IngestJob(BatchwiseJob):
         *,
         preview: bool = False,
         metrics_table: str | None = None,
+        ledger_table: str | None = None,
         stamp: Mapping[str, int | str] | None = None,
     ) -> None:
         super().__init__(spark, table, checkpoint)
         self._preview = preview
         self._metrics_table = metrics_table
-        self._stamp = {name: F.lit(value) for name, value in (stamp or {}).items()}
-        self._seen = SeenIds(f"{self.checkpoint}/seen_ids")
+        self._ledger_table = ledger_table
+        self._stamp = [F.lit(value).alias(name) for name, value in (stamp or {}).items()]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return arriving_records(stream)
+        return first_sightings(stream, carried=["msg_partition", "msg_offset"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch_first_copies(batch)) as first_copies:
-            arrived = arrivals(first_copies)
-            unseen = self._seen.unseen(first_copies, arrived.ids, batch_id)
-            rows = to_table_rows(unseen).withColumns(self._stamp)
-
-            stored = read_table(batch.sparkSession, self.table, rows.schema)
-            require_fit(rows, self.table, stored.schema)
-            same_ids = prefilter(stored, first_copies, ["id"], arrived.ids)
-
-            with cached(flag_present(rows, same_ids, REPOSITORY_KEY, "is_stored")) as judged:
-                counts = self._remember(judged, arrived, batch_id)
+        with cached(news(batch)) as new_rows:
+            arrived = arrivals(new_rows)
+            with cached(self._decide(new_rows, arrived)) as decided:
+                inserts = decided.where("outcome = 'inserted'")
+                inserted = inserts.count() if arrived.new_entries else 0
                 # Before the append: a batch that runs again after it finds nothing to insert.
                 if self._metrics_table:
-                    self._record_metrics(stored, batch_id, arrived.batch_day, counts)
-                self._store(judged.where(has_valid_size()), batch_id, counts)
-        logger.info("batch %d into %s: %s", batch_id, self.table, counts)
-
-    def _remember(self, judged: DataFrame, arrived: Arrivals, batch_id: int) -> BatchCounts:
-        """Save the batch's new ids, and count its entries on the way."""
-        observation, is_entry = Observation(), has_valid_size()
-        observed = judged.observe(
-            observation,
-            F.count_if(is_entry).alias("new_entries"),
-            F.count_if(is_entry & ~F.col("is_stored")).alias("inserted"),
+                    self._record_metrics(batch.sparkSession, batch_id, arrived, inserted)
+                if self._ledger_table:
+                    self._record_decisions(decided, batch_id)
+                if self._preview and arrived.new_entries:
+                    entries = self._as_stored(decided.where(has_valid_size()))
+                    show_batch(f"batch {batch_id}", entries)
+                if inserted:
+                    append_by_name(self._as_stored(inserts).sortWithinPartitions("id"), self.table)
+        listed = ", ".join(f"{name}={count}" for name, count in _counts(arrived, inserted).items())
+        logger.info("batch %d into %s: %s", batch_id, self.table, listed)
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*REPOSITORY_COLUMNS, *self._stamp)
+
+    def _decide(self, new_rows: DataFrame, arrived: Arrivals) -> DataFrame:
+        """The first copy of each new id, as a table row with its origin and its ``outcome``."""
+        spark, origin = new_rows.sparkSession, ["msg_partition", "msg_offset", "position"]
+        rows = to_table_rows(new_rows.where("id IS NOT NULL"), keep=origin)
+        keys = empty_frame(spark, REPOSITORY_SCHEMA)
+        if arrived.new_entries:
+            entries = self._as_stored(rows.where(has_valid_size()))
+            stored = read_table(spark, self.table, entries.schema)
+            require_fit(entries, self.table, stored.schema)
+            keys = stored_keys(stored, entries, arrived)
+        outcome = F.when(F.col("is_stored"), "already_stored").otherwise("inserted")
+        return flag_present(rows, keys, REPOSITORY_KEY, "is_stored").withColumn(
+            "outcome", F.when(has_valid_size(), outcome).otherwise("bad_size")
         )
-        self._seen.remember(observed, batch_id)
-        return BatchCounts(arrived.messages, arrived.records, **observation.get)
-
-    def _store(self, entries: DataFrame, batch_id: int, counts: BatchCounts) -> None:
-        if self._preview and counts.new_entries:
-            show_batch(f"batch {batch_id}", entries.drop("is_stored"))
-        if counts.inserted:
-            append_by_name(entries.where("NOT is_stored").drop("is_stored"), self.table)
 
     def _record_metrics(
-        self, stored: DataFrame, batch_id: int, batch_day: date | None, counts: BatchCounts
+        self, spark: SparkSession, batch_id: int, arrived: Arrivals, inserted: int
     ) -> None:
-        row = stored.agg(
+        counts = _counts(arrived, inserted)
+        row = read_table(spark, self.table, REPOSITORY_SCHEMA).agg(
             F.lit(self.checkpoint).alias("checkpoint"),
             F.lit(batch_id).cast("bigint").alias("batch_id"),
-            F.lit(batch_day).cast("date").alias("batch_day"),
-            *[F.lit(count).cast("bigint").alias(name) for name, count in counts._asdict().items()],
-            (F.count("*") + counts.inserted).alias("table_rows"),
+            F.lit(arrived.batch_day).cast("date").alias("batch_day"),
+            *[F.lit(count).cast("bigint").alias(name) for name, count in counts.items()],
+            (F.count("*") + inserted).alias("table_rows"),
         )
-        if self.may_be_repeated(batch_id):
-            row = missing_rows(row, self._metrics_table, ["checkpoint", "batch_id"])
-        append_by_name(row, self._metrics_table)
+        self.append_once(row, self._metrics_table, ["checkpoint", "batch_id"], batch_id)
+
+    def _record_decisions(self, decided: DataFrame, batch_id: int) -> None:
+        rows = decided.select("id", "msg_partition", "msg_offset", "position", "owner", "outcome")
+        self.append_once(rows, self._ledger_table, ["id"], batch_id)

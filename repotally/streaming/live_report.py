@@ -1,52 +1,39 @@
 """The two language reports, kept current straight from the message stream."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructType
 
 from repotally.operators.cleaning import fill_defaults, has_valid_size
-from repotally.streaming.base import BatchwiseJob
-from repotally.streaming.change_log import ChangeLog
-from repotally.streaming.first_seen import SeenIds, arriving_records, batch_first_copies
+from repotally.sinks.merges import MergedTable
+from repotally.streaming.base import BatchwiseJob, step_name
+from repotally.streaming.first_seen import first_sightings, news
 from repotally.workspace import cached
 
-_REPORT_SCHEMA = (
-    StructType()
-    .add("language", StringType())
-    .add("count", LongType())
-    .add("maxStars", IntegerType())
-)
+
+def _totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("language").agg(
+        F.sum("count").alias("count"), F.max("maxStars").alias("maxStars")
+    )
 
 
 class LiveLanguageReport(BatchwiseJob):
     """Count, per language, the repositories that the ingest job would store, and their top stars.
 
-    A batch adds to the totals as they were before it, so running it again counts nothing twice.
+    A new checkpoint reads its input from the start, and so also starts the counts afresh.
     """
 
-    def __init__(self, spark: SparkSession, table: str, checkpoint: str | None = None) -> None:
-        super().__init__(spark, table, checkpoint)
-        self._seen = SeenIds(f"{self.checkpoint}/seen_ids")
-        self._report = ChangeLog(f"{self.checkpoint}/report", _REPORT_SCHEMA, keys=["language"])
+    output_mode = "update"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return arriving_records(stream, ["id", "size", "html_url", "stargazers_count", "language"])
+        return first_sightings(stream, ["id", "size", "html_url", "stargazers_count", "language"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        earlier = self._report.current(self._report.before(spark, batch_id)).drop("batch_id")
-        with (
-            cached(batch_first_copies(batch)) as first_copies,
-            cached(self._seen.unseen(first_copies, first_copies.count(), batch_id)) as unseen,
-        ):
-            self._seen.remember(unseen, batch_id)
-            added = fill_defaults(unseen.where(has_valid_size())).selectExpr(
-                "language", "1L AS count", "stargazers_count AS maxStars"
-            )
-            totals = (
-                earlier.unionByName(added)
-                .groupBy("language")
-                .agg(F.sum("count").alias("count"), F.max("maxStars").alias("maxStars"))
-            )
-            self._report.append(totals, batch_id)
-        self._report.publish(spark, self.table, batch_id)
+        entries = fill_defaults(news(batch).where(has_valid_size())).selectExpr(
+            "language", "1L AS count", "stargazers_count AS maxStars"
+        )
+        with cached(_totals(entries)) as added:
+            if added.count() or batch_id == 0:
+                MergedTable(batch.sparkSession, self.table, added.schema).merge(
+                    step_name(batch, batch_id),
+                    lambda stored: _totals(stored.unionByName(added)) if batch_id else added,
+                )

@@ -6,9 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from repotally.functions.payloads import record_count
 from repotally.functions.responses import RATE_LIMIT_CODES, is_publishable
+from repotally.operators.joins import absent_from
 from repotally.session import session_setting
-from repotally.streaming.base import BatchwiseJob
-from repotally.streaming.change_log import ChangeLog
+from repotally.sinks.merges import MergedTable
+from repotally.streaming.base import BatchwiseJob, step_name
+from repotally.workspace import cached
 
 # Tasks aggregate their input before the shuffle, so the state stores get few rows at any scale.
 WINDOW_STATE_PARTITIONS = 4
@@ -29,9 +31,12 @@ class WindowMonitor(BatchwiseJob):
             return super().start(stream, follow)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        windows = ChangeLog(f"{self.checkpoint}/windows", batch.schema, keys=batch.columns[:1])
-        windows.append(batch, batch_id)
-        windows.publish(batch.sparkSession, self.table, batch_id)
+        with cached(batch) as changed:
+            if changed.count() or batch_id == 0:
+                MergedTable(batch.sparkSession, self.table, batch.schema).merge(
+                    step_name(batch, batch_id),
+                    lambda stored: absent_from(stored, changed, batch.columns[:1]).union(changed),
+                )
 
 
 class HourlyVolume(WindowMonitor):

@@ -1,29 +1,18 @@
 """Grouping each organisation's fetches and retries into sessions."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, StructType, TimestampType
 
 from repotally.functions.responses import is_publishable
-from repotally.functions.times import MICROS_PER_MINUTE, micros_between, whole_periods
-from repotally.operators.joins import narrow_to
-from repotally.streaming.base import BatchwiseJob
-from repotally.streaming.change_log import ChangeLog
+from repotally.functions.times import MICROS_PER_MINUTE, micros_between, utc_date, whole_periods
+from repotally.sinks.merges import MergedTable
+from repotally.streaming.base import BatchwiseJob, step_name
 from repotally.workspace import cached
 
 # A fetch that follows the one before by more than this starts a new session.
 SESSION_GAP_MICROS = 30 * MICROS_PER_MINUTE
 
 _SPAN_COLUMNS = ("org", "session_start", "session_end", "fetches", "failures")
-_SESSION_SCHEMA = (
-    StructType()
-    .add("org", StringType())
-    .add("session_start", TimestampType())
-    .add("session_end", TimestampType())
-    .add("fetches", LongType())
-    .add("failures", LongType())
-    .add("absorbed", BooleanType())
-)
 
 
 def _spans(fetches: DataFrame) -> DataFrame:
@@ -44,54 +33,46 @@ def _spans(fetches: DataFrame) -> DataFrame:
     )
 
 
-def _session_changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The sessions that new spans create or change, and the stored ones that those absorb."""
-    spans = stored.select(*_SPAN_COLUMNS, F.lit(False).alias("is_new")).unionByName(
-        arrived.withColumn("is_new", F.lit(True))
-    )
+def _sessions(spans: DataFrame) -> DataFrame:
+    """Join the spans of an organisation that lie within the gap of each other."""
     in_time = Window.partitionBy("org").orderBy("session_start")
     reached = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     continues = micros_between(reached, "session_start") <= SESSION_GAP_MICROS
-    opening = F.when(continues, None).otherwise(F.col("session_start"))
-    session = Window.partitionBy("org", "opened_at")
-    absorbed = F.col("session_start") != F.col("opened_at")
     return (
-        spans.withColumn("opening", opening)
+        spans.withColumn("opening", F.when(continues, None).otherwise(F.col("session_start")))
         .withColumn("opened_at", F.max("opening").over(in_time))
-        .withColumns(
-            {
-                "session_end": F.max("session_end").over(session),
-                "fetches": F.sum("fetches").over(session),
-                "failures": F.sum("failures").over(session),
-                "changed": F.max("is_new").over(session),
-                "absorbed": absorbed,
-            }
+        .groupBy("org", F.col("opened_at").alias("session_start"))
+        .agg(
+            F.max("session_end").alias("session_end"),
+            F.sum("fetches").alias("fetches"),
+            F.sum("failures").alias("failures"),
         )
-        .where(F.col("changed") & ~(absorbed & F.col("is_new")))
+        .withColumns({"succeeded": F.expr("failures < fetches"), "day": utc_date("session_end")})
     )
 
 
 class FetchSessions(BatchwiseJob):
     """Keep a table of fetch sessions, in which a late fetch may extend one or join two.
 
-    Spark's session windows either drop late rows or emit every session in every batch. This job
-    merges each batch into the stored sessions of just the organisations that it touches.
+    Spark's session windows either drop late rows or emit every session in every batch. This table
+    is partitioned by the ``day`` on which a session ends, and a batch reads and rewrites only the
+    days from its oldest fetch on. A new checkpoint reads its input from the start, and so also
+    starts the table afresh.
     """
 
-    def __init__(self, spark: SparkSession, table: str, checkpoint: str | None = None) -> None:
-        super().__init__(spark, table, checkpoint)
-        self._sessions = ChangeLog(
-            f"{self.checkpoint}/sessions", _SESSION_SCHEMA, keys=["org", "session_start"]
-        )
-
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("org", "fetched_at", (~is_publishable()).alias("failed"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark, log = batch.sparkSession, self._sessions
+        step = step_name(batch, batch_id)
         with cached(_spans(batch)) as arrived:
-            touched = narrow_to(log.before(spark, batch_id), arrived, ["org"], arrived.count())
-            stored = log.current(touched).where("NOT absorbed")
-            log.append(_session_changes(stored, arrived), batch_id)
-        columns = [*_SPAN_COLUMNS, "failures < fetches AS succeeded"]
-        log.publish(spark, self.table, batch_id, columns, where="NOT absorbed")
+            table = MergedTable(batch.sparkSession, self.table, _sessions(arrived).schema, "day")
+            earliest_end = F.timestamp_micros(F.unix_micros("session_start") - SESSION_GAP_MICROS)
+            if batch_id == 0:
+                table.merge(step, lambda stored: _sessions(arrived))
+            elif first_day := arrived.agg(F.min(utc_date(earliest_end))).first()[0]:
+                table.merge(
+                    step,
+                    lambda stored: _sessions(stored.select(*_SPAN_COLUMNS).union(arrived)),
+                    f"day >= '{first_day}'",
+                )

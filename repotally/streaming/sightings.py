@@ -5,18 +5,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import IntegerType, LongType, StructType, TimestampType
+from pyspark.sql.streaming.state import GroupStateTimeout
 
+from repotally.operators import kernels
 from repotally.operators.cleaning import fill_defaults, is_usable
-from repotally.operators.dedup import first_per_key, last_per_key
-from repotally.operators.joins import lookup, prefilter
-from repotally.operators.kernels import newest_per_key
-from repotally.operators.ordered import KeyOrder, running_max
-from repotally.operators.sightings import RECENCY, latest_sightings
-from repotally.schemas import RECORD_FIELDS, SNAPSHOT_SCHEMA
-from repotally.sinks.tables import append_by_name, missing_rows
-from repotally.streaming.base import BatchwiseJob, StreamJob
-from repotally.streaming.change_log import ChangeLog
+from repotally.operators.dedup import last_per_key
+from repotally.operators.joins import split_by_match
+from repotally.operators.sightings import RECENCY
+from repotally.sinks.merges import MergedTable, among
+from repotally.streaming.base import BatchwiseJob, StreamJob, step_name
 from repotally.workspace import cached
 
 # How long, in event time, the bounded deduplication remembers an id.
@@ -25,32 +22,49 @@ DEDUP_MEMORY = "7 days"
 # A change of at least this many stars, up or down, raises an alert.
 SURGE_STARS = 50
 
+LATEST_BUCKETS = 16
+
 
 class LatestSightings(BatchwiseJob):
     """Keep a table of each repository's newest usable sighting and the time of its first.
 
-    Sightings are compared by their own time, not by their batch, so a late one never overwrites
-    a newer one and a batch has no need to read the table.
+    Sightings are compared by their own time, so a late or repeated one changes nothing, even after
+    the checkpoint was lost. Ids are dealt to a fixed number of ``buckets``, the table's partitions,
+    and a batch rewrites those that hold its ids. Choose about one per 100 MB that it will reach.
     """
 
-    def __init__(self, spark: SparkSession, table: str, checkpoint: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        table: str,
+        checkpoint: str | None = None,
+        buckets: int = LATEST_BUCKETS,
+    ) -> None:
         super().__init__(spark, table, checkpoint)
-        self._states = ChangeLog(
-            f"{self.checkpoint}/states",
-            StructType(list(SNAPSHOT_SCHEMA)).add("first_seen_at", TimestampType()),
-            keys=["id"],
-            recency=f"struct({', '.join(RECENCY)})",
-            merged={"first_seen_at": "min(first_seen_at)"},
-        )
+        self._buckets = buckets
+        # The number is part of the name, so a table that was dealt differently is refused.
+        self._bucket = f"bucket_of_{buckets}"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return fill_defaults(stream.where(is_usable()))
+        bucket = F.pmod(F.hash("id"), F.lit(self._buckets))
+        return fill_defaults(stream.where(is_usable())).withColumns(
+            {"first_seen_at": F.col("seen_at"), self._bucket: bucket}
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        newest = latest_sightings(batch, *batch.columns, first_seen_at=F.min("seen_at"))
-        self._states.append(newest, batch_id)
-        columns = [*RECORD_FIELDS, "org", "seen_at", "first_seen_at"]
-        self._states.publish(batch.sparkSession, self.table, batch_id, columns)
+        def newest(sightings: DataFrame) -> DataFrame:
+            rows = last_per_key(sightings, ["id"], RECENCY, earliest=F.min("first_seen_at"))
+            return rows.withColumn("first_seen_at", F.col("earliest")).drop("earliest")
+
+        def merged(stored: DataFrame) -> DataFrame:
+            met, others = split_by_match(stored, arrived, ["id"])
+            rows = others.unionByName(newest(met.unionByName(arrived)))
+            return rows.hint("rebalance", self._bucket)
+
+        with cached(newest(batch)) as arrived:
+            touched = among(self._bucket, arrived.agg(F.collect_set(self._bucket)).first()[0])
+            table = MergedTable(batch.sparkSession, self.table, batch.schema, self._bucket)
+            table.merge(step_name(batch, batch_id), merged, touched)
 
 
 class BoundedDedup(StreamJob):
@@ -65,7 +79,7 @@ class BoundedDedup(StreamJob):
         )
         # Spark's streaming deduplication shuffles every row. Thinning each Arrow batch first keeps
         # a hot id from flooding one task; its newest row is timely whenever any of its rows is.
-        thin = partial(newest_per_key, key="id", time="seen_at")
+        thin = partial(kernels.newest_per_key, key="id", time="seen_at")
         return (
             sightings.mapInArrow(thin, sightings.schema)
             .withWatermark("seen_at", DEDUP_MEMORY)
@@ -80,58 +94,28 @@ class StarSurges(BatchwiseJob):
     """Append an alert whenever a repository's stars move by :data:`SURGE_STARS` or more.
 
     A sighting is accepted only if it is newer than all that arrived before it, and is compared
-    with the last accepted one. Alerts are inserted if absent, so a repeated batch repeats none.
+    with the last accepted one, which is the id's state. Tasks drop what they can see to be
+    overtaken before the shuffle, so however many rows an id has, it keeps one per poll.
     """
 
-    def __init__(self, spark: SparkSession, table: str, checkpoint: str | None = None) -> None:
-        super().__init__(spark, table, checkpoint)
-        schema = (
-            StructType()
-            .add("id", LongType())
-            .add("seen_at", TimestampType())
-            .add("stars", IntegerType())
-        )
-        # The last accepted sighting is the newest, and of equally new ones the first to arrive.
-        self._accepted = ChangeLog(
-            f"{self.checkpoint}/accepted", schema, keys=["id"], recency="struct(seen_at, -batch_id)"
-        )
-
     def prepare(self, stream: DataFrame) -> DataFrame:
-        counted = stream.where(F.col("id").isNotNull() & (F.col("stargazers_count") >= 0))
-        return counted.selectExpr(
-            "snapshot_id", "id", "org", "seen_at", "stargazers_count AS stars"
+        sightings = stream.where("id IS NOT NULL AND stargazers_count >= 0").selectExpr(
+            "snapshot_id", "id", "org", "unix_micros(seen_at) seen_at", "stargazers_count stars"
         )
+        alerts = (
+            sightings.mapInArrow(kernels.drop_overtaken, sightings.schema)
+            .groupBy("id")
+            .applyInPandasWithState(
+                kernels.surge_finder(SURGE_STARS),
+                f"{sightings.schema.toDDL()}, previous_seen_at bigint, previous_stars int",
+                "seen_at bigint, stars int",
+                self.output_mode,
+                GroupStateTimeout.NoTimeout,
+            )
+        )
+        instants = {name: F.timestamp_micros(name) for name in ("seen_at", "previous_seen_at")}
+        change = F.expr("bigint(stars) - previous_stars")
+        return alerts.withColumns({**instants, "star_change": change})
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark, log = batch.sparkSession, self._accepted
-        # Of sightings with equal times only the first to arrive can be accepted.
-        with cached(first_per_key(batch, ["id", "seen_at"], ["snapshot_id"])) as arrived:
-            row_count = arrived.count()
-            earlier = prefilter(log.before(spark, batch_id), arrived, ["id"], row_count)
-            accepted = _accept(arrived, row_count, log.current(earlier))
-            alerts = accepted.where(F.abs("star_change") >= SURGE_STARS)
-            if self.may_be_repeated(batch_id):
-                alerts = missing_rows(alerts, self.table, ["snapshot_id"])
-            append_by_name(alerts, self.table)
-            log.append(last_per_key(arrived, ["id"], ["seen_at"]), batch_id)
-
-
-def _accept(arrived: DataFrame, row_count: int, carried: DataFrame) -> DataFrame:
-    """The batch's accepted sightings, each beside the accepted one before it, if any.
-
-    That one is the newest of all earlier arrivals, in this batch or ``carried`` over.
-    """
-    sighting = F.struct("seen_at", "stars")
-    order = KeyOrder.probe(arrived, ["id"], ["snapshot_id"], row_count)
-    scanned = order.scan(arrived, before={"in_batch": running_max(sighting)})
-    joined = lookup(scanned, carried.select("id", sighting.alias("carried")), ["id"], "left")
-    return (
-        joined.withColumn("previous", F.greatest("in_batch", "carried"))
-        .where("previous IS NULL OR seen_at > previous.seen_at")
-        .selectExpr(
-            *arrived.columns,
-            "previous.seen_at AS previous_seen_at",
-            "previous.stars AS previous_stars",
-            "bigint(stars) - previous.stars AS star_change",
-        )
-    )
+        self.append_once(batch, self.table, ["snapshot_id"], batch_id)

@@ -1,18 +1,22 @@
 """The stream job across batches, restarts and failures."""
 
+import json
 import logging
 from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from repotally.schemas import REPOSITORY_COLUMNS, REPOSITORY_SCHEMA
 from repotally.sinks.tables import append_by_name
-from repotally.sources.messages import LandingFolder, from_kafka_columns
-from repotally.streaming.first_seen import SeenIds
-from repotally.streaming.ingest import IngestJob
+from repotally.sources import datasets
+from repotally.sources.messages import from_kafka_columns, to_kafka_columns
+from repotally.streaming import ingest
+from repotally.streaming.first_seen import Arrivals, arrivals
+from repotally.streaming.ingest import IngestJob, stored_keys
 from tests.streams import Feed
-from tests.support import at, frame, message, record, stored
+from tests.support import at, frame, message, record, rows_of, stored
 
 
 @pytest.fixture
@@ -66,13 +70,12 @@ def test_a_batch_repeated_after_its_write_adds_no_rows_and_no_metrics(spark, fee
 
 
 def test_a_batch_survives_the_loss_of_its_cached_rows(spark, feed, monkeypatch):
-    remember = SeenIds.remember
-
-    def remember_and_lose_cache(*arguments):
-        remember(*arguments)
+    def count_and_lose_cache(new_rows):
+        counted = arrivals(new_rows)
         spark.catalog.clearCache()
+        return counted
 
-    monkeypatch.setattr(SeenIds, "remember", remember_and_lose_cache)
+    monkeypatch.setattr(ingest, "arrivals", count_and_lose_cache)
     feed.send(message(1, [record(1), record(2, size=-1)]))
     feed.run(IngestJob)
     feed.send(message(2, [record(1, "moved"), record(2), record(3)]))
@@ -134,16 +137,64 @@ def test_reports_counts_and_shows_five_uncut_rows(feed, capsys, caplog):
     assert "new_entries=9, inserted=9" in caplog.text
 
 
-def test_runs_on_the_columns_of_a_kafka_source(spark, feed):
-    feed.send(
-        message(1, [record(1, forks=1)], sent=at(seconds=9)),
-        message(2, [record(1, forks=2)], sent=at(seconds=5)),
-    )
-    records = (
-        LandingFolder(feed.folder)
-        .stream(spark)
-        .drop("msg_seq")
-        .toDF("partition", "offset", "timestamp", "key", "value")
+def test_a_batch_of_known_ids_costs_a_state_lookup_and_never_reads_the_table(feed, monkeypatch):
+    feed.send(message(1, [record(repo_id) for repo_id in range(100)]))
+    feed.run(IngestJob)
+
+    monkeypatch.delattr(ingest, "read_table")
+    feed.send(message(2, [record(1, "moved"), record(100, size=-1)]))
+    (state,) = feed.run(IngestJob).query.lastProgress.stateOperators
+    assert any(name.startswith("rocksdb") for name in state.customMetrics)
+    assert state.numRowsUpdated == 3 and len(feed.rows()) == 100
+
+
+def test_the_id_range_of_a_batch_is_pushed_into_the_scan_of_the_table(spark, sample_dir, capsys):
+    arrived = Arrivals(1, 3, None, new_entries=3, least_id=7, greatest_id=9)
+    keys = stored_keys(datasets.stored_repos(spark, sample_dir), spark.range(7, 10), arrived)
+    keys.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "GreaterThanOrEqual(id,7), LessThanOrEqual(id,9)" in plan
+    assert "ReadSchema: struct<id:bigint,owner:string>" in plan
+
+
+def test_the_ledger_has_one_decision_per_id_even_if_a_batch_runs_again(spark, feed):
+    ledger = feed.workspace.table("ledger")
+    append_by_name(frame(spark, [stored(1)], REPOSITORY_SCHEMA), feed.table)
+    feed.send(message(4, [record(1), record(2), record(3, size=None)]))
+    feed.crash(IngestJob, ledger_table=ledger)
+    feed.send(message(5, [record(3), record(4, size=-1)]))
+    assert feed.run(IngestJob, ledger_table=ledger).rows("id") == [(1,), (2,)]
+    assert rows_of(spark.table(ledger), "id", "msg_offset", "position", "outcome") == [
+        (1, 4, 0, "already_stored"),
+        (2, 4, 1, "inserted"),
+        (3, 4, 2, "bad_size"),
+        (4, 5, 1, "bad_size"),
+    ]
+
+
+@pytest.mark.parametrize("in_one_batch", [True, False])
+def test_a_kafka_partition_is_read_by_offset_whatever_the_times(workspace, tmp_path, in_one_batch):
+    class Topic(Feed):
+        def stream(self):
+            names = ("partition", "offset", "timestamp", "key", "value")
+            return from_kafka_columns(super().stream().drop("msg_seq").toDF(*names))
+
+    topic = Topic(workspace, tmp_path)
+    topic.send(message(1, [record(1, forks=1)], sent=at(seconds=9)))
+    if not in_one_batch:
+        topic.run(IngestJob)
+    topic.send(message(2, [record(1, forks=2)], sent=at(seconds=5)))
+    assert topic.run(IngestJob).rows("id", "forks") == [(1, 1)]
+
+
+def test_the_order_of_the_list_is_restored_from_kafka_headers(spark, feed):
+    sent = [(100, 10, 1), (100, 9, 2), (200, 1, 3)]
+    payloads = [(time, line, json.dumps([record(1, forks=forks)])) for time, line, forks in sent]
+    records = to_kafka_columns(frame(spark, payloads, "sent_at long, line_no long, payload string"))
+    records = records.withColumns(
+        {"partition": F.lit(0), "offset": F.monotonically_increasing_id(), "timestamp": F.now()}
     )
-    IngestJob(spark, feed.table).start(from_kafka_columns(records)).awaitTermination()
+    records.write.parquet(feed.folder)
+    topic = spark.readStream.schema(records.schema).parquet(feed.folder)
+    IngestJob(spark, feed.table).start(from_kafka_columns(topic, "line_no")).awaitTermination()
     assert feed.rows("id", "forks") == [(1, 2)]

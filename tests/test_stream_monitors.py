@@ -7,14 +7,13 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from repotally.plans import ingestion, monitoring
 from repotally.schemas import RESPONSE_SCHEMA, SNAPSHOT_SCHEMA
+from repotally.session import session_setting
 from repotally.sources import datasets
+from repotally.sources.messages import LandingFolder
 from repotally.sources.replay import Replay
-from repotally.streaming import change_log
-from repotally.streaming.change_log import ChangeLog, covering_ranges
 from repotally.streaming.deliveries import DeliveryCheck, payload_events
 from repotally.streaming.ingest import IngestJob
 from repotally.streaming.live_report import LiveLanguageReport
@@ -181,30 +180,51 @@ def test_bounded_dedup_keeps_every_timely_id_and_spaces_repeats(spark, request,
     ],
     ids=["ingest", "sessions", "latest", "surges"],
 )
-def test_batch_boundaries_and_folding_change_nothing(
-    spark, workspace, awkward_dir, monkeypatch, job, source, statement
-):
-    monkeypatch.setattr(change_log, "FOLD", 2)
+def test_batch_boundaries_change_nothing(spark, workspace, awkward_dir, job, source, statement):
     rows, table = source(spark, awkward_dir), workspace.table("result")
     fifths = F.ntile(5).over(Window.orderBy(rows.columns[0]))
     Replay(rows, fifths).run(job(spark, table).start)
-    assert_matches_sql(spark.table(table), awkward_dir, statement)
+    assert_matches_sql(spark.table(table).drop("day", "bucket_of_16"), awkward_dir, statement)
 
 
-def test_few_folders_cover_many_batches():
-    assert covering_ranges(0) == []
-    assert covering_ranges(274) == ["0-255", "256-271", "272-272", "273-273"]
-    assert max(len(covering_ranges(batches)) for batches in range(4096)) == 45
+def test_the_current_state_is_a_table_that_outlives_its_checkpoint(spark, workspace, tmp_path):
+    feed = Feed(workspace, tmp_path, SNAPSHOT_SCHEMA)
+    feed.send(*(snapshot(repo_id, repo_id) for repo_id in range(50)))
+    files = set(feed.run(LatestSightings).result().inputFiles())
+    assert not any("/checkpoint/" in name for name in files)
+    assert "Exchange" not in feed.result()._jdf.queryExecution().executedPlan().toString()
+
+    later = Feed(workspace, tmp_path / "later", SNAPSHOT_SCHEMA)
+    later.send(snapshot(50, 7, at(days=1), forks=9))
+    LatestSightings(spark, feed.table).start(later.stream()).awaitTermination()
+    assert feed.rows("id", "forks") == [(n, 9 if n == 7 else 2) for n in range(50)]
+    assert len(files - set(feed.result().inputFiles())) == 1
 
 
-def test_a_change_log_shows_only_whole_published_batches(spark, workspace):
-    schema = StructType.fromDDL("name string, amount int")
-    log, view = ChangeLog(workspace.path("log"), schema, ["name"]), workspace.table("amounts")
-    log.append(frame(spark, [("a", 1), ("b", 2)], schema), 0)
-    log.publish(spark, view, 0)
-    log.append(frame(spark, [("a", None)], schema), 1)
+def test_a_session_moves_over_midnight_and_earlier_days_are_left_alone(workspace, tmp_path):
+    feed = Feed(workspace, tmp_path, RESPONSE_SCHEMA)
+    feed.send(response(1, fetched_at=at(days=-5)), response(2, fetched_at=at(minutes=-10)))
+    oldest_file = min(feed.run(FetchSessions).result().inputFiles())
+    feed.send(response(3, fetched_at=at(minutes=20)))
+    assert feed.run(FetchSessions).rows("session_start", "session_end", "fetches") == [
+        (at(days=-5), at(days=-5), 1),
+        (at(minutes=-10), at(minutes=20), 2),
+    ]
+    assert oldest_file in feed.result().inputFiles()
 
-    assert rows_of(spark.table(view)) == [("a", 1), ("b", 2)]
-    assert rows_of(log.current(log.before(spark, 1))) == [("a", 1, 0), ("b", 2, 0)]
-    log.publish(spark, view, 1)
-    assert rows_of(spark.table(view)) == [("a", None), ("b", 2)]
+
+def test_a_backlog_in_a_folder_is_consumed_whole_in_bounded_ordered_batches(spark, workspace):
+    folder = LandingFolder(workspace.path("messages"), max_files_per_batch=3)
+    payloads = spark.range(400).selectExpr("id * 7 % 400 + 1 AS line_no", "'[]' AS payload")
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
+        folder.send(payloads, "line_no")
+        folder.send(payloads, "line_no")
+
+    batches = []
+    writer = folder.stream(spark).writeStream.foreachBatch(
+        lambda batch, _: batches.append([seq for (seq,) in rows_of(batch, "msg_seq")])
+    )
+    progress = workspace.path("progress")
+    writer.trigger(availableNow=True).start(checkpointLocation=progress).awaitTermination()
+    assert [seq for batch in batches for seq in batch] == list(range(1, 801))
+    assert max(map(len, batches)) <= 200
