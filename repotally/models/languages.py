@@ -13,10 +13,6 @@ from repotally.workspace import materialise, materialise_measured
 OWNER_SMOOTHING = 10.0
 WORD_SMOOTHING = 60.0
 
-# A language leads a clue if it has this share of the clue's rows; the rarer ones are pooled. A
-# clue therefore has at most twenty votes, however many languages there are.
-LEADING_SHARE = 0.05
-
 # Log weights are summed as integers of this scale, so the order of adding cannot flip a tie.
 _WEIGHT_SCALE = 1_000_000
 
@@ -27,39 +23,19 @@ def _clues(rows: DataFrame) -> DataFrame:
     return rows.withColumn("clue", F.explode(clues))
 
 
-def _evidence(train: DataFrame, languages: DataFrame, train_rows: int) -> DataFrame:
-    """Per clue, ``votes`` for its leading languages: how much more it favours each than the rest.
+def _evidence(train: DataFrame, languages: DataFrame) -> DataFrame:
+    """Per clue, ``votes`` for every language that it was seen with.
 
-    A language's support is its count with the clue, divided by its share of all rows. Only
-    differences between languages decide, so the pooled rest needs no vote of its own.
+    A vote says how much more the clue favours that language than one it was never seen with. Only
+    such differences decide, so the unseen languages need no vote.
     """
+    smoothing = F.when(F.col("clue").startswith("@"), OWNER_SMOOTHING).otherwise(WORD_SMOOTHING)
+    weight = _scaled_log(1 + F.col("count") / (smoothing * F.col("share"))).alias("weight")
     counts = _clues(train).groupBy("clue", "language").count()
-    totals = counts.groupBy("clue").agg(F.sum("count").alias("clue_rows"))
-    leading = lookup(counts, totals, ["clue"]).where(
-        F.col("count") >= LEADING_SHARE * F.col("clue_rows")
-    )
-
-    def support(count: Column, language_rows: Column) -> Column:
-        smoothing = F.when(F.col("clue").startswith("@"), OWNER_SMOOTHING).otherwise(WORD_SMOOTHING)
-        return smoothing + F.zeroifnull(F.try_divide(count, language_rows / train_rows))
-
-    def vote(leader: Column) -> Column:
-        odds = support(leader["count"], leader["language_rows"]) / F.col("rest_support")
-        return F.struct(
-            leader["language"].alias("language"),
-            _scaled_log(leader["language_rows"] / train_rows).alias("log_prior"),
-            _scaled_log(odds).alias("weight"),
-        )
-
-    rest_support = support(F.max("clue_rows") - F.sum("count"), train_rows - F.sum("language_rows"))
     return (
-        lookup(leading, languages, ["language"])
+        lookup(counts, languages, ["language"])
         .groupBy("clue")
-        .agg(
-            F.collect_list(F.struct("language", "count", "language_rows")).alias("leaders"),
-            rest_support.alias("rest_support"),
-        )
-        .select("clue", F.transform("leaders", vote).alias("votes"))
+        .agg(F.collect_list(F.struct("language", "log_prior", weight)).alias("votes"))
     )
 
 
@@ -84,20 +60,21 @@ def suggest_languages(repositories: DataFrame) -> DataFrame:
         return rows.withColumn("predicted", F.lit(None).cast("string"))
 
     train = rows.where(is_train)
-    languages = materialise(train.groupBy("language").agg(F.count("*").alias("language_rows")))
-    commonest = languages.agg(F.max(F.struct("language_rows", "language"))["language"]).scalar()
+    languages = train.groupBy("language").agg((F.count("*") / counts["train"]).alias("share"))
+    languages = materialise(languages.withColumn("log_prior", _scaled_log(F.col("share"))))
+    # Among the languages that none of a row's clues votes for, only this one can win.
+    commonest = languages.agg(F.max(F.struct(F.col("log_prior").alias("score"), "language")))
 
     cases = _clues(rows.select("owner", "name").distinct())
     predictions = (
-        lookup(cases, _evidence(train, languages, counts["train"]), ["clue"])
+        lookup(cases, _evidence(train, languages), ["clue"])
         # Votes are unpacked only after the shuffle, and both sums below reuse it.
         .repartition("owner", "name")
         .select("owner", "name", F.inline("votes"))
         .groupBy("owner", "name", "language")
         .agg((F.max("log_prior") + F.sum("weight")).alias("score"))
         .groupBy("owner", "name")
-        .agg(F.max(F.struct("score", "language"))["language"].alias("predicted"))
-    )
-    return lookup(rows, predictions, ["owner", "name"], "left").withColumn(
-        "predicted", F.coalesce("predicted", commonest)
+        .agg(F.max(F.struct("score", "language")).alias("best"))
     )
+    predicted = F.greatest("best", commonest.scalar())["language"].alias("predicted")
+    return lookup(rows, predictions, ["owner", "name"], "left").select(*rows.columns, predicted)

@@ -1,4 +1,4 @@
-"""Forecasting star gains, and spotting gains that nothing else about a repository explains."""
+"""Forecasting star gains."""
 
 import math
 
@@ -9,27 +9,11 @@ from pyspark.sql import functions as F
 
 from repotally.functions.times import days_between, parse_instant, utc_midnight
 from repotally.models.splits import around_cutoff, linear_score, log_amount
-from repotally.operators.dedup import last_per_key
-from repotally.operators.sightings import successive_sightings
 from repotally.workspace import materialise_measured
 
 # Star counts are 32-bit, so no forecast needs to be higher.
 _MAX_LOG_GAIN = math.log(2**31)
 
-# A rise is examined if it adds this many stars, and this share of those there were.
-MIN_JUMP_STARS = 50
-MIN_JUMP_SHARE = 0.05
-
-# Forks or open issues vouch for a rise if they grow by this share of what it leads one to expect.
-VOUCHING_SHARE = 1 / 3
-
-# Stars per fork and per open issue that are assumed for a repository with few stars of its own.
-TYPICAL_STARS_PER = {"forks": 7, "open_issues": 15}
-
-# The least score that is reported. A push could have drawn attention, so it halves a score.
-MIN_INFLATION_SCORE = 3.0
-PUSH_DISCOUNT = 0.5
-
 
 def _forecast_inputs(horizon_end: str) -> Column:
     days_ahead = days_between(
@@ -80,67 +64,3 @@ def forecast_gains(snapshots: DataFrame, cutoff: str, horizon_end: str) -> DataF
         log_gain = linear_score("inputs", model.coefficients.toArray(), model.intercept)
         predicted = F.expm1(F.least(F.greatest(log_gain, F.lit(0.0)), F.lit(_MAX_LOG_GAIN)))
     return examples.select("id", "split", "base_stars", "gain", predicted.alias("predicted_gain"))
-
-
-def inflated_stars(snapshots: DataFrame) -> DataFrame:
-    """Repositories whose stars jumped while their forks and open issues did not follow.
-
-    Real attention brings forks and issues at about the repository's own rate per star. A jump is
-    suspect if neither grew accordingly. Its ``score`` is the log-likelihood ratio against so few
-    new forks under a Poisson count, discounted if there was a push. Each id gets one row, with
-    the evidence of its worst jump and totals over all of its suspect jumps.
-    """
-    steps = successive_sightings(
-        snapshots.where("stargazers_count >= 0 AND forks >= 0"),
-        "org",
-        "stargazers_count",
-        "forks",
-        "open_issues",
-        "pushed_at",
-    )
-    stars_before = F.col("previous.stargazers_count").cast("bigint")
-
-    def gain(field: str) -> Column:
-        return F.col(field).cast("bigint") - F.col(f"previous.{field}")
-
-    def before(field: str) -> Column:
-        return F.greatest(F.col(f"previous.{field}"), F.lit(0)) + 1.0
-
-    def expected_gain(field: str) -> Column:
-        return gain("stargazers_count") * before(field) / (stars_before + TYPICAL_STARS_PER[field])
-
-    def vouches(field: str) -> Column:
-        # A count wanders by about its square root without any cause.
-        drift = F.sqrt(before(field))
-        return F.zeroifnull(gain(field)) >= F.greatest(VOUCHING_SHARE * expected_gain(field), drift)
-
-    is_jump = gain("stargazers_count") >= F.greatest(
-        F.lit(MIN_JUMP_STARS), MIN_JUMP_SHARE * stars_before
-    )
-    pushed = (parse_instant("pushed_at") > parse_instant("previous.pushed_at")).eqNullSafe(True)
-    observed, expected = F.greatest(gain("forks"), F.lit(0)), expected_gain("forks")
-    surprise = expected - observed + observed * F.zeroifnull(F.ln(F.try_divide(observed, expected)))
-    suspects = (
-        steps.where(is_jump & ~vouches("forks") & ~vouches("open_issues"))
-        .select(
-            "id",
-            "org",
-            F.col("previous.seen_at").alias("previous_seen_at"),
-            "seen_at",
-            F.col("stargazers_count").alias("stars"),
-            gain("stargazers_count").alias("star_gain"),
-            gain("forks").alias("fork_gain"),
-            expected.alias("expected_fork_gain"),
-            gain("open_issues").alias("issue_gain"),
-            pushed.alias("pushed"),
-            (surprise * F.when(pushed, PUSH_DISCOUNT).otherwise(1.0)).alias("score"),
-        )
-        .where(F.col("score") >= MIN_INFLATION_SCORE)
-    )
-    return last_per_key(
-        suspects,
-        ["id"],
-        ["score", "seen_at"],
-        suspect_jumps=F.count("*"),
-        suspect_stars=F.sum("star_gain"),
-    )

@@ -20,9 +20,6 @@ ORDERINGS = 6
 BLOCK_ROWS = 256
 BLOCKS_PER_TASK = 400
 
-# An item sorts by this many of its heaviest dimensions.
-SORT_DIMENSIONS = 8
-
 
 def _unit_vectors(weights: DataFrame, min_weight: float) -> DataFrame:
     entries = F.collect_list(F.struct(F.xxhash64("dimension").alias("dimension"), "weight"))
@@ -40,35 +37,44 @@ def _unit_vectors(weights: DataFrame, min_weight: float) -> DataFrame:
 
 
 def _sort_key() -> Column:
-    """The heaviest dimensions, after the ordering has scaled each by a factor from 1 to 3."""
+    """All dimensions, the heaviest first once the ordering has scaled each by 1 to 3."""
 
     def distorted(dimension: Column, weight: Column) -> Column:
         shuffled = F.xxhash64("ordering", dimension)
         factor = F.pow(F.lit(3), F.pmod(shuffled, F.lit(1024)) / 1024)
         return F.struct((-weight * factor).alias("lightness"), shuffled.alias("dimension"))
 
-    heaviest_first = F.sort_array(F.zip_with("dimensions", "weights", distorted))
-    return F.slice(heaviest_first["dimension"], 1, SORT_DIMENSIONS)
+    return F.sort_array(F.zip_with("dimensions", "weights", distorted))["dimension"]
 
 
-def nearest_by_cosine(weights: DataFrame, peers: int, min_weight: float = 0) -> DataFrame:
+def nearest_by_cosine(
+    weights: DataFrame,
+    peers: int,
+    min_weight: float = 0,
+    *,
+    orderings: int = ORDERINGS,
+    block_rows: int = BLOCK_ROWS,
+) -> DataFrame:
     """``(item, place, peer, similarity)`` for each item's ``peers`` nearest others, or all others.
 
     ``weights`` has one row per ``(item, dimension)`` with a positive ``weight``; the dimensions
     are a vocabulary of moderate size. Only items whose weights add up to ``min_weight`` take
-    part. Similarities are exact, but a nearer peer may be missed.
+    part. Similarities are exact, but a nearer peer may be missed: an item is compared with a block
+    of about ``block_rows`` others in each of the ``orderings``. Raising either misses fewer.
     """
     vectors, counts = materialise_measured(_unit_vectors(weights, min_weight))
-    tasks = max(1, math.ceil(counts["rows"] * ORDERINGS / (BLOCK_ROWS * BLOCKS_PER_TASK)))
+    blocks = max(1, counts["rows"] * orderings // block_rows)
+    cores = weights.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(cores, blocks), math.ceil(blocks / BLOCKS_PER_TASK))
     order = ["ordering", "sort_key", "tie_break"]
     found = (
-        vectors.withColumn("ordering", F.explode(F.lit(list(range(ORDERINGS)))))
+        vectors.withColumn("ordering", F.explode(F.lit(list(range(orderings)))))
         .withColumns({"sort_key": _sort_key(), "tie_break": F.xxhash64("ordering", "item")})
         .repartitionByRange(tasks, *order)
         .sortWithinPartitions(*order)
         .select("item", "dimensions", "weights")
         .mapInArrow(
-            partial(nearest_in_blocks, block_rows=BLOCK_ROWS, peers=peers),
+            partial(nearest_in_blocks, block_rows=block_rows, peers=peers),
             "item string, peer string, similarity double",
         )
     )

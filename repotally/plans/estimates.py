@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from repotally.analytics import owners, sketches
 from repotally.models.dormancy import dormancy_probabilities
 from repotally.models.forks import fit_per_language
+from repotally.models.inflation import inflated_stars
 from repotally.models.languages import suggest_languages
 from repotally.models.profiles import cluster_repositories
-from repotally.models.stars import forecast_gains, inflated_stars
+from repotally.models.stars import forecast_gains
 from repotally.operators.key_filter import store_key_filter
 from repotally.schemas import REPOSITORY_KEY
 from repotally.sinks.tables import replace_table
@@ -104,7 +105,7 @@ def cluster_repo_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detect_inflated_stars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repositories whose jumps in stars do not fit their forks, issues and pushes.
+    """Repositories whose gains in stars do not fit their forks, issues and pushes.
 
     Such stars may be bought, and would distort the reports. The highest ``score`` is the most
     suspect.

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from repotally.analytics.sketches import daily_id_sketches, distinct_repos_between
 from repotally.models.dormancy import dormancy_probabilities
 from repotally.models.forks import fit_per_language
+from repotally.models.inflation import inflated_stars
 from repotally.models.languages import suggest_languages
 from repotally.models.profiles import cluster_repositories
-from repotally.models.stars import forecast_gains, inflated_stars
+from repotally.models.stars import forecast_gains
 from repotally.plans import estimates
 from repotally.plans import sql_parts as sql
 from repotally.plans.catalogue import all_queries
@@ -308,3 +309,25 @@ def test_bought_stars_are_flagged_and_earned_ones_are_not(spark):
     assert rows_of(flagged, "id", "seen_at", "suspect_jumps") == [
         (repo_id, at(weeks=4), 1) for repo_id in range(2, 90, 3)
     ]
+
+
+def test_inflation_is_scored_by_forks_issues_pushes_and_the_whole_history(spark):
+    old, new = "2022-06-01T12:00:00Z", "2024-07-01T12:00:00Z"
+    histories = {
+        "never forked": [(5000, 0, 0, old), (15_000, 0, 0, old)],
+        "forks unknown": [(10, None, None, old), (50_000, None, None, old)],
+        "small steps": [(49 * day, 0, 0, old) for day in range(100)],
+        "ordinary": [(500, 100, 10, old), (560, 100, 10, old)],
+        "some issues": [(5000, 0, 0, old), (15_000, 0, 40, old)],
+        "pushed": [(5000, 0, 0, old), (15_000, 0, 0, new)],
+        "many issues": [(5000, 0, 0, old), (15_000, 0, 600, old)],
+    }
+    fields = ("stargazers_count", "forks", "open_issues", "pushed_at")
+    sightings = [
+        snapshot(1000 * repo_id + day, repo_id, at(days=day), name, **dict(zip(fields, values)))
+        for repo_id, (name, history) in enumerate(histories.items())
+        for day, values in enumerate(history)
+    ]
+    scores = dict(rows_of(inflated_stars(frame(spark, sightings, SNAPSHOT_SCHEMA)), "org", "score"))
+    assert set(histories) - set(scores) == {"ordinary", "many issues"}
+    assert scores["never forked"] > max(scores["some issues"], scores["pushed"])
