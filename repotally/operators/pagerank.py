@@ -1,33 +1,46 @@
 """PageRank on a weighted graph, with a fixed number of iterations.
 
-A score has two parts: what a node receives along edges, and a *base* that all nodes get alike
-from teleporting and from nodes without outgoing edges. The base is carried as one more node,
-named null. An iteration is then a single join and sum over the edges. It needs no total to be
-fetched in between and never touches the nodes that have no edges.
+A score has two parts: what a node receives along edges, and a *base* that all nodes get alike from
+teleporting and from nodes without outgoing edges. The base is one number. The edges are partitioned
+once, with those of a large source cut into slices, so an iteration shuffles only scores and never
+touches the nodes that have no edges.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repotally.operators.frames import single_row
 from repotally.operators.joins import lookup
 from repotally.workspace import materialise, materialise_measured
 
-ITERATIONS_PER_CHECKPOINT = 5
+EDGES_PER_SLICE = 100_000
 
 
-def _transitions(edges: DataFrame, node_count: int, damping: float) -> DataFrame:
-    """``(node, target, factor)``: how much of each part goes into each part of the next step."""
-    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    along_edges = lookup(edges, outflow, ["source"]).select(
-        "source", "target", (damping * F.col("weight") / F.col("outflow")).alias("factor")
+def sliced_edges(edges: DataFrame) -> DataFrame:
+    """``(source, slice, target, share, slices)``, partitioned and sorted by the first two.
+
+    ``share`` is the edge's part of its source's weight, and ``slices`` the number of its target's.
+    """
+    sources = edges.groupBy("source").agg(
+        F.sum("weight").alias("outflow"), F.ceil(F.count("*") / EDGES_PER_SLICE).alias("slices")
+    )
+    shares = lookup(edges, sources, ["source"]).selectExpr(
+        "source", "pmod(xxhash64(target), slices) AS slice", "target", "weight / outflow AS share"
     )
-    # Scores add up to 1, so whatever is passed along edges is missing from the next base.
-    into_base = outflow.select("source", F.lit(-damping / node_count).alias("factor"))
-    from_received = along_edges.unionByName(into_base, allowMissingColumns=True)
-    from_base = from_received.groupBy("target").agg(F.sum("factor").alias("factor"))
-    transitions = from_received.unionByName(from_base, allowMissingColumns=True)
-    return transitions.withColumnRenamed("source", "node")
+    routed = lookup(shares, sources.selectExpr("source AS target", "slices"), ["target"], "left")
+    routed, counts = materialise_measured(routed)
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, counts["rows"] // (20 * EDGES_PER_SLICE))
+    return routed.repartition(tasks, "source", "slice").sortWithinPartitions("source", "slice")
+
+
+def pass_on(edges: DataFrame, received: DataFrame, base: float, damping: float) -> DataFrame:
+    """What each ``(target, slices)`` has ``received`` after one more iteration."""
+    per_slice = received.selectExpr(
+        "target AS source", "explode(sequence(0L, slices - 1)) AS slice", "received"
+    )
+    passed = damping * F.col("share") * (F.zeroifnull("received") + base)
+    joined = edges.join(per_slice, ["source", "slice"], "left")
+    return joined.groupBy("target", "slices").agg(F.sum(passed).alias("received"))
 
 
 def pagerank(
@@ -40,20 +53,16 @@ def pagerank(
     """
     nodes, counts = materialise_measured(nodes)
     node_count = max(counts["rows"], 1)
-    transitions = materialise(_transitions(edges, node_count, damping))
-    equal_share = single_row(
-        nodes.sparkSession,
-        node=F.lit(None).cast(nodes.schema["node"].dataType),
-        part=F.lit(1 / node_count),
-    )
-
-    parts = equal_share
-    for iteration in range(1, iterations + 1):
-        passed = lookup(transitions, parts, ["node"]).selectExpr("target", "factor * part")
-        parts = equal_share.union(passed).groupBy("node").agg(F.sum("part").alias("part"))
-        if iteration % ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
-            parts = materialise(parts)
-
-    base = parts.where(F.isnull("node")).select("part").scalar()
-    received = nodes.join(parts, "node", "left")
-    return received.withColumn("score", F.zeroifnull("part") + base).drop("part")
+    edges = sliced_edges(edges).persist()
+    received, base = edges.selectExpr("target", "slices", "0D AS received").limit(0), 1 / node_count
+    try:
+        for _ in range(iterations):
+            received, passed = materialise_measured(
+                pass_on(edges, received, base, damping), total=F.zeroifnull(F.sum("received"))
+            )
+            # Scores add up to 1, so what did not go along edges is spread over all nodes.
+            base = (1 - passed["total"]) / node_count
+    finally:
+        edges.unpersist()
+    scored = nodes.join(received.selectExpr("target AS node", "received"), "node", "left")
+    return scored.withColumn("score", F.zeroifnull("received") + base).drop("received")

@@ -2,10 +2,11 @@
 
 It uses prefix, size and position filters (Xiao, Wang, Lin and Yu, "Efficient similarity joins
 for near duplicate detection", WWW 2008). With every set ordered from its rarest token to its
-commonest, two similar sets must share a token near the front of both, so very common tokens
-yield no candidates. Small sets may have only common tokens; they are matched on combinations of
-several tokens instead. Most chance meetings are then ruled out by comparing two short bitmaps
-(Sandes, Teodoro and Melo, "Bitmap filter", 2020). No filter ever loses a true pair.
+commonest, two similar sets must share tokens near the front of both, so very common tokens yield no
+candidates. Sets meet only on a combination of such tokens and within a band of sizes (Wang, Xiao,
+Qin, Wang, Zhang and Ishikawa, "Local similarity search for unstructured text", SIGMOD 2016). Most
+chance meetings are then ruled out by comparing two short bitmaps (Sandes, Teodoro and Melo, "Bitmap
+filter", 2020). No filter ever loses a true pair.
 """
 
 from dataclasses import dataclass
@@ -18,7 +19,7 @@ from repotally.operators.joins import lookup
 from repotally.operators.ordered import KeyOrder, running_sum
 from repotally.workspace import materialise, materialise_measured
 
-# A pair is found through token combinations if its smaller set has at most this many tokens.
+# A pair belongs to the band of its smaller set: up to this size, and from there on by doubling.
 SMALL_SET = 8
 
 # The sets under one signature are split into tiles of about this size, which join in parallel.
@@ -55,11 +56,19 @@ class OverlapJoin:
 
         Gives ``item_a`` < ``item_b``, ``size_a``, ``size_b``, ``shared`` and ``overlap``.
         """
+        tokens, meetings = self._meet(memberships)
+        return self._verified(self._candidates(meetings), tokens)
+
+    def count_meetings(self, memberships: DataFrame) -> int:
+        """The rows that the join on signatures has to look at, by which its cost grows."""
+        return self._meet(memberships)[1].count()
+
+    def _meet(self, memberships: DataFrame) -> tuple[DataFrame, DataFrame]:
         tokens, counts = materialise_measured(self._shareable_tokens(memberships.distinct()))
         order = KeyOrder.probe(tokens, ["item"], ["rarity", "token"], counts["rows"])
         ranked = order.scan(tokens, after={"behind": running_sum(F.lit(1))})
-        signatures = self._single_tokens(ranked).unionByName(self._combinations(ranked))
-        return self._verified(self._candidates(materialise(signatures)), tokens)
+        signatures = self._in_small_band(ranked).unionByName(self._in_large_bands(ranked))
+        return tokens, self._meetings(materialise(signatures))
 
     def _at_least(self, share: Fraction, size: Column) -> Column:
         ceiling = F.call_function(
@@ -94,38 +103,60 @@ class OverlapJoin:
             "item", "size", "bitmap", "token", rarity.alias("rarity")
         )
 
-    def _single_tokens(self, ranked: DataFrame) -> DataFrame:
-        """Signatures of large sets; ``reach`` is the most they can share if this comes first."""
-        signatures = ranked.where(F.col("size") > SMALL_SET).selectExpr(
-            "item", "size", "bitmap", "xxhash64(token) AS signature", "behind + 1 AS reach"
+    def _in_small_band(self, ranked: DataFrame) -> DataFrame:
+        """Signatures of ``min_shared`` tokens, for the sets that can pair with a small one."""
+        size = F.col("size")
+        banded = ranked.where(size <= int(SMALL_SET / self.min_overlap)).withColumns(
+            {"band": F.lit(0), "classes": F.lit(1), "is_own_band": size <= SMALL_SET}
         )
-        return signatures.where(F.col("reach") >= self._needed_with_any())
+        return self._combinations(banded, self.min_shared)
 
-    def _combinations(self, ranked: DataFrame) -> DataFrame:
-        """Signatures of ``min_shared`` tokens, for the sets that can pair with a small one."""
-        prefixes = (
-            ranked.where(F.col("size") <= int(SMALL_SET / self.min_overlap))
-            .withColumn("reach", F.col("behind") + self.min_shared)
-            .where(F.col("reach") >= self._needed_with_any())
-            .groupBy("item", "size", "bitmap")
+    def _in_large_bands(self, ranked: DataFrame) -> DataFrame:
+        """Signatures of two tokens, in each band where a set can have a partner no larger."""
+
+        def doublings(size: Column) -> Column:
+            return F.length(F.bin(F.floor(size / (SMALL_SET + 1)))) - 1
+
+        own, band = doublings(F.col("size")), F.col("band")
+        banded = (
+            ranked.where(F.col("size") > SMALL_SET)
+            .withColumn("doublings", F.explode(F.sequence(doublings(self._needed_with_any()), own)))
+            .withColumn("band", F.expr(f"shiftleft({SMALL_SET + 1}L, doublings)"))
+            .withColumn("classes", F.ceil(self._needed(band, band) / 2))
+            .withColumn("is_own_band", F.col("doublings") == own)
+        )
+        one_suffices = self.min_shared == 1 and self.min_overlap * (2 * SMALL_SET + 1) <= 1
+        return self._combinations(banded, 1 if one_suffices else 2)
+
+    def _combinations(self, banded: DataFrame, width: int) -> DataFrame:
+        """Signatures of ``width`` tokens of one class; ``band`` is the least size in the band.
+
+        Tokens are hashed to a band's ``classes``, which keeps the signatures of a set linear in
+        its size. Of any ``(width - 1) * classes + 1`` shared tokens, ``width`` are in one class.
+        ``reach`` is the most that two sets can share if this signature is among those first ones.
+        """
+        carried = ["item", "size", "bitmap", "is_own_band"]
+        needed = F.greatest(self._needed_with_any(), self._needed(F.col("size"), F.col("band")))
+        token_class = F.xxhash64("band", F.pmod(F.xxhash64("band", "token"), "classes"))
+        chosen = (
+            banded.withColumn("reach", F.col("behind") + (width - 1) * F.col("classes") + 1)
+            .where(F.col("reach") >= needed)
+            .groupBy(*carried, token_class.alias("signature"))
             .agg(F.sort_array(F.collect_list(F.struct("reach", "token")), asc=False).alias("rest"))
         )
-        chosen = prefixes.withColumn("signature", F.lit(0))
-        for _ in range(self.min_shared):
+        for _ in range(width):
             chosen = chosen.select("*", F.posexplode("rest").alias("at", "next")).selectExpr(
-                "item",
-                "size",
-                "bitmap",
+                *carried,
                 "xxhash64(signature, next.token) AS signature",
                 "next.reach",
                 "slice(rest, at + 2, size(rest)) AS rest",
             )
         return chosen.drop("rest")
 
-    def _candidates(self, signatures: DataFrame) -> DataFrame:
-        """Distinct pairs of ``(item, size)`` structs ``a`` < ``b`` that pass all filters."""
+    def _meetings(self, signatures: DataFrame) -> DataFrame:
+        """Each set that may be the smaller (``s``) beside those with its signature (``l``)."""
         size = F.col("size")
-        as_smaller = F.col("reach") >= self._needed(size, size)
+        as_smaller = F.col("is_own_band") & (F.col("reach") >= self._needed(size, size))
         tilings = (
             signatures.groupBy("signature")
             .agg(
@@ -137,13 +168,15 @@ class OverlapJoin:
         tiled = lookup(signatures, tilings, ["signature"])
         smaller = tiled.where(as_smaller).withColumn("tile", F.expr("pmod(xxhash64(item), tiles)"))
         larger = tiled.withColumn("tile", F.explode(F.expr("sequence(0L, tiles - 1)")))
+        return smaller.alias("s").join(larger.alias("l"), ["signature", "tile"])
+
+    def _candidates(self, meetings: DataFrame) -> DataFrame:
+        """Distinct pairs of ``(item, size)`` structs ``a`` < ``b`` that pass all filters."""
         needed = self._needed(F.col("s.size"), F.col("l.size"))
         most_unshared = F.col("s.size") + F.col("l.size") - 2 * needed
         ends = [F.struct(f"{side}.item", f"{side}.size") for side in "sl"]
         return (
-            smaller.alias("s")
-            .join(larger.alias("l"), ["signature", "tile"])
-            .where("(s.size, s.item) < (l.size, l.item)")
+            meetings.where("(s.size, s.item) < (l.size, l.item)")
             .where(F.least("s.reach", "l.reach") >= needed)
             .where(_fewest_unshared(F.col("s.bitmap"), F.col("l.bitmap")) <= most_unshared)
             .select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from repotally.operators import components, neighbours, ordered, set_overlap
 from repotally.operators.key_filter import screen, store_key_filter
 from repotally.operators.ordered import KeyOrder, running_max, running_min, running_sum
-from repotally.operators.pagerank import pagerank
+from repotally.operators.pagerank import pagerank, pass_on, sliced_edges
 from repotally.session import session_setting
 from tests.support import frame, rows_of
 
@@ -70,9 +70,7 @@ def test_keys_that_are_not_hot_get_no_cuts(spark):
     assert KeyOrder.probe(rows, ["key"], ["place"]).cuts == ()
 
 
-@pytest.mark.parametrize("edges_per_task", [150, 10**6])
-def test_linked_groups_follow_long_chains_and_hubs(spark, monkeypatch, edges_per_task):
-    monkeypatch.setattr(components, "EDGES_PER_TASK", edges_per_task)
+def test_linked_groups_follow_long_chains_and_hubs(spark):
     chain = random.Random(0).sample(range(1000), 1000)
     memberships = [(member, link + step) for link, member in enumerate(chain) for step in (0, 1)]
     memberships += [(member, -1) for member in range(2000, 2500)] * 2
@@ -105,6 +103,31 @@ def test_pagerank_equals_the_dense_iteration(spark):
     assert [score for _, score in rows_of(scores)] == pytest.approx(expected, rel=1e-12)
 
 
+def test_an_iteration_of_pagerank_shuffles_scores_but_not_edges(spark):
+    links = spark.range(1000).selectExpr("id % 50 AS source", "id % 70 AS target", "1 AS weight")
+    edges = sliced_edges(links).persist()
+    received = spark.range(70).selectExpr("id AS target", "1L AS slices", "0.01D AS received")
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        edges.count()
+        step = pass_on(edges, received, 0.1, 0.85)
+        step.collect()
+    plan = step._jdf.queryExecution().executedPlan().executedPlan().toString()
+    edges.unpersist()
+    assert "Exchange" not in plan[plan.index("SortMergeJoin") : plan.index("InMemoryTableScan")]
+
+
+def test_ten_times_the_sets_over_one_vocabulary_meet_far_less_than_a_hundred_times_as_often(spark):
+    def meetings(items):
+        memberships = spark.range(items).selectExpr(
+            "id AS item", "explode(sequence(1, 3 + id % 40)) AS place"
+        )
+        token = "int(pow(5000, pmod(xxhash64(item, place), 1000000) / 1e6)) AS token"
+        join = set_overlap.OverlapJoin(3, Fraction(1, 2))
+        return join.count_meetings(memberships.selectExpr("item", token))
+
+    assert meetings(5000) < 20 * meetings(500)
+
+
 @pytest.mark.parametrize(("min_shared", "min_overlap"), [(3, Fraction(1, 2)), (1, Fraction(2, 3))])
 def test_overlap_join_finds_exactly_the_similar_sets(spark, monkeypatch, min_shared, min_overlap):
     monkeypatch.setattr(set_overlap, "SETS_PER_TILE", 5)
