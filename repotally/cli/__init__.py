@@ -12,6 +12,7 @@ from repotally.cli import options
 from repotally.cli.commands import COMMANDS
 from repotally.session import build_session
 from repotally.sinks.tables import TableError
+from repotally.warehouse import open_database
 from repotally.workspace import temporary_scratch
 
 logger = logging.getLogger(__name__)
@@ -35,6 +36,8 @@ def run_command(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run a parsed command and return its exit status; bad inputs are reported in one line."""
     try:
         with temporary_scratch(spark):
+            if args.warehouse:
+                open_database(spark, args.warehouse, args.database)
             args.command.run(spark, args)
     except (AnalysisException, TableError, options.UsageError) as error:
         logger.error("%s", error)
@@ -51,7 +54,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         f"repotally {args.command.name}",
         args.master,
         settings=dict(args.conf),
-        lasting_catalog=args.command.keeps_tables,
+        lasting_catalog=args.command.keeps_tables and not args.warehouse,
         metastore_uri=args.metastore,
     ) as spark:
         return run_command(spark, args)

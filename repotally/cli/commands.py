@@ -16,13 +16,15 @@ from repotally.jobs.publish import publish_payloads
 from repotally.jobs.quarantine import quarantine, rejected_messages, rejected_records
 from repotally.jobs.refetch import pending_fetches
 from repotally.jobs.reports import refresh_reports
+from repotally.jobs.salvage import salvage
+from repotally.jobs.widen import add_details
 from repotally.operators.sightings import distinct_snapshots
 from repotally.plans.catalogue import all_queries
 from repotally.schemas import RECORD_FIELDS, REPOSITORY_SCHEMA, RESPONSE_SCHEMA, SNAPSHOT_SCHEMA
 from repotally.sinks.console import show_report
 from repotally.sinks.exports import export_by_year, export_records
 from repotally.sinks.tables import replace_table
-from repotally.sources.messages import read_payload_files
+from repotally.sources.messages import LandingFolder, file_limit, read_payload_files
 from repotally.sources.org_list import read_org_lines
 from repotally.streaming.base import StreamJob
 from repotally.streaming.deliveries import DeliveryCheck, payload_events
@@ -65,6 +67,14 @@ def _target(args: Namespace) -> str:
     return f"{args.database}.{args.into}"
 
 
+def _optional_table(args: Namespace, table: str | None) -> str | None:
+    return table and f"{args.database}.{table}"
+
+
+def _stream_reader(spark: SparkSession, args: Namespace) -> DataStreamReader:
+    return spark.readStream.options(**file_limit(args.max_batch_files))
+
+
 def _responses(reader: DataFrameReader | DataStreamReader, args: Namespace) -> DataFrame:
     return reader.schema(RESPONSE_SCHEMA).parquet(args.responses)
 
@@ -99,19 +109,25 @@ def refetch(spark: SparkSession, args: Namespace) -> None:
     options.checkpoint,
     options.follow,
     option("--metrics-table", metavar="TABLE", help="table that gets one row of counts per batch"),
+    option("--ledger-table", metavar="TABLE", help="table that gets the decision on each id"),
+    options.warehouse,
     options.quiet,
 )
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Stream messages into the repository table."""
     messages = chosen_channel(args).stream(spark)
-    metrics = args.metrics_table and f"{args.database}.{args.metrics_table}"
     job = IngestJob(
-        spark, _table(args), args.checkpoint, preview=not args.quiet, metrics_table=metrics
+        spark,
+        _table(args),
+        args.checkpoint,
+        preview=not args.quiet,
+        metrics_table=_optional_table(args, args.metrics_table),
+        ledger_table=_optional_table(args, args.ledger_table),
     )
     job.start(messages, args.follow).awaitTermination()
 
 
-@command(options.table, options.quiet)
+@command(options.table, options.warehouse, options.quiet)
 def reports(spark: SparkSession, args: Namespace) -> None:
     """Replace the six report tables from the repository table."""
     refresh_reports(spark, args.database, args.table, preview=not args.quiet)
@@ -123,6 +139,7 @@ def reports(spark: SparkSession, args: Namespace) -> None:
     options.channel,
     options.table,
     options.checkpoint,
+    options.warehouse,
     options.quiet,
 )
 def run_all(spark: SparkSession, args: Namespace) -> None:
@@ -144,13 +161,23 @@ def run_all(spark: SparkSession, args: Namespace) -> None:
     option("--payload-files", metavar="FOLDER", help="one raw payload per file, not messages"),
     options.channel,
     options.table,
+    options.key_filter,
 )
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Load a backlog of messages or raw payload files in one batch."""
     if args.payload_files:
-        loads.backfill(read_payload_files(spark, args.payload_files), _table(args))
+        backlog = read_payload_files(spark, args.payload_files)
     else:
-        loads.backfill(chosen_channel(args).read(spark), _table(args))
+        backlog = chosen_channel(args).read(spark)
+    loads.backfill(backlog, _table(args), _optional_table(args, args.key_filter))
+
+
+@command(options.channel, option("--output", required=True, help="landing folder to publish to"))
+def salvage_cut(spark: SparkSession, args: Namespace) -> None:
+    """Publish again what is complete in the messages that were cut off."""
+    order = "msg_offset" if args.kafka else "msg_seq"
+    destination = LandingFolder(args.output, args.max_batch_files)
+    salvage(chosen_channel(args).read(spark), destination, order)
 
 
 @command(options.archive, options.table)
@@ -159,10 +186,11 @@ def rebuild(spark: SparkSession, args: Namespace) -> None:
     loads.rebuild_from_archive(_archive(spark.read, args), _table(args))
 
 
-@command(options.archive, options.table)
+@command(options.archive, options.table, options.key_filter)
 def top_up(spark: SparkSession, args: Namespace) -> None:
     """Add the archive's ids and owners that the repository table lacks."""
-    loads.top_up_from_archive(_archive(spark.read, args), _table(args))
+    key_filter = _optional_table(args, args.key_filter)
+    loads.top_up_from_archive(_archive(spark.read, args), _table(args), key_filter)
 
 
 @command(options.archive, options.table)
@@ -183,6 +211,12 @@ def purge(spark: SparkSession, args: Namespace) -> None:
     upkeep.purge_unlisted(read_org_lines(spark, args.list, args.numbered), _table(args))
 
 
+@command(options.channel, options.table)
+def widen(spark: SparkSession, args: Namespace) -> None:
+    """Add description, fork flag, licence and topics to the repository table."""
+    add_details(chosen_channel(args).read(spark), _table(args))
+
+
 @command(
     option("--increment", metavar="FOLDER", help="new repository rows; the path identifies them"),
     options.table,
@@ -235,38 +269,38 @@ def watch_volume(spark: SparkSession, args: Namespace) -> None:
 @command(options.responses, options.monitor_output)
 def watch_errors(spark: SparkSession, args: Namespace) -> None:
     """Follow the share of failed fetches over a sliding hour."""
-    _watch(FetchErrorRate, _responses(spark.readStream, args), args)
+    _watch(FetchErrorRate, _responses(_stream_reader(spark, args), args), args)
 
 
 @command(options.responses, options.monitor_output)
 def watch_sessions(spark: SparkSession, args: Namespace) -> None:
     """Group each organisation's fetches and retries into sessions."""
-    _watch(FetchSessions, _responses(spark.readStream, args), args)
+    _watch(FetchSessions, _responses(_stream_reader(spark, args), args), args)
 
 
 @command(options.responses, options.channel, options.monitor_output)
 def watch_deliveries(spark: SparkSession, args: Namespace) -> None:
     """Check that every fetched payload is published once, and soon."""
-    events = payload_events(_responses(spark.readStream, args), chosen_channel(args).stream(spark))
-    _watch(DeliveryCheck, events, args)
+    responses = _responses(_stream_reader(spark, args), args)
+    _watch(DeliveryCheck, payload_events(responses, chosen_channel(args).stream(spark)), args)
 
 
 @command(options.archive, options.monitor_output)
 def watch_latest(spark: SparkSession, args: Namespace) -> None:
     """Keep each repository's newest sighting."""
-    _watch(LatestSightings, _archive(spark.readStream, args), args)
+    _watch(LatestSightings, _archive(_stream_reader(spark, args), args), args)
 
 
 @command(options.archive, options.monitor_output)
 def watch_weekly(spark: SparkSession, args: Namespace) -> None:
     """Pass on each repository's sightings at most once in seven days."""
-    _watch(BoundedDedup, _archive(spark.readStream, args), args)
+    _watch(BoundedDedup, _archive(_stream_reader(spark, args), args), args)
 
 
 @command(options.archive, options.monitor_output)
 def watch_surges(spark: SparkSession, args: Namespace) -> None:
     """Append an alert whenever a repository's stars jump or collapse."""
-    _watch(StarSurges, _archive(spark.readStream, args), args)
+    _watch(StarSurges, _archive(_stream_reader(spark, args), args), args)
 
 
 @command(

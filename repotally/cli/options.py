@@ -26,6 +26,12 @@ table = option("--table", default=DEFAULT_TABLE, help="repository table (default
 into = option("--into", required=True, metavar="TABLE", help="table to write")
 checkpoint = option("--checkpoint", help="folder for progress; without it a run starts afresh")
 follow = option("--follow", action="store_true", help="keep running after the backlog is consumed")
+key_filter = option(
+    "--key-filter", metavar="TABLE", help="Bloom filter of the stored keys; use it for every load"
+)
+warehouse = option(
+    "--warehouse", metavar="FOLDER", help="keep the --database in this folder, without a metastore"
+)
 quiet = option("--quiet", action="store_true", help="print no previews")
 
 
@@ -37,12 +43,16 @@ def _setting(text: str) -> tuple[str, str]:
 
 
 def session(parser: ArgumentParser) -> None:
-    """Where Spark runs and where its tables are."""
+    """Where Spark runs, where its tables are, and how much of a folder a stream takes at once."""
+    parser.set_defaults(warehouse=None)
     parser.add_argument("--master", help="Spark master, if spark-submit does not set one")
     parser.add_argument(
         "--metastore", metavar="URI", help="Hive metastore, if Spark is not set up with one"
     )
     parser.add_argument("--database", default="default", help="database of all tables")
+    parser.add_argument(
+        "--max-batch-files", type=int, metavar="N", help="most files of a folder per micro-batch"
+    )
     parser.add_argument(
         "--conf",
         type=_setting,
@@ -92,7 +102,7 @@ def query_name(parser: ArgumentParser) -> None:
 def chosen_channel(args: Namespace) -> MessageChannel:
     """The folder or topic that the options name."""
     if args.folder and not args.kafka:
-        return LandingFolder(args.folder)
+        return LandingFolder(args.folder, args.max_batch_files)
     if args.kafka and args.topic and not args.folder:
         return KafkaTopic(args.kafka, args.topic, args.max_batch_messages)
     raise UsageError("give either --folder, or --kafka and --topic")

@@ -1,90 +1,115 @@
 """Keeping the reports current from newly inserted rows, without reading the table again."""
 
 import logging
-from dataclasses import replace
+import math
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repotally.jobs.reports import ORG_AVG_STATS, Report, as_totals, write_reports
-from repotally.operators.frames import single_row
-from repotally.sinks.tables import rewrite_table
+from repotally.jobs.reports import ORG_AVG_STATS, REPORTS, Report, as_totals
+from repotally.operators.frames import empty_frame, single_row
+from repotally.operators.joins import split_by_match
+from repotally.schemas import REPOSITORY_SCHEMA
+from repotally.sinks.merges import MergedTable, among
+from repotally.sinks.tables import TableError, replace_by_view
+from repotally.workspace import cached
 
 logger = logging.getLogger(__name__)
 
 TOTALS_TABLE = "report_totals"
 
-_DIMENSIONS = ("grain", "language", "year", "owner")
+# Owners are dealt to one bucket per this many repositories.
+REPOS_PER_BUCKET = 1_000_000
+
+# The bucket of everything that does not grow with the owners.
+_SMALL_BUCKET = -1
+
+_DIMENSIONS = ("language", "year", "owner")
+_KEY = ("grain", *_DIMENSIONS, "bucket")
+
+
+def _grain_of(report: Report) -> str:
+    return " ".join(report.keys)
 
 
 def _combine(totals: DataFrame) -> DataFrame:
     measures = [
         (F.max if name == "max_stars" else F.sum)(name).alias(name)
         for name in totals.columns
-        if name not in _DIMENSIONS
+        if name not in _KEY
     ]
-    return totals.groupBy(*_DIMENSIONS).agg(*measures)
+    return totals.groupBy(*_KEY).agg(*measures)
+
 
+def _at_every_grain(repositories: DataFrame, buckets: int) -> DataFrame:
+    """The totals by language, by year, by owner, and by year and owner."""
+    grains = F.explode(F.lit(sorted(set(map(_grain_of, REPORTS)))))
+    kept = {name: F.when(F.col("grain").contains(name), F.col(name)) for name in _DIMENSIONS}
+    bucket = F.when(F.col("grain").contains("owner"), F.pmod(F.hash("owner"), F.lit(buckets)))
+    spread = as_totals(repositories).withColumn("grain", grains)
+    return _combine(spread.withColumns({**kept, "bucket": bucket.otherwise(_SMALL_BUCKET)}))
 
-def _at_both_grains(repositories: DataFrame) -> DataFrame:
-    """Every row's totals twice: once under its language, once under its year and owner."""
-    by_language = F.col("grain") == "language"
-    return (
-        as_totals(repositories)
-        .withColumn("grain", F.explode(F.lit(["language", "year_owner"])))
-        .withColumns(
-            {
-                "language": F.when(by_language, F.col("language")),
-                "year": F.when(~by_language, F.col("year")),
-                "owner": F.when(~by_language, F.col("owner")),
-            }
-        )
-    )
+
+def _with_note(totals: DataFrame, grain: str, repos: int | None = None) -> DataFrame:
+    note = {"grain": F.lit(grain), "repos": F.lit(repos), "bucket": F.lit(_SMALL_BUCKET)}
+    noted = totals.unionByName(single_row(totals.sparkSession, **note), allowMissingColumns=True)
+    return noted.hint("rebalance", "bucket")
 
 
 class IncrementalReports:
-    """The reports of a database, backed by a table of running totals.
+    """The reports of a database as views that pick their rows from a table of running totals.
 
-    That table also holds one marker row per merged increment. Totals and markers change in the
-    same atomic rewrite, so an increment counts exactly once however often it is delivered.
+    An increment is aggregated alone and added to the groups that it has. Only the buckets of its
+    owners are read and rewritten, and the reports by language or year never read any of those. The
+    table also notes each merged increment, so that it counts once however often it is delivered.
     """
 
     def __init__(self, spark: SparkSession, database: str) -> None:
         self._spark = spark
         self._database = database
-        self._table = f"{database}.{TOTALS_TABLE}"
+        schema = _at_every_grain(empty_frame(spark, REPOSITORY_SCHEMA), 1).schema
+        self._totals = MergedTable(spark, f"{database}.{TOTALS_TABLE}", schema, "bucket")
 
-    def rebuild(self, repositories: DataFrame) -> None:
+    def rebuild(self, repositories: DataFrame, repos_per_bucket: int = REPOS_PER_BUCKET) -> None:
         """Start afresh from the whole repository table."""
-        rewrite_table(_combine(_at_both_grains(repositories)), self._table)
-        self._publish()
+        buckets = max(1, math.ceil(repositories.count() / repos_per_bucket))
+        totals = _with_note(_at_every_grain(repositories, buckets), "buckets", buckets)
+        self._totals.merge(f"rebuild {uuid.uuid4()}", lambda stored: totals)
+        for report in REPORTS:
+            view = f"{self._database}.{report.table}"
+            replace_by_view(self._spark, view, self._statement(report))
 
     def merge(self, increment: DataFrame, name: str) -> bool:
-        """Add the repository rows of the increment called ``name``; false if it was known.
-
-        The reports are written in either case, as an earlier attempt may have failed before that.
-        """
+        """Add the repository rows of the increment called ``name``; false if it was known."""
         marker = f"increment:{name}"
-        totals = self._spark.table(self._table)
-        is_new = totals.where(F.col("grain") == marker).isEmpty()
-        if is_new:
-            merged = _combine(totals.unionByName(_at_both_grains(increment)))
-            mark = single_row(self._spark, grain=F.lit(marker))
-            rewrite_table(merged.unionByName(mark, allowMissingColumns=True), self._table)
-        else:
+        small = self._totals.read(f"bucket = {_SMALL_BUCKET}").select("grain", "repos")
+        notes = dict(small.where(F.col("grain").isin("buckets", marker)).collect())
+        if "buckets" not in notes:
+            raise TableError(f"{self._totals.name} has to be set up before anything is merged")
+        if marker in notes:
             logger.info("increment %s was merged before", name)
-        self._publish()
-        return is_new
+            return False
+
+        def merged(stored: DataFrame) -> DataFrame:
+            met, others = split_by_match(stored, added, _KEY)
+            return _with_note(others.unionByName(_combine(met.unionByName(added))), marker)
+
+        with cached(_at_every_grain(increment, notes["buckets"])) as added:
+            touched = {_SMALL_BUCKET, *added.agg(F.collect_set("bucket")).first()[0]}
+            self._totals.merge(marker, merged, among("bucket", touched))
+        return True
 
     def owner_averages(self) -> DataFrame:
-        """The stored owner averages, with the number of ``repos`` behind each."""
-        counting = replace(ORG_AVG_STATS, measures={"repos": "sum(repos)"})
+        """The report of owner averages, with the number of ``repos`` behind each."""
         averages = self._spark.table(f"{self._database}.{ORG_AVG_STATS.table}")
-        return counting.from_totals(self._totals_for(counting)).join(averages, "owner")
+        counts = self._totals.read(self._rows_of(ORG_AVG_STATS)).select("owner", "repos")
+        return counts.join(averages, "owner")
 
-    def _totals_for(self, report: Report) -> DataFrame:
-        grain = "language" if "language" in report.keys else "year_owner"
-        return self._spark.table(self._table).where(F.col("grain") == grain)
+    def _rows_of(self, report: Report) -> str:
+        comparison = ">" if "owner" in report.keys else "="
+        return f"bucket {comparison} {_SMALL_BUCKET} AND grain = '{_grain_of(report)}'"
 
-    def _publish(self) -> None:
-        write_reports(self._spark, self._database, self._totals_for)
+    def _statement(self, report: Report) -> str:
+        columns = ", ".join(report.columns_of_own_totals())
+        return f"SELECT {columns} FROM {self._totals.name} WHERE {self._rows_of(report)}"

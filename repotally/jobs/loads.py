@@ -8,21 +8,45 @@ from pyspark.sql import functions as F
 from repotally.functions.responses import HTTP_OK
 from repotally.operators.cleaning import clean, is_usable, to_table_rows
 from repotally.operators.dedup import first_per_key
-from repotally.operators.joins import flag_present, lookup
+from repotally.operators.joins import absent_from, flag_present, lookup, prefilter
+from repotally.operators.key_filter import add_keys, screen, store_key_filter
 from repotally.operators.records import parse_messages
 from repotally.operators.sightings import latest_sightings
-from repotally.schemas import RECORD_FIELDS, REPOSITORY_COLUMNS, REPOSITORY_KEY
-from repotally.sinks.tables import append_by_name, missing_rows, rewrite_table
+from repotally.schemas import RECORD_FIELDS, REPOSITORY_COLUMNS, REPOSITORY_KEY, REPOSITORY_SCHEMA
+from repotally.sinks.tables import append_by_name, missing_rows, read_table, rewrite_table
 from repotally.sources.messages import LandingFolder
 from repotally.workspace import materialise, materialise_measured
 
 logger = logging.getLogger(__name__)
 
 
-def _append_missing(candidates: DataFrame, table: str) -> DataFrame:
+def _missing_by_filter(candidates: DataFrame, table: str, key_filter: str) -> DataFrame:
+    """Like :func:`missing_rows`, but the table is asked only about what the filter lets pass."""
+    spark = candidates.sparkSession
+    stored = read_table(spark, table, REPOSITORY_SCHEMA)
+    if not spark.catalog.tableExists(key_filter):
+        store_key_filter(stored, REPOSITORY_KEY, key_filter)
+    screened, counts = materialise_measured(
+        screen(candidates, REPOSITORY_KEY, spark.table(key_filter)),
+        doubtful=F.count_if("maybe_stored"),
+    )
+    if counts["doubtful"]:
+        matching = prefilter(stored, screened.where("maybe_stored"), ["id"], counts["doubtful"])
+        screened = absent_from(screened, matching, REPOSITORY_KEY)
+    return screened.drop("maybe_stored")
+
+
+def _append_missing(candidates: DataFrame, table: str, key_filter: str | None) -> DataFrame:
     """Append the candidates whose id and owner the table lacks; return them with all columns."""
+    if key_filter:
+        missing = _missing_by_filter(candidates, table, key_filter)
+    else:
+        missing = missing_rows(candidates, table, REPOSITORY_KEY)
     # Written out first: once they are appended, the same anti-join would no longer find them.
-    missing, counts = materialise_measured(missing_rows(candidates, table, REPOSITORY_KEY))
+    missing, counts = materialise_measured(missing)
+    if key_filter and counts["rows"]:
+        # Before the append, so that the filter never lacks a stored key.
+        add_keys(missing, REPOSITORY_KEY, key_filter)
     if counts["rows"] or not candidates.sparkSession.catalog.tableExists(table):
         append_by_name(missing.select(*REPOSITORY_COLUMNS), table)
     logger.info("appended %d rows to %s", counts["rows"], table)
@@ -35,13 +59,16 @@ def land_responses(responses: DataFrame, backlog: LandingFolder) -> None:
     backlog.send(bodies.select("fetch_id", F.col("body").alias("payload")), "fetch_id")
 
 
-def backfill(messages: DataFrame, table: str) -> DataFrame:
+def backfill(messages: DataFrame, table: str, key_filter: str | None = None) -> DataFrame:
     """Load a backlog in one batch, appending just what the stream job would have appended.
 
-    Returns the appended rows with the ``msg_seq`` that each came from.
+    Returns the appended rows with the ``msg_seq`` that each came from. ``key_filter`` names a Bloom
+    filter of the table's keys, which is made if it is missing and kept current. It spares reading
+    the table for new keys, but is only right as long as every load into the table uses it.
     """
     records = parse_messages(messages.select("msg_seq", "msg_value"))
-    return _append_missing(clean(records, ["msg_seq", "position"], keep=["msg_seq"]), table)
+    candidates = clean(records, ["msg_seq", "position"], keep=["msg_seq"])
+    return _append_missing(candidates, table, key_filter)
 
 
 def rebuild_from_archive(snapshots: DataFrame, table: str) -> DataFrame:
@@ -58,9 +85,11 @@ def first_usable_pairs(snapshots: DataFrame) -> DataFrame:
     return first_per_key(usable, REPOSITORY_KEY, ["snapshot_id"])
 
 
-def top_up_from_archive(snapshots: DataFrame, table: str) -> DataFrame:
+def top_up_from_archive(
+    snapshots: DataFrame, table: str, key_filter: str | None = None
+) -> DataFrame:
     """Append every usable id and owner of the archive that the table lacks; return those rows."""
-    return _append_missing(first_usable_pairs(snapshots), table)
+    return _append_missing(first_usable_pairs(snapshots), table, key_filter)
 
 
 def upsert_latest(snapshots: DataFrame, table: str) -> DataFrame:

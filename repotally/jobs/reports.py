@@ -5,7 +5,8 @@ the smallest such total and a pre-aggregated summary is another, so the full ref
 incremental merge share one definition of every report.
 """
 
-from collections.abc import Callable, Mapping
+import re
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -60,6 +61,12 @@ class Report:
         measures = [F.expr(sql).alias(name) for name, sql in self.measures.items()]
         return totals.groupBy(*self.keys).agg(*measures)
 
+    def columns_of_own_totals(self) -> list[str]:
+        """SQL for the report's columns over totals that have one row for each of its groups."""
+        of_one_row = partial(re.sub, r"\b(?:sum|max)\((\w+)\)", r"\1")
+        measures = [f"{of_one_row(sql)} AS {name}" for name, sql in self.measures.items()]
+        return [*self.keys, *measures]
+
     def over(self, repositories: DataFrame) -> DataFrame:
         """The report over repository rows; every row counts, and nulls are skipped."""
         return self.from_totals(as_totals(repositories))
@@ -106,32 +113,25 @@ REPORTS = (
 )
 
 
-def write_reports(
-    spark: SparkSession, database: str, totals_for: Callable[[Report], DataFrame]
+def refresh_reports(
+    spark: SparkSession, database: str, source_table: str, preview: bool = True
 ) -> dict[str, DataFrame]:
-    """Replace all report tables side by side and return them as read back, by table name."""
+    """Recompute all reports from ``database.source_table``, side by side, and store them beside it.
+
+    Each report scans only its own columns and is aggregated once; previews read what was written.
+    """
+    spark.catalog.refreshTable(f"{database}.{source_table}")
+    totals = as_totals(spark.table(f"{database}.{source_table}"))
 
     def write(report: Report) -> DataFrame:
-        return replace_table(report.from_totals(totals_for(report)), f"{database}.{report.table}")
+        return replace_table(report.from_totals(totals), f"{database}.{report.table}")
 
     with ThreadPoolExecutor(len(REPORTS)) as pool:
         written = {
             report.table: pool.submit(inheritable_thread_target(spark)(write), report)
             for report in REPORTS
         }
-    return {table: future.result() for table, future in written.items()}
-
-
-def refresh_reports(
-    spark: SparkSession, database: str, source_table: str, preview: bool = True
-) -> dict[str, DataFrame]:
-    """Recompute all reports from ``database.source_table`` and store them beside it.
-
-    Each report scans only its own columns and is aggregated once; previews read what was written.
-    """
-    spark.catalog.refreshTable(f"{database}.{source_table}")
-    totals = as_totals(spark.table(f"{database}.{source_table}"))
-    reports = write_reports(spark, database, lambda report: totals)
+    reports = {table: future.result() for table, future in written.items()}
     if preview:
         for table, report in reports.items():
             show_report(table, report)

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repotally.sinks.tables import replace_table
+from repotally.sinks.tables import replace_table, rewrite_table
 
 # A block is four 64-bit words and its number. At 16 keys per block that is 2.5 bytes per key,
 # and about one absent key in 700 passes.
@@ -35,19 +35,42 @@ def _with_bits(rows: DataFrame, keys: Sequence[str], blocks: int) -> DataFrame:
     return hashed.withColumns({f"mask_{word}": F.expr(mask(word)) for word in _WORDS})
 
 
+def _filled(
+    rows: DataFrame, keys: Sequence[str], blocks: int, earlier: DataFrame | None
+) -> DataFrame:
+    words = [f"word_{word}" for word in _WORDS]
+    masks = _with_bits(rows.select(*keys), keys, blocks)
+    bits = masks.select("block", *[f"mask_{word}" for word in _WORDS]).toDF("block", *words)
+    if earlier is not None:
+        bits = bits.union(earlier.select(*bits.columns))
+    filled = bits.groupBy("block").agg(*[F.bit_or(word).alias(word) for word in words])
+    # The same in every row, so it takes next to no room in Parquet.
+    return filled.withColumn("blocks", F.lit(blocks).cast("bigint"))
+
+
+def _block_count(key_filter: DataFrame) -> int:
+    any_block = key_filter.select("blocks").first()
+    return any_block.blocks if any_block else MIN_BLOCKS
+
+
 def store_key_filter(rows: DataFrame, keys: Sequence[str], table: str) -> DataFrame:
     """Replace ``table`` by a filter of the rows' keys, sized to their number, and return it."""
     blocks = max(MIN_BLOCKS, rows.count() // KEYS_PER_BLOCK)
-    words = [F.bit_or(f"mask_{word}").alias(f"word_{word}") for word in _WORDS]
-    filled = _with_bits(rows.select(*keys), keys, blocks).groupBy("block").agg(*words)
-    # The same in every row, so it takes next to no room in Parquet.
-    return replace_table(filled.withColumn("blocks", F.lit(blocks).cast("bigint")), table)
+    return replace_table(_filled(rows, keys, blocks, None), table)
+
+
+def add_keys(rows: DataFrame, keys: Sequence[str], table: str) -> DataFrame:
+    """Merge more keys into a stored filter and return it.
+
+    It keeps its size and passes more absent keys as it fills, so store it anew once they double.
+    """
+    earlier = rows.sparkSession.table(table)
+    return rewrite_table(_filled(rows, keys, _block_count(earlier), earlier), table)
 
 
 def screen(rows: DataFrame, keys: Sequence[str], key_filter: DataFrame) -> DataFrame:
     """Add ``maybe_stored``: true for every key that went into the filter, and rarely for others."""
-    any_block = key_filter.select("blocks").first()
-    probes = _with_bits(rows, keys, any_block.blocks if any_block else MIN_BLOCKS)
+    probes = _with_bits(rows, keys, _block_count(key_filter))
     all_set = " AND ".join(f"(word_{word} & mask_{word}) <=> mask_{word}" for word in _WORDS)
     return probes.join(key_filter, "block", "left").select(
         *rows.columns, F.expr(all_set).alias("maybe_stored")

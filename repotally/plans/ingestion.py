@@ -2,16 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from repotally.functions.times import utc_date, utc_midnight
+from repotally.jobs.reports import refresh_reports, stack_reports
 from repotally.plans import sql_parts as sql
+from repotally.plans.reporting import REFRESH_ALL_REPORTS_SQL, STACKED_COLUMNS
 from repotally.schemas import REPOSITORY_SCHEMA
+from repotally.session import sibling_session
 from repotally.sinks.tables import read_table
 from repotally.sources import datasets
+from repotally.sources.messages import from_kafka_columns
 from repotally.sources.replay import Replay
 from repotally.sources.splits import spread
 from repotally.streaming.ingest import IngestJob
+from repotally.warehouse import open_database
 from repotally.workspace import Workspace
 
 # In the two restart drills the job stops on the first date. When it restarts without saved
@@ -139,3 +145,62 @@ SELECT *,
         + (SELECT count(*) FROM stored_repos) AS table_rows
 FROM days
 """
+
+
+def stream_offset_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the topic by its offsets alone; returns which message decided each id, and how.
+
+    The stream has the columns of a Kafka source. Between partitions the lower offset goes first.
+    """
+    workspace = Workspace(spark, "ingest")
+    table = datasets.copy_stored_repos(spark, data_dir, workspace.table("repositories"))
+    ledger = workspace.table("ledger")
+    job = IngestJob(spark, table, ledger_table=ledger)
+
+    def start(stream: DataFrame, follow: bool) -> StreamingQuery:
+        records = stream.drop("msg_seq").toDF("partition", "offset", "timestamp", "key", "value")
+        return job.start(from_kafka_columns(records), follow)
+
+    topic = datasets.messages(spark, data_dir), datasets.message_stream(spark, data_dir)
+    Replay.in_order(*topic, "msg_offset").run(start)
+    return spark.table(ledger)
+
+
+STREAM_OFFSET_LEDGER_SQL = f"""
+WITH {sql.TOPIC},
+deciding AS (
+    SELECT records.*, msg_partition, msg_offset FROM records JOIN topic_messages USING (msg_seq)
+    WHERE id IS NOT NULL AND html_url IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY msg_offset, msg_partition, position) = 1),
+decided AS {sql.as_table_rows("deciding", "msg_partition, msg_offset, position")}
+SELECT id, msg_partition, msg_offset, position, owner,
+    CASE WHEN coalesce(size < 0, true) THEN 'bad_size'
+        WHEN is_stored THEN 'already_stored' ELSE 'inserted' END AS outcome
+FROM decided LEFT JOIN {sql.STORED_KEYS} USING (id, owner)
+"""
+
+
+def catalog_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest in one session and report in another that shares only a warehouse folder with it.
+
+    Each opens the database under a name of its own, so no catalog entry passes between them.
+    Returns the six reports, stacked.
+    """
+    warehouse = Workspace(spark, "warehouse").root
+
+    def new_run() -> tuple[SparkSession, str]:
+        session = sibling_session(spark)
+        return session, open_database(session, warehouse, "code", Workspace(spark, "run").name)
+
+    session, database = new_run()
+    table = datasets.copy_stored_repos(session, data_dir, f"{database}.repositories")
+    datasets.replay_messages(session, data_dir).run(IngestJob(session, table).start)
+
+    reports = refresh_reports(*new_run(), "repositories", preview=False)
+    return stack_reports(reports).select(*STACKED_COLUMNS)
+
+
+CATALOG_HANDOVER_SQL = f"""
+WITH ingested AS ({STREAM_INGEST_EXISTING_TABLE_SQL})
+{REFRESH_ALL_REPORTS_SQL.replace("stored_repos", "ingested")}
+"""

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from repotally.jobs import loads, upkeep
+from repotally.jobs.salvage import salvage
+from repotally.jobs.widen import add_details
 from repotally.plans import sql_parts as sql
 from repotally.sinks.exports import export_by_year
 from repotally.sources import datasets
@@ -27,17 +29,22 @@ def backfill_landed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return appended.withColumnRenamed("msg_seq", "fetch_id")
 
 
-_BACKLOG = sql.parsed(
-    "SELECT fetch_id AS msg_seq, fetched_at AS msg_time, body AS payload"
-    " FROM api_responses WHERE status_code = 200"
-)
 BACKFILL_LANDED_PAYLOADS_SQL = f"""
-WITH {_BACKLOG}
+WITH {sql.BODIES}
 FROM {sql.cleaned("records", "msg_seq, position", "msg_seq AS fetch_id")}
 ANTI JOIN stored_repos USING (id, owner)
 """
 
 
+def salvage_cut_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish again what is complete in the messages that were cut off; returns those records.
+
+    ``only_in_cut`` marks the repositories that no readable message has.
+    """
+    mended = LandingFolder(Workspace(spark, "salvage").path("messages"))
+    return salvage(spread(datasets.messages(spark, data_dir)), mended)
+
+
 def clean_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the repository table from the archive by the stream job's rules, and return it.
 
@@ -113,6 +120,32 @@ WHERE owner = 'unknown' OR NOT EXISTS (FROM listed)
 """
 
 
+def widen_stored_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add description, fork flag, licence and topics to the stored table; returns the table.
+
+    The feed has always sent them. Each id takes them from its newest record on the topic.
+    """
+    return add_details(spread(datasets.messages(spark, data_dir)), _stored_copy(spark, data_dir))
+
+
+WIDEN_STORED_TABLE_SQL = f"""
+WITH {sql.TOPIC}, {sql.STORED},
+newest AS (
+    SELECT id, msg_seq, position FROM records QUALIFY row_number() OVER (
+        PARTITION BY id ORDER BY msg_time DESC, msg_seq DESC, position DESC) = 1),
+details AS (
+    SELECT id,
+        max(value ->> '$') FILTER (key = 'description' AND type = 'VARCHAR') AS description,
+        max((value ->> '$') = 'true') FILTER (key = 'fork' AND type = 'BOOLEAN') AS "isFork",
+        max(value ->> '$.name') FILTER (key = 'license' AND json_type(value, '$.name') = 'VARCHAR')
+            AS "licenseName",
+        max([x ->> '$' FOR x IN json_extract(value, '$[*]') IF json_type(x) = 'VARCHAR'])
+            FILTER (key = 'topics' AND type = 'ARRAY') AS topics
+    FROM newest JOIN members USING (msg_seq, position) GROUP BY id)
+FROM stored LEFT JOIN details USING (id)
+"""
+
+
 def export_typed_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the stored table with real timestamps, by creation year; returns it as read back.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from repotally.analytics import data_quality, feed_quality
+from repotally.analytics.tracing import fates
 from repotally.jobs.quarantine import quarantine, rejected_messages, rejected_records
 from repotally.plans import sql_parts as sql
 from repotally.schemas import NUMBER_FIELDS, RECORD_FIELDS, REPOSITORY_COLUMNS
@@ -297,3 +298,34 @@ SELECT owner, count(*) AS repos, count(stars) AS compared,
 FROM stored_repos LEFT JOIN newest ON newest.id = stored_repos.id AND stargazerscount IS NOT NULL
 GROUP BY owner
 """
+
+
+def trace_fetched_repos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each repository that the service returned, whether it gets stored or where it is lost.
+
+    It may never reach the topic, lack an address, lose to another owner or have a bad size.
+    """
+    return fates(
+        datasets.responses(spark, data_dir),
+        datasets.messages(spark, data_dir),
+        datasets.stored_repos(spark, data_dir),
+    )
+
+
+_IDENTIFIED = f"FROM {sql.as_table_rows('records', 'msg_seq, position')} WHERE id IS NOT NULL"
+TRACE_FETCHED_REPOS_SQL = f"""
+WITH returned AS (WITH {sql.BODIES} {_IDENTIFIED}), published AS (WITH {sql.TOPIC} {_IDENTIFIED}),
+fetched AS (SELECT id, owner, count(DISTINCT msg_seq) AS fetches FROM returned GROUP BY ALL),
+sent AS (
+    SELECT id, owner, count(DISTINCT msg_seq) AS holding, count(htmlUrl) AS addressed
+    FROM published GROUP BY ALL),
+deciding AS (
+    SELECT id, owner AS first_owner, size FROM published WHERE htmlUrl IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY msg_seq, position) = 1)
+SELECT id, owner, fetches, coalesce(holding, 0) AS messages,
+    CASE WHEN is_stored THEN 'already_stored' WHEN holding IS NULL THEN 'not_delivered'
+        WHEN addressed = 0 THEN 'null_url' WHEN first_owner <> owner THEN 'other_owner'
+        WHEN size >= 0 THEN 'inserted' ELSE 'bad_size' END AS fate
+FROM fetched LEFT JOIN sent USING (id, owner) LEFT JOIN deciding USING (id)
+    LEFT JOIN {sql.STORED_KEYS} USING (id, owner)
+"""

@@ -15,7 +15,7 @@ from repotally.sources import datasets
 from repotally.workspace import Workspace
 
 _SOURCE_TABLE = "repositories"
-_STACKED_COLUMNS = (
+STACKED_COLUMNS = (
     "report language owner year count avgStars avgForks maxStars "
     "totalStars totalWatchers totalForks totalOpenIssues"
 ).split()
@@ -101,11 +101,11 @@ def refresh_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     ``report`` names the table of each row, and the columns of the other tables are null in it.
     """
     written = reports.refresh_reports(spark, _database_with_source(spark, data_dir), _SOURCE_TABLE)
-    return reports.stack_reports(written).select(*_STACKED_COLUMNS)
+    return reports.stack_reports(written).select(*STACKED_COLUMNS)
 
 
 REFRESH_ALL_REPORTS_SQL = f"""
-SELECT {", ".join(_STACKED_COLUMNS)} FROM (
+SELECT {", ".join(STACKED_COLUMNS)} FROM (
     SELECT 'lang_repo_count' AS report, * FROM ({REPORT_LANG_REPO_COUNT_SQL})
     UNION ALL BY NAME
     SELECT 'org_avg_stats' AS report, * FROM ({REPORT_ORG_AVG_STATS_SQL})

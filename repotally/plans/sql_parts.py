@@ -109,10 +109,17 @@ def parsed(messages: str) -> str:
 
 TOPIC = parsed("SELECT *, decode(msg_value, 'replace') AS payload FROM topic_messages")
 
+BODIES = parsed(
+    "SELECT fetch_id AS msg_seq, fetched_at AS msg_time, body AS payload"
+    " FROM api_responses WHERE status_code = 200"
+)
+
 STORED = "stored AS (SELECT {} FROM stored_repos)".format(
     ", ".join(f'{name.lower()} AS "{name}"' for name in REPOSITORY_COLUMNS)
 )
 
+STORED_KEYS = "(SELECT DISTINCT id, owner, true AS is_stored FROM stored_repos)"
+
 SNAPSHOTS = "snapshots AS (SELECT DISTINCT * FROM repo_snapshots)"
 
 LISTED = f"listed AS (SELECT line_no, {strip('line')} AS org FROM org_lines WHERE org <> '')"

@@ -1,6 +1,8 @@
 """The command line, run in the tests' session."""
 
 import json
+import subprocess
+import sys
 from pathlib import Path
 
 import pytest
@@ -76,6 +78,32 @@ def test_the_stages_also_run_one_by_one(run, content, inputs, tmp_path):
     assert content("lang_repo_count") == content("live", "language", "count") == [("Gorm", 2)]
 
 
+def test_ingest_and_reports_run_as_successive_processes_on_one_warehouse(spark, tmp_path):
+    land(tmp_path / "topic", [message(1, [record(1), record(2, "bolt", language=None)])])
+    warehouse = f"--warehouse {tmp_path}/warehouse --quiet"
+    lines = [f"ingest --folder {tmp_path}/topic {warehouse}", f"reports {warehouse}"]
+    session = f"--master local[2] --conf spark.sql.warehouse.dir={tmp_path}/unused --database code"
+    for line in lines:
+        command = [sys.executable, "-m", "repotally", *f"{session} {line}".split()]
+        subprocess.run(command, cwd=Path(__file__).parents[1], check=True, timeout=600)
+
+    # This third process finds all seven tables by name, and running both jobs again changes none.
+    for line in lines:
+        assert run_command(spark, build_parser().parse_args(f"--database code {line}".split())) == 0
+        assert len(spark.catalog.listTables("code")) == 7
+        assert rows_of(spark.table("code.lang_repo_count")) == [("Gorm", 1), ("unknown", 1)]
+        assert spark.table("code.repositories").count() == 2
+
+
+def test_cut_messages_are_salvaged_loaded_and_widened(run, content, tmp_path):
+    # The payload is cut off on purpose.
+    land(tmp_path / "topic", [message(1, json.dumps([record(1, fork=True), record(2)])[:-5])])
+    assert run(f"salvage-cut --folder {tmp_path}/topic --output {tmp_path}/mended") == 0
+    assert run(f"backfill --folder {tmp_path}/mended --key-filter keys") == 0
+    assert run(f"widen --folder {tmp_path}/mended") == 0
+    assert content("repositories", "id", "isFork") == [(1, True)]
+
+
 def test_the_refetch_queue_is_written_as_a_table(run, content, inputs):
     assert run(f"refetch {inputs.partition('--folder')[0]} --into queue") == 0
     assert content("queue", "org", "problem") == [("nobody", "missing")]

@@ -1,6 +1,8 @@
 """Loads, upkeep, exports and reports: running twice, failing midway, and what they leave behind."""
 
 import json
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -12,8 +14,10 @@ from repotally.jobs import loads, upkeep
 from repotally.jobs.incremental_reports import IncrementalReports
 from repotally.jobs.quarantine import quarantine, rejected_records
 from repotally.jobs.reports import REPORTS, refresh_reports
+from repotally.jobs.widen import add_details
 from repotally.operators.cleaning import clean
 from repotally.schemas import (
+    MESSAGE_SCHEMA,
     ORG_LINE_SCHEMA,
     REPOSITORY_COLUMNS,
     REPOSITORY_SCHEMA,
@@ -29,7 +33,7 @@ from repotally.sinks.tables import (
 )
 from repotally.sources import datasets
 from repotally.sources.messages import read_payload_files
-from tests.support import at, frame, record, rows_of, snapshot, stored
+from tests.support import at, frame, message, record, rows_of, snapshot, stored
 
 
 def repositories(spark, *rows):
@@ -46,7 +50,7 @@ def table(spark, workspace):
 def test_backfill_reads_whole_files_and_loads_them_once(spark, table, tmp_path):
     (tmp_path / "1.json").write_text('[{"id": 4, "html_url": "cut off')
     (tmp_path / "2.json").write_text(json.dumps([record(1), record(3, forks=5)], indent=2))
-    (tmp_path / "3.json").write_text(json.dumps([record(3, forks=6), record(2)]))
+    (tmp_path / "10.json").write_text(json.dumps([record(3, forks=6), record(2)]))
     backlog = read_payload_files(spark, str(tmp_path))
 
     assert rows_of(loads.backfill(backlog, table), "id", "forks") == [(2, 2), (3, 5)]
@@ -91,12 +95,67 @@ def test_a_compacted_table_can_be_rebuilt(spark, table):
     assert rows_of(spark.table(table), "id") == [(9,)]
 
 
-def test_a_failed_rewrite_leaves_the_table_readable(spark, table):
-    before = rows_of(spark.table(table))
+def files_below(workspace):
+    return set(Path(urlsplit(workspace.root).path).rglob("*"))
+
+
+@pytest.mark.parametrize("is_external", [False, True])
+def test_a_failed_rewrite_leaves_the_table_and_nothing_else(spark, workspace, is_external):
+    table = workspace.table("rewritten")
+    place = {"path": workspace.path("own")} if is_external else {}
+    repositories(spark, stored(1), stored(2)).write.saveAsTable(table, **place)
+    before, files = rows_of(spark.table(table)), files_below(workspace)
     failing = F.when(F.col("id") == 2, F.raise_error("out of luck")).otherwise(F.col("name"))
     with pytest.raises((PySparkException, Py4JJavaError), match="out of luck"):
-        rewrite_table(spark.table(table).withColumn("name", failing), table)
-    assert rows_of(spark.table(table)) == before
+        rewrite_table(spark.table(table).coalesce(1).withColumn("name", failing), table)
+    assert (rows_of(spark.table(table)), files_below(workspace)) == (before, files)
+
+    assert rows_of(rewrite_table(spark.table(table).where("id = 1"), table)) == before[:1]
+    assert (files <= files_below(workspace)) == is_external
+
+
+def test_purged_rows_leave_the_disk_and_the_table_can_be_made_again(spark, workspace, table):
+    upkeep.purge_unlisted(frame(spark, [(1, "bolt")], ORG_LINE_SCHEMA), table)
+    on_disk = spark.read.parquet(workspace.root, recursiveFileLookup=True)
+    assert rows_of(on_disk, "owner") == [("Bolt",)]
+
+    spark.sql(f"DROP TABLE {table}")
+    assert [path for path in files_below(workspace) if path.is_file()] == []
+    append_by_name(repositories(spark, stored(9)), table)
+    assert rows_of(spark.table(table), "id") == [(9,)]
+
+
+def test_an_append_reports_the_schema_of_the_existing_table(spark, table, caplog):
+    with caplog.at_level("INFO", "repotally"):
+        append_by_name(repositories(spark, stored(9)), table)
+    assert f"{table} with schema {REPOSITORY_SCHEMA.simpleString()}" in caplog.text
+
+
+def test_loads_through_a_key_filter_keep_it_current(spark, workspace, table):
+    def top_up(*ids):
+        archive = frame(spark, [snapshot(repo_id, repo_id) for repo_id in ids], SNAPSHOT_SCHEMA)
+        return rows_of(loads.top_up_from_archive(archive, table, workspace.table("keys")), "id")
+
+    assert top_up(1, 5) == [(5,)]
+    assert top_up(6) == [(6,)]
+    assert top_up(1, 5, 6) == []
+
+
+def test_widening_takes_each_detail_only_from_the_newest_record_and_in_its_type(spark, table):
+    sound = {"description": " a:", "fork": False, "license": {"name": "Open"}}
+    sound["topics"] = ["x", 1.5, None, ' "y', ["z"], "x"]
+    mistyped = {"description": 7, "fork": "true", "license": '{"name":"Open"}', "topics": '["x"]'}
+    messages = [
+        message(1, [record(1, **mistyped), record(1, **sound), record(2, **mistyped)], at(days=1)),
+        message(2, [record(1), record(2, **sound)]),
+    ]
+    for _ in range(2):
+        widened = add_details(frame(spark, messages, MESSAGE_SCHEMA), table)
+        assert tuple(widened.columns[:-4]) == REPOSITORY_COLUMNS
+        assert rows_of(widened, "id", *widened.columns[-4:]) == [
+            *[(1, " a:", False, "Open", ["x", ' "y', "x"])] * 2,
+            (2, None, None, None, None),
+        ]
 
 
 def test_a_rewrite_gives_way_to_rows_that_another_job_appended(spark, table):
@@ -194,3 +253,23 @@ def test_running_totals_can_be_started_afresh(spark, workspace):
         running.rebuild(repositories(spark, stored(1)))
         assert running.merge(repositories(spark, stored(2)), "only")
         assert rows_of(spark.table(workspace.table("lang_repo_count"))) == [("Gorm", 2)]
+
+
+def test_an_increment_rewrites_only_the_buckets_of_its_owners(spark, workspace, table):
+    rows = repositories(spark, *(stored(n, f"owner-{n}") for n in range(200)))
+    running = IncrementalReports(spark, workspace.database)
+    running.rebuild(rows, repos_per_bucket=20)
+    files = set(spark.table(workspace.table("report_totals")).inputFiles())
+
+    running.merge(repositories(spark, stored(200, "owner-7", stargazersCount=20)), "one")
+    assert len(files) == 11
+    assert len(files - set(spark.table(workspace.table("report_totals")).inputFiles())) == 2
+    assert rows_of(running.owner_averages().where("repos > 1")) == [("owner-7", 2, 15.0, 2.0)]
+
+
+def test_full_refreshes_and_running_totals_can_take_turns(spark, workspace, table):
+    for _ in range(2):
+        IncrementalReports(spark, workspace.database).rebuild(repositories(spark, stored(1)))
+        assert rows_of(spark.table(workspace.table("lang_repo_count"))) == [("Gorm", 1)]
+        refresh_reports(spark, workspace.database, "repositories", preview=False)
+        assert rows_of(spark.table(workspace.table("lang_repo_count"))) == [("Gorm", 3)]
