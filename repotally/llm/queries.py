@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repotally.llm import datasets, warc
+from repotally.llm.chat import format_chats, turns_as_events
 from repotally.llm.decontamination import flag_leaks
 from repotally.llm.lm_scoring import score_documents
 from repotally.llm.near_dedup import near_duplicate_groups
@@ -112,3 +113,22 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, by a rule or as an alias of a blocked address."""
     judged = judge_urls(datasets.pages(spark, data_dir), rule_table(spark, URL_RULES))
     return judged.drop("url")
+
+
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as one training text, with the spans of its loss mask."""
+    return format_chats(turns_as_events(datasets.conversations(spark, data_dir)))
+
+
+QUERIES = (
+    quality_review,
+    near_duplicates,
+    repeated_passages,
+    benchmark_leaks,
+    secret_scan,
+    language_model_scores,
+    url_verdicts,
+    archive_pages,
+    formatted_chats,
+    packed_sequences,
+)

@@ -106,8 +106,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
         addresses = materialise(pages.select(url).union(linked).dropna().distinct())
 
         ruled = addresses.join(_best_rules(addresses, rules), "url", "left")
-        components = _components(addresses, aliases)
-        placed = materialise(renamed(ruled.withColumn("component", url), "component", components))
+        alone = ruled.withColumn("component", url)
+        placed = materialise(renamed(alone, "component", _components(addresses, aliases)))
         blocked = (
             placed.where(F.col("verdict") == BLOCK)
             .groupBy("component")

@@ -2,8 +2,8 @@
 
 A chunk row is ``(record_id, page_id, url, chunk_no, data, payload_bytes, payload_digest,
 is_last)``. Length and base32 SHA-1 are carried forward from chunk to chunk, so the last chunk of a
-record describes its whole payload. Pages and archives both become such a table, and any such table
-can be written as archives. Tasks stream the files through Arrow's file systems.
+record describes its whole payload. Pages and archives both become such a table, and the chunks of
+pages or of responses can be written as archives. Tasks stream files through Arrow's file systems.
 """
 
 import uuid
