@@ -7,7 +7,7 @@ import pytest
 from repotally.session import build_session
 from repotally.workspace import Workspace
 from tests.awkward import awkward_tables
-from tests.support import write_dataset
+from tests.support import folder_named_by, write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -34,7 +34,7 @@ def workspace(spark):
 @pytest.fixture(scope="session")
 def sample_dir():
     """A realistic dataset of moderate size."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(folder_named_by("TEST_DATA_DIR"), "sf0.01")
 
 
 @pytest.fixture(scope="session")

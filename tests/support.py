@@ -2,6 +2,7 @@
 
 import json
 import math
+import os
 import uuid
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -9,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -27,6 +29,11 @@ TABLE_SCHEMAS = {
 }
 
 
+def folder_named_by(variable):
+    """The value of an environment variable; the test is skipped if it is not set."""
+    return os.environ.get(variable) or pytest.skip(f"{variable} is not set")
+
+
 def at(**offset):
     """An instant relative to :data:`START`."""
     return START + timedelta(**offset)
