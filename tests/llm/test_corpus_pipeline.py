@@ -3,10 +3,11 @@
 import corpus_pipeline
 from repotally.workspace import materialise
 from tests.llm.corpus import bag, prose, with_clashing_columns
-from tests.support import frame
+from tests.support import folder_named_by, frame
 
 
 def dataset(spark, folder, texts, items):
+    folder_named_by("TOKENIZER_DIR")
     rows = [(doc_id, text, None, len(text or "")) for doc_id, text in texts]
     docs = frame(spark, rows, "doc_id bigint, text string, lang string, n_chars bigint")
     with_clashing_columns(docs).write.parquet(f"{folder}/documents.parquet")

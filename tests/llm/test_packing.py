@@ -18,11 +18,11 @@ from repotally.llm.bin_search import best_fit_decreasing, improve
 from repotally.llm.packing import assemble_sequences, pack_pieces
 from repotally.llm.tokenizing import cut_into_pieces
 from tests.llm.corpus import bag, documents, odd_rows, sample_rows, with_clashing_columns
-from tests.support import frame
+from tests.support import folder_named_by, frame
 
 
 def tokenizer_file(name=queries.TOKENIZER_FILE):
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+    return os.path.join(folder_named_by("TOKENIZER_DIR"), name)
 
 
 def expected_pieces(rows, file, capacity):
