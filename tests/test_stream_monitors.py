@@ -24,7 +24,6 @@ from tests.streams import Feed
 from tests.support import (
     assert_matches_sql,
     at,
-    frame,
     message,
     record,
     response,
