@@ -13,8 +13,9 @@ ACCESS = "AKIA" + "MADEUP00" * 2
 HEX = "0123456789abcdef" * 2
 RANDOM = "madeUp0/madeUp1+madeUp2madeUp3"
 
+ASSIGNMENT = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 BASE_RULES = (
-    ("assign", r"""(?ai)(?:passw(?:or)?d|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 6),
+    ("assign", ASSIGNMENT, 6),
     ("access", r"(AKIA[A-Z0-9]+)", 20),
     ("hex", r"([0-9a-f]+)", 24),
 )
