@@ -15,11 +15,10 @@ of the log is spread over all tasks. Only its final messages, which make one out
 
 import re
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from repotally.llm.columns import excerpts, text_or_empty
-from repotally.operators.joins import lookup
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
@@ -29,7 +28,7 @@ _MESSAGE = ["conv_id", "turn", "message_id"]
 _RESETS = ["message", "edit", "regenerate", "delete"]
 
 
-def _in_conversation():
+def _in_conversation() -> WindowSpec:
     return Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "message_id")
 
 
@@ -76,28 +75,23 @@ def fold_events(events: DataFrame) -> DataFrame:
     version = F.struct("seq", F.array_position(F.lit(_RESETS), kind), "kind", "text")
     states = log.groupBy(*_MESSAGE).agg(
         F.max(F.when(kind != "delta", version)).alias("base"),
+        F.collect_set(F.when(kind == "delta", F.struct("seq", "text"))).alias("deltas"),
         F.max(F.when(F.isnotnull("role"), F.struct("seq", "role")))["role"].alias("role"),
         F.max(F.when(kind == "regenerate", seq)).alias("regenerated_at"),
         F.max(seq).alias("changed_at"),
     )
-    resets = log.where(kind != "delta").groupBy(*_MESSAGE).agg(F.max(seq).alias("reset_at"))
-    streamed = F.concat_ws("", F.sort_array(F.collect_set(F.struct("seq", "text")))["text"])
-    tails = (
-        lookup(log.where(kind == "delta"), resets, _MESSAGE, "left")
-        .where("reset_at IS NULL OR seq >= reset_at")
-        .groupBy(*_MESSAGE)
-        .agg(streamed.alias("tail"))
+    streamed = F.filter(
+        F.sort_array("deltas"), lambda delta: F.isnull("base") | (delta["seq"] >= F.col("base.seq"))
     )
     earlier = _in_conversation().rowsBetween(Window.unboundedPreceding, -1)
     return (
-        lookup(states, tails, _MESSAGE, "left")
-        .withColumn("branched_at", F.max("regenerated_at").over(earlier))
+        states.withColumn("branched_at", F.max("regenerated_at").over(earlier))
         .where("branched_at IS NULL OR changed_at >= branched_at")
         .where("base.kind IS DISTINCT FROM 'delete'")
         .select(
             *_MESSAGE,
             text_or_empty("role").alias("role"),
-            F.concat_ws("", "base.text", "tail").alias("text"),
+            F.concat_ws("", "base.text", streamed["text"]).alias("text"),
         )
     )
 
