@@ -10,15 +10,16 @@ state sum to one. The empty context has additive smoothing, with one share for u
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
-from repotally.llm.words import Fingerprints, ranges
+from repotally.llm.words import Fingerprints, number_distinct, ranges, sort_order
 
 ROOT = 0
 
 # The stream is walked in lanes of this many tokens, all lanes in step.
-_LANE_TOKENS = 128
+_LANE_TOKENS = 32
 
 
 @dataclass(frozen=True)
@@ -48,10 +49,18 @@ class TokenStream:
     labels: np.ndarray
     lengths: np.ndarray
 
+    @cached_property
+    def _fingerprints(self) -> Fingerprints:
+        return Fingerprints(self.vocabulary[self.labels])
+
+    @cached_property
+    def _longest_order(self) -> np.ndarray:
+        return np.append(0, ranges(2, self.lengths))
+
     def ngrams(self, order: int) -> tuple[np.ndarray, np.ndarray]:
         """The last position and the key of each n-gram. None reaches into the text before."""
-        ends = np.flatnonzero(ranges(2, self.lengths) >= order) + 1
-        return ends, Fingerprints(self.vocabulary[self.labels]).sliding(order)[ends - order + 1]
+        ends = np.flatnonzero(self._longest_order >= order)
+        return ends, self._fingerprints.sliding(order)[ends - order + 1]
 
 
 class BackoffAutomaton:
@@ -65,18 +74,18 @@ class BackoffAutomaton:
         smoothing: Smoothing,
     ) -> None:
         """``counts`` has, by order, the training counts of the stream's n-grams in key order."""
-        self._labels, self._alphabet = stream.labels, len(stream.vocabulary)
+        self._labels, self._alphabet = stream.labels, np.int64(len(stream.vocabulary))
         self._order = len(counts)
         arcs, failures = [], [(np.array([ROOT]), np.zeros(1))]
 
         # These describe the n-grams one token shorter; at first that is the empty context.
-        shorter_at = np.zeros(len(stream.labels), np.int64)
+        shorter_at = np.zeros(len(stream.labels), np.int32)
         first_shorter, first_own = ROOT, ROOT + 1
         for order, count in enumerate(counts, 1):
             ends, keys = stream.ngrams(order)
-            own_at, example = np.zeros_like(shorter_at), np.empty(len(count), np.int64)
-            own_at[ends] = np.unique(keys, return_inverse=True)[1]
-            example[own_at[ends]] = ends
+            own_at = np.zeros_like(shorter_at)
+            distinct, own_at[ends] = number_distinct(keys)
+            example = ends[distinct]
             context, suffix = shorter_at[example - 1], shorter_at[example]
             label, state = stream.labels[example], first_own + np.arange(len(count))
 
@@ -99,7 +108,7 @@ class BackoffAutomaton:
             shorter_at, first_shorter, first_own = own_at, first_own, first_own + len(count)
 
         keys, weights, targets = map(np.concatenate, zip(*arcs))
-        by_key = np.argsort(keys)
+        by_key = sort_order(keys)
         self._keys, self._weights, self._targets = keys[by_key], weights[by_key], targets[by_key]
         self._failure_targets, self._failure_weights = map(np.concatenate, zip(*failures))
 
@@ -108,6 +117,8 @@ class BackoffAutomaton:
         weights = np.zeros(len(states))
         waiting = np.arange(len(states))
         while len(waiting):
+            # In ascending order, neighbouring searches read the same parts of the arcs.
+            waiting = waiting[sort_order(states[waiting] * self._alphabet + labels[waiting])]
             current = states[waiting]
             wanted = current * self._alphabet + labels[waiting]
             arc = np.searchsorted(self._keys, wanted, "right") - 1

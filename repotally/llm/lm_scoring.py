@@ -22,7 +22,16 @@ from pyspark.sql import functions as F
 from repotally.llm.backoff_automaton import BackoffAutomaton, Smoothing, TokenStream
 from repotally.llm.columns import text_or_empty
 from repotally.llm.staging import staged_job
-from repotally.llm.words import Batches, Words, as_binary, from_binary, mix, offsets_of, slices
+from repotally.llm.words import (
+    Batches,
+    Words,
+    as_binary,
+    from_binary,
+    mix,
+    number_distinct,
+    offsets_of,
+    slices,
+)
 from repotally.workspace import materialise_measured
 
 ORDER = 3
@@ -51,14 +60,15 @@ def _gather_blocks(batches: Batches, block_tokens: int) -> Iterator[pa.RecordBat
     def block(parts: list[tuple]) -> pa.RecordBatch:
         ids, *arrays = zip(*parts)
         held_out, lengths, hashes = map(np.concatenate, arrays)
-        vocabulary, labels = np.unique(np.append(_END, hashes), return_inverse=True)
+        hashes = np.append(_END, hashes)
+        distinct, labels = number_distinct(hashes)
         return pa.record_batch(
             {
                 "doc_ids": pa.ListArray.from_arrays([0, len(lengths)], pa.concat_arrays(ids)),
                 "held_out": [held_out],
                 "lengths": [lengths],
-                "vocabulary": [vocabulary.tobytes()],
-                "labels": [labels.astype(np.int32).tobytes()],
+                "vocabulary": [hashes[distinct].tobytes()],
+                "labels": [labels.tobytes()],
                 "tokens": [lengths.sum()],
                 "train_tokens": [lengths[~held_out].sum()],
             }
@@ -126,7 +136,7 @@ def _corpus_counts(blocks: DataFrame, order: int, shards: int) -> DataFrame:
 
     def answer(packets: pa.Table) -> pa.Table:
         keys, offsets = from_binary(packets["keys"], np.uint64)
-        ngram = np.unique(keys, return_inverse=True)[1]
+        ngram = number_distinct(keys)[1]
         totals = np.bincount(ngram, _unpacked(packets)).astype(np.int64)
         distinct = np.zeros(len(packets), np.int64)
         distinct[0] = np.count_nonzero(totals)

@@ -42,6 +42,34 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def sort_order(keys: np.ndarray) -> np.ndarray:
+    """``argsort`` for integers that are not negative, at about a third of the cost.
+
+    Each key's leading bits are sorted together with its position as one number. The rare keys that
+    differ only in the bits given up for that are put right afterwards.
+    """
+    if not len(keys):
+        return np.zeros(0, np.int64)
+    position_bits = np.uint64((1 << len(keys).bit_length()) - 1)
+    packed = keys.view(np.uint64) << np.uint64(64 - int(keys.max()).bit_length())
+    packed &= ~position_bits
+    packed |= np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    order = (packed & position_bits).view(np.int64)
+    nearly = keys[order]
+    return order[np.argsort(nearly, stable=True)] if (nearly[1:] < nearly[:-1]).any() else order
+
+
+def number_distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A position of each distinct key in ascending order, and each key's number in that order."""
+    order = sort_order(keys)
+    ordered, is_first = keys[order], np.ones(len(keys), bool)
+    is_first[1:] = ordered[1:] != ordered[:-1]
+    numbers = np.empty(len(keys), np.int32)
+    numbers[order] = np.cumsum(is_first, dtype=np.int32) - 1
+    return order[is_first], numbers
+
+
 def common_prefix(first: np.ndarray, second: np.ndarray) -> int:
     """The number of leading elements that two arrays share."""
     shared = min(len(first), len(second))

@@ -5,7 +5,15 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from repotally.llm.words import Fingerprints, Words, as_binary, from_binary, mix, slices
+from repotally.llm.words import (
+    Fingerprints,
+    Words,
+    as_binary,
+    from_binary,
+    mix,
+    number_distinct,
+    slices,
+)
 from tests.llm.corpus import words_in
 
 
@@ -34,6 +42,15 @@ def test_a_fingerprint_depends_on_content_and_order_but_not_on_position():
     assert len(prints.sliding(8)) == len(prints.sliding(50)) == 0
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(0, 3) | st.integers(2**64 - 4, 2**64 - 1) | st.integers(0, 2**64 - 1)))
+def test_keys_are_numbered_in_order_even_if_only_their_last_bits_differ(values):
+    keys = np.array(values, np.uint64)
+    positions, numbers = number_distinct(keys)
+    assert keys[positions].tolist() == sorted(set(values))
+    assert keys[positions][numbers].tolist() == values
+
+
 def test_slices_keep_every_row_whole():
     texts = ["a" * size for size in (0, 3, 3, 50, 0, 2)]
     parts = list(slices([pa.record_batch({"text": texts})], size=5))
