@@ -23,7 +23,7 @@ def _leaders(edges: DataFrame, tasks: int, level: int) -> DataFrame:
     node_type = edges.schema["a"].dataType.simpleString()
     return (
         edges.withColumns({f"{end}_priority": F.xxhash64(F.lit(level), end) for end in "ab"})
-        .repartition(tasks, "a", "b")
+        .repartition(tasks)
         .mapInArrow(local_leaders, f"node {node_type}, priority bigint, leader {node_type}")
         .groupBy("node")
         .agg(F.min(F.struct("priority", "leader"))["leader"].alias("component"))
