@@ -19,13 +19,13 @@ def _prefix(path: Column, depth: int) -> Column:
 
 
 def plant(sketches: DataFrame, region_size: int) -> DataFrame:
-    """``(root, path, doc_id, region, crowd)`` for each tree in which a document has company.
+    """``(root, path, doc_id, copies, region, crowd)`` for each tree where a document has company.
 
     ``crowd`` adds up the sizes of the subtrees on its path. Documents that are still too many at
     the full depth are dealt to several regions, in each tree differently.
     """
-    leaves = sketches.select("doc_id", F.inline(F.arrays_zip("roots", "paths")))
-    leaves = leaves.toDF("doc_id", "root", "path")
+    leaves = sketches.select("doc_id", "copies", F.inline(F.arrays_zip("roots", "paths")))
+    leaves = leaves.toDF("doc_id", "copies", "root", "path")
     shared_roots = leaves.groupBy("root").count().where("count > 1")
     leaves = materialise(lookup(leaves, shared_roots, ["root"], "left_semi"))
 
@@ -37,16 +37,27 @@ def plant(sketches: DataFrame, region_size: int) -> DataFrame:
     region = F.min_by(F.xxhash64("root", "prefix", cell), F.when(may_stop, F.col("prefix")))
     return materialise(
         lookup(passed, subtrees, ["root", "prefix"])
-        .groupBy("root", "path", "doc_id")
+        .groupBy("root", "path", "doc_id", "copies")
         .agg(region.alias("region"), F.sum("size").alias("crowd"))
     )
 
 
+def standings(forest: DataFrame) -> DataFrame:
+    """``(doc_id, standing)`` for the forest's documents; the most typical has the least standing.
+
+    That is the one which follows the crowd in all trees and is copied most often.
+    """
+    standing = F.struct((-F.sum("crowd")).alias("crowd"), (-F.max("copies")).alias("copies"))
+    return forest.groupBy("doc_id").agg(standing.alias("standing"))
+
+
 def _neighbours(forest: DataFrame) -> DataFrame:
-    """``(doc_id, other, role, votes)`` for adjacent signatures, with their common prefix as votes."""
+    """``(doc_id, other, role, votes)`` for adjacent signatures, a vote per common label."""
     in_order = Window.partitionBy("region").orderBy("path", "doc_id")
-    path, before = F.col("path"), F.col("path_before")
-    common = sum((_prefix(path, n) == _prefix(before, n)).cast("int") for n in range(PATH_LEVELS + 1))
+    common = sum(
+        (_prefix(F.col("path"), depth) == _prefix(F.col("path_before"), depth)).cast("int")
+        for depth in range(PATH_LEVELS + 1)
+    )
     both_ways = F.array(
         F.struct("doc_id", "other"),
         F.struct(F.col("other").alias("doc_id"), F.col("doc_id").alias("other")),
@@ -60,31 +71,31 @@ def _neighbours(forest: DataFrame) -> DataFrame:
     )
 
 
-def _centres(forest: DataFrame, sketches: DataFrame) -> DataFrame:
+def _centres(forest: DataFrame, standing: DataFrame) -> DataFrame:
     """The same for the most typical document under each root.
 
     An outlier leaves a crowd's path early, and then has the same common prefix with all of it. Of
-    those it is most like the one that follows the crowd in all trees and is copied most often.
+    those it is most like the typical one.
     """
-    crowds = forest.groupBy("doc_id").agg(F.sum("crowd").alias("crowd"))
-    standing = crowds.join(sketches.select("doc_id", "copies"), "doc_id")
     members = forest.select("root", "doc_id")
     centres = (
         members.join(standing, "doc_id")
         .groupBy("root")
-        .agg(F.min(F.struct(-F.col("crowd"), -F.col("copies"), "doc_id"))["doc_id"].alias("other"))
+        .agg(F.min(F.struct("standing", "doc_id"))["doc_id"].alias("other"))
     )
     return lookup(members, centres, ["root"]).select(
         "doc_id", "other", F.lit(1).alias("votes"), F.lit("centre").alias("role")
     )
 
 
-def nearest_pairs(forest: DataFrame, sketches: DataFrame) -> DataFrame:
+def nearest_pairs(forest: DataFrame, standing: DataFrame) -> DataFrame:
     """``(a, b)``: each document with its best earlier and later neighbour, and its best centre."""
     return (
         _neighbours(forest)
-        .unionByName(_centres(forest, sketches))
+        .unionByName(_centres(forest, standing))
         .where("doc_id <> other")
+        # A document has at most three rows per tree, so one shuffle can serve both aggregations.
+        .repartition("doc_id")
         .groupBy("doc_id", "role", "other")
         .agg(F.sum("votes").alias("votes"))
         .groupBy("doc_id", "role")

@@ -114,13 +114,13 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         ).drop("digest")
 
         forest = lsh_forest.plant(distinct_sets, similarity.region_size)
-        in_forest = materialise(forest.select("doc_id").distinct())
-        texts = materialise(join_ids(texts, in_forest, "left_semi").distinct())
-        nearest = _confirmed(lsh_forest.nearest_pairs(forest, distinct_sets), texts, similarity)
+        standing = materialise(lsh_forest.standings(forest))
+        texts = materialise(join_ids(texts, standing, "left_semi").distinct())
+        nearest = _confirmed(lsh_forest.nearest_pairs(forest, standing), texts, similarity)
         components = _components(copies.union(nearest))
 
-        possible = _possible_bridges(_unsettled(forest, components).join(texts, "doc_id"), similarity)
-        bridges = _confirmed(possible, texts, similarity)
+        unsettled = _unsettled(forest, components).join(texts, "doc_id")
+        bridges = _confirmed(_possible_bridges(unsettled, similarity), texts, similarity)
         merged = _components(renamed(renamed(bridges, "a", components), "b", components))
 
         linked = renamed(components, "component", merged).unionByName(merged).distinct()
