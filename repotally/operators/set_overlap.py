@@ -9,6 +9,7 @@ chance meetings are then ruled out by comparing two short bitmaps (Sandes, Teodo
 filter", 2020). No filter ever loses a true pair.
 """
 
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -112,7 +113,7 @@ class OverlapJoin:
         return self._combinations(banded, self.min_shared)
 
     def _in_large_bands(self, ranked: DataFrame) -> DataFrame:
-        """Signatures of two tokens, in each band where a set can have a partner no larger."""
+        """Signatures of three tokens, in each band where a set can have a partner no larger."""
 
         def doublings(size: Column) -> Column:
             return F.length(F.bin(F.floor(size / (SMALL_SET + 1)))) - 1
@@ -122,11 +123,11 @@ class OverlapJoin:
             ranked.where(F.col("size") > SMALL_SET)
             .withColumn("doublings", F.explode(F.sequence(doublings(self._needed_with_any()), own)))
             .withColumn("band", F.expr(f"shiftleft({SMALL_SET + 1}L, doublings)"))
-            .withColumn("classes", F.ceil(self._needed(band, band) / 2))
+            .withColumn("classes", F.greatest(F.floor(self._needed(band, band) / 3), F.lit(1)))
             .withColumn("is_own_band", F.col("doublings") == own)
         )
-        one_suffices = self.min_shared == 1 and self.min_overlap * (2 * SMALL_SET + 1) <= 1
-        return self._combinations(banded, 1 if one_suffices else 2)
+        fewest_shared = math.ceil(2 * (SMALL_SET + 1) * self.min_overlap / (1 + self.min_overlap))
+        return self._combinations(banded, min(3, max(self.min_shared, fewest_shared)))
 
     def _combinations(self, banded: DataFrame, width: int) -> DataFrame:
         """Signatures of ``width`` tokens of one class; ``band`` is the least size in the band.

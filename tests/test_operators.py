@@ -116,16 +116,12 @@ def test_an_iteration_of_pagerank_shuffles_scores_but_not_edges(spark):
     assert "Exchange" not in plan[plan.index("SortMergeJoin") : plan.index("InMemoryTableScan")]
 
 
-def test_ten_times_the_sets_over_one_vocabulary_meet_far_less_than_a_hundred_times_as_often(spark):
-    def meetings(items):
-        memberships = spark.range(items).selectExpr(
-            "id AS item", "explode(sequence(1, 3 + id % 40)) AS place"
-        )
-        token = "int(pow(5000, pmod(xxhash64(item, place), 1000000) / 1e6)) AS token"
-        join = set_overlap.OverlapJoin(3, Fraction(1, 2))
-        return join.count_meetings(memberships.selectExpr("item", token))
-
-    assert meetings(5000) < 20 * meetings(500)
+@pytest.mark.parametrize("items", [500, 5000])
+def test_sets_over_one_vocabulary_meet_far_less_often_than_they_have_tokens(spark, items):
+    places = spark.range(items).selectExpr("id AS item", "explode(sequence(1, 3 + id % 40)) place")
+    token = "int(pow(5000, pmod(xxhash64(item, place), 1000000) / 1e6)) AS token"
+    join = set_overlap.OverlapJoin(3, Fraction(1, 2))
+    assert join.count_meetings(places.selectExpr("item", token)) < places.count() / 4
 
 
 @pytest.mark.parametrize(("min_shared", "min_overlap"), [(3, Fraction(1, 2)), (1, Fraction(2, 3))])

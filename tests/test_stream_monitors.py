@@ -1,7 +1,7 @@
 """The other stream jobs: late rows, restarts, repeated batches and batch boundaries."""
 
 from collections import defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
 from itertools import pairwise
 
 import pytest
@@ -32,6 +32,8 @@ from tests.support import (
     sql_rows,
 )
 
+DAY = date(2024, 7, 1)
+
 
 def test_language_report_counts_nothing_twice(workspace, tmp_path):
     feed = Feed(workspace, tmp_path)
@@ -68,10 +70,10 @@ def test_late_fetches_join_and_extend_sessions(workspace, tmp_path):
         response(2, fetched_at=at(minutes=60)),
         response(3, "bolt", body=""),
     )
-    bolt = ("bolt", at(), at(), 1, 1, False)
+    bolt = ("bolt", at(), at(), 1, 1, False, DAY)
     assert feed.run(FetchSessions).rows() == [
-        ("acme", at(), at(), 1, 1, False),
-        ("acme", at(minutes=60), at(minutes=60), 1, 0, True),
+        ("acme", at(), at(), 1, 1, False, DAY),
+        ("acme", at(minutes=60), at(minutes=60), 1, 0, True, DAY),
         bolt,
     ]
 
@@ -79,7 +81,7 @@ def test_late_fetches_join_and_extend_sessions(workspace, tmp_path):
     feed.crash(FetchSessions)
     feed.send(response(5, fetched_at=at(minutes=-30)))
     assert feed.run(FetchSessions).rows() == [
-        ("acme", at(minutes=-30), at(minutes=60), 4, 1, True),
+        ("acme", at(minutes=-30), at(minutes=60), 4, 1, True, DAY),
         bolt,
     ]
 
@@ -94,15 +96,15 @@ def test_deliveries_follow_whichever_side_comes_late(workspace, tmp_path):
     topic = BothSides(workspace, tmp_path / "topic")
     fetches.send(response(1, body="a"))
     topic.send(message(1, "b", at(minutes=10)), message(2, "b", at(minutes=10, microseconds=1)))
-    assert topic.run(DeliveryCheck).rows() == [(1, "acme", 0, None, "undelivered")]
+    assert topic.run(DeliveryCheck).rows() == [(1, "acme", 0, None, "undelivered", DAY)]
 
     fetches.send(response(2, body="b"))
     topic.send(message(3, "a", at(minutes=10)))
     topic.crash(DeliveryCheck)
     topic.send(message(4, "a", at(minutes=10)), message(5, "a", at()))
     assert topic.run(DeliveryCheck).rows() == [
-        (1, "acme", 3, at(), "repeated"),
-        (2, "acme", 1, at(minutes=10), "delivered"),
+        (1, "acme", 3, at(), "repeated", DAY),
+        (2, "acme", 1, at(minutes=10), "delivered", DAY),
     ]
 
 
