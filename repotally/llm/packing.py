@@ -85,7 +85,9 @@ def pack_pieces(
     placed = F.col("row")
     for column in ("sequence_id", "offset"):
         placed = placed.withField(column, F.col(column))
-    return pieces.join(places, "piece_key").select(placed.alias("row")).select("row.*")
+    # Places grow with the corpus, so they are never broadcast. Hashing them spares sorting the ids.
+    joined = pieces.join(places.hint("shuffle_hash"), "piece_key")
+    return joined.select(placed.alias("row")).select("row.*")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
