@@ -12,6 +12,7 @@ from repotally.operators.cleaning import fill_defaults, is_usable
 from repotally.operators.dedup import last_per_key
 from repotally.operators.joins import split_by_match
 from repotally.operators.sightings import RECENCY
+from repotally.schemas import RECORD_FIELDS
 from repotally.sinks.merges import MergedTable, among
 from repotally.streaming.base import BatchwiseJob, StreamJob, step_name
 from repotally.workspace import cached
@@ -47,8 +48,13 @@ class LatestSightings(BatchwiseJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         bucket = F.pmod(F.hash("id"), F.lit(self._buckets))
-        return fill_defaults(stream.where(is_usable())).withColumns(
-            {"first_seen_at": F.col("seen_at"), self._bucket: bucket}
+        return fill_defaults(stream.where(is_usable())).select(
+            *RECORD_FIELDS,
+            "org",
+            "seen_at",
+            F.col("seen_at").alias("first_seen_at"),
+            "snapshot_id",
+            bucket.alias(self._bucket),
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

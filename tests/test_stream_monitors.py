@@ -185,7 +185,8 @@ def test_batch_boundaries_change_nothing(spark, workspace, awkward_dir, job, sou
     rows, table = source(spark, awkward_dir), workspace.table("result")
     fifths = F.ntile(5).over(Window.orderBy(rows.columns[0]))
     Replay(rows, fifths).run(job(spark, table).start)
-    assert_matches_sql(spark.table(table).drop("day", "bucket_of_16"), awkward_dir, statement)
+    kept_for_merging = ["snapshot_id", "bucket_of_16"] if job is LatestSightings else ["day"]
+    assert_matches_sql(spark.table(table).drop(*kept_for_merging), awkward_dir, statement)
 
 
 def test_the_current_state_is_a_table_that_outlives_its_checkpoint(spark, workspace, tmp_path):
