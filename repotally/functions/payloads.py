@@ -39,7 +39,7 @@ _UP_TO_ODD_NUMBER = (
     rf'\G((?:[^"\d-]++|{JSON_STRING}|-?\d{{1,30}}+(?![\d.eE]))*+)'
     r"(-?(?>0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)"
 )
-_MAY_BE_REWRITTEN = r'\n(?:[\[{]|-?\d++\.\d|"-?Infinity")'
+_MAY_BE_REWRITTEN = r'\n(?:-?\d++\.\d|"-?Infinity"|[\[{][^\n]*?(?:\d\.\d|Infinity))'
 
 
 def _elements(payload: Column, element_type: str, key: str) -> Column:
@@ -75,13 +75,27 @@ def _with(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _tagged(payload: Column) -> Column:
-    """The payload's text with its strings tagged, and nothing left that the reader balks at."""
     # After a colon, a quote either opens a value or closes a string; there a space is harmless.
-    text = F.regexp_replace(payload.cast("string"), r':\s*"', "$0 ")
-    text = F.regexp_replace(text, _UP_TO_LONG_KEY, '$1"(overlong key)"')
+    return F.regexp_replace(payload.cast("string"), r':\s*"', "$0 ")
+
+
+def _guarded(payload: Column) -> Column:
+    """The tagged text with nothing left that the reader balks at or rewrites. This is slow."""
+    text = F.regexp_replace(_tagged(payload), _UP_TO_LONG_KEY, '$1"(overlong key)"')
     return F.regexp_replace(text, _UP_TO_ODD_NUMBER, f'$1"{_NUMBER_MARK}$2"')
 
 
+def _if_verbatim(records: Column, fields: Sequence[str]) -> Column:
+    """The records, or null if the reader may have rewritten a number in a text field."""
+    texts = [name for name in fields if name not in NUMBER_FIELDS]
+
+    def checked(parsed: Column) -> Column:
+        lines = F.concat_ws("\n", F.lit(""), *[parsed[name] for name in texts])
+        return F.when(~lines.rlike(_MAY_BE_REWRITTEN), parsed)
+
+    return _with(records, checked) if texts else records
+
+
 def _json_text(tagged: Column) -> Column:
     """The JSON text of a tagged value that was not sent as a string."""
     untagged = F.replace(tagged, F.lit(':" '), F.lit(':"'))
@@ -92,24 +106,22 @@ def _typed_records(payload: Column, fields: Sequence[str]) -> Column:
     """One struct per element, or null if a value of ``fields`` may not have its declared type."""
     members = ", ".join(RECORD_SCHEMA[name].simpleString() for name in fields)
     records = _elements(payload.cast("string"), f"struct<{members}>", fields[0])
-    texts = [name for name in fields if name not in NUMBER_FIELDS]
-
-    def if_verbatim(parsed: Column) -> Column:
-        lines = F.concat_ws("\n", F.lit(""), *[parsed[name] for name in texts])
-        return F.when(~lines.rlike(_MAY_BE_REWRITTEN), parsed)
-
-    return _with(records, if_verbatim)
+    return _if_verbatim(records, fields)
 
 
 def _tagged_records(payload: Column, fields: Sequence[str]) -> Column:
     """One struct per element of the payload, with the tagged values of ``fields``."""
-    members = ", ".join(f"{name}: string" for name in fields)
-    return _elements(_tagged(payload), f"struct<{members}>", fields[0])
+    record = f"struct<{', '.join(f'{name}: string' for name in fields)}>"
+    return F.coalesce(
+        _if_verbatim(_elements(_tagged(payload), record, fields[0]), fields),
+        _elements(_guarded(payload), record, fields[0]),
+    )
 
 
 def tagged_objects(payload: Column) -> Column:
     """One map per element, from every top-level key to its tagged value; repeated keys stay."""
-    return _elements(_tagged(payload), "map<string, string>", "id")
+    forms = _tagged(payload), _guarded(payload)
+    return F.coalesce(*[_elements(text, "map<string, string>", "id") for text in forms])
 
 
 def _is_json_string(tagged: Column) -> Column:
