@@ -9,8 +9,9 @@ and order it in its conversation; ``seq`` orders the events of a conversation. T
 ``regenerate``  replaces the text and drops the later turns, which answered the earlier version
 ``delete``      withdraws the message
 
-Events are folded message by message with partial aggregation, so a conversation that holds much
-of the log is spread over all tasks. Only its final messages, which make one output text, meet.
+The log is shuffled once, by conversation, and folded and rendered there. A conversation that holds
+much of the log is first folded message by message over all tasks, with partial aggregation, so only
+its final messages, which make one output text, meet.
 """
 
 import re
@@ -19,9 +20,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from repotally.llm.columns import excerpts, text_or_empty
+from repotally.operators.joins import MAX_BROADCAST_KEYS, split_by_match
+from repotally.workspace import materialise_measured
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
+# One task takes at most this many unfolded events of a conversation.
+TASK_EVENTS = 50_000
+
 _MESSAGE = ["conv_id", "turn", "message_id"]
 
 # Kinds that set a message's text anew. Among events with one seq, the later kind here wins.
@@ -42,6 +48,20 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*+)\|", r"<$1|")
 
 
+def _split_off_frequent(rows: DataFrame, keys: list[str], most: int) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``keys`` occur more than ``most`` times, and the others.
+
+    Such keys are counted and, up to :data:`MAX_BROADCAST_KEYS`, broadcast so that no text moves.
+    """
+    counts = rows.groupBy(*keys).count()
+    frequent, measured = materialise_measured(counts.where(F.col("count") > most))
+    if not measured["rows"]:
+        return rows.limit(0), rows
+    if measured["rows"] <= MAX_BROADCAST_KEYS:
+        frequent = F.broadcast(frequent)
+    return split_by_match(rows, frequent, keys)
+
+
 def turns_as_events(turns: DataFrame) -> DataFrame:
     """A log with one ``message`` event for each finished ``(conv_id, turn, role, text)`` row.
 
@@ -50,49 +70,64 @@ def turns_as_events(turns: DataFrame) -> DataFrame:
     rows = turns.select(
         "conv_id", "turn", text_or_empty("role").alias("role"), text_or_empty().alias("text")
     )
+    sharing, alone = _split_off_frequent(rows, ["conv_id", "turn"], 1)
     in_turn = Window.partitionBy("conv_id", "turn").orderBy("role", "text")
-    return rows.withColumns(
-        {"message_id": F.row_number().over(in_turn), "seq": F.col("turn"), "kind": F.lit("message")}
+    return (
+        sharing.withColumn("message_id", F.row_number().over(in_turn))
+        .unionByName(alone.withColumn("message_id", F.lit(1)))
+        .withColumns({"seq": F.col("turn"), "kind": F.lit("message")})
     )
 
 
-def fold_events(events: DataFrame) -> DataFrame:
+def _compacted(log: DataFrame) -> DataFrame:
+    """The log with one event per message, which has the effect of all that the message had."""
+    kind = F.col("kind")
+    version = F.struct("seq", F.array_position(F.lit(_RESETS), kind), "kind", "text")
+    states = log.groupBy(*_MESSAGE).agg(
+        F.max(F.when(kind != "delta", version)).alias("base"),
+        F.collect_set(F.when(kind == "delta", F.struct("seq", "text"))).alias("deltas"),
+        F.max(F.when(F.isnotnull("role"), F.struct("seq", "role")))["role"].alias("role"),
+        F.max("regenerated_at").alias("regenerated_at"),
+        F.max("seq").alias("seq"),
+    )
+    streamed = F.filter(
+        F.sort_array("deltas"), lambda delta: F.isnull("base") | (delta["seq"] >= F.col("base.seq"))
+    )
+    return states.select(
+        *_MESSAGE,
+        "seq",
+        F.coalesce("base.kind", F.lit("message")).alias("kind"),
+        "role",
+        F.concat_ws("", "base.text", streamed["text"]).alias("text"),
+        "regenerated_at",
+    )
+
+
+def fold_events(events: DataFrame, task_events: int = TASK_EVENTS) -> DataFrame:
     """The final ``(conv_id, turn, message_id, role, text)`` of every message that still stands.
 
     An event that was delivered twice counts once, and one of a null or unknown kind not at all. A
     null ``seq`` comes first, and ties are broken by kind and text, deltas last. Null is a value
     like any other in a message's name, with a null turn last. Null texts and missing roles are
-    empty. Other columns are ignored.
+    empty. Other columns are ignored. ``task_events`` changes the plan, never the result.
     """
-    kind, seq = F.col("kind"), F.col("seq")
+    kind = F.col("kind")
+    seq = F.coalesce(F.col("seq").cast("bigint"), F.lit(-(2**63)))
     log = events.where(kind.isin("delta", *_RESETS)).select(
         *_MESSAGE,
-        F.coalesce(seq.cast("bigint"), F.lit(-(2**63))).alias("seq"),
+        seq.alias("seq"),
         "kind",
         "role",
         text_or_empty().alias("text"),
+        F.when(kind == "regenerate", seq).alias("regenerated_at"),
     )
-    version = F.struct("seq", F.array_position(F.lit(_RESETS), kind), "kind", "text")
-    states = log.groupBy(*_MESSAGE).agg(
-        F.max(F.when(kind != "delta", version)).alias("base"),
-        F.collect_set(F.when(kind == "delta", F.struct("seq", "text"))).alias("deltas"),
-        F.max(F.when(F.isnotnull("role"), F.struct("seq", "role")))["role"].alias("role"),
-        F.max(F.when(kind == "regenerate", seq)).alias("regenerated_at"),
-        F.max(seq).alias("changed_at"),
-    )
-    streamed = F.filter(
-        F.sort_array("deltas"), lambda delta: F.isnull("base") | (delta["seq"] >= F.col("base.seq"))
-    )
+    crowded, ordinary = _split_off_frequent(log, ["conv_id"], task_events)
+    messages = _compacted(ordinary.unionByName(_compacted(crowded)).repartition("conv_id"))
     earlier = _in_conversation().rowsBetween(Window.unboundedPreceding, -1)
     return (
-        states.withColumn("branched_at", F.max("regenerated_at").over(earlier))
-        .where("branched_at IS NULL OR changed_at >= branched_at")
-        .where("base.kind IS DISTINCT FROM 'delete'")
-        .select(
-            *_MESSAGE,
-            text_or_empty("role").alias("role"),
-            F.concat_ws("", "base.text", streamed["text"]).alias("text"),
-        )
+        messages.withColumn("branched_at", F.max("regenerated_at").over(earlier))
+        .where("(branched_at IS NULL OR seq >= branched_at) AND kind <> 'delete'")
+        .select(*_MESSAGE, text_or_empty("role").alias("role"), "text")
     )
 
 

@@ -4,6 +4,8 @@ import hashlib
 import random
 from collections import Counter, defaultdict
 
+import pytest
+
 from repotally.llm import chat, datasets
 from tests.llm.corpus import bag, runs_python, sample_rows, with_clashing_columns
 from tests.support import frame
@@ -30,7 +32,8 @@ def digests_of(turns):
     return chat.read_back_digests(chats).drop("formatted_chars")
 
 
-def test_deltas_edits_regenerations_and_deletions_fold_into_final_messages(spark):
+@pytest.mark.parametrize("task_events", [0, 3, 6, chat.TASK_EVENTS])
+def test_deltas_edits_regenerations_and_deletions_fold_into_final_messages(spark, task_events):
     logs = {
         1: [
             (0, 1, "message", "user", "Hello"),
@@ -61,7 +64,7 @@ def test_deltas_edits_regenerations_and_deletions_fold_into_final_messages(spark
     }
     rows = [(conv_id, turn, 0, *rest) for conv_id, log in logs.items() for turn, *rest in log]
     events = with_clashing_columns(frame(spark, rows, EVENTS).repartition(5))
-    assert bag(chat.fold_events(events), "conv_id", "turn", "role", "text") == Counter(
+    assert bag(chat.fold_events(events, task_events), "conv_id", "turn", "role", "text") == Counter(
         [
             (1, 0, "user", "Hi"),
             (1, 1, "assistant", "haha!"),
@@ -110,3 +113,8 @@ def test_the_sample_is_read_back_exactly_without_python(spark, sample_dir):
     result = digests_of(datasets.conversations(spark, sample_dir))
     assert bag(result) == Counter(expected_digests(rows))
     assert not runs_python(result)
+
+
+def test_ordinary_conversations_are_shuffled_once(spark, sample_dir):
+    result = digests_of(datasets.conversations(spark, sample_dir))
+    assert result._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
