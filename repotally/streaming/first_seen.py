@@ -16,6 +16,7 @@ from repotally.functions.payloads import payload_records
 from repotally.functions.times import utc_date
 from repotally.operators.cleaning import has_valid_size, is_identified
 from repotally.schemas import RECORD_FIELDS
+from repotally.workspace import materialise_measured
 
 
 def first_sightings(
@@ -72,15 +73,20 @@ class Arrivals(NamedTuple):
     greatest_id: int | None
 
 
-def arrivals(new_rows: DataFrame) -> Arrivals:
-    """Sum up the result of :func:`news`."""
+def staged_news(batch: DataFrame) -> tuple[DataFrame, Arrivals]:
+    """The batch's :func:`news`, written to shared storage, and their sums.
+
+    A cache would not do: Spark fails to recognise a stateful batch on the second side of a join,
+    and every such miss, like every lost block, runs the stateful step again.
+    """
     entry_id = F.when(has_valid_size(), F.col("id"))
-    totals = new_rows.agg(
-        F.zeroifnull(F.sum("messages")),
-        F.zeroifnull(F.sum("records")),
-        F.min("batch_day"),
-        F.count(entry_id),
-        F.min(entry_id),
-        F.max(entry_id),
+    new_rows, totals = materialise_measured(
+        news(batch),
+        messages=F.zeroifnull(F.sum("messages")),
+        records=F.zeroifnull(F.sum("records")),
+        batch_day=F.min("batch_day"),
+        new_entries=F.count(entry_id),
+        least_id=F.min(entry_id),
+        greatest_id=F.max(entry_id),
     )
-    return Arrivals(*totals.first())
+    return new_rows, Arrivals(*[totals[name] for name in Arrivals._fields])

@@ -13,8 +13,8 @@ from repotally.schemas import REPOSITORY_COLUMNS, REPOSITORY_KEY, REPOSITORY_SCH
 from repotally.sinks.console import show_batch
 from repotally.sinks.tables import append_by_name, read_table, require_fit
 from repotally.streaming.base import BatchwiseJob
-from repotally.streaming.first_seen import Arrivals, arrivals, first_sightings, news
-from repotally.workspace import cached
+from repotally.streaming.first_seen import Arrivals, first_sightings, staged_news
+from repotally.workspace import cached, temporary_scratch
 
 logger = logging.getLogger(__name__)
 
@@ -74,8 +74,8 @@ class IngestJob(BatchwiseJob):
         return first_sightings(stream, carried=["msg_partition", "msg_offset"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(news(batch)) as new_rows:
-            arrived = arrivals(new_rows)
+        with temporary_scratch(batch.sparkSession):
+            new_rows, arrived = staged_news(batch)
             with cached(self._decide(new_rows, arrived)) as decided:
                 inserts = decided.where("outcome = 'inserted'")
                 inserted = inserts.count() if arrived.new_entries else 0

@@ -10,7 +10,7 @@ from repotally.operators.joins import absent_from
 from repotally.session import session_setting
 from repotally.sinks.merges import MergedTable
 from repotally.streaming.base import BatchwiseJob, step_name
-from repotally.workspace import cached
+from repotally.workspace import materialise_measured, temporary_scratch
 
 # Tasks aggregate their input before the shuffle, so the state stores get few rows at any scale.
 WINDOW_STATE_PARTITIONS = 4
@@ -31,8 +31,10 @@ class WindowMonitor(BatchwiseJob):
             return super().start(stream, follow)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as changed:
-            if changed.count() or batch_id == 0:
+        with temporary_scratch(batch.sparkSession):
+            # The merge reads the batch twice, and the second read would miss a cache.
+            changed, measured = materialise_measured(batch)
+            if measured["rows"] or batch_id == 0:
                 MergedTable(batch.sparkSession, self.table, batch.schema).merge(
                     step_name(batch, batch_id),
                     lambda stored: absent_from(stored, changed, batch.columns[:1]).union(changed),

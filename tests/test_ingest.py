@@ -13,7 +13,7 @@ from repotally.sinks.tables import append_by_name
 from repotally.sources import datasets
 from repotally.sources.messages import from_kafka_columns, to_kafka_columns
 from repotally.streaming import ingest
-from repotally.streaming.first_seen import Arrivals, arrivals
+from repotally.streaming.first_seen import Arrivals
 from repotally.streaming.ingest import IngestJob, stored_keys
 from tests.streams import Feed
 from tests.support import at, frame, message, record, rows_of, stored
@@ -70,12 +70,11 @@ def test_a_batch_repeated_after_its_write_adds_no_rows_and_no_metrics(spark, fee
 
 
 def test_a_batch_survives_the_loss_of_its_cached_rows(spark, feed, monkeypatch):
-    def count_and_lose_cache(new_rows):
-        counted = arrivals(new_rows)
+    def lose_cache_and_append(rows, table):
         spark.catalog.clearCache()
-        return counted
+        append_by_name(rows, table)
 
-    monkeypatch.setattr(ingest, "arrivals", count_and_lose_cache)
+    monkeypatch.setattr(ingest, "append_by_name", lose_cache_and_append)
     feed.send(message(1, [record(1), record(2, size=-1)]))
     feed.run(IngestJob)
     feed.send(message(2, [record(1, "moved"), record(2), record(3)]))
@@ -148,6 +147,13 @@ def test_a_batch_of_known_ids_costs_a_state_lookup_and_never_reads_the_table(fee
     assert state.numRowsUpdated == 3 and len(feed.rows()) == 100
 
 
+def test_a_batch_that_is_checked_against_the_table_updates_its_state_once(spark, feed):
+    append_by_name(frame(spark, [stored(1)], REPOSITORY_SCHEMA), feed.table)
+    feed.send(message(1, [record(repo_id) for repo_id in range(10)]))
+    (state,) = feed.run(IngestJob).query.lastProgress.stateOperators
+    assert state.numRowsUpdated == 11 and len(feed.rows()) == 10
+
+
 def test_the_id_range_of_a_batch_is_pushed_into_the_scan_of_the_table(spark, sample_dir, capsys):
     arrived = Arrivals(1, 3, None, new_entries=3, least_id=7, greatest_id=9)
     keys = stored_keys(datasets.stored_repos(spark, sample_dir), spark.range(7, 10), arrived)
