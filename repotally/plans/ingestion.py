@@ -29,6 +29,13 @@ _STAMPED_SCHEMA = StructType([*REPOSITORY_SCHEMA, StructField("run_no", IntegerT
 _ARRIVAL = "msg_seq, position"
 
 
+def _consume_topic(spark: SparkSession, data_dir: str, job: IngestJob) -> None:
+    def start(stream: DataFrame, follow: bool) -> StreamingQuery:
+        return job.start(spread(stream, like=datasets.messages(spark, data_dir)), follow)
+
+    datasets.replay_messages(spark, data_dir).run(start)
+
+
 def stream_ingest_new_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into a table that does not exist yet; returns that table.
 
@@ -36,7 +43,7 @@ def stream_ingest_new_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     table = Workspace(spark, "ingest").table("repositories")
     job = IngestJob(spark, table, preview=True)
-    datasets.replay_messages(spark, data_dir).run(job.start)
+    _consume_topic(spark, data_dir, job)
     return read_table(spark, table, REPOSITORY_SCHEMA)
 
 
@@ -50,7 +57,7 @@ def stream_ingest_existing_table(spark: SparkSession, data_dir: str) -> DataFram
     """
     table = Workspace(spark, "ingest").table("repositories")
     job = IngestJob(spark, datasets.copy_stored_repos(spark, data_dir, table))
-    datasets.replay_messages(spark, data_dir).run(job.start)
+    _consume_topic(spark, data_dir, job)
     return read_table(spark, table, REPOSITORY_SCHEMA)
 
 

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 
 
-def spread(scan: DataFrame, splits_per_core: int = 1) -> DataFrame:
+def spread(scan: DataFrame, splits_per_core: int = 1, like: DataFrame | None = None) -> DataFrame:
     """Deal a scan's rows to all cores if it has fewer than ``splits_per_core`` splits for each.
 
     Payloads compress well and are slow to parse, so a few small files can hold minutes of work.
-    A large input has enough splits of its own and is never shuffled.
+    A large input has enough splits of its own and is never shuffled. A stream has no splits yet,
+    and is judged by the batch scan that it is ``like``.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() >= splits_per_core * cores:
+    if (scan if like is None else like).rdd.getNumPartitions() >= splits_per_core * cores:
         return scan
     return scan.repartition(cores)
