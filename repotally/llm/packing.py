@@ -60,7 +60,8 @@ def pack_pieces(
 
     A sequence is filled from 0 without gaps and holds at most ``capacity``. Every row is placed
     once, repeated rows included. All columns are kept, but for earlier ones of those two names. A
-    length that is null, under 1 or over the capacity is an error.
+    row whose length is null or under 1 has nothing to place, and stays with nulls in both. Pieces
+    must have been cut to the capacity; a longer one is refused rather than left out.
     """
     spark = pieces.sparkSession
     with staged_job(spark) as finish:
@@ -68,15 +69,15 @@ def pack_pieces(
         pieces = finish(pieces.select(row, F.monotonically_increasing_id().alias("piece_key")))
         alone, measured = materialise_measured(
             pieces.selectExpr("piece_key", "bigint(row.length) length", "piece_key sequence_id"),
-            fitting=F.count_if(F.col("length").between(1, capacity)),
+            too_long=F.count_if(F.col("length") > capacity),
         )
-        if measured["fitting"] < measured["rows"]:
-            raise ValueError(f"every piece needs a length from 1 to {capacity}")
+        if measured["too_long"]:
+            raise ValueError(f"{measured['too_long']} pieces have a length over {capacity}")
 
         groups = max(spark.sparkContext.defaultParallelism, measured["rows"] // group_pieces)
         is_full = F.col("fill") == capacity
         first, measured = materialise_measured(
-            _repacked(alone, groups, capacity), left=F.count_if(~is_full)
+            _repacked(alone.where("length > 0"), groups, capacity), left=F.count_if(~is_full)
         )
         groups = max(1, math.ceil(measured["left"] / group_pieces))
         second = _repacked(first.where(~is_full), groups, capacity)
@@ -86,7 +87,7 @@ def pack_pieces(
     for column in ("sequence_id", "offset"):
         placed = placed.withField(column, F.col(column))
     # Places grow with the corpus, so they are never broadcast. Hashing them spares sorting the ids.
-    joined = pieces.join(places.hint("shuffle_hash"), "piece_key")
+    joined = pieces.join(places.hint("shuffle_hash"), "piece_key", "left")
     return joined.select(placed.alias("row")).select("row.*")
 
 
@@ -95,7 +96,8 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda before, more: F.concat(before, more))
     return (
-        placed.groupBy("sequence_id")
+        placed.where("sequence_id IS NOT NULL")
+        .groupBy("sequence_id")
         .agg(in_order.alias("pieces"))
         .select(
             "sequence_id",

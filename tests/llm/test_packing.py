@@ -95,11 +95,19 @@ def test_many_groups_of_repeated_rows_waste_almost_nothing(spark):
     assert len(fills) <= math.ceil(fills.total() / 100) + 2
 
 
-def test_no_pieces_give_no_rows_and_unusable_lengths_are_refused(spark):
+def test_no_pieces_give_no_rows_and_an_uncut_piece_is_refused(spark):
     assert pack_pieces(cut_into_pieces(documents(spark, []), tokenizer_file(), 1, 9)).isEmpty()
-    for length in (None, 0, 10):
-        with pytest.raises(ValueError, match="from 1 to 9"):
-            pack_pieces(frame(spark, [(length,)], "length int"), 9)
+    with pytest.raises(ValueError, match="length over 9"):
+        pack_pieces(frame(spark, [(10,)], "length int"), 9)
+
+
+@pytest.mark.parametrize("others", [[], [(4, 1, b"four")]])
+def test_rows_with_nothing_to_place_stay_without_a_place(spark, others):
+    rows = [(1, None, None), (2, 0, b""), (3, -1, None), *others]
+    placed = pack_pieces(frame(spark, rows, "doc_id int, length int, ids binary"), 9)
+    offsets = [(1, None), (2, None), (3, None), (4, 0)]
+    assert bag(placed, "doc_id", "offset") == Counter(offsets[: len(rows)])
+    assert [row.doc_ids for row in assemble_sequences(placed).collect()] == [[4]] * len(others)
 
 
 def test_the_query_packs_the_sample_into_the_fewest_sequences(spark, sample_dir):
