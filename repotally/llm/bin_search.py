@@ -61,9 +61,13 @@ def _sweep(underfull: list[Bin], capacity: int) -> bool:
             owners, returned, fills = on_offer
             own = _offers(donor)
             totals = np.array(sorted(own))
-            given = totals[np.searchsorted(totals, returned + capacity - fills, "right") - 1]
-            moved = np.maximum(given - returned, 0)
-            gains = moved * (moved + fills - sum(donor))
+            # The gain is convex in what moves, so the best is the most or the least that fits.
+            most = np.searchsorted(totals, returned + capacity - fills, "right") - 1
+            least = np.searchsorted(totals, returned + sum(donor) - capacity)
+            options = totals[np.stack([most, np.minimum(least, most)])]
+            moved = options - returned
+            gains = moved * (moved + fills - sum(donor)) * (sum(donor) - moved <= capacity)
+            given, gains = np.where(gains[0] >= gains[1], *options), gains.max(axis=0)
             best = gains.argmax()
             if gains[best] <= 0:
                 break
