@@ -76,13 +76,14 @@ _SCOPE_END = Kind("scope", r"(\n(?:[ \t\r]*+(?=\n)|\[[\w .-]++\]))")
 
 
 def _matches(text: Column, kind: Kind) -> Column:
-    """Each match's number, its span's length, and how far its end is from the end before it."""
+    """Each match's number, its and its span's length, and how far it ends after the one before."""
 
     def described(piece: Column, number: Column) -> Column:
         return F.struct(
             F.lit(kind.name).alias("kind"),
             number.alias("number"),
             (F.length(piece["gap"]) + F.length(piece["whole"])).alias("advance"),
+            F.length(piece["whole"]).alias("match_length"),
             F.length(piece["span"]).alias("length"),
             (F.length(piece["span"]) >= kind.shortest).alias("is_long_enough"),
         )
@@ -99,7 +100,7 @@ def _matches(text: Column, kind: Kind) -> Column:
 
 
 def _parts(docs: DataFrame) -> DataFrame:
-    """``(row_key, scope, kind, start, end)`` of every strong span and weak candidate."""
+    """``(row_key, scope, kind, match_start, start, end)`` of strong spans and weak candidates."""
     text = F.col("text")
     found = bind(
         F.concat(*[_matches(text, kind) for kind in KINDS]),
@@ -116,9 +117,10 @@ def _parts(docs: DataFrame) -> DataFrame:
         .repartition("row_key")
         .withColumn("end", F.sum("advance").over(of_kind).cast("int"))
         .withColumn("start", F.col("end") - F.col("length"))
+        .withColumn("match_start", F.col("end") - F.col("match_length"))
         .withColumn("scope", F.count_if(ends_scope).over(in_text))
         .where(F.col("is_long_enough") & ~ends_scope)
-        .select("row_key", "scope", "kind", "start", "end")
+        .select("row_key", "scope", "kind", "match_start", "start", "end")
     )
 
 
@@ -146,12 +148,14 @@ def _completed(parts: DataFrame, reach: int) -> DataFrame:
     return linked.drop("cell")
 
 
-def _with_spans(docs: DataFrame, carried: str, reach: int) -> DataFrame:
+def _with_spans(docs: DataFrame, carried: str, reach: int, whole_matches: bool) -> DataFrame:
     """The ``carried`` columns of every row as ``row``, and its ordered ``spans``."""
     names = F.lit([kind.name for kind in KINDS])
     with staged_job(docs.sparkSession) as finish:
         parts = materialise(_parts(docs))
         strong = parts.where(F.col("kind").isin([kind.name for kind in STRONG_KINDS]))
+        if whole_matches:
+            strong = strong.withColumn("start", F.col("match_start"))
         in_order = F.struct("start", F.array_position(names, F.col("kind")), "end", "kind")
         spans = F.transform(
             F.sort_array(F.collect_set(in_order)),
@@ -163,14 +167,17 @@ def _with_spans(docs: DataFrame, carried: str, reach: int) -> DataFrame:
     return rows.withColumn("spans", F.coalesce("spans", F.array()))
 
 
-def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
+def find_secrets(docs: DataFrame, reach: int = REACH, whole_matches: bool = False) -> DataFrame:
     """``doc_id`` and ``spans``, an array of ``(kind, start, end)``, for each ``(doc_id, text)``.
 
     Positions count code points from 0, and ``end`` is exclusive. Spans of one kind never overlap.
     They are ordered by start, and ties as in :data:`KINDS`. Each row is scanned alone, also if it
     is repeated or has no id. A null or empty text has no spans. Other columns are ignored.
+
+    A span is the secret itself. With ``whole_matches`` that of a strong kind is all that its
+    pattern matched, so an assignment begins at its name. The same secrets are found either way.
     """
-    return _with_spans(docs, "doc_id", reach).select("row.doc_id", "spans")
+    return _with_spans(docs, "doc_id", reach, whole_matches).select("row.doc_id", "spans")
 
 
 def redact_secrets(docs: DataFrame, mask: str = "[REDACTED]", reach: int = REACH) -> DataFrame:
@@ -182,7 +189,7 @@ def redact_secrets(docs: DataFrame, mask: str = "[REDACTED]", reach: int = REACH
     masked = F.array_join(excerpts(text, gaps_between(spans, F.length(text))), mask)
     redacted = F.when(F.size(spans) > 0, masked).otherwise(text)
     return (
-        _with_spans(docs, "*", reach)
+        _with_spans(docs, "*", reach, whole_matches=False)
         .select(F.col("row").withField("text", redacted).alias("row"))
         .select("row.*")
     )

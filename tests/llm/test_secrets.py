@@ -21,9 +21,9 @@ BASE_RULES = (
 )
 
 
-def base_spans(text):
+def base_spans(text, group=1):
     spans = [
-        (kind, *match.span(1))
+        (kind, *match.span(group))
         for kind, pattern, shortest in BASE_RULES
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= shortest
@@ -87,10 +87,26 @@ def test_an_empty_table_gives_no_rows(spark):
     assert find_secrets(documents(spark, [])).isEmpty()
 
 
+def test_the_query_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    cases = [
+        (f'😀 token = "{HEX}"', (1, 0, 1), "assign:2:43,hex:11:43", ""),
+        (f"my_API_KEY':{ACCESS}", (1, 1, 0), "assign:3:32,access:12:32", ""),
+        ("secret=abcde secret=abcdef", (1, 0, 0), "assign:13:26", ""),
+        ("token=abcdef host=db", (1, 0, 0), "assign:0:12", ",endpoint:18:20"),
+        (None, (0, 0, 0), "", ""),
+    ]
+    docs = documents(spark, [(n, case[0]) for n, case in enumerate(cases)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert bag(queries.secret_scan(spark, str(tmp_path))) == Counter(
+        (n, *counts, hashlib.sha256(base.encode()).hexdigest(), base + added)
+        for n, (_, counts, base, added) in enumerate(cases)
+    )
+
+
 def test_the_query_on_the_sample(spark, sample_dir):
     expected = Counter()
     for doc_id, text in sample_rows(sample_dir, "documents", "doc_id", "text"):
-        spans = base_spans(text)
+        spans = base_spans(text, group=0)
         listed = ",".join("{}:{}:{}".format(*span) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind, _, _ in BASE_RULES]
         expected[doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed] += 1
