@@ -20,6 +20,9 @@ Batches = Iterable[pa.RecordBatch]
 
 _SIGHTING_ORDER = ("id", "snapshot_id", "seen_at")
 
+# What is remembered of a sighting. Checkpoints hold it in this layout.
+_REMEMBERED = np.dtype([("id", "<i8"), ("seen_at", "<i8"), ("stars", "<i4")])
+
 
 def newest_per_key(batches: Batches, key: str, time: str) -> Iterator[pa.RecordBatch]:
     """Thin each batch to the newest row of every integer key in it."""
@@ -43,23 +46,46 @@ def drop_overtaken(batches: Batches) -> Iterator[pa.RecordBatch]:
         yield batch.take(_not_overtaken(*(batch[name].to_numpy() for name in _SIGHTING_ORDER)))
 
 
-def surge_finder(least_change: int) -> Callable:
-    """A state function that gives an id's sightings whose stars moved by ``least_change``."""
+def _gathered(frames: Iterable[pd.DataFrame]) -> pd.DataFrame:
+    """Sightings in one frame. Overtaken ones are dropped whenever the rows held have doubled."""
+    held, waiting = [], 0
+    for frame in frames:
+        if held and waiting >= 2 * len(held[0]):
+            rows = pd.concat(held)
+            held = [rows.iloc[_not_overtaken(*(rows[name].to_numpy() for name in _SIGHTING_ORDER))]]
+            waiting = len(held[0])
+        held.append(frame)
+        waiting += len(frame)
+    return pd.concat(held)
+
+
+def surge_finder(least_change: int, columns: list[str]) -> Callable:
+    """A state function that gives the ``columns`` of sightings whose stars moved enough.
+
+    A group may hold any number of ids. Its state is the last accepted sighting of each, as bytes.
+    """
 
     def surges(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator:
-        sightings = kept = None
-        for frame in frames:
-            sightings = frame if kept is None else pd.concat([sightings.iloc[kept], frame])
-            kept = _not_overtaken(*(sightings[name].to_numpy() for name in _SIGHTING_ORDER))
-        times, stars = (sightings[name].to_numpy(np.int64) for name in ("seen_at", "stars"))
-        last_time, last_stars = state.getOption or (times[kept[0]], stars[kept[0]])
-        kept = kept[times[kept] > last_time]
-        times, stars = np.append(last_time, times[kept]), np.append(last_stars, stars[kept])
-        state.update((int(times[-1]), int(stars[-1])))
-        moved = np.flatnonzero(np.abs(np.diff(stars)) >= least_change)
+        sightings = _gathered(frames)
+        known = np.frombuffer(state.get[0] if state.exists else b"", _REMEMBERED)
+        arrived = np.empty(len(sightings), _REMEMBERED)
+        by_arrival = np.argsort(sightings["snapshot_id"].to_numpy(), kind="stable")
+        for name in _REMEMBERED.names:
+            arrived[name] = sightings[name].to_numpy()[by_arrival]
+
+        history = np.concatenate([known, arrived])
+        places = _not_overtaken(history["id"], np.arange(len(history)), history["seen_at"])
+        accepted = history[places]
+        has_next = accepted["id"][:-1] == accepted["id"][1:]
+        state.update((accepted[np.append(~has_next, True)].tobytes(),))
+
+        changes = np.abs(np.diff(accepted["stars"].astype(np.int64)))
+        moved = np.flatnonzero(has_next & (changes >= least_change))
         if len(moved):
-            alerts = sightings.iloc[kept[moved]]
-            yield alerts.assign(previous_seen_at=times[moved], previous_stars=stars[moved])
+            alerts = sightings.iloc[by_arrival[places[moved + 1] - len(known)]]
+            yield alerts[columns].assign(
+                previous_seen_at=accepted["seen_at"][moved], previous_stars=accepted["stars"][moved]
+            )
 
     return surges
 

@@ -23,6 +23,9 @@ DEDUP_MEMORY = "7 days"
 # A change of at least this many stars, up or down, raises an alert.
 SURGE_STARS = 50
 
+# The alerts' state is dealt by id to this many keys. Another number needs a new checkpoint.
+SURGE_BUCKETS = 2048
+
 LATEST_BUCKETS = 16
 
 
@@ -102,19 +105,24 @@ class StarSurges(BatchwiseJob):
     A sighting is accepted only if it is newer than all that arrived before it, and is compared
     with the last accepted one, which is the id's state. Tasks drop what they can see to be
     overtaken before the shuffle, so however many rows an id has, it keeps one per poll.
+
+    Spark calls Python once per key and batch, which costs far more than the comparisons. So the
+    key is one of :data:`SURGE_BUCKETS` buckets, and a call handles all of its ids at once.
     """
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         sightings = stream.where("id IS NOT NULL AND stargazers_count >= 0").selectExpr(
             "snapshot_id", "id", "org", "unix_micros(seen_at) seen_at", "stargazers_count stars"
         )
+        bucket = F.pmod(F.hash(F.col("id").cast("bigint")), F.lit(SURGE_BUCKETS))
         alerts = (
             sightings.mapInArrow(kernels.drop_overtaken, sightings.schema)
-            .groupBy("id")
+            .withColumn("bucket", bucket)
+            .groupBy("bucket")
             .applyInPandasWithState(
-                kernels.surge_finder(SURGE_STARS),
+                kernels.surge_finder(SURGE_STARS, sightings.columns),
                 f"{sightings.schema.toDDL()}, previous_seen_at bigint, previous_stars int",
-                "seen_at bigint, stars int",
+                "last_accepted binary",
                 self.output_mode,
                 GroupStateTimeout.NoTimeout,
             )

@@ -19,7 +19,7 @@ from repotally.streaming.ingest import IngestJob
 from repotally.streaming.live_report import LiveLanguageReport
 from repotally.streaming.monitors import FetchErrorRate, HourlyVolume
 from repotally.streaming.sessions import FetchSessions
-from repotally.streaming.sightings import BoundedDedup, LatestSightings, StarSurges
+from repotally.streaming.sightings import SURGE_BUCKETS, BoundedDedup, LatestSightings, StarSurges
 from tests.streams import Feed
 from tests.support import (
     assert_matches_sql,
@@ -137,6 +137,37 @@ def test_no_alert_is_lost_or_repeated(workspace, tmp_path):
     assert alerts == [(5, 149, -50), (7, 99, 100)]
 
 
+def test_many_ids_share_few_state_keys_and_keep_their_own_stars(workspace, tmp_path):
+    ids = range(3 * SURGE_BUCKETS)
+
+    def poll(day, stars):
+        return [
+            snapshot(day * len(ids) + n, 2**60 + n, at(days=day), stargazers_count=count)
+            for n, count in stars.items()
+        ]
+
+    feed = Feed(workspace, tmp_path, SNAPSHOT_SCHEMA)
+    feed.send(*poll(0, {n: 100 * n for n in ids}))
+    assert feed.run(StarSurges).rows() == []
+    assert feed.query.lastProgress.stateOperators[0].numRowsTotal <= SURGE_BUCKETS
+
+    feed.send(*poll(1, {n: 100 * n + 49 for n in ids[:200:2]}))
+    assert feed.run(StarSurges).rows() == []
+    feed.send(*poll(2, {n: 100 * n + 50 for n in ids[:200]}))
+    alerts = feed.run(StarSurges).rows("id", "previous_seen_at", "previous_stars")
+    assert alerts == [(2**60 + n, at(), 100 * n) for n in ids[1:200:2]]
+
+
+def test_a_long_history_that_lands_in_reverse_is_judged_in_order(workspace, tmp_path):
+    def sighting(n):
+        return snapshot(n, 1, at(minutes=n // 2), stargazers_count=n // 1000 * 50 + n % 2 * 900)
+
+    feed = Feed(workspace, tmp_path, SNAPSHOT_SCHEMA)
+    feed.send(*map(sighting, [*range(34_999, 0, -2), *range(34_998, -1, -2)]))
+    alerts = feed.run(StarSurges).rows("snapshot_id", "star_change")
+    assert alerts == [(n, 50) for n in range(1000, 35_000, 1000)]
+
+
 def test_ids_are_remembered_across_a_restart_and_then_forgotten(workspace, tmp_path):
     feed = Feed(workspace, tmp_path, SNAPSHOT_SCHEMA)
     feed.send(snapshot(1, 1), snapshot(2, None))
