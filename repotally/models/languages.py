@@ -1,12 +1,14 @@
 """Suggesting a language from a repository's name and owner."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repotally.functions.text import ascii_words, is_known
 from repotally.models.splits import split_of
 from repotally.operators.joins import lookup
-from repotally.workspace import materialise, materialise_measured
+from repotally.workspace import materialise_measured
 
 # How many repositories' worth of the overall language mix each clue is blended with. Most words
 # say nothing about the language, so a word needs more evidence than an owner does.
@@ -16,6 +18,12 @@ WORD_SMOOTHING = 60.0
 # Log weights are summed as integers of this scale, so the order of adding cannot flip a tie.
 _WEIGHT_SCALE = 1_000_000
 
+# The votes for a block of this many languages travel in one row and are summed side by side.
+BLOCK_LANGUAGES = 32
+
+# A task sums at most about this many tallies, each of one repository and one block.
+TALLIES_PER_TASK = 250_000
+
 
 def _clues(rows: DataFrame) -> DataFrame:
     """One row per clue of each row: every distinct word of its name, and ``@`` plus its owner."""
@@ -23,19 +31,67 @@ def _clues(rows: DataFrame) -> DataFrame:
     return rows.withColumn("clue", F.explode(clues))
 
 
+def _languages(train: DataFrame, train_rows: int) -> DataFrame:
+    """Each language's ``share`` and ``log_prior``, and its ``slot`` in a ``block``.
+
+    Common languages stand together, so most clues need few blocks however many rare ones exist.
+    """
+    return (
+        train.groupBy("language")
+        .agg((F.count("*") / train_rows).alias("share"))
+        .orderBy(F.desc("share"), "language")
+        .withColumn("number", F.monotonically_increasing_id())
+        .select(
+            "language",
+            "share",
+            _scaled_log(F.col("share")).alias("log_prior"),
+            F.expr(f"number div {BLOCK_LANGUAGES}").alias("block"),
+            (F.col("number") % BLOCK_LANGUAGES).cast("int").alias("slot"),
+        )
+    )
+
+
+def _by_slot(rows: DataFrame, keys: list[str], value: Column, name: str) -> DataFrame:
+    """Per ``keys``, the array ``name`` with each slot's ``value``, or null where it has none."""
+    entries = F.map_from_entries(F.collect_list(F.struct("slot", value)))
+    slots = F.array(*[F.col(name)[slot] for slot in range(BLOCK_LANGUAGES)])
+    return rows.groupBy(*keys).agg(entries.alias(name)).withColumn(name, slots)
+
+
 def _evidence(train: DataFrame, languages: DataFrame) -> DataFrame:
-    """Per clue, ``votes`` for every language that it was seen with.
+    """Per clue and block, ``votes`` for every language that the clue was seen with.
 
     A vote says how much more the clue favours that language than one it was never seen with. Only
     such differences decide, so the unseen languages need no vote.
     """
     smoothing = F.when(F.col("clue").startswith("@"), OWNER_SMOOTHING).otherwise(WORD_SMOOTHING)
-    weight = _scaled_log(1 + F.col("count") / (smoothing * F.col("share"))).alias("weight")
+    weight = _scaled_log(1 + F.col("count") / (smoothing * F.col("share"))).cast("int")
     counts = _clues(train).groupBy("clue", "language").count()
+    return _by_slot(lookup(counts, languages, ["language"]), ["clue", "block"], weight, "votes")
+
+
+def _winners(votes: DataFrame, languages: DataFrame, tasks: int) -> DataFrame:
+    """Per owner and name, the ``best`` score and language among those that have a vote."""
+
+    def scored(total: Column, candidate: Column) -> Column:
+        score = candidate["log_prior"] + total
+        return F.struct(score.alias("score"), candidate["language"].alias("language"))
+
+    totals = F.array(*[F.sum(F.col("votes")[slot]) for slot in range(BLOCK_LANGUAGES)])
+    # Both aggregations reuse this shuffle. Its size is given, because votes compress so well that
+    # tasks which Spark sized by shuffled bytes would each get far too many of them.
+    tallies = (
+        votes.repartition(tasks, "owner", "name")
+        .groupBy("owner", "name", "block")
+        .agg(totals.alias("totals"))
+    )
+    candidates = _by_slot(languages, ["block"], F.struct("log_prior", "language"), "candidates")
+    best = F.array_max(F.zip_with("totals", "candidates", scored))
     return (
-        lookup(counts, languages, ["language"])
-        .groupBy("clue")
-        .agg(F.collect_list(F.struct("language", "log_prior", weight)).alias("votes"))
+        lookup(tallies, candidates, ["block"])
+        .select("owner", "name", best.alias("best"))
+        .groupBy("owner", "name")
+        .agg(F.max("best").alias("best"))
     )
 
 
@@ -60,21 +116,16 @@ def suggest_languages(repositories: DataFrame) -> DataFrame:
         return rows.withColumn("predicted", F.lit(None).cast("string"))
 
     train = rows.where(is_train)
-    languages = train.groupBy("language").agg((F.count("*") / counts["train"]).alias("share"))
-    languages = materialise(languages.withColumn("log_prior", _scaled_log(F.col("share"))))
+    languages, sizes = materialise_measured(
+        _languages(train, counts["train"]), blocks=F.count_if(F.col("slot") == 0)
+    )
     # Among the languages that none of a row's clues votes for, only this one can win.
     commonest = languages.agg(F.max(F.struct(F.col("log_prior").alias("score"), "language")))
 
     cases = _clues(rows.select("owner", "name").distinct())
-    predictions = (
-        lookup(cases, _evidence(train, languages), ["clue"])
-        # Votes are unpacked only after the shuffle, and both sums below reuse it.
-        .repartition("owner", "name")
-        .select("owner", "name", F.inline("votes"))
-        .groupBy("owner", "name", "language")
-        .agg((F.max("log_prior") + F.sum("weight")).alias("score"))
-        .groupBy("owner", "name")
-        .agg(F.max(F.struct("score", "language")).alias("best"))
-    )
+    votes = lookup(cases, _evidence(train, languages), ["clue"])
+    tasks = math.ceil(counts["rows"] * sizes["blocks"] / TALLIES_PER_TASK)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    predictions = _winners(votes, languages, max(tasks, cores))
     predicted = F.greatest("best", commonest.scalar())["language"].alias("predicted")
     return lookup(rows, predictions, ["owner", "name"], "left").select(*rows.columns, predicted)

@@ -1,5 +1,6 @@
 """Sketches against exact answers, and models against held-out rows or brute force."""
 
+import math
 import random
 import re
 from bisect import bisect_left, bisect_right
@@ -144,6 +145,42 @@ def test_language_model_answers_every_row_and_ignores_held_out_labels(spark, dat
     assert len(answers) == len(set(zip(rows.owner, rows.name)))
 
 
+def test_language_votes_are_summed_exactly_in_tasks_of_bounded_size(spark, monkeypatch):
+    chance = random.Random(3)
+    table = [
+        stored(
+            n,
+            f"owner{chance.randrange(40)}",
+            name=f"a{chance.randrange(9)}-b{chance.randrange(60)}",
+            language=f"L{chance.randrange(chance.choice([3, 90]))}",
+        )
+        for n in range(1000)
+    ]
+    table.append(stored(1000, "stranger", name="?", language="unknown"))
+
+    def clues(row):
+        return [(row["owner"], 10), *[(word, 60) for word in row["name"].split("-")]]
+
+    train = [row for row in table if row["id"] % 5]
+    mix = Counter(row["language"] for row in train)
+    seen = Counter((clue, row["language"]) for row in train for clue, _ in clues(row))
+
+    def score(row, language):
+        share = mix[language] / len(train)
+        ratios = [1 + seen[clue, language] / (blend * share) for clue, blend in clues(row)]
+        return sum(int(math.log(ratio) * 1e6) for ratio in [share, *ratios]), language
+
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("repotally.models.languages.TALLIES_PER_TASK", len(table) // cores)
+    result = suggest_languages(frame(spark, table, REPOSITORY_SCHEMA))
+    assert rows_of(result, "id", "predicted") == [
+        (row["id"], max(score(row, language) for language in mix)[1]) for row in table
+    ]
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    (tasks,) = re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan)
+    assert int(tasks) >= 3 * cores
+
+
 def test_fork_model_is_the_least_squares_fit(spark, sample_dir):
     groups = sql_rows(
         sample_dir,
